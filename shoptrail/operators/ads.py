@@ -9,6 +9,7 @@ from shoptrail.functions.times import DAY, HOUR, MINUTE, slot_number, slot_start
 from shoptrail.operators.ranking import top_n
 from shoptrail.operators.sequences import carry_forward, running_total
 from shoptrail.sources.actions import is_payment
+from shoptrail.workspace import materialize
 
 TOP_ADS = 3
 USER_KEY = ("click_date", "user_id", "ad_id")
@@ -111,10 +112,9 @@ def lateness_by_hour(clicks: DataFrame) -> DataFrame:
 
     The percentiles are read off cumulative counts of the distinct delays, so no hour is sorted in one task.
     """
-    delay, count = F.col("delay"), F.col("clicks")
-    delays = clicks.groupBy(slot_start("click_time", HOUR).alias("hour_start"), delay_ms().alias("delay")).agg(
-        F.count("*").alias("clicks")
-    )
+    delay, count = F.col("delay"), F.col("count")
+    delays = clicks.groupBy(slot_start("click_time", HOUR).alias("hour_start"), delay_ms().alias("delay")).count()
+    delays = materialize(delays, "delays")
     kinds = {"early_clicks": delay < 0, "over_5s": delay > 5000, "over_1h": delay > HOUR * 1000}
     hours = delays.groupBy("hour_start").agg(F.sum(count).alias("click_count"))
     ranked = running_total(delays, ["hour_start"], delay, count, MINUTE * 1000).join(hours, "hour_start")

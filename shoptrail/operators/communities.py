@@ -56,10 +56,11 @@ def _settle(links: DataFrame, nodes: DataFrame, volume: int, min_gain: float) ->
     state = nodes.select("node", "degree", F.col("node").alias("community"), F.col("degree").alias("total"))
     for sweep in range(MAX_SWEEPS_PER_LEVEL):
         moved = materialize(_sweep(links, state, volume, sweep), "community-labels")
-        if 2 * moved.agg(F.sum("gain")).first()[0] / volume < min_gain:
+        promised, node_count = moved.agg(F.sum("gain"), F.count("*")).first()
+        if 2 * promised / volume < min_gain:
             break
         totals = moved.groupBy("community").agg(F.sum("degree").alias("total"), F.count("*").alias("size"))
-        state = salted_join(moved, totals, ["community"], "size").select(state.columns)
+        state = salted_join(moved, totals, ["community"], "size", node_count).select(state.columns)
     return moved.select("node", "community")
 
 
@@ -80,7 +81,8 @@ def _sweep(links: DataFrame, state: DataFrame, volume: int, sweep: int) -> DataF
     at_home = offer == F.col("community")
     heavier = (offer_total > total) | ((offer_total == total) & (offer < F.col("community")))
     may_move = F.when(total == degree, heavier).otherwise(F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(4)) > 0)
-    appeal = F.struct((F.col("weight") - degree / volume * offer_total).alias("value"), offer)
+    # Ties go to the lowest community, so that like nodes gather in one instead of trailing after each other.
+    appeal = F.struct((F.col("weight") - degree / volume * offer_total).alias("value"), F.bitwise_not(offer), offer)
     choices = (
         offers.join(state, "node")
         .groupBy(state.columns)

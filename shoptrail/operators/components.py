@@ -32,19 +32,22 @@ def connected_components(links: DataFrame) -> DataFrame:
         ends = links.select(F.explode(F.array("high", "low")).alias("node"), "low")
         nodes = ends.groupBy("node").agg(F.min("low").alias("component"), F.count("*").alias("degree"))
         # The links are stars around their lowest nodes once no other node has a second link.
-        if nodes.where((F.col("component") < F.col("node")) & (F.col("degree") > 1)).isEmpty():
+        unsettled = F.count_if((F.col("component") < F.col("node")) & (F.col("degree") > 1))
+        remaining, max_degree = nodes.agg(unsettled, F.max("degree")).first()
+        if not remaining:
             return nodes.drop("degree")
-        links = _small_star(_large_star(links, nodes))
+        links = _small_star(_large_star(links, nodes, max_degree), max_degree)
 
 
-def _large_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, nodes: DataFrame, max_degree: int) -> DataFrame:
     """Hand each node's higher neighbours over to its lowest neighbour."""
-    joined = salted_join(links, nodes.withColumnRenamed("node", "low"), ["low"], "degree")
-    return joined.select("high", F.col("component").alias("low")).distinct()
+    joined = salted_join(links, nodes.withColumnRenamed("node", "low"), ["low"], "degree", max_degree)
+    return joined.select("high", F.col("component").alias("low"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, max_degree: int) -> DataFrame:
     """Tie each node and its lower neighbours to the lowest of them."""
     lowest = links.groupBy("high").agg(F.min("low").alias("lowest"), F.count("*").alias("degree"))
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return salted_join(links, lowest, ["high"], "degree").select(moved.alias("high"), F.col("lowest").alias("low"))
+    joined = salted_join(links, lowest, ["high"], "degree", max_degree)
+    return joined.select(moved.alias("high"), F.col("lowest").alias("low"))

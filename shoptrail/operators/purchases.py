@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.text import fold_keyword
-from shoptrail.functions.times import DAY, MINUTE
+from shoptrail.functions.times import HOUR, MINUTE
 from shoptrail.operators.mentions import category_mentions, count_mentions, product_mentions
 from shoptrail.operators.sequences import carry_forward
 from shoptrail.sources.actions import is_payment
@@ -15,23 +15,28 @@ def keyword_performance(actions: DataFrame) -> DataFrame:
 
     Of several searches in one second, the keyword that sorts last takes the credit.
     """
-    typed = actions.withColumn("keyword", fold_keyword("search_keyword"))
-    searches = (
-        typed.where(F.col("keyword").isNotNull())
-        .groupBy("keyword")
-        .agg(F.count("*").alias("search_count"), F.count_distinct("session_id").alias("session_count"))
-    )
-    seconds = typed.groupBy("session_id", "action_time").agg(
-        F.max("keyword").alias("keyword"),
+    seconds = actions.groupBy("session_id", "action_time", fold_keyword("search_keyword").alias("keyword")).agg(
+        F.count("*").alias("actions"),
         F.count("click_product_id").alias("product_clicks"),
         F.count_if(is_payment()).alias("payments"),
     )
-    credited = (
-        carry_forward(seconds, ["session_id"], F.unix_seconds("action_time"), F.col("keyword"), DAY)
-        .groupBy(F.col("carried").alias("keyword"))
-        .agg(F.sum("product_clicks").alias("product_clicks"), F.sum("payments").alias("payments"))
+    credited = carry_forward(seconds, ["session_id"], F.unix_seconds("action_time"), F.col("keyword"), HOUR)
+    # Every row credits the latest search. A row that is a search also counts for its own keyword.
+    own = F.col("role") == 0
+    entries = credited.select("*", F.posexplode(F.array("keyword", "carried")).alias("role", "subject"))
+    figures = {
+        "search_count": F.sum(F.when(own, F.col("actions")).otherwise(0)),
+        "session_count": F.lit(1),
+        "product_clicks": F.sum(F.when(own, 0).otherwise(F.col("product_clicks"))),
+        "payments": F.sum(F.when(own, 0).otherwise(F.col("payments"))),
+    }
+    return (
+        entries.dropna(subset="subject")
+        .groupBy(F.col("subject").alias("keyword"), "session_id")
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .groupBy("keyword")
+        .agg(*(F.sum(name).alias(name) for name in figures))
     )
-    return searches.join(credited, "keyword", "left").fillna(0)
 
 
 def unpaid_orders(actions: DataFrame, grace_seconds: int = 30 * MINUTE) -> DataFrame:
@@ -39,7 +44,7 @@ def unpaid_orders(actions: DataFrame, grace_seconds: int = 30 * MINUTE) -> DataF
     line = ["session_id", "product_id"]
     seconds = count_mentions(product_mentions(actions).where(F.col("kind") != "click"), *line, "action_time")
     payment_time = F.when(F.col("pay_count") > 0, F.col("action_time"))
-    with_next_payment = carry_forward(seconds, line, -F.unix_seconds("action_time"), payment_time, DAY)
+    with_next_payment = carry_forward(seconds, line, -F.unix_seconds("action_time"), payment_time, HOUR)
     wait = F.unix_seconds("carried") - F.unix_seconds("action_time")
     return with_next_payment.where((F.col("order_count") > 0) & (wait.isNull() | (wait > grace_seconds))).select(
         "session_id",

@@ -5,6 +5,8 @@ bounded length instead, and then stitch the pieces together from a row or two of
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,12 +55,12 @@ def session_steps(actions: DataFrame, value: str, reach: int = 1) -> DataFrame:
 def counted_steps(counted: DataFrame, keys: Sequence[str], value: str, reach: int = 1) -> DataFrame:
     """Add ``next_time``, ``next_1`` to ``next_<reach>`` and ``is_first`` to actions counted in ``weight``.
 
-    ``counted`` has one row per key, ``action_time`` and ``value``. Of such equal actions, all but the last
-    ``reach`` have the same successors and go on sharing one row, so an hour's rows are bounded however often
-    an action repeats.
+    ``counted`` has one row per key, ``action_time`` and ``value``. Of such equal actions, only the first and
+    the last ``reach`` can be told from the others, which go on sharing one row. So an hour's rows are bounded
+    however often an action repeats.
     """
-    kept = F.least("weight", F.lit(reach + 1)).cast("int")
-    weight = F.when(F.col("_copy") == 1, F.col("weight") - kept + 1).otherwise(1)
+    kept = F.least("weight", F.lit(reach + 2)).cast("int")
+    weight = F.when(F.col("_copy") == 2, F.col("weight") - kept + 1).otherwise(1)
     rows = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), kept))).withColumn("weight", weight)
     ahead = {"next_time": ("action_time", 1), **{f"next_{step}": (value, step) for step in range(1, reach + 1)}}
     return look_ahead(rows, keys, ["action_time", value, "_copy"], ahead).drop("_copy")
@@ -78,9 +80,10 @@ def carry_forward(rows: DataFrame, keys: Sequence[str], position: Column, value:
 
     This is an as-of join of a table with itself. Negate ``position`` to look for the next value instead.
     """
-    mark = F.when(value.isNotNull(), F.struct(position.alias("position"), value.alias("value")))
+    # With the whole row in the mark, both passes need the same columns and share the shuffle behind ``rows``.
+    mark = F.when(value.isNotNull(), F.struct(position, value.alias("_carried"), *rows.columns))
     scanned = _scan(rows, keys, position, mark, piece, F.max)
-    return scanned.select(*rows.columns, F.coalesce("_within", "_before")["value"].alias("carried"))
+    return scanned.select(*rows.columns, F.coalesce("_within", "_before")["_carried"].alias("carried"))
 
 
 def number_runs(spans: DataFrame, keys: Sequence[str], start: str, end: str, max_gap_ms: int) -> DataFrame:
@@ -106,6 +109,7 @@ def _scan(
     """Add ``_within``, the running aggregate inside a row's piece, and ``_before``, that of all earlier pieces."""
     pieces = [*keys, "_piece"]
     placed = rows.withColumns({"_position": position, "_piece": F.floor(position / piece), "_value": value})
+    placed = placed.where(reduce(and_, (F.col(name).isNotNull() for name in pieces)))
     earlier = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
     totals = placed.groupBy(pieces).agg(aggregate("_value").alias("_value"))
     before = totals.select(*pieces, aggregate("_value").over(earlier).alias("_before")).dropna(subset="_before")

@@ -94,10 +94,8 @@ def hot_keywords(actions: DataFrame, min_share: float = 0.005, error: float = 0.
         F.call_function("approx_top_k_accumulate", F.col("search_keyword"), F.lit(tracked)).alias("summary"),
     )
     merged = F.call_function("approx_top_k_combine", F.col("summary"), F.lit(tracked))
-    overall = partial.agg(F.sum("searches").alias("total_searches"), merged.alias("summary"))
+    # A constant key gives no row when there are no searches, where a global merge would fail.
+    overall = partial.groupBy(F.lit("all")).agg(F.sum("searches").alias("total_searches"), merged.alias("summary"))
     leaders = F.inline(F.call_function("approx_top_k_estimate", F.col("summary"), F.lit(most)))
-    return (
-        overall.where(F.col("total_searches") > 0)
-        .select(leaders.alias("keyword", "estimated_searches"), "total_searches")
-        .where(F.col("estimated_searches") >= (min_share - error) * F.col("total_searches"))
-    )
+    estimates = overall.select(leaders.alias("keyword", "estimated_searches"), "total_searches")
+    return estimates.where(F.col("estimated_searches") >= (min_share - error) * F.col("total_searches"))

@@ -11,7 +11,7 @@ MAX_HOT_KEYS = 10_000
 
 
 def salted_join(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], size: str, rows_per_shard: int = ROWS_PER_SHARD
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], size: str, max_size: int | None = None
 ) -> DataFrame:
     """Inner join of ``rows`` with a ``summary`` that has one row per key and counts its rows in ``size``.
 
@@ -20,10 +20,13 @@ def salted_join(
     `MAX_HOT_KEYS` largest keys are broadcast; any other holds too small a share to matter and joins plainly.
 
     The shard follows from the task that holds a row. That parts even identical rows, and a retried task
-    makes the same choice.
+    makes the same choice. A caller that knows a bound on ``size`` passes it as ``max_size``, which saves all
+    this where no key is large.
     """
-    shards = F.least(F.ceil(F.col(size) / rows_per_shard), F.lit(MAX_SHARDS)).cast("int")
-    largest = summary.where(F.col(size) > rows_per_shard).orderBy(F.desc(size), *keys).limit(MAX_HOT_KEYS)
+    if max_size is not None and max_size <= ROWS_PER_SHARD:
+        return rows.join(summary, list(keys))
+    shards = F.least(F.ceil(F.col(size) / ROWS_PER_SHARD), F.lit(MAX_SHARDS)).cast("int")
+    largest = summary.where(F.col(size) > ROWS_PER_SHARD).orderBy(F.desc(size), *keys).limit(MAX_HOT_KEYS)
     hot = F.broadcast(largest.select(*keys, shards.alias("_shards")))
     spread = F.coalesce("_shards", F.lit(1))
     dealt = rows.join(hot, list(keys), "left").withColumn("_shard", F.pmod(F.spark_partition_id(), spread))

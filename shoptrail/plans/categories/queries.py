@@ -68,7 +68,7 @@ def late_action_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build daily category counts up to the night before, take in the newest load, and mark the days it touched."""
     shop = Shop(spark, data_dir)
     counts = DailyCategoryTable(ParquetStore.fresh(spark, "daily-categories"))
-    newest = shop.actions().agg(F.max("filed_date")).first()[0]
+    newest = next((day for day in reversed(shop.filing_days()) if not shop.actions(Period(day, day)).isEmpty()), None)
     touched = []
     if newest:
         counts.catch_up(shop, [newest - timedelta(days=1), newest])

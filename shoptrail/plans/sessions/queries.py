@@ -1,6 +1,5 @@
 """What sessions look like, for everybody or for a task's cohort."""
 
-from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +12,7 @@ from shoptrail.operators import cohorts, sampling, sessions
 from shoptrail.operators.mentions import COUNTS
 from shoptrail.plans.defaults import MONTHLY_PARAMETERS, MONTHLY_TASK
 from shoptrail.sinks.parquet import ParquetStore
-from shoptrail.sinks.tables import ReportRun, distinct_values
+from shoptrail.sinks.tables import ReportRun
 from shoptrail.sources.actions import is_payment
 from shoptrail.sources.shop import Shop
 from shoptrail.sources.tasks import Task
@@ -128,7 +127,7 @@ def session_report_job(spark: SparkSession, data_dir: str, parameters: str = MON
 def incremental_session_merge(spark: SparkSession, data_dir: str, loads: int = 3) -> DataFrame:
     """Build the session table from successive loads of whole filing days, and return it."""
     shop = Shop(spark, data_dir)
-    days: list[date] = distinct_values(shop.actions(), "filed_date")
+    days = shop.filing_days()
     table = SessionTable(ParquetStore.fresh(spark, "session-table"))
     table.catch_up(shop, [days[(len(days) * load - 1) // loads] for load in range(1, loads + 1)] if days else [])
     return table.sessions()

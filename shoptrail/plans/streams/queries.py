@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators import ads
 from shoptrail.plans.defaults import PURCHASE_FLOW
+from shoptrail.sinks.jdbc import JdbcStore
 from shoptrail.sinks.parquet import ParquetStore
 from shoptrail.sources import schemas
 from shoptrail.sources.shop import Shop
@@ -12,7 +13,7 @@ from shoptrail.sources.streams import Replay
 from shoptrail.streaming.actions import AreaTopProductsJob, PageConversionJob, SessionSummaryJob
 from shoptrail.streaming.ad_clicks import AdLogArchive, ClickBurstsJob, ClickPaymentsJob, DistinctClicksJob
 from shoptrail.streaming.ad_counts import CityClicksJob, MinuteTrendJob, ProvinceTopAdsJob, SlidingHourJob
-from shoptrail.streaming.ad_job import AdJob, rehearse_recovery
+from shoptrail.streaming.ad_job import LIVE_INTERVAL, AdJob, rehearse_recovery
 from shoptrail.streaming.blacklist import BlacklistJob
 from shoptrail.workspace import new_folder
 
@@ -33,6 +34,18 @@ def ad_stream_restart(spark: SparkSession, data_dir: str, deliveries: int | None
     return ads.mark_banned(gate.totals.read(), gate.bans.read())
 
 
+def ad_stream_live_topic(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
+    """Rehearse the deployed ad job: every five seconds into a relational database, with the log as its topic.
+
+    The database is the one in the setting ``spark.shoptrail.jdbc.url``. A one-process session may leave that
+    unset and gets an embedded one. The ``ad-stream`` command runs the same job on a real topic.
+    """
+    shop, job = Shop(spark, data_dir), AdJob(JdbcStore.configured(spark))
+    job.seed(shop)
+    job.catch_up(Replay.of_ad_log(shop.ad_log(), deliveries), interval=LIVE_INTERVAL)
+    return job.published_counts()
+
+
 def stream_blacklist(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
     """The blacklist after the whole stream, with each listed user's accepted and dropped clicks."""
     shop, job = Shop(spark, data_dir), BlacklistJob(ParquetStore.fresh(spark, "blacklist"))

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from shoptrail.sinks.tables import Layout, Store, Table
-from shoptrail.workspace import cached
+from shoptrail.workspace import cached, is_single_process
 
+URL_SETTING = "spark.shoptrail.jdbc.url"
 LOADS = Layout("applied_loads", "table_name string, load_id string", ("table_name", "load_id"))
 KEY_TEXT_TYPE = "VARCHAR(255)"
 STAGING_ATTEMPTS = 3
@@ -30,6 +31,20 @@ class JdbcStore(Store):
         self.connections = connections
         self.table(LOADS)
 
+    @classmethod
+    def configured(cls, spark: SparkSession) -> "JdbcStore":
+        """The database that the session's settings name, or else a new embedded one."""
+        url = spark.conf.get(URL_SETTING, None)
+        return cls(spark, url) if url else cls.embedded(spark)
+
+    @classmethod
+    def embedded(cls, spark: SparkSession) -> "JdbcStore":
+        """A new Derby database in this process's memory, for trying a job out. It opens no port."""
+        if not is_single_process(spark):
+            raise ValueError(f"Executors cannot reach an embedded database; set {URL_SETTING}")
+        spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+        return cls(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=4)
+
     def table(self, layout: Layout) -> "JdbcTable":
         return JdbcTable(self, layout)
 
@@ -118,7 +133,7 @@ class JdbcTable(Table):
     def add(self, rows: DataFrame, load_id: str, partitions: Sequence | None = None) -> None:
         if self.has_load(load_id):
             return
-        with self._staged(rows) as stage, self._store.transaction() as database:
+        with self._staged(self._summed(rows)) as stage, self._store.transaction() as database:
             match = self._matches(stage, self.keys)
             sums = ", ".join(f'"{name}" = "{name}" + (SELECT {stage}."{name}" {match})' for name in self.values)
             database.execute(f"INSERT INTO {LOADS.name} VALUES (?, ?)", self._name, load_id)

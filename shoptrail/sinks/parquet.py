@@ -1,14 +1,14 @@
 """Tables as plain partitioned Parquet folders, which any Spark job can read."""
 
 import re
+import secrets
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.files import Folder
-from shoptrail.sinks.tables import Layout, Store, Table
+from shoptrail.sinks.tables import RUN_ID, Layout, Store, Table
 from shoptrail.workspace import cached, new_folder
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -38,15 +38,28 @@ class ParquetTable(Table):
         return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths).select(self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(self._clustered(rows)).mode("append").parquet(self.path)
+        # Under the default attempt id, the commit would also take in task output that a killed job left behind.
+        writer = self._clustered(rows).write.option("mapreduce.job.application.attempt.id", secrets.randbits(30))
+        writer.parquet(self.path, mode="append", partitionBy=self.layout.partition)
+
+    def insert_new(self, rows: DataFrame, partitions: Sequence | None = None) -> None:
+        offered = self._conform(rows).dropDuplicates(self.keys)
+        if not self._root.has(self.layout.name):
+            self.append(offered)
+        elif partitions is None and self.layout.partition:
+            with cached(offered):
+                self.append(offered.join(self.read(self.partitions_of(offered)), self.keys, "left_anti"))
+        else:
+            self.append(offered.join(self.read(partitions), self.keys, "left_anti"))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Overwrite the partitions that ``rows`` fall in. For rows that can be derived again on a retry."""
         self._overwrite_partitions(self._clustered(rows))
 
     def replace_groups(self, rows: DataFrame, group: Sequence[str], partitions: Sequence | None = None) -> None:
-        if list(group) == [self.layout.partition]:
-            self.replace_partitions(rows)
+        self._finish_interrupted_merge()
+        if not self._root.has(self.layout.name):
+            self.append(rows)
             return
 
         def replaced(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -55,10 +68,7 @@ class ParquetTable(Table):
         self.merge(rows, replaced, partitions=partitions)
 
     def add(self, rows: DataFrame, load_id: str, partitions: Sequence | None = None) -> None:
-        def summed(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return stored.unionByName(new).groupBy(self.keys).agg(*(F.sum(name).alias(name) for name in self.values))
-
-        self.merge(rows, summed, load_id, partitions)
+        self.merge(rows, lambda stored, new: self._summed(stored.unionByName(new)), load_id, partitions)
 
     def merge(
         self, rows: DataFrame, combine: Combine, load_id: str | None = None, partitions: Sequence | None = None
@@ -108,11 +118,8 @@ class ParquetTable(Table):
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows into files of a useful size; Spark splits partitions that are large."""
-        rows = self._conform(rows)
-        return rows.hint("rebalance", self.layout.partition) if self.layout.partition else rows.hint("rebalance")
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.partitionBy(self.layout.partition) if self.layout.partition else rows.write
+        by_day = self.layout.partition and self.layout.partition != RUN_ID
+        return self._conform(rows).hint("rebalance", *([self.layout.partition] if by_day else []))
 
 
 class ParquetStore(Store):

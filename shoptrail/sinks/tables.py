@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoptrail.workspace import cached
+RUN_ID = "run_id"
 
 
 @dataclass(frozen=True)
@@ -47,16 +47,17 @@ class Table(ABC):
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` to whatever is stored."""
 
+    @abstractmethod
+    def insert_new(self, rows: DataFrame, partitions: Sequence | None = None) -> None:
+        """Append one row for each key that is not stored yet."""
+
     @abstractmethod
     def replace_groups(self, rows: DataFrame, group: Sequence[str], partitions: Sequence | None = None) -> None:
         """Drop the stored rows of every ``group`` that occurs in ``rows``, and store ``rows``."""
 
     @abstractmethod
     def add(self, rows: DataFrame, load_id: str, partitions: Sequence | None = None) -> None:
-        """Insert new keys and add to the values of existing ones, unless this load is already in.
-
-        ``rows`` holds each key at most once.
-        """
+        """Insert new keys and add to the values of existing ones, unless this load is already in."""
 
     @abstractmethod
     def has_load(self, load_id: str) -> bool:
@@ -66,15 +67,11 @@ class Table(ABC):
         """Insert new keys, overwrite existing ones and keep the rest."""
         self.replace_groups(rows, self.keys, partitions)
 
-    def insert_new(self, rows: DataFrame, partitions: Sequence | None = None) -> None:
-        """Append one row for each key that is not stored yet."""
-        with cached(rows.dropDuplicates(self.keys)) as offered:
-            stored = self.read(self.partitions_of(offered) if partitions is None else partitions)
-            self.append(offered.join(stored, self.keys, "left_anti"))
+    def partitions_of(self, rows: DataFrame) -> list:
+        return distinct_values(rows, self.layout.partition)
 
-    def partitions_of(self, rows: DataFrame) -> list | None:
-        """The partitions that ``rows`` fall in; None if the table is not partitioned."""
-        return distinct_values(rows, self.layout.partition) if self.layout.partition else None
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(self.keys).agg(*(F.sum(name).alias(name) for name in self.values))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
@@ -103,8 +100,8 @@ class ReportRun:
         self._tables: dict[str, Table] = {}
 
     def append(self, name: str, report: DataFrame) -> None:
-        stamped = report.select(F.lit(self.run_id).alias("run_id"), "*")
-        self._tables[name] = self._store.table(Layout(name, stamped.schema, partition="run_id"))
+        stamped = report.select(F.lit(self.run_id).alias(RUN_ID), "*")
+        self._tables[name] = self._store.table(Layout(name, stamped.schema, partition=RUN_ID))
         self._tables[name].append(stamped)
 
     def read(self, name: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """From the raw action log to typed actions. Everything here works on tables and on streams."""
 
 from datetime import date
-from functools import reduce
+from functools import cache, reduce
 from operator import and_, or_
 from typing import NamedTuple
 
@@ -27,6 +27,7 @@ class Period(NamedTuple):
         return F.col("date").between(self.start.isoformat(), self.end.isoformat())
 
 
+@cache
 def validity_rules() -> dict[str, Column]:
     """What a raw row must satisfy, each under the reason given to rows that do not."""
     return {
@@ -63,16 +64,7 @@ def rows_having(raw: DataFrame, *columns: str) -> DataFrame:
 
 def normalize_actions(raw: DataFrame) -> DataFrame:
     """Valid actions with real dates and times, null for no click or search, and id lists as arrays."""
-    return valid_rows(raw).select(
-        F.col("date").try_cast("date").alias("filed_date"),
-        "user_id",
-        "session_id",
-        "page_id",
-        read_utc_time(F.col("action_time")).alias("action_time"),
-        *(F.when(_is_filled(column), F.col(column)).alias(column) for column in ("search_keyword", *CLICKS)),
-        *(parse_ids(column).alias(column) for column in ID_LISTS),
-        "city_id",
-    )
+    return valid_rows(raw).select(*_typed_columns())
 
 
 def with_lists_as_text(actions: DataFrame) -> DataFrame:
@@ -88,5 +80,19 @@ def is_payment() -> Column:
     return F.size("pay_product_ids") > 0
 
 
+@cache
+def _typed_columns() -> tuple[Column | str, ...]:
+    return (
+        F.col("date").try_cast("date").alias("filed_date"),
+        "user_id",
+        "session_id",
+        "page_id",
+        read_utc_time(F.col("action_time")).alias("action_time"),
+        *(F.when(_is_filled(column), F.col(column)).alias(column) for column in ("search_keyword", *CLICKS)),
+        *(parse_ids(column).alias(column) for column in ID_LISTS),
+        "city_id",
+    )
+
+
 def _is_filled(column: str) -> Column:
     return F.col(column) != (NO_CLICK if column in CLICKS else "")

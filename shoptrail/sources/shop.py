@@ -1,6 +1,7 @@
 """The shop's input tables, read from a folder of Parquet data sets or from the catalog."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +59,11 @@ class Shop:
     def product_clicks(self, period: Period | None = None) -> DataFrame:
         return self.actions(period, having=["click_product_id"])
 
+    def filing_days(self) -> list[date]:
+        """The days that actions are filed under, oldest first. Only the date column is read."""
+        written = self.raw(schemas.ACTIONS).select("date").distinct().select(parse_day(F.col("date")))
+        return sorted(day for (day,) in written.distinct().collect() if day)
+
     def users(self) -> DataFrame:
         return self.raw(schemas.USERS)
 

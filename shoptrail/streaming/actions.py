@@ -76,17 +76,18 @@ class SessionSummaryJob(StreamJob):
         visit = F.struct("action_time", "page_id")
         # A late action can move every figure, but not which batch brought the session first. So that decides
         # its folder. In a stream, the current time is the batch's and stays the same on a retry.
-        sighting = F.struct(F.current_timestamp(), "filed_date")
+        sighted = normalize_actions(raw_actions).withColumn("sighting", F.struct(F.current_timestamp(), "filed_date"))
         return summarize_sessions(
-            normalize_actions(raw_actions),
+            sighted,
             entry_page=F.min(visit)["page_id"],
             exit_page=F.max(visit)["page_id"],
             paid=F.bool_or(is_payment()),
-            first_seen_date=F.min(sighting)["filed_date"],
+            first_seen_date=F.min("sighting")["filed_date"],
         )
 
     def handle(self, batch: DataFrame, load_id: str) -> None:
-        self.sessions.upsert(batch)
+        # Spark 4.1 cannot cache a batch that declares a sort order. Coalescing drops that and moves no row.
+        self.sessions.upsert(batch.coalesce(batch.rdd.getNumPartitions()))
 
 
 class PageConversionJob(StreamJob):

@@ -12,6 +12,7 @@ from shoptrail.sinks import ad_tables
 from shoptrail.sinks.tables import Layout, Store
 from shoptrail.sources.ad_log import decode_clicks
 from shoptrail.streaming.base import StreamJob
+from shoptrail.streaming.blacklist import FixedBlacklist
 from shoptrail.workspace import cached, run_together
 
 LATE_CLICKS = replace(ad_tables.CLICKS, name="ad_late_clicks")
@@ -26,10 +27,10 @@ HOURLY_TOP_ADS = Layout(
 
 class _UnbannedClicksJob(StreamJob):
     def __init__(self, blacklist: DataFrame):
-        self._blacklist = blacklist
+        self._blacklist = FixedBlacklist(blacklist)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return ads.drop_blacklisted(decode_clicks(messages), self._blacklist)
+        return self._blacklist.drop_from(decode_clicks(messages))
 
 
 class _WindowedCountJob(_UnbannedClicksJob):

@@ -50,11 +50,15 @@ class StreamJob(ABC):
         with _state_on_disk(spark):
             return start_query(writer, checkpoint, interval)
 
-    def catch_up(self, *replays: Replay) -> None:
-        """Work through stored logs, resuming from the checkpoint for each delivery."""
+    def catch_up(self, *replays: Replay, interval: str | None = None) -> None:
+        """Work through stored logs. The job rests while a delivery is written, so it never sees half of one."""
         checkpoint = new_folder(replays[0].stream.sparkSession, "checkpoint")
         while any([replay.deliver() for replay in replays]):
-            self.start(*(replay.stream for replay in replays), checkpoint=checkpoint).awaitTermination()
+            query = self.start(*(replay.stream for replay in replays), checkpoint=checkpoint, interval=interval)
+            if interval:
+                query.processAllAvailable()
+                query.stop()
+            query.awaitTermination()
 
 
 def start_query(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
