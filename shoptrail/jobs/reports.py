@@ -53,7 +53,9 @@ def run_page_conversion(shop: Shop, store: Store, parameters: str) -> ReportRun:
     """Report the conversion of each step of the task's page flow. Only the task's dates select actions."""
     task, run = Task.from_json(shop.spark, parameters), ReportRun(store)
     report = pages.flow_conversion(shop.actions(task.period), task.page_flow)
-    run_together(shop.spark, lambda: run.append(PAGE_CONVERSION, report), lambda: _append_rejects(run, shop, task.period))
+    run_together(
+        shop.spark, lambda: run.append(PAGE_CONVERSION, report), lambda: _append_rejects(run, shop, task.period)
+    )
     return run
 
 
@@ -62,7 +64,9 @@ def run_area_top_products(shop: Shop, store: Store, parameters: str) -> ReportRu
     task, run = Task.from_json(shop.spark, parameters), ReportRun(store)
     clicks = regions.area_product_clicks(shop.product_clicks(task.period), shop.cities())
     report = regions.top_products(clicks, shop.products())
-    run_together(shop.spark, lambda: run.append(AREA_TOP_PRODUCTS, report), lambda: _append_rejects(run, shop, task.period))
+    run_together(
+        shop.spark, lambda: run.append(AREA_TOP_PRODUCTS, report), lambda: _append_rejects(run, shop, task.period)
+    )
     return run
 
 

@@ -22,7 +22,9 @@ def product_embeddings(actions: DataFrame, dimensions: int = 32, hops: int = 3,
     volume = degrees.agg(F.sum("degree")).first()[0] or 1
     paired = links.join(degrees, "source").join(degrees.toDF("target", "target_degree"), "target")
     lift = F.col("weight") / F.col("degree") * volume / F.col("target_degree")
-    affinities = materialize(paired.select("source", "target", (F.col("weight") * F.log1p(lift)).alias("pull")), "affinities")
+    affinities = materialize(
+        paired.select("source", "target", (F.col("weight") * F.log1p(lift)).alias("pull")), "affinities"
+    )
 
     axes = [f"axis_{number}" for number in range(dimensions)]
     signs = (F.signum(F.xxhash64(F.lit(seed), F.lit(axis), "source")).alias(axis) for axis in axes)

@@ -21,9 +21,15 @@ def forecast_clicks(clicks: DataFrame, day: date) -> DataFrame:
     """
     count = F.col("click_count")
     hourly = (
-        count_clicks(clicks.where(F.col("click_date") <= day), ["province", "click_date", utc_hour("click_time").alias("hour"), "user_id"])
+        count_clicks(
+            clicks.where(F.col("click_date") <= day),
+            ["province", "click_date", utc_hour("click_time").alias("hour"), "user_id"],
+        )
         .groupBy("province", "click_date", "hour")
-        .agg(F.sum(count).alias("click_count"), F.sum(F.least(count, F.lit(TYPICAL_CLICKS_PER_USER_HOUR))).alias("typical"))
+        .agg(
+            F.sum(count).alias("click_count"),
+            F.sum(F.least(count, F.lit(TYPICAL_CLICKS_PER_USER_HOUR))).alias("typical"),
+        )
     )
     hourly = materialize(hourly, "hourly-clicks")
     history = hourly.where(F.col("click_date") < day)

@@ -33,9 +33,17 @@ def predict_next_page(contexts: DataFrame, training: DataFrame) -> DataFrame:
         .withColumn("share", F.col("seen") / F.sum("seen").over(Window.partitionBy("current_page")))
     )
     evidence = F.col("cases") + PRIOR_CASES * F.col("share")
-    by_two = training.join(after_page, ["current_page", "next_page"]).groupBy(CONTEXT).agg(_likeliest(evidence).alias("two"))
+    by_two = (
+        training.join(after_page, ["current_page", "next_page"])
+        .groupBy(CONTEXT)
+        .agg(_likeliest(evidence).alias("two"))
+    )
     by_one = after_page.groupBy("current_page").agg(_likeliest(PRIOR_CASES * F.col("share")).alias("one"))
-    overall = training.groupBy("next_page").agg(F.sum("cases").alias("seen")).agg(_likeliest(F.col("seen"))["next_page"])
+    overall = (
+        training.groupBy("next_page")
+        .agg(F.sum("cases").alias("seen"))
+        .agg(_likeliest(F.col("seen"))["next_page"])
+    )
     guesses = contexts.join(by_two, CONTEXT, "left").join(by_one, "current_page", "left")
     best = F.least("two", "one")["next_page"]
     return guesses.select(*contexts.columns, F.coalesce(best, overall.scalar()).alias("predicted_page"))

@@ -19,7 +19,9 @@ FEATURE_SLOTS = 4096
 def purchase_propensity(actions: DataFrame, users: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn from the sessions that start before ``cutoff``, and score the others."""
     traits = materialize(opening_traits(actions, users), "session-openings")
-    examples = HashingTF(inputCol="traits", outputCol="features", numFeatures=FEATURE_SLOTS, binary=True).transform(traits)
+    examples = HashingTF(
+        inputCol="traits", outputCol="features", numFeatures=FEATURE_SLOTS, binary=True
+    ).transform(traits)
     earlier = F.col("start_time") < cutoff
     scored = fit_and_score(examples.where(earlier), examples.where(~earlier), "paid", regularization=0.02)
     return scored.select("session_id", "start_time", "paid", "score")
@@ -32,7 +34,9 @@ def opening_traits(actions: DataFrame, users: DataFrame, seconds: int = MINUTE)
     """
     sessions = summarize_sessions(actions, last_payment=F.max(F.when(is_payment(), F.col("action_time"))))
     paid = (_since_start("last_payment") > seconds).eqNullSafe(True)
-    sessions = materialize(sessions.select("session_id", "start_time", "step_length", paid.alias("paid")), "session-labels")
+    sessions = materialize(
+        sessions.select("session_id", "start_time", "step_length", paid.alias("paid")), "session-labels"
+    )
     openings = (
         salted_join(actions, sessions, ["session_id"], "step_length")
         .where(_since_start("action_time") <= seconds)

@@ -44,9 +44,15 @@ def recommend(actions: DataFrame, products: DataFrame, n: int = 10) -> DataFrame
     popular = users.withColumn("shop_rank", leaders("all_seen")).join(catalogue, "shop_rank")
     pull = F.col("interest") / F.col("category_clickers") + PRIOR_INTEREST / everybody
     score = F.col("clickers") * pull / (F.col("all_interest") + PRIOR_INTEREST)
-    candidates = own.unionByName(popular, allowMissingColumns=True).groupBy("user_id", "product_id").agg(F.max(score).alias("score"))
+    candidates = (
+        own.unionByName(popular, allowMissingColumns=True)
+        .groupBy("user_id", "product_id")
+        .agg(F.max(score).alias("score"))
+    )
     unseen = candidates.join(interests.where("clicked"), ["user_id", "product_id"], "left_anti")
-    return top_n(unseen, ["user_id"], [F.desc("score"), "product_id"], n).select("user_id", "ranking", "product_id", "score")
+    return top_n(unseen, ["user_id"], [F.desc("score"), "product_id"], n).select(
+        "user_id", "ranking", "product_id", "score"
+    )
 
 
 def _interests(actions: DataFrame, products: DataFrame) -> DataFrame:
@@ -69,7 +75,9 @@ def _catalogue(interests: DataFrame) -> DataFrame:
     clicked = interests.where("clicked").groupBy("product_id").agg(
         F.coalesce(F.min("category"), F.lit(NO_CATEGORY)).alias("category"), F.count("*").alias("clickers")
     )
-    categories = clicked.groupBy("category").agg(F.sum("clickers").alias("category_clickers"), F.count("*").alias("products"))
+    categories = clicked.groupBy("category").agg(
+        F.sum("clickers").alias("category_clickers"), F.count("*").alias("products")
+    )
     in_category = rank_all(clicked, ["category"], "clickers", "product_id", "category_rank")
     in_shop = rank_all(clicked, [], "clickers", "product_id", "shop_rank").select("product_id", "shop_rank")
     return salted_join(in_category, categories, ["category"], "products").join(in_shop, "product_id")

@@ -31,7 +31,10 @@ def user_segments(actions: DataFrame, segments: int = 5, starts: int = 3) -> Dat
     features = array_to_vector(F.array([F.log1p(name) for name in ACTIVITIES]))
     distinct = users.groupBy(*ACTIVITIES).count().sortWithinPartitions(*ACTIVITIES)
     points = materialize(distinct, "activity-points").withColumn("features", features)
-    trials = (KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment", maxIter=40, tol=0.005) for seed in range(starts))
+    trials = (
+        KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment", maxIter=40, tol=0.005)
+        for seed in range(starts)
+    )
     models = run_together(actions.sparkSession, *(partial(trial.fit, points) for trial in trials))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(users.withColumn("features", features)).drop("features")

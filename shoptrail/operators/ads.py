@@ -30,7 +30,9 @@ def drop_blacklisted(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
 def mark_banned(per_user: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Add ``banned`` to rows that are already aggregated by user."""
     listed = blacklist.select("user_id").distinct().withColumn("banned", F.lit(True))
-    return per_user.join(listed, "user_id", "left").select(*per_user.columns, F.col("banned").isNotNull().alias("banned"))
+    return per_user.join(listed, "user_id", "left").select(
+        *per_user.columns, F.col("banned").isNotNull().alias("banned")
+    )
 
 
 def count_clicks(clicks: DataFrame, key: Sequence[Column | str]) -> DataFrame:

@@ -14,28 +14,52 @@ from shoptrail.functions.text import comma_joined
 from shoptrail.workspace import materialize
 
 BLOCK = 128
+LONG_BASKET = 32
 
 
 def products_ordered_together(actions: DataFrame, min_baskets: int = 2) -> DataFrame:
-    """The pairs of products that share at least ``min_baskets`` orders, with confidence and lift."""
+    """The pairs of products that share at least ``min_baskets`` orders, 2 or more, with confidence and lift.
+
+    A few long orders would yield most of the pairs, nearly all of which occur nowhere else. So a product that
+    is in just one long order is not paired there. Any pair of it that matters turns up in a short order too,
+    and is then looked up in the long one.
+    """
+    if min_baskets < 2:
+        raise ValueError("min_baskets must be at least 2")
     baskets, total = _distinct_baskets(actions.select(F.array_distinct("order_product_ids").alias("items")))
-    singles, pairs = _frequent_sets(baskets, min_baskets, max_size=2)
-    pairs = pairs.select(F.col("stem")[0].alias("product_a"), F.col("item").alias("product_b"), "basket_count")
+    members = _single_items(baskets.withColumn("long", F.size("items") > LONG_BASKET))
+    in_long = F.when(F.col("long"), F.col("weight"))
+    products = members.groupBy("item").agg(
+        F.sum("weight").alias("baskets"),
+        F.when(F.sum(in_long) == 1, F.max_by("basket", in_long)).alias("sole_long_basket"),
+    )
+    products = materialize(products.where(F.col("baskets") >= min_baskets), "ordered-products")
+    paired = members.join(products, "item").where(~F.col("basket").eqNullSafe(F.col("sole_long_basket")))
+    pairs = (
+        _grow(paired)
+        .groupBy(F.col("stem")[0].alias("item_a"), F.col("item").alias("item_b"))
+        .agg(F.sum("weight").alias("weight"))
+    )
     for side in "ab":
-        alone = singles.select(F.col("item").alias(f"product_{side}"), F.col("basket_count").alias(f"baskets_{side}"))
-        pairs = pairs.join(alone, f"product_{side}")
+        pairs = pairs.join(products.toDF(*(f"{name}_{side}" for name in products.columns)), f"item_{side}")
     together = F.col("basket_count")
-    return pairs.select(
-        "product_a",
-        "product_b",
-        together,
-        (together / F.col("baskets_a")).alias("confidence_ab"),
-        (together / F.col("baskets_b")).alias("confidence_ba"),
-        (together * float(total) / (F.col("baskets_a").cast("double") * F.col("baskets_b"))).alias("lift"),
+    return (
+        _with_sole_long_baskets(pairs, members.where("long"))
+        .where(together >= min_baskets)
+        .select(
+            F.col("item_a").alias("product_a"),
+            F.col("item_b").alias("product_b"),
+            together,
+            (together / F.col("baskets_a")).alias("confidence_ab"),
+            (together / F.col("baskets_b")).alias("confidence_ba"),
+            (together * float(total) / (F.col("baskets_a").cast("double") * F.col("baskets_b"))).alias("lift"),
+        )
     )
 
 
-def frequent_category_sets(actions: DataFrame, min_baskets: int = 3, one_in: int = 1000, max_size: int = 4) -> DataFrame:
+def frequent_category_sets(
+    actions: DataFrame, min_baskets: int = 3, one_in: int = 1000, max_size: int = 4
+) -> DataFrame:
     """The sets of categories ordered by at least ``min_baskets`` sessions and one ordering session in ``one_in``."""
     ordered = actions.select("session_id", F.explode("order_category_ids").alias("item"))
     baskets, total = _distinct_baskets(ordered.groupBy("session_id").agg(F.collect_set("item").alias("items")))
@@ -50,17 +74,37 @@ def frequent_category_sets(actions: DataFrame, min_baskets: int = 3, one_in: int
 
 def _distinct_baskets(baskets: DataFrame) -> tuple[DataFrame, int]:
     """Equal baskets as one row with their number as ``weight``, and the number of all baskets."""
-    distinct = baskets.where(F.size("items") > 0).groupBy(F.sort_array("items").alias("items")).agg(F.count("*").alias("weight"))
+    distinct = (
+        baskets.where(F.size("items") > 0)
+        .groupBy(F.sort_array("items").alias("items"))
+        .agg(F.count("*").alias("weight"))
+    )
     stored = materialize(distinct.withColumn("basket", F.monotonically_increasing_id()), "baskets")
     return stored, stored.agg(F.sum("weight")).first()[0] or 0
 
 
+def _single_items(baskets: DataFrame) -> DataFrame:
+    return baskets.select("*", F.array().cast("array<bigint>").alias("stem"), F.explode("items").alias("item"))
+
+
+def _with_sole_long_baskets(pairs: DataFrame, long_members: DataFrame) -> DataFrame:
+    """Add ``basket_count``: the pair's weight, and one more if a member's sole long basket holds the other."""
+    own = F.col("sole_long_basket_a")
+    probe = {
+        "basket": F.coalesce(own, "sole_long_basket_b"),
+        "item": F.when(own.isNull(), F.col("item_a")).otherwise(F.col("item_b")),
+    }
+    hits = long_members.select("basket", "item", F.lit(1).alias("hit"))
+    probed = pairs.withColumns(probe).join(hits, list(probe), "left")
+    return probed.withColumn("basket_count", F.col("weight") + F.zeroifnull("hit"))
+
+
 def _frequent_sets(baskets: DataFrame, min_baskets: int, max_size: int) -> Iterator[DataFrame]:
     """For each size from 1, the frequent sets as their lower members, ``stem``, and their highest ``item``.
 
     A set is counted in a basket only if the two sets that it is grown from are both frequent.
     """
-    found = baskets.select("basket", "weight", F.array().cast("array<bigint>").alias("stem"), F.explode("items").alias("item"))
+    found = _single_items(baskets)
     for size in range(1, max_size + 1):
         counts = found.groupBy("stem", "item").agg(F.sum("weight").alias("basket_count"))
         frequent = materialize(counts.where(F.col("basket_count") >= min_baskets), "frequent-sets")
@@ -75,7 +119,9 @@ def _grow(found: DataFrame) -> DataFrame:
     Long lists are cut into blocks that are spread over the cluster, so no task works through one alone.
     """
     lists = found.groupBy("basket", "weight", "stem").agg(F.sort_array(F.collect_list("item")).alias("items"))
-    blocks = lists.where(F.size("items") > 1).withColumn("first", F.explode(F.sequence(F.lit(1), F.size("items"), F.lit(BLOCK))))
+    blocks = lists.where(F.size("items") > 1).withColumn(
+        "first", F.explode(F.sequence(F.lit(1), F.size("items"), F.lit(BLOCK)))
+    )
     tails = blocks.select("basket", "weight", "stem", F.slice("items", "first", F.size("items")).alias("items"))
     tails = materialize(tails.repartition("basket", "stem", F.col("items")[0]), "basket-tails")
     heads = tails.select("*", F.posexplode(F.slice("items", 1, BLOCK)).alias("place", "head"))

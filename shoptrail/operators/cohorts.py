@@ -66,7 +66,12 @@ def per_task(rows: DataFrame, tasks: DataFrame) -> DataFrame:
 
     filed, start, end = F.col("filed_date"), F.col("task.start_date"), F.col("task.end_date")
     task_months = tasks.where(start <= end).withColumn("_month", F.explode(F.sequence(month(start), month(end))))
-    return rows.withColumn("_month", month(filed)).join(task_months, "_month").where(filed.between(start, end)).drop("_month")
+    return (
+        rows.withColumn("_month", month(filed))
+        .join(task_months, "_month")
+        .where(filed.between(start, end))
+        .drop("_month")
+    )
 
 
 def task_cohorts(actions: DataFrame, users: DataFrame, tasks: DataFrame) -> DataFrame:
@@ -105,4 +110,8 @@ def task_cohorts(actions: DataFrame, users: DataFrame, tasks: DataFrame) -> Data
 
 def _blank_unless_asked(actions: DataFrame, column: str, tasks: DataFrame, parameter: str) -> DataFrame:
     asked = tasks.select(F.explode(parameter).alias("_asked")).distinct()
-    return actions.join(asked, F.col(column) == F.col("_asked"), "left").drop(column).withColumnRenamed("_asked", column)
+    return (
+        actions.join(asked, F.col(column) == F.col("_asked"), "left")
+        .drop(column)
+        .withColumnRenamed("_asked", column)
+    )

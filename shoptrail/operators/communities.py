@@ -35,14 +35,18 @@ def find_communities(links: DataFrame, min_gain: float = 0.03) -> DataFrame:
             quality += gain
         if gain < min_gain:
             break
-    communities = members.groupBy("node").agg(F.min("member").alias("community_id"), F.count("*").alias("community_size"))
+    communities = members.groupBy("node").agg(
+        F.min("member").alias("community_id"), F.count("*").alias("community_size")
+    )
     described = salted_join(members, communities, ["node"], "community_size")
     return described.select(F.col("member").alias("node"), "link_weight", "community_id", "community_size")
 
 
 def _nodes(links: DataFrame) -> DataFrame:
     inside = F.when(F.col("source") == F.col("target"), F.col("weight")).otherwise(0)
-    nodes = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"), F.sum(inside).alias("inside"))
+    nodes = links.groupBy(F.col("source").alias("node")).agg(
+        F.sum("weight").alias("degree"), F.sum(inside).alias("inside")
+    )
     return materialize(nodes, "community-nodes")
 
 
@@ -86,7 +90,10 @@ def _sweep(links: DataFrame, state: DataFrame, volume: int, sweep: int) -> DataF
     choices = (
         offers.join(state, "node")
         .groupBy(state.columns)
-        .agg(F.sum(F.when(at_home, F.col("weight"))).alias("tie"), F.max(F.when(may_move & ~at_home, appeal)).alias("best"))
+        .agg(
+            F.sum(F.when(at_home, F.col("weight"))).alias("tie"),
+            F.max(F.when(may_move & ~at_home, appeal)).alias("best"),
+        )
     )
     staying = F.zeroifnull("tie") - degree / volume * (total - degree)
     gain = F.greatest(F.col("best.value") - staying, F.lit(0.0))

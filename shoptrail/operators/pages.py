@@ -18,8 +18,11 @@ MOVE = ["from_page", "to_page"]
 
 def page_moves(actions: DataFrame) -> DataFrame:
     """Weighted rows that lead from each action's page to the next one's; ``to_page`` is null at the end."""
-    steps = session_steps(actions, "page_id")
-    return steps.withColumnsRenamed({"page_id": "from_page", "next_1": "to_page"})
+    return as_moves(session_steps(actions, "page_id"))
+
+
+def as_moves(page_steps: DataFrame) -> DataFrame:
+    return page_steps.withColumnsRenamed({"page_id": "from_page", "next_1": "to_page"})
 
 
 def count_moves(moves: DataFrame, *by: str) -> DataFrame:
@@ -29,7 +32,9 @@ def count_moves(moves: DataFrame, *by: str) -> DataFrame:
 def transition_matrix(actions: DataFrame) -> DataFrame:
     """How often, and in how many sessions, each page leads straight to each other page."""
     per_session = count_moves(page_moves(actions).where(F.col("to_page").isNotNull()), "session_id")
-    pairs = per_session.groupBy(MOVE).agg(F.sum("weight").alias("transition_count"), F.count("*").alias("session_count"))
+    pairs = per_session.groupBy(MOVE).agg(
+        F.sum("weight").alias("transition_count"), F.count("*").alias("session_count")
+    )
     leaving = F.sum("transition_count").over(Window.partitionBy("from_page"))
     return pairs.withColumn("from_share", F.col("transition_count") / leaving)
 
@@ -109,6 +114,7 @@ def flow_conversion_per_task(actions: DataFrame, tasks: DataFrame) -> DataFrame:
         F.struct(F.col("neighbour").alias("to_page"), (~closes).cast("long").alias("weight")),
     )
     within = count_moves(marked.select("filed_date", "from_page", F.inline(own_moves)), "filed_date")
+    # Asking for the count here too makes both branches need the same columns, so that they share their shuffles.
     ends = per_task(marked.where((F.col("opens") | closes) & (F.col("count") > 0)), tasks).drop("task")
     between = look_ahead(ends, ["task_id", "session_id"], order, {"to_page": ("from_page", 1)}).where(closes)
     moves = per_task(within, tasks).select("task_id", *MOVE, "weight").union(between.select("task_id", *MOVE, F.lit(1)))
@@ -134,7 +140,9 @@ def ordered_funnel(actions: DataFrame, flow: Sequence[int]) -> DataFrame:
         .agg(F.sort_array(F.collect_set(F.struct("action_time", "page_id"))).alias("visits"))
         .select("session_id", F.struct("hour", outcomes.alias("outcomes")).alias("piece"))
     )
-    reached = F.aggregate(F.sort_array(F.collect_list("piece")), F.lit(0), lambda stage, piece: piece["outcomes"][stage])
+    reached = F.aggregate(
+        F.sort_array(F.collect_list("piece")), F.lit(0), lambda stage, piece: piece["outcomes"][stage]
+    )
     sessions = hours.groupBy("session_id").agg(reached.alias("reached"))
     totals = sessions.agg(F.array([F.count_if(F.col("reached") > place) for place in range(len(flow))]).alias("counts"))
     place = F.col("place")

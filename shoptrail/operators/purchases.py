@@ -62,7 +62,10 @@ def category_funnel(actions: DataFrame) -> DataFrame:
     clicked = (
         category_mentions(actions)
         .groupBy(pair)
-        .agg(F.min(F.when(kind == "click", time)).alias("first_click"), F.max(F.when(kind == "pay", time)).alias("last_pay"))
+        .agg(
+            F.min(F.when(kind == "click", time)).alias("first_click"),
+            F.max(F.when(kind == "pay", time)).alias("last_pay"),
+        )
         .dropna(subset="first_click")
     )
     orders = actions.select("session_id", F.explode("order_category_ids").alias("category_id"), time).distinct()

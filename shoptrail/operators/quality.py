@@ -64,7 +64,9 @@ def orphan_keys(actions: DataFrame, users: DataFrame, cities: DataFrame, product
     single = {name: F.array(name) for name in ("user_id", "city_id", "click_product_id")}
     lists = {name: F.col(name) for name in ("order_product_ids", "pay_product_ids")}
     columns = [F.struct(F.lit(name).alias("column_name"), ids.alias("ids")) for name, ids in (single | lists).items()]
-    uses = actions.select("session_id", "action_time", F.inline(F.array(columns))).withColumn("missing_id", F.explode("ids"))
+    uses = actions.select("session_id", "action_time", F.inline(F.array(columns))).withColumn(
+        "missing_id", F.explode("ids")
+    )
     column = F.col("column_name")
     key = F.when(column.isin("user_id", "city_id"), column).otherwise("product_id")
     known = reduce(
@@ -77,7 +79,11 @@ def orphan_keys(actions: DataFrame, users: DataFrame, cities: DataFrame, product
     per_session = (
         uses.dropna(subset="missing_id")
         .groupBy("column_name", "missing_id", "session_id")
-        .agg(F.count("*").alias("uses"), F.min("action_time").alias("first_seen"), F.max("action_time").alias("last_seen"))
+        .agg(
+            F.count("*").alias("uses"),
+            F.min("action_time").alias("first_seen"),
+            F.max("action_time").alias("last_seen"),
+        )
     )
     return (
         per_session.withColumn("key", key)

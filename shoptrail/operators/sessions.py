@@ -55,7 +55,9 @@ def with_users(sessions: DataFrame, users: DataFrame) -> DataFrame:
     return sessions.join(users.select("user_id", *USER_TRAITS), "user_id")
 
 
-def count_buckets(sessions: DataFrame, by: Sequence[str] = (), buckets: Sequence[Bucket] = SESSION_BUCKETS) -> DataFrame:
+def count_buckets(
+    sessions: DataFrame, by: Sequence[str] = (), buckets: Sequence[Bucket] = SESSION_BUCKETS
+) -> DataFrame:
     """Per group, ``session_count`` and one count column for each bucket."""
     counts = (F.count_if(bucket.holds()).alias(bucket.name) for bucket in buckets)
     return sessions.groupBy(*by).agg(F.count("*").alias("session_count"), *counts)

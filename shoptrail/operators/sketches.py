@@ -78,7 +78,9 @@ def category_audience_overlap(actions: DataFrame) -> DataFrame:
     either = F.hll_sketch_estimate(F.hll_union("audience_a", "audience_b"))
     excess = F.col("users_a") + F.col("users_b") - F.col("either_users")
     both = F.greatest(F.least(excess, "users_a", "users_b", "either_users"), F.lit(0))
-    return pairs.withColumn("either_users", either).select("category_a", "category_b", "either_users", both.alias("both_users"))
+    return pairs.withColumn("either_users", either).select(
+        "category_a", "category_b", "either_users", both.alias("both_users")
+    )
 
 
 def hot_keywords(actions: DataFrame, min_share: float = 0.005, error: float = 0.0005) -> DataFrame:

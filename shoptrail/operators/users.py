@@ -66,7 +66,11 @@ def visits(actions: DataFrame, max_pause_seconds: int = 30 * MINUTE) -> DataFram
     pieces = (
         signed_in(actions)
         .groupBy("user_id", slot_number("action_time", max_pause_seconds).alias("slot"), "session_id")
-        .agg(F.min("action_time").alias("start_time"), F.max("action_time").alias("end_time"), F.count("*").alias("actions"))
+        .agg(
+            F.min("action_time").alias("start_time"),
+            F.max("action_time").alias("end_time"),
+            F.count("*").alias("actions"),
+        )
     )
     pieces = materialize(pieces, "visit-pieces")
     bounds = F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time")

@@ -18,7 +18,11 @@ def product_moves(actions: DataFrame) -> DataFrame:
     """How often a session's click on product ``source`` is followed by its next one, on another ``target``."""
     steps = session_steps(actions.where(F.col("click_product_id").isNotNull()), "click_product_id")
     moves = steps.select(F.col("click_product_id").alias("source"), F.col("next_1").alias("target"), "weight")
-    return moves.where(F.col("source") != F.col("target")).groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+    return (
+        moves.where(F.col("source") != F.col("target"))
+        .groupBy("source", "target")
+        .agg(F.sum("weight").alias("weight"))
+    )
 
 
 def both_ways(moves: DataFrame) -> DataFrame:
@@ -96,7 +100,9 @@ def _page_rank(nodes: DataFrame, walk: _Walk, damping: float, tolerance: float)
     """
     score = F.col("score")
     shrinkage = damping**STEPS_PER_CHECK
-    state = walk.prepare(nodes.select("node", "moves_out", (F.col("moves_in") + 1.0).alias("score"), F.lit(0.0).alias("old")))
+    state = walk.prepare(
+        nodes.select("node", "moves_out", (F.col("moves_in") + 1.0).alias("score"), F.lit(0.0).alias("old"))
+    )
     while True:
         count, total, stranded, change = state.agg(
             F.count("*"),

@@ -68,7 +68,11 @@ def upsert_overwrite_ad_stat(spark: SparkSession, data_dir: str) -> DataFrame:
     stored, recount = shop.stored_city_clicks(), materialize(_city_counts(shop), "city-counts")
     report = _new_table(ad_tables.CITY_CLICKS, stored)
     report.upsert(recount)
-    outcome = F.when(F.col("before").isNull(), "inserted").when(F.col("recounted").isNull(), "kept").otherwise("updated")
+    outcome = (
+        F.when(F.col("before").isNull(), "inserted")
+        .when(F.col("recounted").isNull(), "kept")
+        .otherwise("updated")
+    )
     return (
         report.read()
         .join(stored.withColumnRenamed("click_count", "before"), key, "left")
@@ -82,7 +86,9 @@ def replace_province_top_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     published = ads.province_top_ads(shop.stored_city_clicks()).withColumn("origin", F.lit("stored"))
     top_ads = _new_table(TOP_ADS_WITH_ORIGIN, published)
-    top_ads.replace_groups(ads.province_top_ads(_city_counts(shop)).withColumn("origin", F.lit("log")), ads.PROVINCE_DAY)
+    top_ads.replace_groups(
+        ads.province_top_ads(_city_counts(shop)).withColumn("origin", F.lit("log")), ads.PROVINCE_DAY
+    )
     return top_ads.read()
 
 

@@ -25,7 +25,9 @@ def area_product_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_products_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clicks on every listed product in every area, with its name and who sells it."""
-    return area_product_clicks(spark, data_dir).join(regions.label_products(Shop(spark, data_dir).products()), "product_id")
+    return area_product_clicks(spark, data_dir).join(
+        regions.label_products(Shop(spark, data_dir).products()), "product_id"
+    )
 
 
 def area_top_products(spark: SparkSession, data_dir: str, task: Task = MONTHLY_TASK) -> DataFrame:

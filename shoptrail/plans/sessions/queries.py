@@ -105,7 +105,11 @@ def sampled_session_details(spark: SparkSession, data_dir: str, task: Task = MON
 def session_report_job(spark: SparkSession, data_dir: str, parameters: str = MONTHLY_PARAMETERS) -> DataFrame:
     """Run the session job and return what it wrote, as one row per report, item and metric."""
     run = reports.run_session_report(Shop(spark, data_dir), ParquetStore.fresh(spark, "session-report"), parameters)
-    sampled = run.read(reports.SESSION_SAMPLE).groupBy("run_id", *sampling.START_HOUR).agg(F.count("*").alias("sessions"))
+    sampled = (
+        run.read(reports.SESSION_SAMPLE)
+        .groupBy("run_id", *sampling.START_HOUR)
+        .agg(F.count("*").alias("sessions"))
+    )
     hour = F.format_string("%s %02d", F.col("start_date").cast("string"), "start_hour")
     ratios = [f"{bucket.name}_ratio" for bucket in SESSION_BUCKETS]
 

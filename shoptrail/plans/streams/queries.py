@@ -1,7 +1,6 @@
 """Each query replays the log in order of arrival, in ``deliveries`` parts or as many as its size calls for."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoptrail.operators import ads
 from shoptrail.plans.defaults import PURCHASE_FLOW

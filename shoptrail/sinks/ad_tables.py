@@ -17,7 +17,7 @@ USER_CLICKS = Layout(
 CITY_CLICKS = Layout(
     "ad_stat",
     "click_date date, province string, city string, ad_id bigint, click_count bigint",
-    keys=("click_date", "province", "city", "ad_id"),
+    keys=("click_date", "province", "ad_id", "city"),
     partition="click_date",
 )
 

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import LongType
 
 from shoptrail.sinks.tables import Layout, Store, Table
 from shoptrail.workspace import cached, is_single_process
@@ -14,6 +14,7 @@ from shoptrail.workspace import cached, is_single_process
 URL_SETTING = "spark.shoptrail.jdbc.url"
 LOADS = Layout("applied_loads", "table_name string, load_id string", ("table_name", "load_id"))
 KEY_TEXT_TYPE = "VARCHAR(255)"
+STAGE_ID = "stage_id"
 STAGING_ATTEMPTS = 3
 
 
@@ -100,45 +101,54 @@ class Transaction:
 
 
 class JdbcTable(Table):
-    """Readers see each write whole or not at all. The table and its index are made on first use."""
+    """Readers see each write whole or not at all, and the work of a write is set by its rows, not the table's.
+
+    The table, its staging table and their indexes are made on first use.
+    """
 
     def __init__(self, store: JdbcStore, layout: Layout):
         super().__init__(store.spark, layout)
         self._store = store
         self._name = layout.name
-        self._columns = _listed(self.schema.names)
-        self._indexed = list(dict.fromkeys(filter(None, [layout.partition, *layout.keys])))
-        self._write(self._no_rows(), self._name)
-        self._index(self._name, unique=bool(self.keys))
+        self._staging = f"{layout.name}_stage"
+        indexed = list(dict.fromkeys(filter(None, [layout.partition, *layout.keys])))
+        self._create(self._name, self._no_rows(), indexed, unique=bool(self.keys))
+        if layout is not LOADS:
+            self._create(self._staging, self._no_rows().withColumn(STAGE_ID, F.lit("")), [STAGE_ID, *indexed])
 
     def read(self, partitions: Sequence | None = None) -> DataFrame:
-        store = self._store
-        options = {**store.options, "url": store.url, "dbtable": self._name, **self._read_ranges()}
-        rows = self._conform(self.spark.read.format("jdbc").options(**options).load())
-        return rows if partitions is None else rows.where(F.col(self.layout.partition).isin(list(partitions)))
+        return self._load(self._name, partitions)
+
+    @contextmanager
+    def look_up(self, rows: DataFrame, by: Sequence[str], partitions: Sequence) -> Iterator[DataFrame]:
+        keys = rows.select(self.keys).distinct().withColumns({name: F.lit(None) for name in self.values})
+        with self._staged(keys) as staged:
+            wanted = f"(SELECT DISTINCT {_listed(by)} {staged}) {self._staging}"
+            found = f"(SELECT {self._name}.* FROM {wanted} JOIN {self._name} ON {self._same(by)}) found_rows"
+            yield self._load(found, partitions)
 
     def append(self, rows: DataFrame) -> None:
-        with self._staged(rows) as stage, self._store.transaction() as database:
-            database.execute(self._copy_from(stage))
+        with self._staged(rows) as staged, self._store.transaction() as database:
+            database.execute(self._copy(staged))
 
     def insert_new(self, rows: DataFrame, partitions: Sequence | None = None) -> None:
-        with self._staged(rows.dropDuplicates(self.keys)) as stage, self._store.transaction() as database:
-            database.execute(self._copy_new_keys_from(stage))
+        with self._staged(rows.dropDuplicates(self.keys)) as staged, self._store.transaction() as database:
+            database.execute(self._copy_new_keys(staged))
 
     def replace_groups(self, rows: DataFrame, group: Sequence[str], partitions: Sequence | None = None) -> None:
-        with self._staged(rows) as stage, self._store.transaction() as database:
-            database.execute(f"DELETE FROM {self._name} WHERE EXISTS (SELECT 1 {self._matches(stage, group)})")
-            database.execute(self._copy_from(stage))
+        with self._staged(rows) as staged, self._store.transaction() as database:
+            database.execute(f"DELETE FROM {self._name} WHERE EXISTS (SELECT 1 {staged} AND {self._same(group)})")
+            database.execute(self._copy(staged))
 
     def add(self, rows: DataFrame, load_id: str, partitions: Sequence | None = None) -> None:
         if self.has_load(load_id):
             return
-        with self._staged(self._summed(rows)) as stage, self._store.transaction() as database:
-            match = self._matches(stage, self.keys)
-            sums = ", ".join(f'"{name}" = "{name}" + (SELECT {stage}."{name}" {match})' for name in self.values)
+        with self._staged(self._summed(rows)) as staged, self._store.transaction() as database:
+            match = f"{staged} AND {self._same(self.keys)}"
+            sums = ", ".join(f'"{name}" = "{name}" + (SELECT {self._staging}."{name}" {match})' for name in self.values)
             database.execute(f"INSERT INTO {LOADS.name} VALUES (?, ?)", self._name, load_id)
             database.execute(f"UPDATE {self._name} SET {sums} WHERE EXISTS (SELECT 1 {match})")
-            database.execute(self._copy_new_keys_from(stage))
+            database.execute(self._copy_new_keys(staged))
 
     def has_load(self, load_id: str) -> bool:
         with self._store.transaction() as database:
@@ -147,66 +157,63 @@ class JdbcTable(Table):
 
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
-        """A new table that holds exactly ``rows`` for the length of the block.
+        """Keep ``rows`` in the staging table for the block, and give the ``FROM`` clause that selects them.
 
         A task that is retried after it has committed writes its rows twice. The count shows that, and the
-        table is then filled anew.
+        rows are then staged again under a new id.
         """
-        stage = f"stage_{uuid.uuid4().hex}"
-        self._write(self._no_rows(), stage)
-        try:
-            with cached(self._conform(rows)) as exact:
-                expected = exact.count()
-                if not any(self._fill(stage, exact) == expected for _ in range(STAGING_ATTEMPTS)):
-                    raise RuntimeError(f"Could not stage exactly {expected} rows for {self._name}")
-            self._index(stage, unique=False)
-            yield stage
-        finally:
-            with self._store.transaction() as database:
-                database.execute(f"DROP TABLE {stage}")
-
-    def _fill(self, stage: str, rows: DataFrame) -> int:
+        with cached(self._conform(rows)) as exact:
+            expected = exact.count()
+            for _ in range(STAGING_ATTEMPTS):
+                stage_id = uuid.uuid4().hex
+                staged = f"""FROM {self._staging} WHERE "{STAGE_ID}" = '{stage_id}'"""
+                try:
+                    self._write(exact.withColumn(STAGE_ID, F.lit(stage_id)), self._staging)
+                    with self._store.transaction() as database:
+                        [found] = database.numbers(f"SELECT COUNT(*) {staged}")
+                    if found == expected:
+                        yield staged
+                        return
+                finally:
+                    with self._store.transaction() as database:
+                        database.execute(f"DELETE {staged}")
+        raise RuntimeError(f"Could not stage exactly {expected} rows for {self._name}")
+
+    def _create(self, table: str, shape: DataFrame, indexed: Sequence[str], unique: bool = False) -> None:
+        text_keys = [f"{name} {KEY_TEXT_TYPE}" for name, kind in shape.dtypes if name in indexed and kind == "string"]
+        self._write(shape, table, **({"createTableColumnTypes": ", ".join(text_keys)} if text_keys else {}))
         with self._store.transaction() as database:
-            database.execute(f"DELETE FROM {stage}")
-        self._write(rows, stage)
-        with self._store.transaction() as database:
-            return database.numbers(f"SELECT COUNT(*) FROM {stage}")[0]
-
-    def _write(self, rows: DataFrame, table: str) -> None:
-        store = self._store
-        options = {"numPartitions": store.connections, **store.options, "url": store.url, "dbtable": table}
-        text_keys = [name for name in self._indexed if isinstance(self.schema[name].dataType, StringType)]
-        if text_keys:
-            options["createTableColumnTypes"] = ", ".join(f"{name} {KEY_TEXT_TYPE}" for name in text_keys)
-        rows.write.format("jdbc").options(**options).mode("append").save()
-
-    def _index(self, table: str, unique: bool) -> None:
-        with self._store.transaction() as database:
-            if self._indexed and not database.has_index(table):
+            if indexed and not database.has_index(table):
                 kind = "UNIQUE INDEX" if unique else "INDEX"
-                database.execute(f"CREATE {kind} {table}_keys ON {table} ({_listed(self._indexed)})")
+                database.execute(f"CREATE {kind} {table}_keys ON {table} ({_listed(indexed)})")
 
-    def _read_ranges(self) -> dict:
-        """Options that spread a read over ranges of the table's first numeric key, if it has one."""
+    def _write(self, rows: DataFrame, table: str, **options: str) -> None:
+        rows.write.format("jdbc").options(**self._options(table), **options).mode("append").save()
+
+    def _load(self, source: str, partitions: Sequence | None) -> DataFrame:
+        """Read over several connections, in ranges of the table's first numeric key if it has one."""
+        reader = self.spark.read.format("jdbc").options(**self._options(source))
         column = next((name for name in self.keys if isinstance(self.schema[name].dataType, LongType)), None)
-        if not column:
-            return {}
-        with self._store.transaction() as database:
-            low, high = database.numbers(f'SELECT MIN("{column}"), MAX("{column}") FROM {self._name}')
-        return {"partitionColumn": column, "lowerBound": low, "upperBound": high, "numPartitions": self._store.connections}
+        if column:
+            with self._store.transaction() as database:
+                low, high = database.numbers(f'SELECT MIN("{column}"), MAX("{column}") FROM {source}')
+            reader = reader.options(partitionColumn=column, lowerBound=low, upperBound=high)
+        rows = self._conform(reader.load())
+        return rows if partitions is None else rows.where(F.col(self.layout.partition).isin(list(partitions)))
 
-    def _same(self, stage: str, columns: Sequence[str]) -> str:
-        return " AND ".join(f'{stage}."{name}" = {self._name}."{name}"' for name in columns)
+    def _options(self, table: str) -> dict:
+        store = self._store
+        return {"numPartitions": store.connections, **store.options, "url": store.url, "dbtable": table}
 
-    def _matches(self, stage: str, columns: Sequence[str]) -> str:
-        return f"FROM {stage} WHERE {self._same(stage, columns)}"
+    def _same(self, columns: Sequence[str]) -> str:
+        return " AND ".join(f'{self._staging}."{name}" = {self._name}."{name}"' for name in columns)
 
-    def _copy_from(self, stage: str) -> str:
-        return f"INSERT INTO {self._name} ({self._columns}) SELECT {self._columns} FROM {stage}"
+    def _copy(self, staged: str) -> str:
+        columns = _listed(self.schema.names)
+        return f"INSERT INTO {self._name} ({columns}) SELECT {columns} {staged}"
 
-    def _copy_new_keys_from(self, stage: str) -> str:
-        stored = f"SELECT 1 FROM {self._name} WHERE {self._same(stage, self.keys)}"
-        return f"{self._copy_from(stage)} WHERE NOT EXISTS ({stored})"
+    def _copy_new_keys(self, staged: str) -> str:
+        return f"{self._copy(staged)} AND NOT EXISTS (SELECT 1 FROM {self._name} WHERE {self._same(self.keys)})"
 
 
 def _listed(columns: Sequence[str]) -> str:

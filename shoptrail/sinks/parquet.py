@@ -3,12 +3,13 @@
 import re
 import secrets
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.files import Folder
-from shoptrail.sinks.tables import RUN_ID, Layout, Store, Table
+from shoptrail.sinks.tables import Layout, Store, Table
 from shoptrail.workspace import cached, new_folder
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -35,7 +36,13 @@ class ParquetTable(Table):
         paths = [self._root / folder for folder in wanted if self._root.has(folder)]
         if not paths:
             return self._no_rows()
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths).select(self.schema.names)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*paths).select(self.schema.names)
+
+    @contextmanager
+    def look_up(self, rows: DataFrame, by: Sequence[str], partitions: Sequence) -> Iterator[DataFrame]:
+        self._finish_interrupted_merge()
+        yield self.read(partitions)
 
     def append(self, rows: DataFrame) -> None:
         # Under the default attempt id, the commit would also take in task output that a killed job left behind.
@@ -57,15 +64,14 @@ class ParquetTable(Table):
         self._overwrite_partitions(self._clustered(rows))
 
     def replace_groups(self, rows: DataFrame, group: Sequence[str], partitions: Sequence | None = None) -> None:
-        self._finish_interrupted_merge()
-        if not self._root.has(self.layout.name):
-            self.append(rows)
-            return
-
         def replaced(stored: DataFrame, new: DataFrame) -> DataFrame:
             return stored.join(new, list(group), "left_anti").unionByName(new)
 
-        self.merge(rows, replaced, partitions=partitions)
+        self._finish_interrupted_merge()
+        if list(group) == [self.layout.partition] or not self._root.has(self.layout.name):
+            self._overwrite_partitions(self._clustered(rows, partitions))
+        else:
+            self.merge(rows, replaced, partitions=partitions)
 
     def add(self, rows: DataFrame, load_id: str, partitions: Sequence | None = None) -> None:
         self.merge(rows, lambda stored, new: self._summed(stored.unionByName(new)), load_id, partitions)
@@ -74,8 +80,6 @@ class ParquetTable(Table):
         self, rows: DataFrame, combine: Combine, load_id: str | None = None, partitions: Sequence | None = None
     ) -> None:
         """Replace the touched partitions by ``combine(stored rows, new rows)``, once per ``load_id``."""
-        if not self.layout.partition:
-            raise ValueError(f"{self.layout.name} needs a partition column to be merged into")
         self._finish_interrupted_merge()
         if load_id and self.has_load(load_id):
             return
@@ -84,7 +88,8 @@ class ParquetTable(Table):
                 self.merge(rows, combine, load_id, self.partitions_of(rows))
             return
         stage = f"{self._staging}/{uuid.uuid4().hex}-{load_id or ''}"
-        self._clustered(combine(self.read(partitions), self._conform(rows))).write.parquet(self._root / stage)
+        merged = combine(self.read(partitions), self._conform(rows))
+        self._clustered(merged, partitions).write.parquet(self._root / stage)
         self._root.touch(f"{stage}/_READY")
         self._publish(stage)
         self._root.discard(f"{stage}/_READY")
@@ -113,13 +118,15 @@ class ParquetTable(Table):
             self._root.touch(f"{self._loads}/{load_id}")
 
     def _overwrite_partitions(self, rows: DataFrame) -> None:
+        if not self.layout.partition:
+            raise ValueError(f"{self.layout.name} has no partition column, so it can only be appended to")
         writer = rows.write.partitionBy(self.layout.partition).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
+    def _clustered(self, rows: DataFrame, partitions: Sequence | None = None) -> DataFrame:
         """Gather each partition's rows into files of a useful size; Spark splits partitions that are large."""
-        by_day = self.layout.partition and self.layout.partition != RUN_ID
-        return self._conform(rows).hint("rebalance", *([self.layout.partition] if by_day else []))
+        several = self.layout.partition and (partitions is None or len(partitions) > 1)
+        return self._conform(rows).hint("rebalance", *([self.layout.partition] if several else []))
 
 
 class ParquetStore(Store):

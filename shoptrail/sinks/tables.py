@@ -3,6 +3,7 @@
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,13 @@ class Table(ABC):
     def read(self, partitions: Sequence | None = None) -> DataFrame:
         """The stored rows, of the given partitions only if there are any named."""
 
+    @abstractmethod
+    def look_up(self, rows: DataFrame, by: Sequence[str], partitions: Sequence) -> AbstractContextManager[DataFrame]:
+        """For the length of a block, the stored rows that agree with any of ``rows`` in the keys ``by``.
+
+        This is the writer's way to read its own state. Other rows may come along where that is cheaper.
+        """
+
     @abstractmethod
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` to whatever is stored."""
@@ -102,7 +110,8 @@ class ReportRun:
     def append(self, name: str, report: DataFrame) -> None:
         stamped = report.select(F.lit(self.run_id).alias(RUN_ID), "*")
         self._tables[name] = self._store.table(Layout(name, stamped.schema, partition=RUN_ID))
-        self._tables[name].append(stamped)
+        # Writing the run's own partition is safe to retry, and safe beside other runs, as a plain append is not.
+        self._tables[name].replace_groups(stamped, [RUN_ID], [self.run_id])
 
     def read(self, name: str) -> DataFrame:
         """The rows that this run wrote to a report table."""

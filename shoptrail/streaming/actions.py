@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from shoptrail.functions.times import utc_day
 from shoptrail.operators import pages, regions
 from shoptrail.operators.ads import sum_clicks
-from shoptrail.operators.ranking import top_n
 from shoptrail.operators.sequences import counted_steps
 from shoptrail.operators.sessions import summarize_sessions
 from shoptrail.sinks.parquet import ParquetStore
 from shoptrail.sinks.tables import Layout, Store
 from shoptrail.sources.actions import is_payment, normalize_actions, rows_having
 from shoptrail.streaming.base import StreamJob
+from shoptrail.streaming.leaders import refresh_leaders
 from shoptrail.workspace import cached, run_together
 
 LIVE_SESSIONS = Layout(
@@ -105,7 +105,11 @@ class PageConversionJob(StreamJob):
         self._flow = flow
 
     def prepare(self, raw_actions: DataFrame) -> DataFrame:
-        return normalize_actions(raw_actions).withColumn("action_date", utc_day("action_time")).select(*PAGE_VISITS.keys)
+        return (
+            normalize_actions(raw_actions)
+            .withColumn("action_date", utc_day("action_time"))
+            .select(*PAGE_VISITS.keys)
+        )
 
     def handle(self, batch: DataFrame, load_id: str) -> None:
         with cached(batch.groupBy(*PAGE_VISITS.keys).agg(F.count("*").alias("weight"))) as new:
@@ -114,10 +118,11 @@ class PageConversionJob(StreamJob):
             correction = pages.flow_step_counts(self._changed_moves(new, days), self._flow)
             self.step_counts.add(correction, load_id, [pages.flow_name(self._flow)])
             visit = F.struct("action_time", "page_id")
+            possible_ends = new.withColumns({"opening": visit, "closing": visit})
             run_together(
                 batch.sparkSession,
                 lambda: self.visits.add(new, load_id, days),
-                lambda: self.day_ends.merge(new.withColumns({"opening": visit, "closing": visit}), _widen, load_id, days),
+                lambda: self.day_ends.merge(possible_ends, _widen, load_id, days),
                 lambda: self.rates.replace_partitions(pages.conversion_rates(self.step_counts.read(), "flow")),
             )
 
@@ -128,13 +133,12 @@ class PageConversionJob(StreamJob):
         versions = known.withColumn("sign", F.explode(F.lit([-1, 1]))).unionByName(new.withColumn("sign", F.lit(1)))
         keys = ["session_id", "sign"]
         counted = versions.groupBy(*keys, "action_time", "page_id").agg(F.sum("weight").alias("weight"))
-        return counted_steps(counted, keys, "page_id").select(
-            F.col("page_id").alias("from_page"), F.col("next_1").alias("to_page"), (F.col("weight") * F.col("sign")).alias("weight")
-        )
+        moves = pages.as_moves(counted_steps(counted, keys, "page_id"))
+        return moves.withColumn("weight", F.col("weight") * F.col("sign"))
 
 
 class AreaTopProductsJob(StreamJob):
-    """Each area's most clicked listed products of each day. A batch re-ranks the days that it touches."""
+    """Each area's most clicked listed products of each day, re-ranked after every batch."""
 
     def __init__(self, store: Store, cities: DataFrame, products: DataFrame, n: int = regions.TOP_PRODUCTS):
         self.counts = store.table(AREA_PRODUCT_CLICKS)
@@ -153,9 +157,11 @@ class AreaTopProductsJob(StreamJob):
         with cached(listed):
             days = self.counts.partitions_of(listed)
             self.counts.add(listed, load_id, days)
-        area_day = ["action_date", "area"]
-        leaders = top_n(self.counts.read(days), area_day, [F.desc("click_count"), "product_id"], self._n)
-        self.top_products.replace_groups(leaders.join(self._products, "product_id"), area_day, days)
+            with self.counts.look_up(listed, self.counts.keys, days) as totals:
+                refresh_leaders(self.top_products, totals, days, self._n, self._with_names)
+
+    def _with_names(self, leaders: DataFrame) -> DataFrame:
+        return leaders.join(self._products, "product_id")
 
 
 def _widen(stored: DataFrame, new: DataFrame) -> DataFrame:

@@ -53,7 +53,10 @@ class AdLogArchive:
     Both folders are written by Spark's file sink, whose commit log hides the files of failed attempts.
     """
 
-    DESTINATIONS = {"archive": (decode_clicks, ad_tables.CLICKS), "rejects": (rejected_messages, ad_tables.REJECTED_MESSAGES)}
+    DESTINATIONS = {
+        "archive": (decode_clicks, ad_tables.CLICKS),
+        "rejects": (rejected_messages, ad_tables.REJECTED_MESSAGES),
+    }
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
@@ -74,7 +77,9 @@ class AdLogArchive:
     def inventory(self) -> DataFrame:
         """What each daily folder holds. Rows and distinct messages are equal unless something was repeated."""
         archive, rejects = (
-            self.read(name).select(F.lit(name).alias("destination"), F.col(layout.partition).alias("folder_date"), "message_id")
+            self.read(name).select(
+                F.lit(name).alias("destination"), F.col(layout.partition).alias("folder_date"), "message_id"
+            )
             for name, (_, layout) in self.DESTINATIONS.items()
         )
         return (

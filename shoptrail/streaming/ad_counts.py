@@ -13,6 +13,7 @@ from shoptrail.sinks.tables import Layout, Store
 from shoptrail.sources.ad_log import decode_clicks
 from shoptrail.streaming.base import StreamJob
 from shoptrail.streaming.blacklist import FixedBlacklist
+from shoptrail.streaming.leaders import refresh_leaders
 from shoptrail.workspace import cached, run_together
 
 LATE_CLICKS = replace(ad_tables.CLICKS, name="ad_late_clicks")
@@ -78,7 +79,7 @@ class MinuteTrendJob(_WindowedCountJob):
 
 
 class ProvinceTopAdsJob(_UnbannedClicksJob):
-    """Each province's most clicked ads of each day. A batch re-ranks the stored totals of the days it touches."""
+    """Each province's most clicked ads of each day, re-ranked after every batch."""
 
     def __init__(self, store: Store, blacklist: DataFrame):
         super().__init__(blacklist)
@@ -89,7 +90,8 @@ class ProvinceTopAdsJob(_UnbannedClicksJob):
         with cached(ads.count_clicks(batch, ads.CITY_KEY)) as counts:
             days = self.counts.partitions_of(counts)
             self.counts.add(counts, load_id, days)
-        self.top_ads.replace_groups(ads.province_top_ads(self.counts.read(days)), ads.PROVINCE_DAY, days)
+            with self.counts.look_up(counts, self.top_ads.keys, days) as totals:
+                refresh_leaders(self.top_ads, totals, days, ads.TOP_ADS)
 
 
 class SlidingHourJob(_UnbannedClicksJob):

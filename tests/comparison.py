@@ -46,7 +46,9 @@ def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, name: str) -
 
 def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    types = [(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
+    types = [
+        (field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in table.schema
+    ]
     return table.cast(pa.schema(types))
 
 

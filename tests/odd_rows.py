@@ -21,7 +21,18 @@ BAD_TIMES = [
     "2018-06-01 03:04:05\n",
     "2018-06-01 03:04:05.0",
 ]
-ID_LISTS = [None, "", ",", "1,2,", " 3 , 4", "007,7", "1234567890123456789,2", "-1,1 2,\t5,5\n,٣,x", "2,2,2", "1,2,3,4,5"]
+ID_LISTS = [
+    None,
+    "",
+    ",",
+    "1,2,",
+    " 3 , 4",
+    "007,7",
+    "1234567890123456789,2",
+    "-1,1 2,\t5,5\n,٣,x",
+    "2,2,2",
+    "1,2,3,4,5",
+]
 KEYWORDS = [None, "", " ", " Red  Shoe ", "red shoe", "RED\tSHOE", "É", "é", "é", "😀", "￮", 'a,"b"\n']
 BAD_LINES = [
     None,
@@ -65,7 +76,13 @@ def odd_tables() -> dict[str, list[dict]]:
     shoppers = [user(9000 + step, age, sex="Male") for step, age in enumerate([19, 20, 50, 51, None, -1, 0, 30])]
     products = [{"product_id": 9000 + step, "extend_info": text} for step, text in enumerate(ATTRIBUTES)]
     requests = [*map(json.dumps, TASKS), json.dumps(JUNE) + " junk"]
-    totals = [("20180624", 9104, 150), ("20180624", 9105, 99), ("20180623", 9106, 500), ("20180631", 9106, 1), ("2018624", 9106, 1)]
+    totals = [
+        ("20180624", 9104, 150),
+        ("20180624", 9105, 99),
+        ("20180623", 9106, 500),
+        ("20180631", 9106, 1),
+        ("2018624", 9106, 1),
+    ]
     published = [("2018-06-24", 1, 7), ("2018-06-24", 999, 1), ("2018-6-24", 1, 1), ("2018-06-31", 1, 1)]
     return {
         "user_visit_action": _invalid_actions() + _boundary_actions() + _tangled_actions(),
@@ -110,7 +127,11 @@ def _boundary_actions() -> list[dict]:
         action("too late", at(1801), user=9101, **payment),
         *(action("much later", at(days=3), user=9010, **deed) for deed in (payment, payment)),
         action("much later", user=9010, **order),
-        *(action("after ads", at(3600 * hours + late), user=9120, **payment) for hours in (0, 1, 24) for late in (0, 1)),
+        *(
+            action("after ads", at(3600 * hours + late), user=9120, **payment)
+            for hours in (0, 1, 24)
+            for late in (0, 1)
+        ),
         *(action(f"chain {step}", user=member) for step in range(13) for member in chain[step : step + 2]),
     ]
 

@@ -58,7 +58,9 @@ def area_under_roc(labels, scores):
 
 @checks("approx_ad_reach", "messy", "0.1")
 def test_ad_reach(rows, exact):
-    days = exact("unbanned_clicks", "SELECT ad_id, click_date, count(*), list(user_id) FROM it GROUP BY ALL ORDER BY 1, 2")
+    days = exact(
+        "unbanned_clicks", "SELECT ad_id, click_date, count(*), list(user_id) FROM it GROUP BY ALL ORDER BY 1, 2"
+    )
     rows, reached, totals = sorted(rows), defaultdict(set), []
     for ad, _, _, users in days:
         reached[ad].update(users)
@@ -78,7 +80,9 @@ def test_rolling_active_users(rows, exact):
     users = {day[:2]: day[3] for day in days}
     assert sorted(row[:3] for row in rows) == sorted(day[:3] for day in days)
     for column, span in enumerate((1, 7, 30), start=3):
-        truths = [len({u for back in range(span) for u in users.get((row[0], row[1] - timedelta(back)), ())}) for row in rows]
+        truths = [
+            len({u for back in range(span) for u in users.get((row[0], row[1] - timedelta(back)), ())}) for row in rows
+        ]
         assert_close_counts([row[column] for row in rows], truths)
 
 
@@ -108,7 +112,9 @@ def test_session_quantiles(rows, exact):
 
 @checks("approx_hot_keywords", "messy", "0.1")
 def test_hot_keywords(rows, exact):
-    counts = dict(exact("valid_actions", "SELECT search_keyword, count(*) FROM it WHERE search_keyword <> '' GROUP BY 1"))
+    counts = dict(
+        exact("valid_actions", "SELECT search_keyword, count(*) FROM it WHERE search_keyword <> '' GROUP BY 1")
+    )
     total = sum(counts.values())
     assert {row[0] for row in rows} >= {keyword for keyword, count in counts.items() if count >= 0.005 * total} != set()
     for keyword, estimate, reported_total in rows:
@@ -125,7 +131,9 @@ def test_similar_products(rows, exact):
 
 @checks("product_browse_rank", "messy", "0.01")
 def test_browse_rank(rows, exact):
-    products = [product for (product,) in exact("valid_actions", "SELECT DISTINCT click_product_id FROM it ORDER BY 1")][:-1]
+    products = [
+        product for (product,) in exact("valid_actions", "SELECT DISTINCT click_product_id FROM it ORDER BY 1")
+    ][:-1]
     moves = np.zeros((len(products), len(products)))
     for source, target, weight in exact("product_moves"):
         moves[products.index(source), products.index(target)] = weight
@@ -177,7 +185,8 @@ def test_communities(rows, exact):
 @checks("purchase_propensity", "0.1")
 def test_purchase_propensity(rows, exact):
     labelled = """SELECT session_id, min(action_time),
-                         coalesce(max(action_time) FILTER (len(pay_product_ids) > 0) > min(action_time) + INTERVAL 60 SECOND, false)
+                         coalesce(max(action_time) FILTER (len(pay_product_ids) > 0)
+                                  > min(action_time) + INTERVAL 60 SECOND, false)
                   FROM it GROUP BY 1 HAVING min(action_time) >= '2018-06-25'"""
     assert sorted(row[:3] for row in rows) == sorted(exact("valid_actions", labelled))
     *_, paid, scores = zip(*rows)
@@ -214,7 +223,9 @@ def test_recommendations(rows, exact):
         assert list(scores) == sorted(scores, reverse=True)
     if len(offered) >= 2000:
         popular = sorted(clickers, key=lambda product: (-clickers[product], product))
-        baseline = {(user, p) for user, own in seen.items() for p in [p for p in popular[: len(own) + 10] if p not in own][:10]}
+        baseline = {
+            (user, p) for user, own in seen.items() for p in [p for p in popular[: len(own) + 10] if p not in own][:10]
+        }
         assert len({(row[0], row[2]) for row in rows} & later) > len(baseline & later)
 
 
@@ -238,7 +249,9 @@ def test_click_forecast(rows, exact):
     counts = Counter({(province, hour): count for province, hour, count in hours})
     grid = """SELECT DISTINCT province, unnest(range(TIMESTAMP '2018-06-30', TIMESTAMP '2018-07-01', INTERVAL 1 HOUR))
               FROM it WHERE click_time < '2018-06-30'"""
-    expected = [(p, hour, counts[p, hour], counts[p, hour - timedelta(1)]) for p, hour in exact("unbanned_clicks", grid)]
+    expected = [
+        (p, hour, counts[p, hour], counts[p, hour - timedelta(1)]) for p, hour in exact("unbanned_clicks", grid)
+    ]
     assert sorted(row[:4] for row in rows) == sorted(expected)
     actual, naive, forecast = np.array([row[2:] for row in rows]).T
     assert np.all(forecast >= 0)
@@ -256,7 +269,9 @@ def test_next_page(rows, exact):
     for earlier, previous, current, following in cases:
         (learned[current] if earlier else tested[previous, current])[following] += 1
     assert sorted(row[:3] for row in rows) == sorted((*context, pages.total()) for context, pages in tested.items())
-    assert all(guess is not None and hits == tested[previous, current][guess] for previous, current, _, guess, hits in rows)
+    assert all(
+        guess is not None and hits == tested[previous, current][guess] for previous, current, _, guess, hits in rows
+    )
     commonest = {current: max(sorted(pages), key=pages.get) for current, pages in learned.items()}
     baseline = sum(pages[commonest.get(current)] for (_, current), pages in tested.items())
     assert sum(row[2] for row in rows) < 20_000 or sum(row[4] for row in rows) > baseline
@@ -265,7 +280,9 @@ def test_next_page(rows, exact):
 @checks("product_embeddings", "0.01")
 def test_embeddings_find_the_categories_that_they_were_never_shown(rows, exact):
     categories = dict(exact("valid_actions", "SELECT click_product_id, min(click_category_id) FROM it GROUP BY 1"))
-    assert sorted(row[0] for row in rows) == sorted({product for link in exact("product_moves") for product in link[:2]})
+    assert sorted(row[0] for row in rows) == sorted(
+        {product for link in exact("product_moves") for product in link[:2]}
+    )
     labels, vectors = np.array([categories[row[0]] for row in rows]), np.array([row[1] for row in rows])
     assert np.linalg.norm(vectors, axis=1) == pytest.approx(1, abs=1e-5)
     nearest = (vectors @ vectors.T - 2 * np.eye(len(rows))).argmax(axis=1)

@@ -36,6 +36,13 @@ def test_communities_are_the_cliques_whatever_the_layout(spark):
     assert_rows(found, [(node, clique[0], 5) for clique in cliques for node in clique])
 
 
+def test_a_huge_order_is_not_expanded_into_its_pairs(make_shop):
+    orders = [",".join(map(str, range(30_000))), "7,29999", *map(str, range(30_000))]
+    shop = make_shop(user_visit_action=[action(order_product_ids=order) for order in orders])
+    found = baskets.products_ordered_together(shop.actions())
+    assert_rows(found.select("product_a", "product_b", "basket_count"), [(7, 29_999, 2)])
+
+
 def test_long_and_repeated_baskets_are_counted_exactly(make_shop):
     draw = random.Random(3)
     orders = [draw.sample(range(400), size) for size in (300, 290, 150, 70, 40, *[4] * 60, 1)]

@@ -33,13 +33,19 @@ def test_session_steps_equal_a_plain_sort(spark, reach):
         for place in range(len(pages))
     )
 
-    steps = sequences.session_steps(frame(spark, "session_id string, action_time timestamp, page bigint", actions), "page", reach)
-    paths = steps.groupBy("session_id", "is_first", "page", *(f"next_{step + 1}" for step in range(reach))).sum("weight")
+    steps = sequences.session_steps(
+        frame(spark, "session_id string, action_time timestamp, page bigint", actions), "page", reach
+    )
+    paths = steps.groupBy(
+        "session_id", "is_first", "page", *(f"next_{step + 1}" for step in range(reach))
+    ).sum("weight")
     assert_rows(paths, [(*path, count) for path, count in expected.items()])
 
 
 def test_a_million_copies_of_an_action_take_three_rows(spark):
-    copies = spark.range(1_000_000).select(F.lit("s").alias("session_id"), F.lit(at()).alias("action_time"), F.lit(4).alias("page"))
+    copies = spark.range(1_000_000).select(
+        F.lit("s").alias("session_id"), F.lit(at()).alias("action_time"), F.lit(4).alias("page")
+    )
     assert_rows(sequences.session_steps(copies, "page").select("weight", "next_1"), [(1, 4), (999_998, 4), (1, None)])
 
 
@@ -49,12 +55,16 @@ def test_running_totals_and_carried_values_cross_pieces(spark):
     histories = [[v for k, p, v in rows if k == key and p <= position and v is not None] for key, position, _ in rows]
     arguments = table, ["key"], F.col("position"), F.col("value"), 7
     assert_rows(sequences.running_total(*arguments), [(*row, sum(past)) for row, past in zip(rows, histories)])
-    assert_rows(sequences.carry_forward(*arguments), [(*row, past[-1] if past else None) for row, past in zip(rows, histories)])
+    assert_rows(
+        sequences.carry_forward(*arguments), [(*row, past[-1] if past else None) for row, past in zip(rows, histories)]
+    )
 
 
 def test_runs_continue_at_exactly_the_gap_and_inside_longer_spans(spark):
     spans = [(1, at(start), at(end)) for start, end in ((0, 100), (10, 20), (130, 130), (160.001, 170))]
-    numbered = sequences.number_runs(frame(spark, "key int, start timestamp, end timestamp", spans), ["key"], "start", "end", 30_000)
+    numbered = sequences.number_runs(
+        frame(spark, "key int, start timestamp, end timestamp", spans), ["key"], "start", "end", 30_000
+    )
     assert_rows(numbered, [(*span, run) for span, run in zip(spans, (1, 1, 1, 2))])
 
 
@@ -63,7 +73,9 @@ def test_a_salted_join_spreads_identical_rows_and_loses_none(spark):
     shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     shuffling.conf.set("spark.sql.adaptive.enabled", "false")
     shuffling.conf.set("spark.sql.shuffle.partitions", "16")
-    rows = shuffling.range(0, 1_600_000, 1, 16).select(F.when(F.col("id") % 100 == 0, F.col("id") + 1).otherwise(0).alias("key"))
+    rows = shuffling.range(0, 1_600_000, 1, 16).select(
+        F.when(F.col("id") % 100 == 0, F.col("id") + 1).otherwise(0).alias("key")
+    )
     joined = skew.salted_join(rows, rows.groupBy("key").agg(F.count("*").alias("size")), ["key"], "size")
     loads = rows_of(joined.groupBy("size", F.spark_partition_id()).count())
     assert sum(count for size, _, count in loads if size == 1) == 16_000
@@ -80,6 +92,8 @@ def test_top_n_per_group(spark, n):
 
 def test_rank_all_numbers_each_group_without_gaps_by_falling_count(spark):
     rows = spark.range(2000).withColumns({"group": F.col("id") % 2, "clicks": F.col("id") % 7})
-    ranked = sorted(rows_of(ranking.rank_all(rows, ["group"], "clicks", "id", "rank").select("group", "rank", "clicks")))
+    ranked = sorted(
+        rows_of(ranking.rank_all(rows, ["group"], "clicks", "id", "rank").select("group", "rank", "clicks"))
+    )
     assert [row[:2] for row in ranked] == [(group, rank) for group in (0, 1) for rank in range(1, 1001)]
     assert ranked == sorted(ranked, key=lambda row: (row[0], -row[2]))

@@ -48,9 +48,14 @@ def test_each_run_appends_under_a_new_id(spark, shoptrail, make_shop, tmp_path):
     shop = make_shop(user_visit_action=[*visit("s", [1, 2]), action("")])
     task = tmp_path / "task.json"
     task.write_text('{"startDate": "2018-06-01", "endDate": "2018-06-30", "targetPageFlow": "1,2"}')
-    runs = {shoptrail("page-conversion", "--data", shop.folder, "--task", f"@{task}", "--output", tmp_path) for _ in range(2)}
+    runs = {
+        shoptrail("page-conversion", "--data", shop.folder, "--task", f"@{task}", "--output", tmp_path)
+        for _ in range(2)
+    }
     assert len(runs) == 2
-    rates, rejects = (spark.read.parquet(str(tmp_path / name)) for name in (reports.PAGE_CONVERSION, reports.REJECTED_ACTIONS))
+    rates, rejects = (
+        spark.read.parquet(str(tmp_path / name)) for name in (reports.PAGE_CONVERSION, reports.REJECTED_ACTIONS)
+    )
     assert_rows(rates.select("run_id", "convert_rate"), [(run, 1.0) for run in runs])
     assert_rows(rejects.select("run_id", "reason"), [(run, "no_session") for run in runs])
 
@@ -66,12 +71,16 @@ def test_a_task_without_both_dates_writes_nothing(shoptrail, empty_dir, tmp_path
 def test_a_warehouse_load_replaces_tables_and_keeps_every_value(spark, make_shop, tmp_path):
     database = f"test_{uuid.uuid4().hex}"
     ingest.load_warehouse(make_shop(user_visit_action=[action("old")]), database, str(tmp_path))
-    files = make_shop(user_visit_action=[action(date=""), action(date=None), action(" "), action(" ")], user_info=[user(1)])
+    files = make_shop(
+        user_visit_action=[action(date=""), action(date=None), action(" "), action(" ")], user_info=[user(1)]
+    )
     warehouse = ingest.load_warehouse(files, database)
     assert_rows(warehouse.raw(schemas.ACTIONS), rows_of(files.raw(schemas.ACTIONS)))
 
     write_rows(Path(files.folder, "user_info.parquet"), "user_id string", [{"user_id": "2"}])
-    with pytest.raises(SchemaMismatch, match="user_id should be bigint but is string.*age should be int but is missing"):
+    with pytest.raises(
+        SchemaMismatch, match="user_id should be bigint but is string.*age should be int but is missing"
+    ):
         ingest.load_warehouse(files, database)
     assert_rows(warehouse.users().select("user_id"), [(1,)])
 
@@ -86,8 +95,12 @@ def test_typed_actions_replace_only_the_dates_that_come_again(make_shop, store):
 
 def test_removing_copies_again_removes_nothing(spark, messy_dir, store):
     ingest.store_distinct_actions(Shop(spark, messy_dir).raw(schemas.ACTIONS), store)
-    again = ingest.store_distinct_actions(store.table(ingest.DISTINCT_ACTIONS).read(), ParquetStore.fresh(spark, "again"))
-    assert {(row.rows_in - row.rows_kept, row.sessions_affected, row.most_copies) for row in again.collect()} == {(0, 0, 1)}
+    again = ingest.store_distinct_actions(
+        store.table(ingest.DISTINCT_ACTIONS).read(), ParquetStore.fresh(spark, "again")
+    )
+    assert {
+        (row.rows_in - row.rows_kept, row.sessions_affected, row.most_copies) for row in again.collect()
+    } == {(0, 0, 1)}
 
 
 def test_a_refresh_resumes_and_rewrites_only_the_days_of_late_rows(shoptrail, make_shop, store):
@@ -112,7 +125,9 @@ def test_a_refresh_resumes_and_rewrites_only_the_days_of_late_rows(shoptrail, ma
 
 
 def test_the_ad_stream_command_starts_from_earlier_bans(spark, shoptrail, make_shop, tmp_path):
-    write_rows(tmp_path / "inbox" / "0.parquet", schemas.SCHEMAS[schemas.AD_LOG], [*clicks(9, every=5), *clicks(1, user=2)])
+    write_rows(
+        tmp_path / "inbox" / "0.parquet", schemas.SCHEMAS[schemas.AD_LOG], [*clicks(9, every=5), *clicks(1, user=2)]
+    )
     earlier = make_shop(ad_blacklist=[{"user_id": 2}]).folder
     places = ("--inbox", tmp_path / "inbox", "--output", tmp_path / "out", "--checkpoint", tmp_path / "checkpoint")
     shoptrail("ad-stream", *places, "--seed-from", earlier, "--limit", 3, "--once")

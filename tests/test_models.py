@@ -1,8 +1,11 @@
-"""Models may learn only from what they are allowed to see."""
+"""Models and estimates may depend only on what they are allowed to see."""
 
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from shoptrail.models import forecast, propensity
+from shoptrail.operators import sketches
 from tests.builders import action, at, clicks, user, visit
 from tests.comparison import rows_of
 
@@ -18,6 +21,19 @@ def test_nothing_after_the_first_minute_enters_a_sessions_traits(make_shop):
     assert sorted(browser[3]) == sorted(buyer[3])
 
 
+def test_audience_estimates_depend_only_on_the_set_of_users(spark):
+    def sizes(rows):
+        estimate = sketches.audience_size(F.col("audience"))
+        return sorted(rows_of(rows.groupBy("size").agg(sketches.audience()).select("size", estimate)))
+
+    nested = spark.range(200_000).toDF("user_id").withColumn("size", F.explode(F.lit([5, 700, 800, 5000, 200_000])))
+    users = nested.where("user_id < size")
+    estimates = sizes(users.coalesce(1))
+    assert sizes(users.union(users).repartition(7)) == estimates
+    assert sizes(users.orderBy(F.desc("user_id")).coalesce(1)) == estimates
+    assert all(abs(estimate - size) <= 0.04 * size for size, estimate in estimates)
+
+
 def test_the_forecast_ignores_its_own_day_and_discounts_bursts(make_shop):
     history = [*clicks(1, at(days=-2)), *clicks(500, at(days=-1))]
     unseen = [*clicks(40), *clicks(5, place="south barton")]

@@ -78,7 +78,9 @@ def test_a_hot_user_is_split_when_the_other_side_is_too_large_to_broadcast(spark
     scaled_down.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
     owner = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("user_id")
     rows = scaled_down.range(0, 90_000, 1, 8).select(owner, F.sha1(F.col("id").cast("string")).alias("payload"))
-    users = scaled_down.range(1000).selectExpr("id AS user_id", "1 AS age", "'' AS professional", "'' AS city", "'' AS sex")
+    users = scaled_down.range(1000).selectExpr(
+        "id AS user_id", "1 AS age", "'' AS professional", "'' AS city", "'' AS sex"
+    )
     assert "SortMergeJoin(skew=true)" in final_plan(join(rows, users))
 
 

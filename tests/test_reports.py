@@ -19,7 +19,9 @@ def lengths(spark, pairs):
 
 def test_a_summary_lists_distinct_keywords_and_categories_in_order(make_shop):
     searches = [action(user=7, search_keyword=word) for word in ("tea", "green tea", "tea")]
-    clicked = [action(time=at(90), user=who, click_category_id=what) for who, what in ((3, 11), (None, 2), (7, 11), (7, -1))]
+    clicked = [
+        action(time=at(90), user=who, click_category_id=what) for who, what in ((3, 11), (None, 2), (7, 11), (7, -1))
+    ]
     shop = make_shop(user_visit_action=[*searches, *clicked, action("guest", user=None)])
     assert_rows(
         sessions.describe_sessions(shop.actions()),
@@ -86,7 +88,14 @@ def test_rankings_go_by_clicks_orders_payments_and_then_the_lower_id(spark):
     counts = frame(
         spark,
         "session_id string, category_id bigint, click_count bigint, order_count bigint, pay_count bigint",
-        [("b", 9, 2, 0, 0), ("a", 9, 2, 0, 0), ("a", 8, 1, 2, 0), ("a", 7, 1, 1, 9), ("a", 6, 1, 1, 0), ("a", 5, 1, 1, 0)],
+        [
+            ("b", 9, 2, 0, 0),
+            ("a", 9, 2, 0, 0),
+            ("a", 8, 1, 2, 0),
+            ("a", 7, 1, 1, 9),
+            ("a", 6, 1, 1, 0),
+            ("a", 5, 1, 1, 0),
+        ],
     )
     top = categories.top_categories(counts, n=4)
     assert_rows(top.select("ranking", "category_id"), [(1, 9), (2, 8), (3, 7), (4, 5)])
@@ -116,8 +125,12 @@ def test_unknown_cities_and_products_take_no_rank(make_shop):
     clicked = [(11, 5), (1, 5), (1, 5), (1, 7), (1, 6), (2, 7), *[(1, 99)] * 9, *[(404, 7)] * 9]
     shop = make_shop(
         user_visit_action=[action(city_id=city, click_product_id=product) for city, product in clicked],
-        city_info=[{"city_id": city, "city_name": "a", "area": area} for city, area in ((1, "华南"), (11, "华南"), (2, "东北"))],
-        product_info=[{"product_id": product, "extend_info": f'{{"product_status": {product - 5}}}'} for product in (5, 6, 7)],
+        city_info=[
+            {"city_id": city, "city_name": "a", "area": area} for city, area in ((1, "华南"), (11, "华南"), (2, "东北"))
+        ],
+        product_info=[
+            {"product_id": product, "extend_info": f'{{"product_status": {product - 5}}}'} for product in (5, 6, 7)
+        ],
     )
     assert_rows(
         regions.top_products(regions.area_product_clicks(shop.actions(), shop.cities()), shop.products(), n=2),

@@ -32,7 +32,9 @@ def test_the_draw_depends_on_the_seed_alone_and_favours_no_ids(spark):
 
 def test_the_sample_fills_each_quota_and_comes_with_all_its_actions(spark, messy_dir):
     sample = rows_of(sample_sessions(spark, messy_dir))
-    places = select_from(messy_dir, "sample_quotas", "SELECT start_date, start_hour, unnest(range(1, quota + 1)) FROM it")
+    places = select_from(
+        messy_dir, "sample_quotas", "SELECT start_date, start_hour, unnest(range(1, quota + 1)) FROM it"
+    )
     assert sorted(row[:3] for row in sample) == sorted(places)
 
     described = """SELECT min(action_time)::DATE, hour(min(action_time)), session_id, min(action_time),

@@ -64,6 +64,11 @@ def test_insert_new_adds_each_missing_key_once(any_store, incoming):
     assert_rows(table.read(), [*STORED, INCOMING[1]])
 
 
+def test_a_look_up_finds_each_stored_row_of_the_wanted_groups_once(any_store, incoming):
+    with filled(any_store).look_up(incoming, ["day", "place"], [TUESDAY]) as found:
+        assert_rows(found.where("place = 'a'"), STORED[1:3])
+
+
 def test_a_report_run_keeps_repeated_rows_and_earlier_runs(spark, any_store):
     earlier, later = ReportRun(any_store), ReportRun(any_store)
     earlier.append("report", frame(spark, "remark string", [("old",)]))

@@ -48,7 +48,11 @@ def test_invalid_actions_are_rejected_unchanged_with_a_reason(make_shop):
 
 def test_a_period_includes_both_bounds_and_its_own_rejects(make_shop):
     valid = [action(f"day {day}", at(days=day - 24)) for day in (9, 10, 12, 13)]
-    invalid = [action("inside", date="2018-06-11", action_time="x"), action("outside", action_time="x"), action("undated", date=None)]
+    invalid = [
+        action("inside", date="2018-06-11", action_time="x"),
+        action("outside", action_time="x"),
+        action("undated", date=None),
+    ]
     shop, period = make_shop(user_visit_action=valid + invalid), Period(date(2018, 6, 10), date(2018, 6, 12))
     assert_rows(shop.actions(period).select("session_id"), [("day 10",), ("day 12",)])
     assert_rows(rejected_actions(shop.raw(schemas.ACTIONS), period).select("session_id"), [("inside",), ("undated",)])
@@ -68,7 +72,9 @@ def test_actions_can_be_selected_by_kind(make_shop):
 
 
 def test_every_message_is_either_a_click_or_a_reject(make_shop):
-    shop = make_shop(ad_click_log=[click(at(61.25), user="005000000001", ad="07", place="a_b c"), *map(message, BAD_LINES)])
+    shop = make_shop(
+        ad_click_log=[click(at(61.25), user="005000000001", ad="07", place="a_b c"), *map(message, BAD_LINES)]
+    )
     decoded = shop.ad_clicks().drop("message_id", "arrival_time")
     assert rows_of(decoded) == [(at(61.25), date(2018, 6, 24), at(60), "a_b", "c", 5_000_000_001, 7)]
     reasons = dict(rows_of(rejected_messages(shop.ad_log()).select("log_line", "reason")))
@@ -77,7 +83,15 @@ def test_every_message_is_either_a_click_or_a_reject(make_shop):
 
 
 def test_only_a_well_formed_top_level_status_of_zero_is_the_shops_own(make_shop):
-    texts = ['{"product_status": 0}', *ATTRIBUTES, '{"product_status": 1}', '{"a": {"product_status": 0}}', "{}", "", None]
+    texts = [
+        '{"product_status": 0}',
+        *ATTRIBUTES,
+        '{"product_status": 1}',
+        '{"a": {"product_status": 0}}',
+        "{}",
+        "",
+        None,
+    ]
     shop = make_shop(product_info=[{"product_id": place, "extend_info": text} for place, text in enumerate(texts)])
     labels = label_products(shop.products()).drop("product_name")
     assert_rows(labels, [(place, "Self" if place < 3 else "Third Party") for place in range(len(texts))])
@@ -85,7 +99,8 @@ def test_only_a_well_formed_top_level_status_of_zero_is_the_shops_own(make_shop)
 
 def test_task_parameters_are_typed(spark):
     assert Task.from_json(spark, MONTHLY_PARAMETERS) == MONTHLY_TASK
-    by_hand = '{startDate: "2018-06-01", endDate: "2018-06-02", startAge: "25", cities: "a,, b", categoryIds: "1, 12,x"}'
+    by_hand = """{startDate: "2018-06-01", endDate: "2018-06-02", startAge: "25",
+                  cities: "a,, b", categoryIds: "1, 12,x"}"""
     expected = Task(date(2018, 6, 1), date(2018, 6, 2), start_age=25, cities=("a", " b"), category_ids=(1, 12))
     assert Task.from_json(spark, by_hand) == expected
 
@@ -107,7 +122,9 @@ def test_a_task_without_two_real_dates_is_refused(spark, parameters, problem):
 def test_kafka_records_become_messages_with_distinct_ids(spark):
     line = click()["log_line"].encode()
     records = [(partition, offset, at(), line) for partition in (0, 1) for offset in (0, 1, 2**40)]
-    messages = records_as_messages(frame(spark, "partition int, offset bigint, timestamp timestamp, value binary", records))
+    messages = records_as_messages(
+        frame(spark, "partition int, offset bigint, timestamp timestamp, value binary", records)
+    )
     assert len(set(rows_of(decode_clicks(messages).select("message_id")))) == len(records)
 
 

@@ -68,12 +68,16 @@ def test_all_ad_tables_survive_a_write_error_in_each_of_them(spark, messy_dir, s
         job.start(replay.stream, checkpoint=checkpoint).awaitTermination()
 
     def accepted(columns, rest=""):
-        return select_from(messy_dir, "screened_clicks", f"SELECT {columns}, count(*) FROM it WHERE accepted GROUP BY {columns} {rest}")
+        return select_from(
+            messy_dir, "screened_clicks", f"SELECT {columns}, count(*) FROM it WHERE accepted GROUP BY {columns} {rest}"
+        )
 
     city_counts = select_from(messy_dir, "stored_city_clicks") + accepted("click_date, province, city, ad_id")
     best_three = "QUALIFY row_number() OVER (PARTITION BY click_date, province ORDER BY count(*) DESC, ad_id) <= 3"
     assert_rows(job.gate.bans.read(), select_from(messy_dir, "stream_blacklist", "SELECT user_id, banned_at FROM it"))
-    assert_rows(job.gate.totals.read(), select_from(messy_dir, "ad_stream_restart", "SELECT * EXCLUDE (banned) FROM it"))
+    assert_rows(
+        job.gate.totals.read(), select_from(messy_dir, "ad_stream_restart", "SELECT * EXCLUDE (banned) FROM it")
+    )
     assert_rows(job.city_counts.read(), list({row[:4]: row for row in city_counts}.values()))
     assert_rows(job.top_ads.read().drop("ranking"), accepted("click_date, province, ad_id", best_three))
     assert_rows(job.trend.read(), accepted("click_date, minute_start, ad_id"))
@@ -91,11 +95,16 @@ def test_an_overtaken_ad_leaves_no_row_and_other_days_stay(store, feed, nobody):
     job, next_day = ProvinceTopAdsJob(store, nobody), date(2018, 6, 25)
     feed(job, ad_click_log=[click(ad=9), *(click(at(days=1), ad=ad) for ad in (1, 2, 3, 4))])
     feed(job, ad_click_log=[click(at(days=1), ad=4, place="north a_b")])
-    assert_rows(job.top_ads.read().drop("province"), [(DAY, 1, 9, 1), (next_day, 1, 4, 2), (next_day, 2, 1, 1), (next_day, 3, 2, 1)])
+    assert_rows(
+        job.top_ads.read().drop("province"),
+        [(DAY, 1, 9, 1), (next_day, 1, 4, 2), (next_day, 2, 1, 1), (next_day, 3, 2, 1)],
+    )
 
 
 @pytest.mark.parametrize(("max_delay", "first_minute"), [(None, 3), ("1 hour", 2)])
-def test_an_old_minute_keeps_its_count_and_takes_late_clicks_unless_closed(store, feed, nobody, max_delay, first_minute):
+def test_an_old_minute_keeps_its_count_and_takes_late_clicks_unless_closed(
+    store, feed, nobody, max_delay, first_minute
+):
     job = MinuteTrendJob(store, nobody, max_delay)
     feed(job, ad_click_log=[*clicks(2), click(at(hours=5))])
     feed(job, ad_click_log=[click(at(59), arrival=at(hours=6))])
