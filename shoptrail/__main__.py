@@ -1,4 +1,4 @@
-"""Runs the command line, as ``python -m shoptrail`` or as the file given to spark-submit."""
+"""Runs the command line as ``python -m shoptrail``."""
 
 from shoptrail.cli import main
 

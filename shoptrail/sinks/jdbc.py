@@ -1,5 +1,6 @@
 """Tables in a relational database. Executors fill a staging table, and one transaction applies it."""
 
+import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -16,6 +17,11 @@ LOADS = Layout("applied_loads", "table_name string, load_id string", ("table_nam
 KEY_TEXT_TYPE = "VARCHAR(255)"
 STAGE_ID = "stage_id"
 STAGING_ATTEMPTS = 3
+EMBEDDED_SETTINGS = {
+    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
+    "derby.storage.pageCacheSize": "20000",
+    "derby.system.durability": "test",
+}
 
 
 class JdbcStore(Store):
@@ -40,11 +46,12 @@ class JdbcStore(Store):
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> "JdbcStore":
-        """A new Derby database in this process's memory, for trying a job out. It opens no port."""
+        """A new Derby database inside this process, for trying a job out. It opens no port."""
         if not is_single_process(spark):
             raise ValueError(f"Executors cannot reach an embedded database; set {URL_SETTING}")
-        spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        return cls(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=4)
+        for name, value in EMBEDDED_SETTINGS.items():
+            spark._jvm.System.setProperty(name, value)
+        return cls(spark, f"jdbc:derby:{tempfile.mkdtemp(prefix='shoptrail-')}/database;create=true", connections=2)
 
     def table(self, layout: Layout) -> "JdbcTable":
         return JdbcTable(self, layout)
@@ -117,15 +124,15 @@ class JdbcTable(Table):
             self._create(self._staging, self._no_rows().withColumn(STAGE_ID, F.lit("")), [STAGE_ID, *indexed])
 
     def read(self, partitions: Sequence | None = None) -> DataFrame:
-        return self._load(self._name, partitions)
+        rows = self._load(self._name)
+        return rows if partitions is None else rows.where(F.col(self.layout.partition).isin(list(partitions)))
 
     @contextmanager
     def look_up(self, rows: DataFrame, by: Sequence[str], partitions: Sequence) -> Iterator[DataFrame]:
-        keys = rows.select(self.keys).distinct().withColumns({name: F.lit(None) for name in self.values})
-        with self._staged(keys) as staged:
-            wanted = f"(SELECT DISTINCT {_listed(by)} {staged}) {self._staging}"
-            found = f"(SELECT {self._name}.* FROM {wanted} JOIN {self._name} ON {self._same(by)}) found_rows"
-            yield self._load(found, partitions)
+        wanted = rows.dropDuplicates(list(by)).withColumns({name: F.lit(None) for name in self.values})
+        with self._staged(wanted) as staged:
+            with cached(self._load(f"(SELECT {self._name}.* {self._matching(staged, by)}) found_rows")) as found:
+                yield found
 
     def append(self, rows: DataFrame) -> None:
         with self._staged(rows) as staged, self._store.transaction() as database:
@@ -133,22 +140,27 @@ class JdbcTable(Table):
 
     def insert_new(self, rows: DataFrame, partitions: Sequence | None = None) -> None:
         with self._staged(rows.dropDuplicates(self.keys)) as staged, self._store.transaction() as database:
-            database.execute(self._copy_new_keys(staged))
+            stored = f"SELECT 1 FROM {self._name} WHERE {self._same(self.keys)}"
+            database.execute(f"{self._copy(staged)} AND NOT EXISTS ({stored})")
 
     def replace_groups(self, rows: DataFrame, group: Sequence[str], partitions: Sequence | None = None) -> None:
         with self._staged(rows) as staged, self._store.transaction() as database:
-            database.execute(f"DELETE FROM {self._name} WHERE EXISTS (SELECT 1 {staged} AND {self._same(group)})")
+            database.execute(self._delete(staged, group))
             database.execute(self._copy(staged))
 
     def add(self, rows: DataFrame, load_id: str, partitions: Sequence | None = None) -> None:
         if self.has_load(load_id):
             return
+        keys, sums = _listed(self.keys), ", ".join(f'SUM("{name}")' for name in self.values)
+        columns = _listed([*self.keys, *self.values])
         with self._staged(self._summed(rows)) as staged, self._store.transaction() as database:
-            match = f"{staged} AND {self._same(self.keys)}"
-            sums = ", ".join(f'"{name}" = "{name}" + (SELECT {self._staging}."{name}" {match})' for name in self.values)
+            # The stored rows of these keys join the staged ones, and are then replaced by the sums.
+            stored = f'SELECT {self._name}.*, "{STAGE_ID}" {self._matching(staged, self.keys)}'
+            summed = f"SELECT {keys}, {sums} FROM {self._staging} WHERE {staged} GROUP BY {keys}"
             database.execute(f"INSERT INTO {LOADS.name} VALUES (?, ?)", self._name, load_id)
-            database.execute(f"UPDATE {self._name} SET {sums} WHERE EXISTS (SELECT 1 {match})")
-            database.execute(self._copy_new_keys(staged))
+            database.execute(f"INSERT INTO {self._staging} {stored}")
+            database.execute(self._delete(staged, self.keys))
+            database.execute(f"INSERT INTO {self._name} ({columns}) {summed}")
 
     def has_load(self, load_id: str) -> bool:
         with self._store.transaction() as database:
@@ -157,7 +169,7 @@ class JdbcTable(Table):
 
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
-        """Keep ``rows`` in the staging table for the block, and give the ``FROM`` clause that selects them.
+        """Keep ``rows`` in the staging table for the block, and give the condition that selects them.
 
         A task that is retried after it has committed writes its rows twice. The count shows that, and the
         rows are then staged again under a new id.
@@ -166,17 +178,17 @@ class JdbcTable(Table):
             expected = exact.count()
             for _ in range(STAGING_ATTEMPTS):
                 stage_id = uuid.uuid4().hex
-                staged = f"""FROM {self._staging} WHERE "{STAGE_ID}" = '{stage_id}'"""
+                staged = f"{_listed([STAGE_ID])} = '{stage_id}'"
                 try:
                     self._write(exact.withColumn(STAGE_ID, F.lit(stage_id)), self._staging)
                     with self._store.transaction() as database:
-                        [found] = database.numbers(f"SELECT COUNT(*) {staged}")
+                        [found] = database.numbers(f"SELECT COUNT(*) FROM {self._staging} WHERE {staged}")
                     if found == expected:
                         yield staged
                         return
                 finally:
                     with self._store.transaction() as database:
-                        database.execute(f"DELETE {staged}")
+                        database.execute(f"DELETE FROM {self._staging} WHERE {staged}")
         raise RuntimeError(f"Could not stage exactly {expected} rows for {self._name}")
 
     def _create(self, table: str, shape: DataFrame, indexed: Sequence[str], unique: bool = False) -> None:
@@ -190,7 +202,7 @@ class JdbcTable(Table):
     def _write(self, rows: DataFrame, table: str, **options: str) -> None:
         rows.write.format("jdbc").options(**self._options(table), **options).mode("append").save()
 
-    def _load(self, source: str, partitions: Sequence | None) -> DataFrame:
+    def _load(self, source: str) -> DataFrame:
         """Read over several connections, in ranges of the table's first numeric key if it has one."""
         reader = self.spark.read.format("jdbc").options(**self._options(source))
         column = next((name for name in self.keys if isinstance(self.schema[name].dataType, LongType)), None)
@@ -198,8 +210,7 @@ class JdbcTable(Table):
             with self._store.transaction() as database:
                 low, high = database.numbers(f'SELECT MIN("{column}"), MAX("{column}") FROM {source}')
             reader = reader.options(partitionColumn=column, lowerBound=low, upperBound=high)
-        rows = self._conform(reader.load())
-        return rows if partitions is None else rows.where(F.col(self.layout.partition).isin(list(partitions)))
+        return self._conform(reader.load())
 
     def _options(self, table: str) -> dict:
         store = self._store
@@ -210,10 +221,14 @@ class JdbcTable(Table):
 
     def _copy(self, staged: str) -> str:
         columns = _listed(self.schema.names)
-        return f"INSERT INTO {self._name} ({columns}) SELECT {columns} {staged}"
+        return f"INSERT INTO {self._name} ({columns}) SELECT {columns} FROM {self._staging} WHERE {staged}"
+
+    def _delete(self, staged: str, by: Sequence[str]) -> str:
+        incoming = f"SELECT 1 FROM {self._staging} WHERE {staged} AND {self._same(by)}"
+        return f"DELETE FROM {self._name} WHERE EXISTS ({incoming})"
 
-    def _copy_new_keys(self, staged: str) -> str:
-        return f"{self._copy(staged)} AND NOT EXISTS (SELECT 1 FROM {self._name} WHERE {self._same(self.keys)})"
+    def _matching(self, staged: str, by: Sequence[str]) -> str:
+        return f"FROM {self._staging} JOIN {self._name} ON {self._same(by)} WHERE {staged}"
 
 
 def _listed(columns: Sequence[str]) -> str:

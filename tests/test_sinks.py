@@ -115,7 +115,7 @@ def test_a_failed_transaction_leaves_neither_counts_nor_a_record_of_the_load(spa
     table, execute = filled(JdbcStore.embedded(spark)), Transaction.execute
 
     def fail_last_statement(self, sql, *parameters):
-        if "NOT EXISTS" in sql:
+        if sql.startswith(f"INSERT INTO {COUNTS.name} "):
             raise OSError("connection lost")
         execute(self, sql, *parameters)
 
@@ -137,3 +137,6 @@ def test_rows_that_a_retried_task_stages_twice_count_once(spark, incoming, monke
     table.add(incoming, "first")
     assert not repeats
     assert_rows(table.read(), ADDED)
+    repeats.append(2)
+    table.upsert(incoming)
+    assert_rows(table.read(), [STORED[0], *STORED[2:], *INCOMING])
