@@ -25,6 +25,11 @@ class Folder:
         entries = self._file_system.listStatus(self._hadoop_path(self / name))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self) -> int | None:
+        """The bytes in the folder, or None if the path names a file or nothing."""
+        path = self._hadoop_path(self.path)
+        return self._file_system.getContentSummary(path).getLength() if self._file_system.isDirectory(path) else None
+
     def create(self, name: str) -> None:
         self._file_system.mkdirs(self._hadoop_path(self / name))
 

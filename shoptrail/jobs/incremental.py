@@ -1,5 +1,6 @@
 """Tables that are kept current load by load, without reading the actions of earlier loads again."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import date, timedelta
 
@@ -30,7 +31,7 @@ DAILY_CATEGORIES = Layout(
 )
 
 
-class LoadedTable:
+class LoadedTable(ABC):
     """A table fed by loads of whole filing days. A load is recorded under its last day."""
 
     layout: Layout
@@ -50,8 +51,9 @@ class LoadedTable:
                 first_day = done + timedelta(days=1) if done else date.min
                 self.apply(shop.actions(Period(first_day, last_day)), last_day.isoformat())
 
+    @abstractmethod
     def apply(self, actions: DataFrame, load_id: str) -> None:
-        raise NotImplementedError
+        """Merge one load, unless it is already in."""
 
 
 class SessionTable(LoadedTable):

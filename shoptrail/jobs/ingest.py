@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from shoptrail.jobs.reports import REJECTED_ACTIONS
 from shoptrail.operators.quality import count_copies, daily_excess
 from shoptrail.sinks.parquet import ParquetStore, ParquetTable
 from shoptrail.sinks.tables import Layout, ReportRun
@@ -14,7 +15,6 @@ from shoptrail.workspace import cached, materialize, run_together
 
 TYPED_ACTIONS = "typed_actions"
 DISTINCT_ACTIONS = Layout("distinct_actions", schemas.SCHEMAS[schemas.ACTIONS], partition="date")
-REJECTED_ACTIONS = "action_rejects"
 
 
 def load_warehouse(files: Shop, database: str, location: str | None = None) -> Shop:

@@ -43,7 +43,7 @@ def run_session_report(
     run_together(
         shop.spark,
         lambda: run.append(SESSION_STAT, sessions.distribution(cohort).select(no_task_id, "*")),
-        lambda: append_sample(run, actions, known, budget, seed),
+        lambda: _append_sample(run, actions, known, budget, seed),
         lambda: _append_rankings(run, category_counts),
     )
     return run
@@ -51,23 +51,16 @@ def run_session_report(
 
 def run_page_conversion(shop: Shop, store: Store, parameters: str) -> ReportRun:
     """Report the conversion of each step of the task's page flow. Only the task's dates select actions."""
-    task, run = Task.from_json(shop.spark, parameters), ReportRun(store)
+    task = Task.from_json(shop.spark, parameters)
     report = pages.flow_conversion(shop.actions(task.period), task.page_flow)
-    run_together(
-        shop.spark, lambda: run.append(PAGE_CONVERSION, report), lambda: _append_rejects(run, shop, task.period)
-    )
-    return run
+    return _run_with_rejects(shop, store, task.period, PAGE_CONVERSION, report)
 
 
 def run_area_top_products(shop: Shop, store: Store, parameters: str) -> ReportRun:
     """Report each area's most clicked products. Only the task's dates select actions."""
-    task, run = Task.from_json(shop.spark, parameters), ReportRun(store)
+    task = Task.from_json(shop.spark, parameters)
     clicks = regions.area_product_clicks(shop.product_clicks(task.period), shop.cities())
-    report = regions.top_products(clicks, shop.products())
-    run_together(
-        shop.spark, lambda: run.append(AREA_TOP_PRODUCTS, report), lambda: _append_rejects(run, shop, task.period)
-    )
-    return run
+    return _run_with_rejects(shop, store, task.period, AREA_TOP_PRODUCTS, regions.top_products(clicks, shop.products()))
 
 
 def run_requested_session_reports(shop: Shop, store: Store) -> ReportRun:
@@ -81,14 +74,17 @@ def run_requested_session_reports(shop: Shop, store: Store) -> ReportRun:
     return run
 
 
-def append_sample(run: ReportRun, actions: DataFrame, population: DataFrame, budget: int, seed: int) -> None:
+def _append_sample(run: ReportRun, actions: DataFrame, population: DataFrame, budget: int, seed: int) -> None:
     """Draw from ``population``, and append a summary and all the actions of each drawn session."""
     with (
         cached(sampling.draw_sessions(population, budget, seed)) as drawn,
         cached(sampling.drawn_actions(actions, drawn, budget)) as their_actions,
     ):
-        run.append(SESSION_DETAIL, sampling.session_details(their_actions))
-        run.append(SESSION_SAMPLE, sampling.describe_sample(drawn, their_actions))
+        run_together(
+            actions.sparkSession,
+            lambda: run.append(SESSION_DETAIL, sampling.session_details(their_actions)),
+            lambda: run.append(SESSION_SAMPLE, sampling.describe_sample(drawn, their_actions)),
+        )
 
 
 def _append_rankings(run: ReportRun, category_counts: DataFrame) -> None:
@@ -98,5 +94,11 @@ def _append_rankings(run: ReportRun, category_counts: DataFrame) -> None:
         run.append(TOP_SESSIONS, categories.top_sessions(clicks))
 
 
+def _run_with_rejects(shop: Shop, store: Store, period: Period, name: str, report: DataFrame) -> ReportRun:
+    run = ReportRun(store)
+    run_together(shop.spark, lambda: run.append(name, report), lambda: _append_rejects(run, shop, period))
+    return run
+
+
 def _append_rejects(run: ReportRun, shop: Shop, period: Period) -> None:
     run.append(REJECTED_ACTIONS, rejected_actions(shop.raw(schemas.ACTIONS), period))

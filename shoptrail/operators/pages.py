@@ -8,10 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.times import HOUR, slot_number
+from shoptrail.functions.times import HOUR, slot_number, utc_day
 from shoptrail.operators.cohorts import per_task
 from shoptrail.operators.ranking import top_n
 from shoptrail.operators.sequences import look_ahead, session_steps
+from shoptrail.workspace import materialize
 
 MOVE = ["from_page", "to_page"]
 
@@ -90,6 +91,33 @@ def flow_conversion(actions: DataFrame, flow: Sequence[int]) -> DataFrame:
     return conversion_rates(flow_step_counts(page_moves(actions), flow), "flow").drop("flow")
 
 
+def daily_flow_conversion(actions: DataFrame, flow: Sequence[int]) -> DataFrame:
+    """The flow's conversion day by day. A transition belongs to the day of the action that it leaves."""
+    dated = page_moves(actions).withColumn("action_date", utc_day("action_time"))
+    moves = materialize(count_moves(dated, "action_date"), "daily-moves")
+    days = moves.select("action_date").distinct().withColumn("page_flow", F.lit(list(flow)).cast("array<bigint>"))
+    return conversion_rates(count_flow_steps(moves, days, "action_date"), "action_date")
+
+
+def flow_detours(actions: DataFrame, flow: Sequence[int]) -> DataFrame:
+    """Where visitors go who do not take a step of the flow. ``went_to`` is null for those who leave."""
+    pages, step = F.lit(list(flow)).cast("array<bigint>"), F.col("step")
+    places = F.posexplode(F.slice(pages, 2, len(flow))).alias("step", "expected_page")
+    lost = (
+        count_moves(page_moves(actions))
+        .select("*", places)
+        .where((F.get(pages, step) == F.col("from_page")) & ~F.col("to_page").eqNullSafe(F.col("expected_page")))
+    )
+    return lost.withColumn("lost_share", F.col("weight") / F.sum("weight").over(Window.partitionBy(step))).select(
+        (step + 1).alias("step"),
+        "from_page",
+        "expected_page",
+        F.col("to_page").alias("went_to"),
+        F.col("weight").alias("lost_count"),
+        "lost_share",
+    )
+
+
 def flow_conversion_per_task(actions: DataFrame, tasks: DataFrame) -> DataFrame:
     """The conversion of every task's flow, counting only the actions filed within its own period.
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.labels import AREA_LEVELS, area_level, product_status
 from shoptrail.functions.text import group_concat_distinct
+from shoptrail.operators.ads import sum_clicks
+from shoptrail.operators.cohorts import per_task
 from shoptrail.operators.mentions import count_mentions, product_mentions, summed_counts
 from shoptrail.operators.ranking import top_n
 
@@ -69,6 +71,17 @@ def top_products(
     )
 
 
+def top_products_per_task(
+    actions: DataFrame, cities: DataFrame, products: DataFrame, tasks: DataFrame, n: int = TOP_PRODUCTS
+) -> DataFrame:
+    """Each area's most clicked listed products within every task's period, from one set of daily counts."""
+    daily = city_product_clicks(actions, cities, F.col("filed_date"))
+    listed = daily.join(products.select("product_id"), "product_id", "left_semi")
+    totals = sum_clicks(per_task(listed, tasks), ["task_id", "area", "product_id"])
+    winners = with_product(top_n(totals, ["task_id", "area"], [F.desc("click_count"), "product_id"], n), products)
+    return winners.select("task_id", "area", "ranking", "product_id", "click_count", "product_name", "product_status")
+
+
 def seller_mix(actions: DataFrame, cities: DataFrame, products: DataFrame) -> DataFrame:
     """The shop's own products against third-party ones in each area, by clicks and by units ordered and paid."""
     counts = with_area(count_mentions(product_mentions(actions), "city_id", "product_id"), cities)

@@ -1,5 +1,7 @@
 """Finding offenders, rings and spikes in the ad log, and restating clicks without them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,12 @@ def click_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
     return ads.mark_banned(offenders, shop.blacklist()).withColumn("newly_listed", ~F.col("banned")).drop("banned")
 
 
+def ban_limit_sweep(spark: SparkSession, data_dir: str, limits: Sequence[int] = (10, 25, 50, 100, 200)) -> DataFrame:
+    """Whom other daily limits would catch and miss, for choosing the limit."""
+    shop = Shop(spark, data_dir)
+    return fraud.limit_sweep(ads.count_clicks(shop.ad_clicks(), ads.USER_KEY), shop.blacklist(), limits)
+
+
 def rolling_click_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users with over 100 clicks on one ad in any 24 hours."""
     return fraud.rolling_offenders(Shop(spark, data_dir).ad_clicks())

@@ -29,6 +29,16 @@ def page_conversion_job(spark: SparkSession, data_dir: str, parameters: str = MO
     return run.read(reports.PAGE_CONVERSION)
 
 
+def daily_page_conversion(spark: SparkSession, data_dir: str, flow: Sequence[int] = PURCHASE_FLOW) -> DataFrame:
+    """The flow's conversion rates for each day, to see when a step broke."""
+    return pages.daily_flow_conversion(Shop(spark, data_dir).actions(), flow)
+
+
+def page_flow_detours(spark: SparkSession, data_dir: str, flow: Sequence[int] = PURCHASE_FLOW) -> DataFrame:
+    """For each step of the flow, where the visitors go who do not take it."""
+    return pages.flow_detours(Shop(spark, data_dir).actions(), flow)
+
+
 def ordered_page_funnel(spark: SparkSession, data_dir: str, flow: Sequence[int] = PURCHASE_FLOW) -> DataFrame:
     """How many sessions pass the flow's pages in order, with any other pages between them."""
     return pages.ordered_funnel(Shop(spark, data_dir).actions(), flow)

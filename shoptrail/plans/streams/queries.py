@@ -1,4 +1,4 @@
-"""Each query replays the log in order of arrival, in ``deliveries`` parts or as many as its size calls for."""
+"""The streaming jobs run over a stored log, in several batches. Bans need it in order of arrival; the rest do not."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,7 +6,7 @@ from shoptrail.operators import ads
 from shoptrail.plans.defaults import PURCHASE_FLOW
 from shoptrail.sinks.jdbc import JdbcStore
 from shoptrail.sinks.parquet import ParquetStore
-from shoptrail.sources import schemas
+from shoptrail.sources.schemas import ACTIONS, AD_LOG
 from shoptrail.sources.shop import Shop
 from shoptrail.sources.streams import Replay
 from shoptrail.streaming.actions import AreaTopProductsJob, PageConversionJob, SessionSummaryJob
@@ -17,23 +17,23 @@ from shoptrail.streaming.blacklist import BlacklistJob
 from shoptrail.workspace import new_folder
 
 
-def ad_stream_job(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
+def ad_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole ad job on copies of the stored tables, and return the city counts that it published."""
     shop, job = Shop(spark, data_dir), AdJob(ParquetStore.fresh(spark, "ad-job"))
     job.seed(shop)
-    job.catch_up(Replay.of_ad_log(shop.ad_log(), deliveries))
+    job.catch_up(Replay.in_order(shop, AD_LOG))
     return job.published_counts()
 
 
-def ad_stream_restart(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
+def ad_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ad job through an outage and a repeated batch, and return the final totals per user."""
     shop, store = Shop(spark, data_dir), ParquetStore.fresh(spark, "ad-job")
     AdJob(store).seed(shop)
-    gate = rehearse_recovery(store, Replay.of_ad_log(shop.ad_log(), deliveries)).gate
+    gate = rehearse_recovery(store, Replay.in_order(shop, AD_LOG)).gate
     return ads.mark_banned(gate.totals.read(), gate.bans.read())
 
 
-def ad_stream_live_topic(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
+def ad_stream_live_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse the deployed ad job: every five seconds into a relational database, with the log as its topic.
 
     The database is the one in the setting ``spark.shoptrail.jdbc.url``. A one-process session may leave that
@@ -41,53 +41,53 @@ def ad_stream_live_topic(spark: SparkSession, data_dir: str, deliveries: int | N
     """
     shop, job = Shop(spark, data_dir), AdJob(JdbcStore.configured(spark))
     job.seed(shop)
-    job.catch_up(Replay.of_ad_log(shop.ad_log(), deliveries), interval=LIVE_INTERVAL)
+    job.catch_up(Replay.in_order(shop, AD_LOG), interval=LIVE_INTERVAL)
     return job.published_counts()
 
 
-def stream_blacklist(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
+def stream_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blacklist after the whole stream, with each listed user's accepted and dropped clicks."""
     shop, job = Shop(spark, data_dir), BlacklistJob(ParquetStore.fresh(spark, "blacklist"))
     job.gate.seed(shop.blacklist(), shop.stored_user_clicks())
-    job.catch_up(Replay.of_ad_log(shop.ad_log(), deliveries))
+    job.catch_up(Replay.in_order(shop, AD_LOG))
     return job.banned_users()
 
 
-def stream_city_ad_clicks(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
+def stream_city_ad_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running count of ad clicks per day, province, city and ad."""
     shop = Shop(spark, data_dir)
     job = CityClicksJob(ParquetStore.fresh(spark, "city-clicks"), shop.blacklist())
-    job.catch_up(Replay.of_ad_log(shop.ad_log(), deliveries))
+    job.catch_up(Replay.in_any_order(shop, AD_LOG))
     return job.counts.read()
 
 
-def stream_province_top_ads(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
+def stream_province_top_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each province's three most clicked ads of each day, kept current as clicks arrive."""
     shop = Shop(spark, data_dir)
     job = ProvinceTopAdsJob(ParquetStore.fresh(spark, "top-ads"), shop.blacklist())
-    job.catch_up(Replay.of_ad_log(shop.ad_log(), deliveries))
+    job.catch_up(Replay.in_any_order(shop, AD_LOG))
     return job.top_ads.read()
 
 
-def stream_ad_minute_trend(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
+def stream_ad_minute_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ad's clicks per minute, with the last hour marked for a live chart."""
     shop = Shop(spark, data_dir)
     job = MinuteTrendJob(ParquetStore.fresh(spark, "minute-trend"), shop.blacklist())
-    job.catch_up(Replay.of_ad_log(shop.ad_log(), deliveries))
+    job.catch_up(Replay.in_any_order(shop, AD_LOG))
     return ads.mark_last_hour(job.counts.read().drop("click_date"))
 
 
-def stream_ad_sliding_hour(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
+def stream_ad_sliding_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every minute, the three most clicked ads of the hour before, without clicks that came too late."""
     shop = Shop(spark, data_dir)
     job = SlidingHourJob(ParquetStore.fresh(spark, "sliding-hour"), shop.blacklist())
-    job.catch_up(Replay.of_ad_log(shop.ad_log(), deliveries))
+    job.catch_up(Replay.in_any_order(shop, AD_LOG))
     return job.top_ads.read().drop("end_date")
 
 
-def stream_ad_log_archive(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
+def stream_ad_log_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the ad stream in daily folders, stopping after each delivery, and take stock of the folders."""
-    replay = Replay.of_ad_log(Shop(spark, data_dir).ad_log(), deliveries)
+    replay = Replay.in_order(Shop(spark, data_dir), AD_LOG)
     archive, checkpoint = AdLogArchive(spark, new_folder(spark, "ad-archive")), new_folder(spark, "checkpoint")
     while replay.deliver():
         for query in archive.start(replay.stream, checkpoint=checkpoint):
@@ -95,49 +95,45 @@ def stream_ad_log_archive(spark: SparkSession, data_dir: str, deliveries: int |
     return archive.inventory()
 
 
-def stream_dedupe_ad_clicks(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
+def stream_dedupe_ad_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ad click once, although producers resend messages."""
     job = DistinctClicksJob(ParquetStore.fresh(spark, "distinct-clicks"))
-    job.catch_up(Replay.of_ad_log(Shop(spark, data_dir).ad_log(), deliveries))
+    job.catch_up(Replay.in_any_order(Shop(spark, data_dir), AD_LOG))
     return job.clicks.read().drop("click_date")
 
 
-def stream_click_bursts(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
+def stream_click_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of five or more clicks by one user on one ad, at most 30 seconds apart."""
     job = ClickBurstsJob(ParquetStore.fresh(spark, "click-bursts"))
-    job.catch_up(Replay.of_ad_log(Shop(spark, data_dir).ad_log(), deliveries))
+    job.catch_up(Replay.in_any_order(Shop(spark, data_dir), AD_LOG))
     return job.bursts()
 
 
-def stream_ad_click_payments(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
+def stream_ad_click_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment that follows an ad click of its user within an hour, matched across the two streams."""
     shop = Shop(spark, data_dir)
     job = ClickPaymentsJob(ParquetStore.fresh(spark, "click-payments"), shop.blacklist())
-    job.catch_up(Replay.of_ad_log(shop.ad_log(), deliveries), _replay_actions(shop, deliveries))
+    job.catch_up(Replay.in_any_order(shop, AD_LOG), Replay.in_any_order(shop, ACTIONS))
     return job.pairs.read().drop("click_date")
 
 
-def stream_session_summary(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
+def stream_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live summary of every session, with its entry and exit page and whether it paid."""
     job = SessionSummaryJob(ParquetStore.fresh(spark, "live-sessions"))
-    job.catch_up(_replay_actions(Shop(spark, data_dir), deliveries))
+    job.catch_up(Replay.in_any_order(Shop(spark, data_dir), ACTIONS))
     return job.sessions.read().drop("first_seen_date")
 
 
-def stream_page_conversion(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
+def stream_page_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchase flow's live conversion rates, corrected for late actions."""
     job = PageConversionJob(ParquetStore.fresh(spark, "live-conversion"), PURCHASE_FLOW)
-    job.catch_up(_replay_actions(Shop(spark, data_dir), deliveries))
+    job.catch_up(Replay.in_any_order(Shop(spark, data_dir), ACTIONS))
     return job.rates.read().drop("flow")
 
 
-def stream_area_top_products(spark: SparkSession, data_dir: str, deliveries: int | None = None) -> DataFrame:
+def stream_area_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's three most clicked products of each day, kept current as actions arrive."""
     shop = Shop(spark, data_dir)
     job = AreaTopProductsJob(ParquetStore.fresh(spark, "live-top-products"), shop.cities(), shop.products())
-    job.catch_up(_replay_actions(shop, deliveries))
+    job.catch_up(Replay.in_any_order(shop, ACTIONS))
     return job.top_products.read()
-
-
-def _replay_actions(shop: Shop, deliveries: int | None) -> Replay:
-    return Replay.of_actions(shop.raw(schemas.ACTIONS), deliveries)

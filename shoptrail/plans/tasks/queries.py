@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.jobs import reports
-from shoptrail.operators import categories, cohorts, pages
+from shoptrail.operators import categories, cohorts, pages, regions
 from shoptrail.operators.mentions import CATEGORY_COLUMNS
 from shoptrail.operators.sessions import USER_TRAITS
 from shoptrail.sinks.parquet import ParquetStore
@@ -40,3 +40,10 @@ def task_page_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     tasks, period = cohorts.runnable_tasks(shop.tasks())
     return pages.flow_conversion_per_task(shop.actions(period), tasks).drop("base_count")
+
+
+def task_area_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's three most clicked products within every runnable task's dates."""
+    shop = Shop(spark, data_dir)
+    tasks, period = cohorts.runnable_tasks(shop.tasks())
+    return regions.top_products_per_task(shop.product_clicks(period), shop.cities(), shop.products(), tasks)

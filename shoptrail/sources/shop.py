@@ -36,11 +36,11 @@ class Shop:
         """A table as stored, under its declared schema."""
         if self.database and table in CATALOG_TABLES:
             return self.spark.table(f"{self.database}.{table}").to(StructType.fromDDL(schemas.SCHEMAS[table]))
-        return self.spark.read.schema(schemas.SCHEMAS[table]).parquet(self._path(table))
+        return self.spark.read.schema(schemas.SCHEMAS[table]).parquet(self.path(table))
 
     def check_schema(self, table: str) -> None:
         """Fail on a missing or mistyped column, which a declared schema alone would fill with nulls."""
-        stored = dict(self.spark.read.parquet(self._path(table)).dtypes)
+        stored = dict(self.spark.read.parquet(self.path(table)).dtypes)
         problems = [
             f"{field.name} should be {field.dataType.simpleString()} but is {stored.get(field.name, 'missing')}"
             for field in StructType.fromDDL(schemas.SCHEMAS[table])
@@ -97,5 +97,5 @@ class Shop:
         dated = self.raw(schemas.CITY_CLICKS).withColumn("date", parse_day(F.col("date")))
         return dated.dropna(subset="date").withColumnRenamed("date", "click_date")
 
-    def _path(self, table: str) -> str:
+    def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"

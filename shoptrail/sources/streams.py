@@ -1,19 +1,26 @@
 """Streaming sources: a Kafka topic, a folder that files arrive in, and the replay of a stored log."""
 
 import math
+from collections.abc import Callable
+from functools import partial
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail.files import Folder
+from shoptrail.sources import schemas
+from shoptrail.sources.shop import Shop
 from shoptrail.workspace import new_folder
 
 PARTITION_BITS = 16
 ROWS_PER_DELIVERY = 2_000_000_000
 MIN_DELIVERIES = 2
 MAX_DELIVERIES = 1000
+BYTES_PER_BATCH = 128 * 2**30
+# The column that tells when a row of each log arrived, and the type to read it as.
+ARRIVAL = {schemas.AD_LOG: ("arrival_time", "timestamp"), schemas.ACTIONS: ("date", "date")}
 
 
 def kafka_messages(spark: SparkSession, brokers: str, topic: str, max_per_batch: int | None = None) -> DataFrame:
@@ -42,46 +49,58 @@ def folder_stream(spark: SparkSession, path: str, schema: StructType | str) -> D
 
 
 class Replay:
-    """Feeds a stored log to a streaming job, unchanged and oldest first, in deliveries of similar size.
+    """A stored log as a stream, which is how a live table is built from history.
 
-    This is how a live table is built from history. A delivery is written by as many tasks as read it.
+    `stream` yields the rows of a delivery once `deliver` has been called for it.
     """
 
-    def __init__(self, rows: DataFrame, column: str, moment: Column, deliveries: int | None):
-        spark = rows.sparkSession
-        folder = Folder(spark, new_folder(spark, "replay"))
-        folder.create("inbox")
-        self._inbox = folder / "inbox"
-        self._waiting = _split_by_arrival(rows, column, moment, deliveries)
-        self.stream = folder_stream(spark, self._inbox, rows.schema)
+    def __init__(self, stream: DataFrame, deliveries: list[Callable[[], None]]):
+        self.stream = stream
+        self._waiting = deliveries
 
     @classmethod
-    def of_ad_log(cls, messages: DataFrame, deliveries: int | None = None) -> "Replay":
-        return cls(messages, "arrival_time", F.col("arrival_time"), deliveries)
+    def in_order(cls, shop: Shop, table: str, deliveries: int | None = None) -> "Replay":
+        """The log unchanged and oldest first, copied out in ``deliveries`` parts or as many as its size calls for.
+
+        A delivery is written by as many tasks as read it.
+        """
+        rows, folder = shop.raw(table), Folder(shop.spark, new_folder(shop.spark, "replay"))
+        folder.create("inbox")
+        parts = _split_by_arrival(rows, *ARRIVAL[table], deliveries)
+        writes = [partial(part.write.parquet, folder / "inbox", mode="append") for part in parts]
+        return cls(folder_stream(shop.spark, folder / "inbox", rows.schema), writes)
 
     @classmethod
-    def of_actions(cls, raw: DataFrame, deliveries: int | None = None) -> "Replay":
-        return cls(raw, "date", F.col("date").try_cast("date"), deliveries)
+    def in_any_order(cls, shop: Shop, table: str) -> "Replay":
+        """For jobs that take rows in any order: a folder of files is read where it lies, in several batches.
+
+        A batch cannot be smaller than a file, so a log that is one file is cut up by `in_order`.
+        """
+        size = Folder(shop.spark, shop.path(table)).size()
+        if not size:
+            return cls.in_order(shop, table)
+        reader = shop.spark.readStream.option("maxBytesPerTrigger", min(size // MIN_DELIVERIES, BYTES_PER_BATCH))
+        return cls(reader.schema(schemas.SCHEMAS[table]).parquet(shop.path(table)), [lambda: None])
 
     def deliver(self) -> bool:
-        """Put the next delivery where `stream` finds it. False if there is none left."""
+        """Make the next delivery available. False if there is none left."""
         if not self._waiting:
             return False
-        self._waiting.pop(0).write.mode("append").parquet(self._inbox)
+        self._waiting.pop(0)()
         return True
 
 
-def _split_by_arrival(rows: DataFrame, column: str, moment: Column, parts: int | None) -> list[DataFrame]:
-    """Cut ``rows`` at quantiles of ``moment``, with conditions on the stored ``column`` that a scan can use."""
+def _split_by_arrival(rows: DataFrame, column: str, time_type: str, parts: int | None) -> list[DataFrame]:
+    """Cut ``rows`` at quantiles of ``column``, with conditions on its stored form that a scan can use."""
     fractions = F.expr(f"array({', '.join(f'{step / MAX_DELIVERIES}D' for step in range(MAX_DELIVERIES))})")
     stored_type = rows.schema[column].dataType.simpleString()
-    quantiles = F.percentile_approx(moment, fractions, MAX_DELIVERIES).cast(f"array<{stored_type}>")
+    value = F.col(column)
+    quantiles = F.percentile_approx(value.try_cast(time_type), fractions, MAX_DELIVERIES).cast(f"array<{stored_type}>")
     row_count, grid = rows.agg(F.count("*"), quantiles.alias("grid")).first()
     parts = min(parts or max(MIN_DELIVERIES, math.ceil(row_count / ROWS_PER_DELIVERY)), MAX_DELIVERIES)
     if not grid or parts == 1:
         return [rows]
     cuts = sorted({grid[part * MAX_DELIVERIES // parts] for part in range(1, parts)})
-    value = F.col(column)
     return [
         rows.where(value.isNull() | (value < cuts[0])),
         *(rows.where((value >= low) & (value < high)) for low, high in pairwise(cuts)),

@@ -9,7 +9,10 @@ import pytest
 from shoptrail import cli
 from shoptrail.jobs import ingest, reports
 from shoptrail.jobs.incremental import DailyCategoryTable, SessionTable
+from shoptrail.operators.ads import USER_KEY, count_clicks
+from shoptrail.operators.fraud import daily_offenders
 from shoptrail.plans.defaults import MONTHLY_PARAMETERS
+from shoptrail.plans.fraud.queries import PLAIN_BLACKLIST
 from shoptrail.sinks.jdbc import JdbcStore
 from shoptrail.sinks.parquet import ParquetStore
 from shoptrail.sources import schemas
@@ -93,6 +96,15 @@ def test_typed_actions_replace_only_the_dates_that_come_again(make_shop, store):
     assert sorted(rows_of(table.read().select("session_id", "order_product_ids"))) == [("kept", []), ("new", [4, 5])]
 
 
+def test_offenders_join_the_blacklist_once(make_shop, store):
+    log = [*clicks(100, user=1), *clicks(101, user=2), *clicks(101, user=2, ad=2), *clicks(101, user=3)]
+    shop, blacklist = make_shop(ad_click_log=log, ad_blacklist=[{"user_id": 3}] * 2), store.table(PLAIN_BLACKLIST)
+    blacklist.append(shop.blacklist())
+    for _ in range(2):
+        blacklist.insert_new(daily_offenders(count_clicks(shop.ad_clicks(), USER_KEY)))
+    assert_rows(blacklist.read(), [(2,), (3,), (3,)])
+
+
 def test_removing_copies_again_removes_nothing(spark, messy_dir, store):
     ingest.store_distinct_actions(Shop(spark, messy_dir).raw(schemas.ACTIONS), store)
     again = ingest.store_distinct_actions(

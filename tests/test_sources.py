@@ -1,19 +1,20 @@
 """Reading and typing the inputs. The broken dates, lists and lines here are made up for the tests."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from shoptrail.operators.regions import label_products
 from shoptrail.plans.defaults import MONTHLY_PARAMETERS, MONTHLY_TASK
 from shoptrail.sources import schemas
 from shoptrail.sources.actions import Period, rejected_actions
 from shoptrail.sources.ad_log import decode_clicks, rejected_messages
+from shoptrail.sources.shop import Shop
 from shoptrail.sources.streams import Replay, records_as_messages
 from shoptrail.sources.tasks import InvalidTask, Task
 from shoptrail.streaming.base import StreamJob
-from tests.builders import action, at, click, clicks, frame, message
+from tests.builders import action, at, click, clicks, frame, message, write_rows
 from tests.comparison import assert_rows, rows_of
 from tests.odd_rows import ATTRIBUTES, BAD_DATES, BAD_LINES, BAD_TIMES
 
@@ -128,14 +129,26 @@ def test_kafka_records_become_messages_with_distinct_ids(spark):
     assert len(set(rows_of(decode_clicks(messages).select("message_id")))) == len(records)
 
 
-def test_a_replay_delivers_every_row_once_in_order_of_arrival(make_shop):
-    batches = []
+class Recorder(StreamJob):
+    def __init__(self):
+        self.batches = []
+
+    def handle(self, batch, load_id):
+        self.batches.append(sorted(arrival for (arrival,) in rows_of(batch.select("arrival_time"))))
 
-    class Recorder(StreamJob):
-        def handle(self, batch, load_id):
-            batches.append(sorted(rows_of(batch.select(F.unix_seconds("arrival_time")))))
 
-    log = make_shop(ad_click_log=clicks(30)[::-1]).ad_log()
-    Recorder().catch_up(Replay.of_ad_log(log, deliveries=3))
-    assert len(batches) == 3
-    assert sum(batches, []) == sorted(rows_of(log.select(F.unix_seconds("arrival_time"))))
+def test_a_replay_delivers_every_row_once_in_order_of_arrival(make_shop):
+    job = Recorder()
+    job.catch_up(Replay.in_order(make_shop(ad_click_log=clicks(30)[::-1]), schemas.AD_LOG, deliveries=3))
+    assert len(job.batches) == 3
+    assert sum(job.batches, []) == [at(second) for second in range(30)]
+
+
+def test_a_folder_of_files_is_replayed_in_place_in_several_batches(spark, tmp_path):
+    job, shop = Recorder(), Shop(spark, str(tmp_path))
+    for part in range(4):
+        file = Path(shop.path(schemas.AD_LOG), f"{part}.parquet")
+        write_rows(file, schemas.SCHEMAS[schemas.AD_LOG], clicks(12)[part::4])
+    job.catch_up(Replay.in_any_order(shop, schemas.AD_LOG))
+    assert len(job.batches) > 1
+    assert sorted(sum(job.batches, [])) == [at(second) for second in range(12)]

@@ -49,20 +49,21 @@ def test_a_ban_starts_after_its_slot_even_if_a_batch_ends_inside_it(store, feed)
     assert rows_of(job.banned_users()) == [(1, at(10), 5, 2)]
 
 
-def test_all_ad_tables_survive_a_write_error_in_each_of_them(spark, messy_dir, store, tmp_path, monkeypatch):
+def test_all_ad_tables_survive_being_left_half_written(spark, messy_dir, store, tmp_path, monkeypatch):
     shop, checkpoint = Shop(spark, messy_dir), str(tmp_path / "checkpoint")
     AdJob(store).seed(shop)
-    replay, publish = Replay.of_ad_log(shop.ad_log(), deliveries=3), ParquetTable._publish
+    replay, publish = Replay.in_order(shop, schemas.AD_LOG, deliveries=3), ParquetTable._overwrite_partitions
     for failing in (["ad_user_click_count", "ad_running_stat"], ["ad_stat", "ad_click_trend"], ["ad_province_top3"]):
 
-        def publish_or_fail(table, stage):
+        def publish_or_fail(table, rows):
             if table.layout.name in failing:
+                publish(table, rows.limit(1))
                 raise OSError("disk full")
-            publish(table, stage)
+            publish(table, rows)
 
         assert replay.deliver()
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="disk full"):
-            patch.setattr(ParquetTable, "_publish", publish_or_fail)
+            patch.setattr(ParquetTable, "_overwrite_partitions", publish_or_fail)
             AdJob(store).start(replay.stream, checkpoint=checkpoint).awaitTermination()
         job = AdJob(ParquetStore(spark, store.folder.path))
         job.start(replay.stream, checkpoint=checkpoint).awaitTermination()
