@@ -29,6 +29,12 @@ def parse_names(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), ","), "")
 
 
+def is_any_of(column: str, texts: Sequence[str]) -> Column:
+    """Like ``isin``, but built in one call to the JVM and not several per value. Hex needs no escaping."""
+    literals = ", ".join(f"CAST(X'{text.encode().hex()}' AS STRING)" for text in texts)
+    return F.expr(f"`{column}` IN ({literals})") if texts else F.lit(False)
+
+
 def comma_joined(values: Column) -> Column:
     return F.array_join(values.cast("array<string>"), ",")
 

@@ -20,11 +20,9 @@ def forecast_clicks(clicks: DataFrame, day: date) -> DataFrame:
     times the whole country's mean for that hour of the day.
     """
     count = F.col("click_count")
+    known = clicks.where(F.col("click_date") <= day).withColumn("hour", utc_hour("click_time"))
     hourly = (
-        count_clicks(
-            clicks.where(F.col("click_date") <= day),
-            ["province", "click_date", utc_hour("click_time").alias("hour"), "user_id"],
-        )
+        count_clicks(known, ["province", "click_date", "hour", "user_id"])
         .groupBy("province", "click_date", "hour")
         .agg(
             F.sum(count).alias("click_count"),

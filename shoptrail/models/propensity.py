@@ -19,9 +19,8 @@ FEATURE_SLOTS = 4096
 def purchase_propensity(actions: DataFrame, users: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn from the sessions that start before ``cutoff``, and score the others."""
     traits = materialize(opening_traits(actions, users), "session-openings")
-    examples = HashingTF(
-        inputCol="traits", outputCol="features", numFeatures=FEATURE_SLOTS, binary=True
-    ).transform(traits)
+    encoder = HashingTF(inputCol="traits", outputCol="features", numFeatures=FEATURE_SLOTS, binary=True)
+    examples = encoder.transform(traits)
     earlier = F.col("start_time") < cutoff
     scored = fit_and_score(examples.where(earlier), examples.where(~earlier), "paid", regularization=0.02)
     return scored.select("session_id", "start_time", "paid", "score")

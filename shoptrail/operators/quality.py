@@ -61,41 +61,12 @@ def profile_columns(name: str, table: DataFrame) -> DataFrame:
 
 def orphan_keys(actions: DataFrame, users: DataFrame, cities: DataFrame, products: DataFrame) -> DataFrame:
     """The ids that actions use but their table lacks, with how often, where and when they are used."""
-    single = {name: F.array(name) for name in ("user_id", "city_id", "click_product_id")}
-    lists = {name: F.col(name) for name in ("order_product_ids", "pay_product_ids")}
-    columns = [F.struct(F.lit(name).alias("column_name"), ids.alias("ids")) for name, ids in (single | lists).items()]
-    uses = actions.select("session_id", "action_time", F.inline(F.array(columns))).withColumn(
-        "missing_id", F.explode("ids")
-    )
+    tables = {"user_id": users, "city_id": cities, "product_id": products}
+    known = (table.select(F.lit(key).alias("key"), F.col(key).alias("missing_id")) for key, table in tables.items())
     column = F.col("column_name")
-    key = F.when(column.isin("user_id", "city_id"), column).otherwise("product_id")
-    known = reduce(
-        DataFrame.union,
-        (
-            table.select(F.lit(name).alias("key"), F.col(name).alias("missing_id"))
-            for name, table in (("user_id", users), ("city_id", cities), ("product_id", products))
-        ),
-    )
-    per_session = (
-        uses.dropna(subset="missing_id")
-        .groupBy("column_name", "missing_id", "session_id")
-        .agg(
-            F.count("*").alias("uses"),
-            F.min("action_time").alias("first_seen"),
-            F.max("action_time").alias("last_seen"),
-        )
-    )
-    return (
-        per_session.withColumn("key", key)
-        .join(known, ["key", "missing_id"], "left_anti")
-        .groupBy("column_name", "missing_id")
-        .agg(
-            F.sum("uses").alias("use_count"),
-            F.count("*").alias("session_count"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-        )
-    )
+    usage = _id_usage(actions).withColumn("key", F.when(column.isin(list(tables)), column).otherwise("product_id"))
+    orphans = usage.join(reduce(DataFrame.union, known), ["key", "missing_id"], "left_anti")
+    return orphans.select(usage.drop("key").columns)
 
 
 def count_copies(rows: DataFrame) -> DataFrame:
@@ -111,3 +82,21 @@ def daily_excess(counted_actions: DataFrame) -> DataFrame:
         F.count_distinct(F.when(F.col("copies") > 1, F.col("session_id"))).alias("sessions_affected"),
         F.max("copies").alias("most_copies"),
     )
+
+
+def _id_usage(actions: DataFrame) -> DataFrame:
+    single = {name: F.array(name) for name in ("user_id", "city_id", "click_product_id")}
+    lists = {name: F.col(name) for name in ("order_product_ids", "pay_product_ids")}
+    columns = [F.struct(F.lit(name).alias("column_name"), ids.alias("ids")) for name, ids in (single | lists).items()]
+    return (
+        actions.select("session_id", "action_time", F.inline(F.array(columns)))
+        .withColumn("missing_id", F.explode("ids"))
+        .dropna(subset="missing_id")
+        .groupBy("column_name", "missing_id")
+        .agg(
+            F.count("*").alias("use_count"),
+            F.count_distinct("session_id").alias("session_count"),
+            F.min("action_time").alias("first_seen"),
+            F.max("action_time").alias("last_seen"),
+        )
+    )

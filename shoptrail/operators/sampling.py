@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import whole_quotient
+from shoptrail.functions.text import is_any_of
 from shoptrail.functions.times import utc_day, utc_hour
 from shoptrail.operators.ranking import top_n
 from shoptrail.operators.sessions import describe_sessions
@@ -12,7 +13,7 @@ from shoptrail.workspace import materialize
 
 BUDGET = 1000
 SEED = 0
-MAX_BROADCAST_SESSIONS = 200_000
+MAX_LISTED_SESSIONS = 2000
 START_HOUR = ["start_date", "start_hour"]
 
 
@@ -52,9 +53,14 @@ def draw_sessions(sessions: DataFrame, budget: int = BUDGET, seed: int = SEED) -
 
 
 def drawn_actions(actions: DataFrame, drawn: DataFrame, budget: int = BUDGET) -> DataFrame:
-    """The actions of the drawn sessions. These number at most ``budget``, which decides on a broadcast."""
+    """The actions of the drawn sessions, which number at most ``budget``.
+
+    The ids of a small sample become a filter, by which the scan can skip most of the log. Others are joined.
+    """
     ids = drawn.select("session_id")
-    return actions.join(F.broadcast(ids) if budget <= MAX_BROADCAST_SESSIONS else ids, "session_id", "left_semi")
+    if budget > MAX_LISTED_SESSIONS:
+        return actions.join(ids, "session_id", "left_semi").select(actions.columns)
+    return actions.where(is_any_of("session_id", [session for (session,) in ids.collect()]))
 
 
 def describe_sample(drawn: DataFrame, their_actions: DataFrame) -> DataFrame:
@@ -65,8 +71,7 @@ def describe_sample(drawn: DataFrame, their_actions: DataFrame) -> DataFrame:
 
 def session_details(their_actions: DataFrame) -> DataFrame:
     """Actions as rows of the session detail table."""
-    details = with_lists_as_text(their_actions).drop("filed_date", "city_id")
-    return details.select("user_id", *details.drop("user_id").columns)
+    return with_lists_as_text(their_actions).drop("filed_date", "city_id")
 
 
 def _with_start_hour(sessions: DataFrame) -> DataFrame:

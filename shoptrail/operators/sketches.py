@@ -49,10 +49,11 @@ def ad_reach(daily_audiences: DataFrame) -> DataFrame:
 
 def rolling_active_users(actions: DataFrame, cities: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> DataFrame:
     """Per area and day, the users active there within each of the ``spans`` of days that end on it."""
+    city_days = signed_in(actions).groupBy("city_id", utc_day("action_time").alias("action_date"))
     daily = (
-        with_area(signed_in(actions), cities)
-        .groupBy("area", utc_day("action_time").alias("action_date"))
-        .agg(F.count("*").alias("action_count"), audience())
+        with_area(city_days.agg(F.count("*").alias("actions"), audience()), cities)
+        .groupBy("area", "action_date")
+        .agg(F.sum("actions").alias("action_count"), F.hll_union_agg("audience").alias("audience"))
     )
     history = Window.partitionBy("area").orderBy(F.unix_date("action_date"))
     merged = {f"users_{days}d": F.hll_union_agg("audience").over(history.rangeBetween(1 - days, 0)) for days in spans}
@@ -75,7 +76,7 @@ def category_audience_overlap(actions: DataFrame) -> DataFrame:
     pairs = pairs.repartition(actions.sparkSession.sparkContext.defaultParallelism, "category_a", "category_b")
     for side in "ab":
         pairs = pairs.join(summaries.toDF(*(f"{name}_{side}" for name in summaries.columns)), f"category_{side}")
-    either = F.hll_sketch_estimate(F.hll_union("audience_a", "audience_b"))
+    either = audience_size(F.hll_union("audience_a", "audience_b"))
     excess = F.col("users_a") + F.col("users_b") - F.col("either_users")
     both = F.greatest(F.least(excess, "users_a", "users_b", "either_users"), F.lit(0))
     return pairs.withColumn("either_users", either).select(

@@ -1,5 +1,5 @@
 """Ready-made queries, by subject. Each takes a session and the folder of the input tables.
 
-A query that keeps tables writes them to a new folder under ``spark.checkpoint.dir`` and leaves its inputs as
-they are. To keep tables somewhere lasting, use the jobs directly.
+A query that keeps tables writes them under ``spark.checkpoint.dir`` and leaves its inputs as they are.
+To keep tables somewhere lasting, use the jobs directly.
 """

@@ -85,10 +85,9 @@ def replace_province_top_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish top ads from the stored counts, then replace each day and province that the log has clicks for."""
     shop = Shop(spark, data_dir)
     published = ads.province_top_ads(shop.stored_city_clicks()).withColumn("origin", F.lit("stored"))
+    refreshed = ads.province_top_ads(_city_counts(shop)).withColumn("origin", F.lit("log"))
     top_ads = _new_table(TOP_ADS_WITH_ORIGIN, published)
-    top_ads.replace_groups(
-        ads.province_top_ads(_city_counts(shop)).withColumn("origin", F.lit("log")), ads.PROVINCE_DAY
-    )
+    top_ads.replace_groups(refreshed, ads.PROVINCE_DAY)
     return top_ads.read()
 
 

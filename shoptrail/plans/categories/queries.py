@@ -20,9 +20,8 @@ from shoptrail.workspace import materialize
 
 def explode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each time that an action clicks, orders or pays for a category."""
-    return category_mentions(_category_actions(spark, data_dir)).select(
-        "session_id", "action_time", "category_id", "kind"
-    )
+    mentions = category_mentions(_category_actions(spark, data_dir))
+    return mentions.select("session_id", "action_time", "category_id", "kind")
 
 
 def category_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ def page_conversion(spark: SparkSession, data_dir: str, task: Task = MONTHLY_TAS
 
 def page_conversion_job(spark: SparkSession, data_dir: str, parameters: str = MONTHLY_PARAMETERS) -> DataFrame:
     """Run the page-flow job and return the rows that it appended."""
-    run = reports.run_page_conversion(Shop(spark, data_dir), ParquetStore.fresh(spark, "page-report"), parameters)
+    run = reports.run_page_conversion(Shop(spark, data_dir), ParquetStore.for_reports(spark), parameters)
     return run.read(reports.PAGE_CONVERSION)
 
 

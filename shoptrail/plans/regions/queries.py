@@ -25,9 +25,8 @@ def area_product_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_products_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clicks on every listed product in every area, with its name and who sells it."""
-    return area_product_clicks(spark, data_dir).join(
-        regions.label_products(Shop(spark, data_dir).products()), "product_id"
-    )
+    products = regions.label_products(Shop(spark, data_dir).products())
+    return area_product_clicks(spark, data_dir).join(products, "product_id")
 
 
 def area_top_products(spark: SparkSession, data_dir: str, task: Task = MONTHLY_TASK) -> DataFrame:
@@ -39,7 +38,7 @@ def area_top_products(spark: SparkSession, data_dir: str, task: Task = MONTHLY_T
 
 def area_top_products_job(spark: SparkSession, data_dir: str, parameters: str = MONTHLY_PARAMETERS) -> DataFrame:
     """Run the regional job and return the rows that it appended."""
-    run = reports.run_area_top_products(Shop(spark, data_dir), ParquetStore.fresh(spark, "area-report"), parameters)
+    run = reports.run_area_top_products(Shop(spark, data_dir), ParquetStore.for_reports(spark), parameters)
     return run.read(reports.AREA_TOP_PRODUCTS)
 
 

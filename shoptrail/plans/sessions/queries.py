@@ -97,14 +97,14 @@ def sampled_session_details(spark: SparkSession, data_dir: str, task: Task = MON
     """Append every action of the sampled sessions to the session detail table, and return this run's rows."""
     drawn = sampling.draw_sessions(_population(spark, data_dir, task))
     their_actions = sampling.drawn_actions(Shop(spark, data_dir).actions(task.period), drawn)
-    run = ReportRun(ParquetStore.fresh(spark, "session-details"))
+    run = ReportRun(ParquetStore.for_reports(spark))
     run.append(reports.SESSION_DETAIL, sampling.session_details(their_actions))
     return run.read(reports.SESSION_DETAIL).drop("run_id")
 
 
 def session_report_job(spark: SparkSession, data_dir: str, parameters: str = MONTHLY_PARAMETERS) -> DataFrame:
     """Run the session job and return what it wrote, as one row per report, item and metric."""
-    run = reports.run_session_report(Shop(spark, data_dir), ParquetStore.fresh(spark, "session-report"), parameters)
+    run = reports.run_session_report(Shop(spark, data_dir), ParquetStore.for_reports(spark), parameters)
     sampled = (
         run.read(reports.SESSION_SAMPLE)
         .groupBy("run_id", *sampling.START_HOUR)

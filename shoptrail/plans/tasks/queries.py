@@ -21,7 +21,7 @@ def filter_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def task_session_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every runnable task's session distribution, record the rejected tasks, and return both."""
-    run = reports.run_requested_session_reports(Shop(spark, data_dir), ParquetStore.fresh(spark, "task-reports"))
+    run = reports.run_requested_session_reports(Shop(spark, data_dir), ParquetStore.for_reports(spark))
     done = run.read(reports.SESSION_STAT).drop("run_id").withColumn("status", F.lit("done"))
     rejected = run.read(reports.REJECTED_TASKS).select("task_id", F.lit("rejected").alias("status"))
     return rejected.unionByName(done, allowMissingColumns=True)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.files import Folder
 from shoptrail.sinks.tables import Layout, Store, Table
-from shoptrail.workspace import cached, new_folder
+from shoptrail.workspace import cached, new_folder, shared_folder
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -141,6 +141,11 @@ class ParquetStore(Store):
         """An empty store in the cluster's shared folder."""
         return cls(spark, new_folder(spark, purpose))
 
+    @classmethod
+    def for_reports(cls, spark: SparkSession) -> "ParquetStore":
+        """The one store in the cluster's shared folder in which report runs gather."""
+        return cls(spark, f"{shared_folder(spark)}/shoptrail-reports")
+
     def table(self, layout: Layout) -> ParquetTable:
         return ParquetTable(self.spark, self.folder, layout)
 

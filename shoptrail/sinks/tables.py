@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoptrail.workspace import no_rows
+
 RUN_ID = "run_id"
 
 
@@ -82,11 +84,10 @@ class Table(ABC):
         return rows.groupBy(self.keys).agg(*(F.sum(name).alias(name) for name in self.values))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        return rows.to(self.schema)
 
     def _no_rows(self) -> DataFrame:
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-        return self.spark.range(1).select(*nulls).where(F.lit(False))
+        return no_rows(self.spark, self.schema)
 
 
 class Store(ABC):

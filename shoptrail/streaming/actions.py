@@ -86,8 +86,7 @@ class SessionSummaryJob(StreamJob):
         )
 
     def handle(self, batch: DataFrame, load_id: str) -> None:
-        # Spark 4.1 cannot cache a batch that declares a sort order. Coalescing drops that and moves no row.
-        self.sessions.upsert(batch.coalesce(batch.rdd.getNumPartitions()))
+        self.sessions.upsert(batch)
 
 
 class PageConversionJob(StreamJob):
@@ -105,14 +104,11 @@ class PageConversionJob(StreamJob):
         self._flow = flow
 
     def prepare(self, raw_actions: DataFrame) -> DataFrame:
-        return (
-            normalize_actions(raw_actions)
-            .withColumn("action_date", utc_day("action_time"))
-            .select(*PAGE_VISITS.keys)
-        )
+        counted_once = {"action_date": utc_day("action_time"), "weight": F.lit(1)}
+        return normalize_actions(raw_actions).withColumns(counted_once).to(self.visits.schema)
 
     def handle(self, batch: DataFrame, load_id: str) -> None:
-        with cached(batch.groupBy(*PAGE_VISITS.keys).agg(F.count("*").alias("weight"))) as new:
+        with cached(batch) as new:
             days = self.visits.partitions_of(new)
             # The correction needs the visits as they were, so it is applied before they are updated.
             correction = pages.flow_step_counts(self._changed_moves(new, days), self._flow)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.functions.times import DAY, HOUR, slot_number, utc_day
-from shoptrail.operators.ads import USER_KEY
+from shoptrail.operators.ads import USER_KEY, drop_blacklisted
 from shoptrail.operators.fraud import CLICK_IDENTITY, USER_AD, click_spans, unite_spans
 from shoptrail.operators.users import signed_in
 from shoptrail.sinks import ad_tables
@@ -17,7 +17,6 @@ from shoptrail.sinks.tables import Layout, Store, distinct_values
 from shoptrail.sources.actions import is_payment, normalize_actions, rows_having
 from shoptrail.sources.ad_log import decode_clicks, rejected_messages
 from shoptrail.streaming.base import StreamJob, start_query
-from shoptrail.streaming.blacklist import FixedBlacklist
 from shoptrail.workspace import cached, run_together
 
 DISTINCT_CLICKS = Layout(
@@ -152,13 +151,14 @@ class ClickPaymentsJob(StreamJob):
         self.clicks = store.table(ad_tables.CLICKS)
         self.payments = store.table(PAYMENTS)
         self.pairs = store.table(CLICK_PAYMENTS)
-        self._blacklist = FixedBlacklist(blacklist)
+        self._blacklist = blacklist
 
     def prepare(self, messages: DataFrame, raw_actions: DataFrame) -> DataFrame:
         paid = signed_in(normalize_actions(rows_having(raw_actions, "pay_product_ids"))).where(is_payment())
         time = F.col("action_time")
         payments = paid.select("user_id", "session_id", time.alias("pay_time"), utc_day(time).alias("pay_date"))
-        return self._blacklist.drop_from(decode_clicks(messages)).unionByName(payments, allowMissingColumns=True)
+        clicks = drop_blacklisted(decode_clicks(messages), self._blacklist)
+        return clicks.unionByName(payments, allowMissingColumns=True)
 
     def handle(self, batch: DataFrame, load_id: str) -> None:
         with cached(batch):

@@ -12,7 +12,6 @@ from shoptrail.sinks import ad_tables
 from shoptrail.sinks.tables import Layout, Store
 from shoptrail.sources.ad_log import decode_clicks
 from shoptrail.streaming.base import StreamJob
-from shoptrail.streaming.blacklist import FixedBlacklist
 from shoptrail.streaming.leaders import refresh_leaders
 from shoptrail.workspace import cached, run_together
 
@@ -26,15 +25,7 @@ HOURLY_TOP_ADS = Layout(
 )
 
 
-class _UnbannedClicksJob(StreamJob):
-    def __init__(self, blacklist: DataFrame):
-        self._blacklist = FixedBlacklist(blacklist)
-
-    def prepare(self, messages: DataFrame) -> DataFrame:
-        return self._blacklist.drop_from(decode_clicks(messages))
-
-
-class _WindowedCountJob(_UnbannedClicksJob):
+class _WindowedCountJob(StreamJob):
     """Counts per event-time window in Spark's state store, and upserts the counts that a batch changed.
 
     Clicks count however late they are. With ``max_delay``, such as ``"3 days"``, a watermark frees the state
@@ -47,12 +38,12 @@ class _WindowedCountJob(_UnbannedClicksJob):
     by: tuple[str, ...]
 
     def __init__(self, store: Store, blacklist: DataFrame, max_delay: str | None = None):
-        super().__init__(blacklist)
+        self._blacklist = blacklist
         self.counts = store.table(self.layout)
         self._max_delay = max_delay
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        clicks = super().prepare(messages)
+        clicks = ads.drop_blacklisted_statically(decode_clicks(messages), self._blacklist)
         if self._max_delay:
             clicks = clicks.withWatermark("click_time", self._max_delay)
         counts = ads.count_clicks(clicks, [F.window("click_time", self.window), *self.by])
@@ -78,14 +69,17 @@ class MinuteTrendJob(_WindowedCountJob):
     by = ("ad_id",)
 
 
-class ProvinceTopAdsJob(_UnbannedClicksJob):
+class ProvinceTopAdsJob(StreamJob):
     """Each province's most clicked ads of each day, re-ranked after every batch."""
 
     def __init__(self, store: Store, blacklist: DataFrame):
-        super().__init__(blacklist)
+        self._blacklist = blacklist
         self.counts = store.table(ad_tables.RUNNING_CITY_CLICKS)
         self.top_ads = store.table(ad_tables.PROVINCE_TOP_ADS)
 
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        return ads.drop_blacklisted(decode_clicks(messages), self._blacklist)
+
     def handle(self, batch: DataFrame, load_id: str) -> None:
         with cached(ads.count_clicks(batch, ads.CITY_KEY)) as counts:
             days = self.counts.partitions_of(counts)
@@ -94,7 +88,7 @@ class ProvinceTopAdsJob(_UnbannedClicksJob):
                 refresh_leaders(self.top_ads, totals, days, ads.TOP_ADS)
 
 
-class SlidingHourJob(_UnbannedClicksJob):
+class SlidingHourJob(StreamJob):
     """For every minute, the most clicked ads of the 60 minutes before it.
 
     A click that arrives more than an hour late goes to a side table. That is judged by its own two times and
@@ -102,11 +96,14 @@ class SlidingHourJob(_UnbannedClicksJob):
     """
 
     def __init__(self, store: Store, blacklist: DataFrame):
-        super().__init__(blacklist)
+        self._blacklist = blacklist
         self.minutes = store.table(TIMELY_MINUTE_CLICKS)
         self.top_ads = store.table(HOURLY_TOP_ADS)
         self.late_clicks = store.table(LATE_CLICKS)
 
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        return ads.drop_blacklisted(decode_clicks(messages), self._blacklist)
+
     def handle(self, batch: DataFrame, load_id: str) -> None:
         too_late = F.unix_micros("arrival_time") - F.unix_micros("click_time") > HOUR * 1_000_000
         with cached(batch):

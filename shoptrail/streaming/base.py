@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoptrail.sources.streams import Replay
-from shoptrail.workspace import new_folder
+from shoptrail.workspace import new_folder, no_rows
 
 # Counts that accept clicks however late keep all their keys, which belongs on disk and not on the heap.
 STATE_ON_DISK = {
@@ -44,7 +44,7 @@ class StreamJob(ABC):
         def on_batch(batch: DataFrame, number: int) -> None:
             # Batch numbers start again with every new checkpoint; the query id tells the checkpoints apart.
             query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            self.handle(batch, f"{query_id}-{number}")
+            self.handle(_adopted(batch, spark) if self.output_mode == "update" else batch, f"{query_id}-{number}")
 
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(on_batch)
         with _state_on_disk(spark):
@@ -66,6 +66,15 @@ def start_query(writer: DataStreamWriter, checkpoint: str, interval: str | None)
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def _adopted(batch: DataFrame, spark: SparkSession) -> DataFrame:
+    """The batch of a stateful query as a DataFrame of the caller's session. No row moves.
+
+    The query's own session has adaptive execution switched off, which the writes need to split large days.
+    Coalescing drops the batch's declared sort order, with which Spark 4.1 fails to cache it.
+    """
+    return no_rows(spark, batch.schema).union(batch.coalesce(batch.rdd.getNumPartitions()))
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Apply `STATE_ON_DISK` to queries started in the block, where the session has no setting of its own."""

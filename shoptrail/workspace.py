@@ -1,4 +1,4 @@
-"""Intermediate results that outlive any executor, kept in the shared folder ``spark.checkpoint.dir``."""
+"""Helpers for jobs of several steps: tables in the shared folder, scoped caching and parallel actions."""
 
 import re
 import tempfile
@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -46,6 +48,11 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty, so that it costs nothing in a join or union."""
+    return spark.range(1).select(F.lit(None).cast(schema.toNullable()).alias("row")).select("row.*").limit(0)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lost blocks are recomputed from their lineage."""

@@ -56,5 +56,7 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 
 
-def _comparable(row: tuple) -> tuple:
-    return tuple(float(f"{value:.12g}") if isinstance(value, float) else value for value in row)
+def _comparable(value: object) -> object:
+    if isinstance(value, tuple | list):
+        return tuple(map(_comparable, value))
+    return float(f"{value:.12g}") if isinstance(value, float) else value

@@ -1,5 +1,6 @@
 """Queries without one exact answer, against exact figures, brute force or held-out data."""
 
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
@@ -129,14 +130,14 @@ def test_similar_products(rows, exact):
     assert set(rows) <= qualifying
 
 
-@checks("product_browse_rank", "messy", "0.01")
+@checks("product_browse_rank", "messy", "0.1")
 def test_browse_rank(rows, exact):
     products = [
         product for (product,) in exact("valid_actions", "SELECT DISTINCT click_product_id FROM it ORDER BY 1")
     ][:-1]
     moves = np.zeros((len(products), len(products)))
     for source, target, weight in exact("product_moves"):
-        moves[products.index(source), products.index(target)] = weight
+        moves[bisect_left(products, source), bisect_left(products, target)] = weight
     shares = moves / np.maximum(moves.sum(axis=1, keepdims=True), 1)
     visits = np.linalg.solve(np.eye(len(products)) - 0.85 * shares.T, np.ones(len(products)))
     rows = sorted(rows)
@@ -161,7 +162,7 @@ def test_payment_probability(rows, exact):
     assert np.array(sorted(rows)) == pytest.approx(np.array(expected), rel=1e-6)
 
 
-@checks("product_communities", "messy", "0.01")
+@checks("product_communities", "messy", "0.001", "0.1")
 def test_communities(rows, exact):
     links, degrees = exact("product_moves"), Counter()
     for source, target, weight in links:

@@ -36,6 +36,10 @@ def test_dates_ages_and_columns_reach_the_scans(plan_of):
     ]
 
 
+def test_the_ids_of_a_sample_reach_the_scan(plan_of):
+    assert re.search(r"PushedFilters: .*In\(session_id", plan_of("sample_sessions"))
+
+
 def test_rows_of_other_kinds_are_left_to_the_scan(plan_of):
     assert "Not(EqualTo(click_product_id,-1))" in plan_of("area_product_clicks")
 

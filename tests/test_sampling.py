@@ -3,9 +3,11 @@
 from collections import Counter
 from datetime import date
 
+import pytest
+
 from shoptrail.operators import sampling
 from shoptrail.plans.sessions.queries import sample_sessions, sampled_session_details
-from tests.builders import at, frame
+from tests.builders import action, at, frame
 from tests.comparison import assert_rows, rows_of, select_from
 
 
@@ -30,6 +32,13 @@ def test_the_draw_depends_on_the_seed_alone_and_favours_no_ids(spark):
     assert all(70 <= quarters[quarter] <= 130 for quarter in range(4))
 
 
+@pytest.mark.parametrize("budget", [1, sampling.MAX_LISTED_SESSIONS + 1])
+def test_small_and_large_samples_fetch_the_same_actions(spark, make_shop, budget):
+    actions = make_shop(user_visit_action=[action("drawn"), action("drawn"), action("other")]).actions()
+    fetched = sampling.drawn_actions(actions, frame(spark, "session_id string", [("drawn",)]), budget)
+    assert_rows(fetched, rows_of(actions.where("session_id = 'drawn'")))
+
+
 def test_the_sample_fills_each_quota_and_comes_with_all_its_actions(spark, messy_dir):
     sample = rows_of(sample_sessions(spark, messy_dir))
     places = select_from(

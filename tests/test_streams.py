@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shoptrail.operators.ads import drop_blacklisted_statically
 from shoptrail.sinks.parquet import ParquetStore, ParquetTable
 from shoptrail.sources import schemas
 from shoptrail.sources.shop import Shop
@@ -13,7 +14,7 @@ from shoptrail.streaming.actions import PageConversionJob, SessionSummaryJob
 from shoptrail.streaming.ad_clicks import ClickBurstsJob, ClickPaymentsJob, DistinctClicksJob
 from shoptrail.streaming.ad_counts import MinuteTrendJob, ProvinceTopAdsJob, SlidingHourJob
 from shoptrail.streaming.ad_job import AdJob
-from shoptrail.streaming.blacklist import BlacklistJob, FixedBlacklist
+from shoptrail.streaming.blacklist import BlacklistJob
 from tests.builders import action, at, click, clicks, frame, write_rows
 from tests.comparison import assert_rows, rows_of, select_from
 
@@ -88,7 +89,7 @@ def test_all_ad_tables_survive_being_left_half_written(spark, messy_dir, store,
 @pytest.mark.parametrize("max_broadcast", [0, 10])
 def test_a_fixed_blacklist_drops_the_same_clicks_whether_or_not_it_is_broadcast(make_shop, max_broadcast):
     shop = make_shop(ad_click_log=[*clicks(200, user=1), *clicks(200, user=2)], ad_blacklist=[{"user_id": 2}] * 2)
-    kept = FixedBlacklist(shop.blacklist(), max_broadcast).drop_from(shop.ad_clicks())
+    kept = drop_blacklisted_statically(shop.ad_clicks(), shop.blacklist(), max_broadcast)
     assert_rows(kept, rows_of(shop.ad_clicks().where("user_id = 1")))
 
 
