@@ -23,9 +23,11 @@ def drop_blacklisted(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
     """The clicks of users who are not listed.
 
     The list grows, so no broadcast is forced. Spark broadcasts it while it is small; beyond that both sides
-    are plain shuffles, in which adaptive execution splits a bot's clicks over several tasks.
+    are plain shuffles, in which adaptive execution splits a bot's clicks over several tasks. It declines to
+    if a later step leans on the join's partitioning, which joining on the ids' complements rules out.
     """
-    return clicks.join(blacklist.select("user_id"), "user_id", "left_anti").select(clicks.columns)
+    listed = blacklist.select(F.bitwise_not("user_id").alias("complement"))
+    return clicks.join(listed, F.bitwise_not("user_id") == F.col("complement"), "left_anti")
 
 
 def drop_blacklisted_statically(clicks: DataFrame, blacklist: DataFrame, max_broadcast: int = 5_000_000) -> DataFrame:

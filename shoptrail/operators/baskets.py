@@ -4,6 +4,7 @@ MLlib's FP-growth has no bound on the size of a set, so two equal orders of 200
 2^200 subsets. Here the size is bounded, and every count is exact for baskets of any length.
 """
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -63,7 +64,7 @@ def frequent_category_sets(
     """The sets of categories ordered by at least ``min_baskets`` sessions and one ordering session in ``one_in``."""
     ordered = actions.select("session_id", F.explode("order_category_ids").alias("item"))
     baskets, total = _distinct_baskets(ordered.groupBy("session_id").agg(F.collect_set("item").alias("items")))
-    _, *levels = _frequent_sets(baskets, max(min_baskets, -(-total // one_in)), max_size)
+    _, *levels = _frequent_sets(baskets, max(min_baskets, math.ceil(total / one_in)), max_size)
     return reduce(DataFrame.union, levels).select(
         comma_joined(F.array_append("stem", F.col("item"))).alias("category_ids"),
         (F.size("stem") + 1).alias("set_size"),
@@ -119,9 +120,8 @@ def _grow(found: DataFrame) -> DataFrame:
     Long lists are cut into blocks that are spread over the cluster, so no task works through one alone.
     """
     lists = found.groupBy("basket", "weight", "stem").agg(F.sort_array(F.collect_list("item")).alias("items"))
-    blocks = lists.where(F.size("items") > 1).withColumn(
-        "first", F.explode(F.sequence(F.lit(1), F.size("items"), F.lit(BLOCK)))
-    )
+    starts = F.explode(F.sequence(F.lit(1), F.size("items"), F.lit(BLOCK)))
+    blocks = lists.where(F.size("items") > 1).withColumn("first", starts)
     tails = blocks.select("basket", "weight", "stem", F.slice("items", "first", F.size("items")).alias("items"))
     tails = materialize(tails.repartition("basket", "stem", F.col("items")[0]), "basket-tails")
     heads = tails.select("*", F.posexplode(F.slice("items", 1, BLOCK)).alias("place", "head"))

@@ -1,7 +1,8 @@
 """Order-dependent work within a key, for keys too large for one task.
 
 A plain window would sort all of a crawler's endless session in one place. These operators work on pieces of
-bounded length instead, and then stitch the pieces together from a row or two of each.
+bounded length instead, and then stitch the pieces together from a row or two of each. Keys and positions must
+not be null.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -78,7 +79,8 @@ def running_total(rows: DataFrame, keys: Sequence[str], position: Column, value:
 def carry_forward(rows: DataFrame, keys: Sequence[str], position: Column, value: Column, piece: int) -> DataFrame:
     """Add ``carried``: the key's latest non-null ``value`` at or before this ``position``.
 
-    This is an as-of join of a table with itself. Negate ``position`` to look for the next value instead.
+    This is an as-of join of a table with itself. Negate ``position`` to look for the next value instead. Of
+    several values at one position, the greatest is carried.
     """
     # With the whole row in the mark, both passes need the same columns and share the shuffle behind ``rows``.
     mark = F.when(value.isNotNull(), F.struct(position, value.alias("_carried"), *rows.columns))

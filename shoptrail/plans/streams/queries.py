@@ -36,7 +36,7 @@ def ad_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def ad_stream_live_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse the deployed ad job: every five seconds into a relational database, with the log as its topic.
 
-    The database is the one in the setting ``spark.shoptrail.jdbc.url``. A one-process session may leave that
+    The setting ``spark.shoptrail.jdbc.url`` names an empty database to use. A one-process session may leave it
     unset and gets an embedded one. The ``ad-stream`` command runs the same job on a real topic.
     """
     shop, job = Shop(spark, data_dir), AdJob(JdbcStore.configured(spark))

@@ -108,7 +108,7 @@ class Transaction:
 
 
 class JdbcTable(Table):
-    """Readers see each write whole or not at all, and the work of a write is set by its rows, not the table's.
+    """Readers see each write whole or not at all. Only a write's own rows travel to the database.
 
     The table, its staging table and their indexes are made on first use.
     """

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,7 +105,7 @@ class ReportRun:
     """One run of a batch job. Its reports are appended under a new id, so earlier runs stay as they are."""
 
     def __init__(self, store: Store):
-        self.run_id = uuid.uuid4().hex
+        self.run_id = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         self._store = store
         self._tables: dict[str, Table] = {}
 

@@ -73,10 +73,15 @@ def test_rankings_thin_each_group_before_the_shuffle(plan_of, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(name))
 
 
-@pytest.mark.parametrize("join", [drop_blacklisted, with_users])
+def count_per_unbanned_user(clicks, blacklist):
+    return drop_blacklisted(clicks, blacklist).groupBy("user_id", "payload").count()
+
+
+@pytest.mark.parametrize("join", [drop_blacklisted, count_per_unbanned_user, with_users])
 def test_a_hot_user_is_split_when_the_other_side_is_too_large_to_broadcast(spark, join):
     scaled_down = spark.newSession()
     scaled_down.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    scaled_down.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     scaled_down.conf.set("spark.sql.shuffle.partitions", "32")
     scaled_down.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "100k")
     scaled_down.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
