@@ -1,5 +1,8 @@
 """Strict time parsing and UTC calendar arithmetic that do not depend on the session's time zone."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,3 +62,8 @@ def utc_day(time: Column | str) -> Column:
 
 def utc_hour(time: Column | str) -> Column:
     return F.pmod(slot_number(time, HOUR), F.lit(24)).cast("int")
+
+
+def is_among_days(column: str, days: Iterable[date]) -> Column:
+    """``isin`` for dates. They travel as text, since Java's old date class mangles those before 1583."""
+    return F.col(column).isin([F.lit(day.isoformat()).cast("date") for day in days])

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.operators import categories, cohorts, pages, regions, sampling, sessions
 from shoptrail.operators.mentions import CATEGORY_COLUMNS
 from shoptrail.sinks.tables import ReportRun, Store
-from shoptrail.sources import schemas
-from shoptrail.sources.actions import Period, rejected_actions
+from shoptrail.sources.actions import Period
 from shoptrail.sources.shop import Shop
 from shoptrail.sources.tasks import Task
 from shoptrail.workspace import cached, materialize, run_together
@@ -101,4 +100,4 @@ def _run_with_rejects(shop: Shop, store: Store, period: Period, name: str, repor
 
 
 def _append_rejects(run: ReportRun, shop: Shop, period: Period) -> None:
-    run.append(REJECTED_ACTIONS, rejected_actions(shop.raw(schemas.ACTIONS), period))
+    run.append(REJECTED_ACTIONS, shop.invalid_actions(period))

@@ -26,11 +26,11 @@ def user_segments(actions: DataFrame, segments: int = 5, starts: int = 3) -> Dat
         F.count_if(is_payment()).alias("payment_count"),
     )
     users = materialize(users, "user-activity")
-    if users.isEmpty():
-        return users.withColumn("segment", F.lit(0))
     features = array_to_vector(F.array([F.log1p(name) for name in ACTIVITIES]))
     distinct = users.groupBy(*ACTIVITIES).count().sortWithinPartitions(*ACTIVITIES)
     points = materialize(distinct, "activity-points").withColumn("features", features)
+    if points.count() < 2:
+        return users.withColumn("segment", F.lit(0))
     trials = (
         KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment", maxIter=40, tol=0.005)
         for seed in range(starts)

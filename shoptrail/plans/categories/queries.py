@@ -3,9 +3,8 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shoptrail.functions.times import utc_day
+from shoptrail.functions.times import is_among_days, utc_day
 from shoptrail.jobs.incremental import DailyCategoryTable
 from shoptrail.operators import baskets, categories, cohorts, purchases, sketches
 from shoptrail.operators.mentions import CATEGORY_COLUMNS, category_mentions
@@ -75,7 +74,7 @@ def late_action_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
         counts.catch_up(shop, [newest - timedelta(days=1), newest])
         load = shop.actions(Period(newest, newest))
         touched = distinct_values(load.select(utc_day("action_time").alias("day")), "day")
-    return counts.table.read().withColumn("rewritten", F.col("action_date").isin(touched))
+    return counts.table.read().withColumn("rewritten", is_among_days("action_date", touched))
 
 
 def _category_actions(spark: SparkSession, data_dir: str) -> DataFrame:

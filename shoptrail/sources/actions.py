@@ -42,14 +42,9 @@ def valid_rows(raw: DataFrame) -> DataFrame:
     return raw.where(reduce(and_, validity_rules().values()))
 
 
-def rejected_actions(raw: DataFrame, period: Period | None = None) -> DataFrame:
-    """The invalid raw rows, unchanged, with the first rule they break as ``reason``.
-
-    A row with an unreadable date might belong to any period, so it is reported for every one.
-    """
+def rejected_actions(raw: DataFrame) -> DataFrame:
+    """The invalid raw rows, unchanged, with the first rule they break as ``reason``."""
     rules = validity_rules()
-    if period:
-        raw = raw.where(period.covers_raw_date() | ~rules["bad_date"])
     reason = F.coalesce(*(F.when(~rule, name) for name, rule in rules.items()))
     return raw.where(~reduce(and_, rules.values())).withColumn("reason", reason)
 

@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoptrail.functions.times import parse_compact_day, parse_day
+from shoptrail.functions.text import is_any_of
+from shoptrail.functions.times import is_day, parse_compact_day, parse_day
 from shoptrail.sources import schemas
-from shoptrail.sources.actions import Period, normalize_actions, rows_having
+from shoptrail.sources.actions import Period, normalize_actions, rejected_actions, rows_having
 from shoptrail.sources.ad_log import decode_clicks
 from shoptrail.sources.tasks import parse_tasks
 
 CATALOG_TABLES = (schemas.ACTIONS, schemas.USERS, schemas.PRODUCTS)
+MAX_LISTED_DATES = 1000
 
 
 class SchemaMismatch(ValueError):
@@ -59,6 +61,19 @@ class Shop:
     def product_clicks(self, period: Period | None = None) -> DataFrame:
         return self.actions(period, having=["click_product_id"])
 
+    def invalid_actions(self, period: Period) -> DataFrame:
+        """The rejects of a period. A row with an unreadable date might belong to any period, so it is in all.
+
+        A scan cannot skip data by "unreadable". It can by a short list of the unreadable texts, as long as null
+        dates are fetched apart, and then reads only the date column of other periods.
+        """
+        raw, filed = self.raw(schemas.ACTIONS), F.col("date")
+        unreadable = filed.isNotNull() & ~is_day(filed)
+        texts = raw.where(unreadable).select(filed).distinct().take(MAX_LISTED_DATES + 1)
+        if len(texts) <= MAX_LISTED_DATES:
+            unreadable = is_any_of("date", [text for (text,) in texts])
+        return rejected_actions(raw.where(period.covers_raw_date() | unreadable).union(raw.where(filed.isNull())))
+
     def filing_days(self) -> list[date]:
         """The days that actions are filed under, oldest first. Only the date column is read."""
         written = self.raw(schemas.ACTIONS).select("date").distinct().select(parse_day(F.col("date")))

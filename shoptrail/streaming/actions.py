@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.times import utc_day
+from shoptrail.functions.times import is_among_days, utc_day
 from shoptrail.operators import pages, regions
 from shoptrail.operators.ads import sum_clicks
 from shoptrail.operators.sequences import counted_steps
@@ -123,7 +123,7 @@ class PageConversionJob(StreamJob):
             )
 
     def _changed_moves(self, new: DataFrame, days: Sequence[date]) -> DataFrame:
-        other_days = self.day_ends.read().where(~F.col("action_date").isin(days))
+        other_days = self.day_ends.read().where(~is_among_days("action_date", days))
         ends = other_days.select("action_date", "session_id", F.inline(F.array("opening", "closing")), F.lit(1))
         known = self.visits.read(days).union(ends).join(new.select("session_id").distinct(), "session_id", "left_semi")
         versions = known.withColumn("sign", F.explode(F.lit([-1, 1]))).unionByName(new.withColumn("sign", F.lit(1)))

@@ -188,4 +188,4 @@ def _pairs_within_an_hour(clicks: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def _with_neighbours(days: Sequence[date], shift: int) -> list[date]:
-    return sorted({*days, *(day + timedelta(days=shift) for day in days)})
+    return sorted({*days, *(day + timedelta(days=shift) for day in days if date.min < day < date.max)})

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.times import HOUR, MINUTE, utc_day
+from shoptrail.functions.times import HOUR, MINUTE, is_among_days, utc_day
 from shoptrail.operators import ads
 from shoptrail.sinks import ad_tables
 from shoptrail.sinks.tables import Layout, Store
@@ -124,5 +124,6 @@ class SlidingHourJob(StreamJob):
         read_days = sorted({day - timedelta(days=shift) for day in end_days for shift in (0, 1)})
         nearby = self.minutes.read(read_days).where(minute.between(first - HOUR, last + HOUR))
         ranked = ads.sliding_top_ads(nearby).withColumn("end_date", utc_day("window_end"))
-        touched = F.unix_seconds("window_end").between(first + MINUTE, last + HOUR) & F.col("end_date").isin(end_days)
-        self.top_ads.replace_groups(ranked.where(touched), ["end_date", "window_end"], end_days)
+        in_reach = F.unix_seconds("window_end").between(first + MINUTE, last + HOUR)
+        touched = ranked.where(in_reach & is_among_days("end_date", end_days))
+        self.top_ads.replace_groups(touched, ["end_date", "window_end"], end_days)

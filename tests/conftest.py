@@ -13,7 +13,10 @@ from shoptrail.sources.shop import Shop
 from tests.builders import write_tables
 from tests.odd_rows import odd_tables
 
-JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions -Xms3g -XX:+UseParallelGC -XX:+UseTransparentHugePages "
+    "-XX:ReservedCodeCacheSize=512m"
+)
 
 
 @pytest.fixture(scope="session")

@@ -116,6 +116,7 @@ def _boundary_actions() -> list[dict]:
     return [
         *visit("whole flow", [1, 9, 2, 2, 3, 4, 5, 6, 7], at(3596), user=9001),
         *visit("before 1970", [1, 2, 3], datetime(1969, 12, 31, 23, 59, 59), user=9002, date="2018-06-05"),
+        *visit("long ago", [1, 2], datetime(999, 1, 1), user=9003),
         *visit(" ", [1, 2], user=None),
         *[action("copies", page=2, user=9007)] * 7,
         action("copies", page=2, user=9007, action_time="2018-06-24 3:00:00"),

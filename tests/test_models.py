@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from shoptrail.models import forecast, propensity
+from shoptrail.models import forecast, propensity, segments
 from shoptrail.operators import sketches
 from tests.builders import action, at, clicks, user, visit
 from tests.comparison import rows_of
@@ -40,3 +40,8 @@ def test_the_forecast_ignores_its_own_day_and_discounts_bursts(make_shop):
     hours = rows_of(forecast.forecast_clicks(make_shop(ad_click_log=history + unseen).ad_clicks(), date(2018, 6, 24)))
     assert len(hours) == 24
     assert [hour for hour in hours if any(hour[2:])] == [("north", at(), 40, 500, 2.0)]
+
+
+def test_users_who_are_all_alike_form_one_segment(make_shop):
+    shop = make_shop(user_visit_action=[action(user=1), action(user=2)])
+    assert sorted(rows_of(segments.user_segments(shop.actions()))) == [(1, 0, 0, 0, 0, 0), (2, 0, 0, 0, 0, 0)]

@@ -1,6 +1,7 @@
 """The shape of the physical plans: what reaches the scan, what is shuffled, and what is read only once."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,7 +10,11 @@ from pyspark.sql import functions as F
 from shoptrail.operators.ads import drop_blacklisted
 from shoptrail.operators.sessions import with_users
 from shoptrail.plans.index import all_queries
+from shoptrail.sources.actions import Period
+from shoptrail.sources.schemas import ACTIONS, SCHEMAS
+from shoptrail.sources.shop import Shop
 from shoptrail.workspace import materialize, shared_folder
+from tests.builders import action, at, write_rows
 
 QUERIES = all_queries()
 
@@ -40,6 +45,16 @@ def test_the_ids_of_a_sample_reach_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*In\(session_id", plan_of("sample_sessions"))
 
 
+def test_the_rejects_of_a_period_are_found_without_reading_other_days_in_full(spark, tmp_path):
+    shop = Shop(spark, str(tmp_path))
+    for day in range(20):
+        write_rows(Path(shop.path(ACTIONS), f"{day}.parquet"), SCHEMAS[ACTIONS], [action("", at(days=day))] * 10)
+    rejects = shop.invalid_actions(Period(at().date(), at().date()))
+    assert len(rejects.collect()) == 10
+    scans = rejects._jdf.queryExecution().executedPlan().collectLeaves()
+    assert sum(scans.apply(place).metrics().apply("numOutputRows").value() for place in range(scans.size())) == 10
+
+
 def test_rows_of_other_kinds_are_left_to_the_scan(plan_of):
     assert "Not(EqualTo(click_product_id,-1))" in plan_of("area_product_clicks")
 

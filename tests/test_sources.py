@@ -10,7 +10,7 @@ from shoptrail.plans.defaults import MONTHLY_PARAMETERS, MONTHLY_TASK
 from shoptrail.sources import schemas
 from shoptrail.sources.actions import Period, rejected_actions
 from shoptrail.sources.ad_log import decode_clicks, rejected_messages
-from shoptrail.sources.shop import Shop
+from shoptrail.sources.shop import MAX_LISTED_DATES, Shop
 from shoptrail.sources.streams import Replay, records_as_messages
 from shoptrail.sources.tasks import InvalidTask, Task
 from shoptrail.streaming.base import StreamJob
@@ -56,7 +56,12 @@ def test_a_period_includes_both_bounds_and_its_own_rejects(make_shop):
     ]
     shop, period = make_shop(user_visit_action=valid + invalid), Period(date(2018, 6, 10), date(2018, 6, 12))
     assert_rows(shop.actions(period).select("session_id"), [("day 10",), ("day 12",)])
-    assert_rows(rejected_actions(shop.raw(schemas.ACTIONS), period).select("session_id"), [("inside",), ("undated",)])
+    assert_rows(shop.invalid_actions(period).select("session_id"), [("inside",), ("undated",)])
+
+
+def test_no_reject_is_lost_among_very_many_unreadable_dates(make_shop):
+    shop = make_shop(user_visit_action=[action(date=f"day {number}") for number in range(2 * MAX_LISTED_DATES)])
+    assert shop.invalid_actions(MONTHLY_TASK.period).count() == 2 * MAX_LISTED_DATES
 
 
 def test_actions_can_be_selected_by_kind(make_shop):
