@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.skew import salted_join
-from shoptrail.workspace import materialize
+from shoptrail.workspace import Scratch, materialize
 
 
 def linked_members(memberships: DataFrame, group: Sequence[str], member: str) -> DataFrame:
@@ -27,16 +27,20 @@ def linked_members(memberships: DataFrame, group: Sequence[str], member: str) ->
 
 def connected_components(links: DataFrame) -> DataFrame:
     """The lowest node, ``component``, that each ``node`` can reach over ``links`` from ``high`` to ``low``."""
-    while True:
-        links = materialize(links.distinct(), "links")
-        ends = links.select(F.explode(F.array("high", "low")).alias("node"), "low")
-        nodes = ends.groupBy("node").agg(F.min("low").alias("component"), F.count("*").alias("degree"))
-        # The links are stars around their lowest nodes once no other node has a second link.
-        unsettled = F.count_if((F.col("component") < F.col("node")) & (F.col("degree") > 1))
-        remaining, max_degree = nodes.agg(unsettled, F.max("degree")).first()
-        if not remaining:
-            return nodes.drop("degree")
-        links = _small_star(_large_star(links, nodes, max_degree), max_degree)
+    with Scratch(links.sparkSession, "links") as scratch:
+        links = scratch.table(links.distinct())
+        while True:
+            ends = links.select(F.explode(F.array("high", "low")).alias("node"), "low")
+            nodes = ends.groupBy("node").agg(F.min("low").alias("component"), F.count("*").alias("degree"))
+            nodes = scratch.table(nodes)
+            # The links are stars around their lowest nodes once no other node has a second link.
+            unsettled = F.count_if((F.col("component") < F.col("node")) & (F.col("degree") > 1))
+            remaining, max_degree = nodes.agg(unsettled, F.max("degree")).first()
+            if not remaining:
+                return materialize(nodes.drop("degree"), "components")
+            raised = scratch.replace(links, _large_star(links, nodes, max_degree))
+            links = scratch.replace(raised, _small_star(raised, max_degree).distinct())
+            scratch.release(nodes)
 
 
 def _large_star(links: DataFrame, nodes: DataFrame, max_degree: int) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoptrail.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -42,10 +44,48 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage, lets several consumers share one computation, and shows the planner the true
     size, so that it broadcasts the rows only if they really are few.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, purpose)
+    return _written(rows, new_folder(rows.sparkSession, purpose))
+
+
+class Scratch:
+    """The intermediate tables of one ``with`` block, in a fresh folder that is deleted when the block ends.
+
+    What the block returns must not read them, so it goes through `materialize`.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._folder = Folder(spark, new_folder(spark, purpose))
+        self._names: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._folder.discard("")
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`, for the length of the block."""
+        name = uuid.uuid4().hex
+        stored = _written(rows, self._folder / name)
+        self._names[stored] = name
+        return stored
+
+    def release(self, *tables: DataFrame) -> None:
+        """Delete tables that nothing reads any more. Rows that did not come from `table` are left alone."""
+        for table in tables:
+            if table in self._names:
+                self._folder.discard(self._names.pop(table))
+
+    def replace(self, superseded: DataFrame, rows: DataFrame) -> DataFrame:
+        """Store the next state of a loop, then release the state that it was computed from."""
+        stored = self.table(rows)
+        self.release(superseded)
+        return stored
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
