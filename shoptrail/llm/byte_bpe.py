@@ -86,9 +86,10 @@ class Vocabulary:
         found = self._pairs.searchsorted(pairs)
         return np.where(self._pairs[found] == pairs, self._merged[found], NO_TOKEN)
 
-    def encode(self, texts: pa.Array, pattern: regex.Pattern) -> pa.ListArray:
+    def encode(self, texts: pa.Array, pattern: str) -> pa.ListArray:
         """The ids of each text. Every match of ``pattern``, which has no groups, is encoded apart."""
-        matches = [pa.array(pattern.findall(text.as_py()), pa.string()) for text in texts]
+        split = regex.compile(pattern).findall
+        matches = [pa.array(split(text.as_py()), pa.string()) for text in texts]
         first_matches = offsets_of(list(map(len, matches)))
         matches = pa.concat_arrays(matches).cast(pa.binary()).dictionary_encode()
         ids = self._encode_pre_tokens(matches.dictionary).take(matches.indices)
@@ -183,7 +184,7 @@ class BytePairCodec:
 
         def encode(texts: pa.Array) -> pa.Array:
             chunks = (texts[rows] for rows in text_slices(texts, CHUNK_BYTES))
-            return pa.concat_arrays([vocabulary.encode(chunk, regex.compile(pattern)) for chunk in chunks])
+            return pa.concat_arrays([vocabulary.encode(chunk, pattern) for chunk in chunks])
 
         return documents.withColumn("token_ids", F.arrow_udf(encode, "array<int>")(whole_text()))
 
