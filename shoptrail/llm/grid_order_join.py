@@ -34,7 +34,7 @@ ROUNDING_MARGIN = 1e-6
 
 _POINTS = "space long, node long, copies long, place array<double>, unit array<double>"
 _CONTENT = "struct<nodes: binary, copies: binary, places: binary, units: binary>"
-_BLOCKS = f"space long, part long, serial long, low array<double>, high array<double>, content {_CONTENT}"
+_BLOCKS = f"space long, part int, serial long, low array<double>, high array<double>, content {_CONTENT}"
 
 
 @dataclass(frozen=True)
@@ -194,21 +194,23 @@ def _blocks_in_grid_order(points: DataFrame, epsilon: float, block_values: int)
 def _block_row(points: pa.RecordBatch, serial: int) -> pa.RecordBatch:
     places, units = (points[name].flatten().to_numpy().reshape(len(points), -1) for name in ("place", "unit"))
     block = Block(points["node"].to_numpy(), points["copies"].to_numpy(), places, units)
-    row = {
-        "space": points["space"][0].as_py(),
-        "part": points["part"][0].as_py(),
-        "serial": serial,
-        "low": places.min(axis=0),
-        "high": places.max(axis=0),
-        "content": {name: values.tobytes() for name, values in vars(block).items()},
-    }
-    return pa.RecordBatch.from_pylist([row])
+    content = pa.record_batch({name: [values.tobytes()] for name, values in vars(block).items()})
+    return pa.record_batch(
+        {
+            "space": points["space"][:1],
+            "part": points["part"][:1],
+            "serial": [serial],
+            "low": [places.min(axis=0)],
+            "high": [places.max(axis=0)],
+            "content": content.to_struct_array(),
+        }
+    )
 
 
 def _numbered(blocks: DataFrame) -> DataFrame:
     """Add ``block``, a number that rises along the sorted sequence."""
     per_part = (blocks.agg(F.max("serial")).first()[0] or 0) + 1
-    return blocks.withColumn("block", F.col("part") * per_part + F.col("serial"))
+    return blocks.withColumn("block", F.col("part").cast("long") * per_part + F.col("serial"))
 
 
 def _join_blocks(pairs: DataFrame, blocks: DataFrame, min_cosine: float, epsilon: float) -> DataFrame:
