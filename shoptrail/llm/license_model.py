@@ -130,7 +130,7 @@ def fit_license_model(prose: Sequence[str], families: Sequence[Family], seed: in
 
 
 def compose_examples(prose: Sequence[str], families: Sequence[Family], chance: random.Random) -> list[Example]:
-    """Shuffled windows of words with the classes that they show: one notice, two, a decoy or plain prose."""
+    """Shuffled windows of words with the classes that they show: one notice, two, look-alikes or prose."""
     templates = Templates(families)
     fillers = [words for words in map(plain_words, prose) if words and not templates.matches(words, 1.0)]
     fillers = [words for words in fillers if b"license" not in words] or [plain_words(decoy) for decoy in DECOYS]
@@ -151,13 +151,20 @@ def compose_examples(prose: Sequence[str], families: Sequence[Family], chance: r
         before = chance.randint(0, spare)
         return filler(before) + words + filler(spare - before)
 
+    def stray_words() -> Words:
+        """Words of notices, one of them over and over, that make up none."""
+        notices = [notice(chance.choice(families)) for _ in range(3)]
+        words = [chance.choice([word for word in some if word != b"license"]) for some in notices]
+        return [words[0]] * chance.choice([1, 1, 2, 8]) + [b"other", words[1], b"other", words[2]]
+
     examples: list[Example] = []
     for _ in range(EXAMPLES_PER_CLASS):
         examples += [(in_context(notice(family)), {family.name}) for family in families]
-        examples += [(in_context(notice(None)), {UNKNOWN}) for _ in range(2)]
+        examples += [(in_context(notice(None)), {UNKNOWN}) for _ in range(4)]
         for one, other in (chance.choices(families, k=2) for _ in range(4)):
             examples.append((notice(one) + notice(other), {one.name, other.name}))
         examples += [(in_context(plain_words(chance.choice(DECOYS))), set()) for _ in range(2)]
+        examples += [(in_context(stray_words()), set()) for _ in range(3)]
         examples += [(filler(chance.randint(1, WINDOW_WORDS)), set()) for _ in range(8)]
     chance.shuffle(examples)
     return examples
@@ -193,17 +200,18 @@ def _calibrated(model: LicenseModel, examples: Sequence[Example]) -> LicenseMode
 
 
 def _platt_scaling(logits: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Newton's method with step halving. Softened targets keep the slope finite if the classes separate."""
-    softened = np.where(targets, 1 - 1 / (targets.sum() + 2.0), 1 / (len(targets) - targets.sum() + 2.0))
-    inputs, fit = np.c_[logits, np.ones(len(logits))], np.array([1.0, 0.0])
+    """Newton's method with step halving. A pull towards no change keeps the slope finite if the classes separate."""
+    inputs, unchanged = np.c_[logits, np.ones(len(logits))], np.array([1.0, 0.0])
 
     def loss(candidate: np.ndarray) -> float:
-        return float(np.sum(np.logaddexp(0, inputs @ candidate) - softened * (inputs @ candidate)))
+        scaled = inputs @ candidate
+        return np.sum(np.logaddexp(0, scaled) - targets * scaled) + np.sum((candidate - unchanged) ** 2) / 2
 
+    fit = unchanged
     while True:
         predicted = sigmoid(inputs @ fit)
-        curvature = inputs.T * (predicted * (1 - predicted)) @ inputs + 1e-9 * np.eye(2)
-        step = np.linalg.solve(curvature, inputs.T @ (predicted - softened))
+        curvature = inputs.T * (predicted * (1 - predicted)) @ inputs + np.eye(2)
+        step = np.linalg.solve(curvature, inputs.T @ (predicted - targets) + fit - unchanged)
         while loss(fit - step) > loss(fit):
             step /= 2
         if loss(fit) - loss(fit - step) < 1e-9:

@@ -40,8 +40,8 @@ def scan_licenses(
     """Each row with the ``findings`` in its whole text, their sorted ``licenses``, and ``has_license``.
 
     A finding has the ``paragraph``, counted from 0, its ``family``, the model's ``probability`` and the
-    ``similarity`` to the family's closest template. A paragraph that reads like a notice, but in which no
-    template confirms a predicted family, gives the family "unknown" with a null similarity.
+    ``similarity`` to the family's closest template. If no template confirms a prediction, a paragraph that
+    speaks of a licence gets the family "unknown" with a null similarity, and any other gets nothing.
 
     A null or empty text has no findings. Rows are scanned independently, so null ids, repeated rows and an empty
     table need no rule. Input columns named like a result are replaced.
@@ -66,7 +66,10 @@ def _findings(texts: list[bytes], model: LicenseModel, min_probability: float, m
         row = np.searchsorted(firsts, index, side="right") - 1
         predicted = {name: p for name, p in zip(model.classes, probabilities[index].tolist()) if p >= min_probability}
         matches = model.templates.matches(paragraphs[index], min_similarity)
-        findings[row] += [(index - firsts[row], *finding) for finding in _confirmed(predicted, matches)]
+        found = [(family, predicted[family], matches[family]) for family in sorted(predicted.keys() & matches.keys())]
+        if not found and any(word.startswith(b"licens") for word in paragraphs[index]):
+            found = [(UNKNOWN, predicted.get(UNKNOWN, max(predicted.values())), None)]
+        findings[row] += [(index - firsts[row], *finding) for finding in found]
     return findings
 
 
@@ -81,10 +84,3 @@ def _paragraph_probabilities(paragraphs: list[Words], model: LicenseModel) -> np
     windows = evidence + np.roll(evidence, -1, axis=0)
     windows[first_halves[1:] - 1] = -np.inf
     return sigmoid(np.maximum.reduceat(windows, first_halves[:-1]) + model.intercepts)
-
-
-def _confirmed(predicted: dict[str, float], matches: dict[str, float]) -> Iterator[tuple[str, float, float | None]]:
-    agreed = sorted(predicted.keys() & matches.keys())
-    yield from ((family, predicted[family], matches[family]) for family in agreed)
-    if not agreed:
-        yield UNKNOWN, predicted.get(UNKNOWN, max(predicted.values())), None
