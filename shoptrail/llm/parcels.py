@@ -65,10 +65,10 @@ class Buckets:
         buckets = buckets[order].astype(np.int64)
         starts = np.flatnonzero(run_starts(buckets))
         ends = np.r_[starts, len(order)][1:]
-        rows = records.view(np.uint8).reshape(-1, self.dtype.itemsize).take(order, axis=0)
+        rows = records.take(order).view(np.uint8).reshape(-1, self.dtype.itemsize)
         # Byte planes, in which the high bytes of ids and positions are long runs.
         compress = zstandard.ZstdCompressor(level=1).compress
-        payloads = [compress(rows[start:end].T.tobytes()) for start, end in zip(starts, ends)]
+        payloads = [compress(rows[start:end].T.copy()) for start, end in zip(starts, ends)]
         # The lane depends on a parcel's records but not on their order, so a repeated task makes the same choice.
         lanes = np.add.reduceat(routes[order], starts).view(np.int64)
         columns = [buckets[starts], lanes, ends - starts, pa.array(payloads, pa.binary())]

@@ -4,10 +4,10 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.arrays import run_starts
+from shoptrail.llm.arrays import hash_columns, run_starts
 from shoptrail.llm.corpus import KEY, Corpus, carrying, text_bytes
 
 SPANS = "doc long, variant long, start long, end long"
@@ -21,7 +21,7 @@ _IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
 
 def covered_spans(doc: np.ndarray, variant: np.ndarray, start: np.ndarray, length: int) -> pa.Table:
     """Rows of `SPANS` that cover just the words of the windows of ``length`` words at these places."""
-    order = np.lexsort((start, variant, doc))
+    order = np.argsort((hash_columns(doc, variant) >> 1) + start.astype(np.uint64))
     doc, variant, start = doc[order], variant[order], start[order].astype(np.int64)
     opens = run_starts(doc, variant)
     opens[1:] |= np.diff(start) > length
@@ -41,9 +41,9 @@ def cut_spans(corpus: Corpus, spans: DataFrame) -> DataFrame:
     return cut.withColumns(results | {"text": F.coalesce(F.col("cut.text").cast("string"), "text")})
 
 
-def spans_by_document(spans: DataFrame) -> DataFrame:
-    """Rows of `SPANS` as one list, ``spans``, for each document."""
-    return spans.groupBy(KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+def span_list() -> Column:
+    """Aggregate: a document's rows of `SPANS` as the list ``spans``."""
+    return F.collect_set(F.struct("start", "end")).alias("spans")
 
 
 def _cut_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import HashedWords, bytes_and_offsets, hash_columns, run_starts, text_chunks, texts_of
 from shoptrail.llm.corpus import KEY, Corpus, restored, short_lived_shuffles
-from shoptrail.llm.spans import CUT_COLUMNS, SPANS, covered_spans, cut_spans, spans_by_document
+from shoptrail.llm.spans import CUT_COLUMNS, SPANS, covered_spans, cut_spans, span_list
 from shoptrail.operators.skew import salted_join
 from shoptrail.workspace import Scratch, materialize
 
@@ -134,7 +134,7 @@ def _cut_passages(documents: DataFrame, min_words: int, anchor_words: int, bucke
         undecided = findings.where(F.col("bucket").isNotNull()).select(_SUFFIXES)
         across = undecided.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_match_buckets, SPANS)
         spans = findings.where(F.col("bucket").isNull()).select(across.columns).union(across)
-        return cut_spans(corpus, materialize(spans_by_document(spans), "passages"))
+        return cut_spans(corpus, materialize(spans.groupBy(KEY).agg(span_list()), "passages"))
 
 
 def _suffixes_with_neighbours(corpus: Corpus, sampling: Sampling, bucket_size: int, scratch: Scratch) -> DataFrame:

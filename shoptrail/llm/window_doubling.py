@@ -5,19 +5,18 @@ on only windows that repeat are paired up into windows of twice the length, unti
 Miller and Rosenberg (STOC 1972), a window is named after its halves, so no later level reads the text.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.arrays import HashedWords, hash_columns, run_starts, slices, text_chunks
-from shoptrail.llm.corpus import KEY, Corpus, restored, short_lived_shuffles
+from shoptrail.llm.arrays import HashedWords, hash_columns, run_starts, text_chunks
+from shoptrail.llm.corpus import KEY, LAST_ID, Corpus, restored, short_lived_shuffles
 from shoptrail.llm.parcels import FAN_OUT, PARCELS, Buckets, unpack
-from shoptrail.llm.spans import CUT_COLUMNS, SPANS, covered_spans, cut_spans, spans_by_document
+from shoptrail.llm.spans import CUT_COLUMNS, SPANS, covered_spans, cut_spans, span_list
 from shoptrail.workspace import Scratch, materialize
 
 SHORTEST_WINDOW = 5
@@ -25,7 +24,9 @@ TYPICAL_WORD_BYTES = 6
 
 # Windows are equal if their 96 bits of name and check are. The next three fields say where one starts.
 WINDOW = np.dtype([("name", "u8"), ("check", "u4"), ("doc", "i8"), ("variant", "i8"), ("start", "u4"), ("role", "u1")])
-ALONE, FIRST, LATER = range(3)
+ALONE, FIRST, LATER, SETTLED = range(4)
+# A settled record is no window but a span of later ones, which travels with the levels above to the end.
+_SPAN_FIELDS = {"doc": "doc", "variant": "variant", "start": "start", "end": "name", "length": "check"}
 
 
 @dataclass(frozen=True)
@@ -42,16 +43,6 @@ class Layout:
         return Buckets(WINDOW, n_windows // self.windows_per_bucket + 1, _document_route, fan_out=self.fan_out)
 
 
-@dataclass(frozen=True)
-class Level:
-    """The ``count`` places at which a window of ``length`` words repeats, as parcels for `Layout.by_document`."""
-
-    length: int
-    count: int
-    parcels: DataFrame
-    buckets: Buckets
-
-
 def remove_repeated_windows(
     documents: DataFrame, window: int = 20, max_words: int | None = None, layout: Layout = Layout()
 ) -> DataFrame:
@@ -71,12 +62,8 @@ def remove_repeated_windows(
         raise ValueError("A window needs at least one word, and max_words at least a window")
     spark, corpus = documents.sparkSession, Corpus.measure(documents)
     with short_lived_shuffles(spark), Scratch(spark, "windows") as scratch:
-        levels = []
-        for level in _levels(corpus, _lengths(window, max_words), layout, scratch):
-            if levels and levels[-1].length < window:
-                scratch.release(levels.pop().parcels)
-            levels.append(level)
-        repeats = materialize(_later_spans(levels[0]).join(_longest_repeats(levels), KEY), "repeats")
+        per_document = _later_spans(corpus, window, _lengths(window, max_words), layout, scratch).groupBy(KEY)
+        repeats = materialize(per_document.agg(span_list(), F.max("length").alias("longest_repeat")), "repeats")
     cut = cut_spans(corpus, repeats).fillna({"longest_repeat": 0})
     return restored(cut, *CUT_COLUMNS, "longest_repeat")
 
@@ -92,23 +79,25 @@ def _lengths(window: int, max_words: int | None) -> Iterator[int]:
         window *= 2
 
 
-def _levels(corpus: Corpus, lengths: Iterator[int], layout: Layout, scratch: Scratch) -> Iterator[Level]:
-    """The repeated windows of each length, up to and including the first length that has none."""
-    level, n_candidates = None, corpus.n_bytes // TYPICAL_WORD_BYTES
-    for length in lengths:
-        by_name, by_document = layout.by_name(n_candidates), layout.by_document(n_candidates)
-        candidates = _extended(level, length, by_name) if level else _all_windows(corpus, length, by_name, layout)
-        parcels = scratch.table(_repeated(candidates, by_name, by_document))
-        n_candidates = parcels.agg(F.sum("n_records")).first()[0] or 0
-        level = Level(length, n_candidates, parcels, by_document)
-        yield level
-        if not level.count:
-            return
+def _later_spans(corpus: Corpus, window: int, lengths: Iterator[int], layout: Layout, scratch: Scratch) -> DataFrame:
+    """Climb the levels until no window repeats. Gives the spans of later windows of each ``length`` from ``window``."""
+    length, n_records, survivors = next(lengths), corpus.n_bytes // TYPICAL_WORD_BYTES, None
+    candidates = _all_windows(corpus, length, layout.by_name(n_records), layout)
+    while True:
+        by_document = layout.by_document(n_records)
+        survivors = scratch.replace(survivors, _repeated(candidates, layout.by_name(n_records), by_document))
+        n_records, goes_on = survivors.agg(F.sum("n_records"), F.bool_or("open")).first()
+        if not goes_on:
+            return survivors.mapInArrow(_settled_spans, f"{SPANS}, length long")
+        longer = next(lengths, None)
+        climb = _climber(length, longer, length >= window, layout.by_name(n_records))
+        candidates, length = by_document.receive(survivors, climb, PARCELS), longer
 
 
 def _all_windows(corpus: Corpus, length: int, by_name: Buckets, layout: Layout) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, layout.windows_per_bucket * TYPICAL_WORD_BYTES):
+            chunk = chunk.filter(run_starts(*(chunk[field].to_numpy() for field in KEY)))
             words = HashedWords.of(chunk["text"])
             rows, places = words.windows(length)
             windows = np.zeros(len(places), WINDOW)
@@ -118,85 +107,94 @@ def _all_windows(corpus: Corpus, length: int, by_name: Buckets, layout: Layout)
                 windows[field] = chunk[field].to_numpy()[rows]
             yield from by_name.send(windows).to_batches()
 
-    # A window's route depends on its chunk, so a repeated task must see its rows in the same order.
+    # A window's route depends on its chunk, so a repeated task must see its rows in the same order. Sorting also
+    # brings repeated rows together.
     return corpus.texts().sortWithinPartitions(KEY).mapInArrow(cut, PARCELS)
 
 
-def _extended(level: Level, length: int, by_name: Buckets) -> DataFrame:
-    """The windows of ``length`` words that both start and end with a repeated window of ``level``."""
-    step = length - level.length
+def _repeated(candidates: DataFrame, by_name: Buckets, by_document: Buckets) -> DataFrame:
+    """Parcels of the windows that repeat, marked as ``open``, and of the settled spans."""
 
-    def pair_up(halves: np.ndarray) -> pa.Table:
-        halves = halves.take(np.lexsort((halves["start"], halves["variant"], halves["doc"])))
-        places = (np.cumsum(run_starts(halves["doc"], halves["variant"])) << 33) + halves["start"]
-        partners = np.minimum(np.searchsorted(places, places + step), len(places) - 1)
-        paired = np.flatnonzero(places[partners] == places + step)
-        windows = halves.take(paired)
-        windows["check"] = windows["name"].astype(np.uint32)
-        windows["name"] = hash_columns(windows["name"], halves["name"][partners[paired]])
-        windows["role"] = ALONE
-        return by_name.send(windows)
+    def survivors(windows: np.ndarray) -> pa.Table:
+        roles = _assign_roles(windows)["role"]
+        repeating = windows.compress((roles == FIRST) | (roles == LATER))
+        repeating["check"] = 0
+        parts = by_document.send(repeating), by_document.send(windows.compress(roles == SETTLED))
+        return pa.concat_tables(parts).append_column("open", [np.repeat([True, False], list(map(len, parts)))])
 
-    return level.buckets.receive(level.parcels, pair_up, PARCELS)
+    return by_name.receive(candidates, survivors, f"{PARCELS}, open boolean")
 
 
-def _repeated(candidates: DataFrame, by_name: Buckets, by_document: Buckets) -> DataFrame:
-    def survivors(windows: np.ndarray) -> pa.Table:
-        windows = _assign_roles(windows)
-        windows = windows.compress(windows["role"] != ALONE)
-        windows["check"] = 0
-        return by_document.send(windows)
+def _climber(length: int, longer: int | None, settles: bool, by_name: Buckets) -> Callable[[np.ndarray], pa.Table]:
+    """The step from all repeated windows of some documents to their candidates of the length ``longer``, if any."""
+
+    def climb(records: np.ndarray) -> pa.Table:
+        roles = records["role"]
+        parts = [records.compress(roles == SETTLED)]
+        if settles:
+            parts.append(_settled(records.compress(roles == LATER), length))
+        if longer:
+            parts.append(_paired(records.compress(roles != SETTLED), longer - length))
+        return by_name.send(np.concatenate([part.view(np.uint8) for part in parts]).view(WINDOW))
+
+    return climb
+
 
-    return by_name.receive(candidates, survivors, PARCELS)
+def _paired(halves: np.ndarray, step: int) -> np.ndarray:
+    """A window for every two of ``halves`` that start ``step`` words apart."""
+    # Each document's windows as consecutive numbers, far from those of any other.
+    places = _document_route(halves) + halves["start"]
+    order = np.argsort(places)
+    places = places[order]
+    partners = np.minimum(np.searchsorted(places, places + step), len(places) - 1)
+    paired = np.flatnonzero(places[partners] == places + step)
+    windows = halves.take(order[paired])
+    windows["check"] = windows["name"].astype(np.uint32)
+    windows["name"] = hash_columns(windows["name"], halves["name"][order[partners[paired]]])
+    windows["role"] = ALONE
+    return windows
+
+
+def _settled(later: np.ndarray, length: int) -> np.ndarray:
+    spans = covered_spans(later["doc"], later["variant"], later["start"], length)
+    records = np.zeros(len(spans), WINDOW)
+    records["check"], records["role"] = length, SETTLED
+    for name in spans.column_names:
+        records[_SPAN_FIELDS[name]] = spans[name].to_numpy()
+    return records
+
+
+def _settled_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for records in (unpack(batch, WINDOW) for batch in batches):
+        yield pa.record_batch({name: records[field].astype(np.int64) for name, field in _SPAN_FIELDS.items()})
 
 
 def _assign_roles(windows: np.ndarray) -> np.ndarray:
     """Mark the first and the later ones among equal windows. Marks from any subset stay true for the whole."""
-    by_name = np.argsort(windows["name"])
-    new_name = run_starts(windows["name"][by_name])
+    names = windows["name"].copy()
+    by_name = np.argsort(names)
+    new_name = run_starts(names[by_name])
     shared = by_name[~(new_name & np.roll(new_name, -1))]
-    fields = [windows[field][shared] for field in ("name", "check", "doc", "variant", "start")]
-    order = np.lexsort(fields[::-1])
-    shared, fields = shared[order], [field[order] for field in fields]
-    new_place = run_starts(*fields)
-    places, first = shared[new_place], run_starts(*fields[:2])[new_place]
-    roles = np.select([~first, ~np.roll(first, -1)], [LATER, FIRST], ALONE)
-    windows["role"][places] = np.maximum(windows["role"][places], roles)
-    return windows if new_place.all() else np.delete(windows, shared[~new_place])
+    rivals = windows.take(shared)
+    if (run_starts(rivals["check"]) > run_starts(rivals["name"])).any():
+        shared = shared[np.lexsort((rivals["check"], rivals["name"]))]
+        rivals = windows.take(shared)
+    opens = run_starts(rivals["name"], rivals["check"])
+    starts, classes, first = np.flatnonzero(opens), np.cumsum(opens) - 1, np.ones(len(rivals), bool)
+    for field in ("doc", "variant", "start"):
+        places = np.where(first, rivals[field].astype(np.int64), LAST_ID)
+        first &= places == np.minimum.reduceat(places, starts)[classes]
+    repeats = ~np.logical_and.reduceat(first, starts)
+    windows["role"][shared] = np.maximum(rivals["role"], np.where(first, FIRST * repeats[classes], LATER))
+    return windows
 
 
 def _name_route(windows: np.ndarray) -> np.ndarray:
     """Equal windows meet, except those already known to come later. These scatter, so no passage is a hot key."""
-    routes, later = windows["name"].copy(), np.flatnonzero(windows["role"] == LATER)
+    routes, later = windows["name"].copy(), np.flatnonzero(windows["role"] >= LATER)
     routes[later] = hash_columns(*(windows[field][later] for field in ("doc", "variant", "start")))
     return routes
 
 
 def _document_route(windows: np.ndarray) -> np.ndarray:
     return hash_columns(windows["doc"], windows["variant"])
-
-
-def _later_spans(level: Level) -> DataFrame:
-    length = level.length
-
-    def cover(windows: np.ndarray) -> pa.Table:
-        later = windows.compress(windows["role"] == LATER)
-        return covered_spans(later["doc"], later["variant"], later["start"], length)
-
-    return spans_by_document(level.buckets.receive(level.parcels, cover, SPANS))
-
-
-def _longest_repeats(levels: list[Level]) -> DataFrame:
-    def repeating_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = batch["n_records"].to_numpy()
-            for rows in slices(sizes, Layout.windows_per_bucket):
-                windows = unpack(batch[rows], WINDOW)
-                lengths = np.repeat(batch["length"].to_numpy()[rows], sizes[rows])
-                found = pa.table({field: windows[field] for field in KEY} | {"length": lengths})
-                longest = found.filter(windows["role"] == LATER).group_by(KEY, use_threads=False)
-                yield from longest.aggregate([("length", "max")]).to_batches()
-
-    tagged = [level.parcels.withColumn("length", F.lit(level.length).cast("long")) for level in levels]
-    found = reduce(DataFrame.union, tagged).mapInArrow(repeating_documents, "doc long, variant long, length_max long")
-    return found.groupBy(KEY).agg(F.max("length_max").alias("longest_repeat"))
