@@ -139,7 +139,8 @@ def _unit_vectors(vectors: pa.ListArray, width: int) -> tuple[pa.ListArray, np.n
     values /= np.repeat(np.maximum.reduceat(np.abs(values), offsets[:-1]), sizes)
     values /= np.repeat(np.sqrt(np.add.reduceat(values**2, offsets[:-1])), sizes)
     columns = np.arange(width)
-    return lists_of(values, offsets), values.take(offsets[:-1, None] + columns, mode="clip") * (columns < sizes[:, None])
+    leading = values.take(offsets[:-1, None] + columns, mode="clip") * (columns < sizes[:, None])
+    return lists_of(values, offsets), leading
 
 
 def _principal_axes(nodes: DataFrame, n_axes: int) -> np.ndarray:
@@ -248,7 +249,9 @@ def _matches(left: Block, right: Block, min_cosine: float, epsilon: float) -> pa
     return pa.record_batch({"node": nodes[found], "n_links": n_links[found], "partner": nodes[forest.roots[found]]})
 
 
-def _close_runs(left: Block, rows: slice, right: Block, columns: slice, epsilon: float) -> Iterator[tuple[slice, slice]]:
+def _close_runs(
+    left: Block, rows: slice, right: Block, columns: slice, epsilon: float
+) -> Iterator[tuple[slice, slice]]:
     """Halve two runs of vectors until they are short, and skip the pairs of halves that are provably distant."""
     ours, theirs = left.places[rows], right.places[columns]
     gaps = np.maximum(ours.min(axis=0) - theirs.max(axis=0), theirs.min(axis=0) - ours.max(axis=0))

@@ -1,7 +1,7 @@
 """Finding licence notices: a trained classifier reads every paragraph, and templates confirm what it predicts."""
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import chain
 
 import numpy as np
@@ -12,7 +12,15 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from shoptrail.llm.arrays import offsets_of, text_slices
 from shoptrail.llm.corpus import bounded_sample, carrying, restored, text_bytes, whole_text
-from shoptrail.llm.license_model import UNKNOWN, WINDOW_WORDS, LicenseModel, Words, fit_license_model, plain_words, sigmoid
+from shoptrail.llm.license_model import (
+    UNKNOWN,
+    WINDOW_WORDS,
+    LicenseModel,
+    Words,
+    fit_license_model,
+    plain_words,
+    sigmoid,
+)
 from shoptrail.llm.license_templates import FAMILIES, Family
 
 CHUNK_BYTES = 1 << 20

@@ -77,8 +77,8 @@ def _repeat_words(all_words: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin).start)
 
     def covered(starts: Column) -> Column:
-        fresh = F.transform(starts, lambda start, index: F.least(start - F.get(starts, index - 1), F.lit(REPEAT_WINDOW)))
-        return F.aggregate(fresh, F.lit(0), lambda total, count: total + count)
+        gaps = F.transform(starts, lambda start, index: start - F.get(starts, index - 1))
+        return F.aggregate(gaps, F.lit(0), lambda total, gap: total + F.least(gap, F.lit(REPEAT_WINDOW)))
 
     windows = F.transform(F.slice(all_words, 1, n_windows), window)
     return _let(_let(F.sort_array(windows), repeated_starts), covered)

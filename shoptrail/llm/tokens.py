@@ -102,7 +102,7 @@ def _among(data: np.ndarray, members: bytes | list[int]) -> np.ndarray:
 
 def _is_plain_byte_level(settings: dict) -> bool:
     """Whether the tokens of any text spell out its bytes, split by the usual pattern and at no other places."""
-    model, splitter = settings["model"], settings["pre_tokenizer"] or {}
+    model, splitter, added = settings["model"], settings["pre_tokenizer"] or {}, settings["added_tokens"]
     return (
         model["type"] == "BPE"
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
@@ -111,8 +111,6 @@ def _is_plain_byte_level(settings: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or {*token["content"].encode()} & {*CLOSING_MARKS, 32}
-            for token in settings["added_tokens"]
-        )
+        and not any(token[option] for token in added for option in ("lstrip", "rstrip", "single_word"))
+        and not any(byte in b" " + CLOSING_MARKS for token in added for byte in token["content"].encode())
     )

@@ -7,7 +7,6 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
-import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +48,8 @@ def words_of(text: str | None) -> list[str]:
 
 
 def sample_rows(scale: str, table: str, *columns: str) -> list[tuple]:
-    return rows_of(pq.read_table(Path(os.environ["TEST_DATA_DIR"], f"sf{scale}", f"{table}.parquet"), columns=[*columns]))
+    path = Path(os.environ["TEST_DATA_DIR"], f"sf{scale}", f"{table}.parquet")
+    return rows_of(pq.read_table(path, columns=list(columns)))
 
 
 def statement_rows(data_dir: str, name: str) -> list[tuple]:

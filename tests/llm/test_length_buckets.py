@@ -62,8 +62,9 @@ def test_a_sequence_over_the_budget_is_refused(spark):
 
 
 def test_every_token_of_odd_and_long_rows_lands_in_a_batch(spark):
-    rows, tokenizer = [*enumerate(ODD_TEXTS), (None, "twice over"), (None, "twice over")], Tokenizer.from_file(TOKENIZER)
-    packed = pack_documents(documents(spark, rows), TOKENIZER, max_length=25, n_buckets=3, token_budget=100, with_ids=True)
+    rows = [*enumerate(ODD_TEXTS), (None, "twice over"), (None, "twice over")]
+    table, tokenizer = documents(spark, rows), Tokenizer.from_file(TOKENIZER)
+    packed = pack_documents(table, TOKENIZER, max_length=25, n_buckets=3, token_budget=100, with_ids=True)
     assert_well_batched(packed.collect(), 3, 100)
     encoded = [(doc_id, tokenizer.encode(text or "", add_special_tokens=False).ids) for doc_id, text in rows]
     segments = [(doc_id, at, ids[at : at + 25]) for doc_id, ids in encoded for at in range(0, len(ids) or 1, 25)]

@@ -6,9 +6,8 @@ from functools import partial
 import pytest
 
 from shoptrail.llm import queries
-from shoptrail.llm.sparse_suffixes import remove_repeated_passages, without_repeated_passages
+from shoptrail.llm.sparse_suffixes import remove_repeated_passages
 from shoptrail.llm.window_doubling import Layout, remove_repeated_windows
-from tests.builders import frame
 from tests.comparison import assert_rows, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, first_copies_only, prose, sample_rows, statement_rows, words_of
 
@@ -26,7 +25,8 @@ def tangled_texts() -> list[str | None]:
     draw = random.Random(5)
     common, source = prose(draw, 17), prose(draw, 300).split()
     texts = [" ".join(source), *ODD_TEXTS, "a " * 200, "a b c " * 40, " ".join(source), "\n".join(source[::-1])]
-    texts += [f"{prose(draw, 4)} {' '.join(source[at : at + size])} end{at}" for at, size in ((9, 11), (50, 12), (90, 13))]
+    for start, size in ((9, 11), (50, 12), (90, 13)):
+        texts.append(" ".join([prose(draw, 4), *source[start : start + size], f"end{start}"]))
     texts += [f"{prose(draw, draw.randrange(15))} {common}\n{prose(draw, draw.randrange(15))}" for _ in range(60)]
     texts += [prose(draw, draw.randrange(90), vocabulary=2) for _ in range(25)]
     draw.shuffle(texts)
@@ -62,8 +62,9 @@ def test_odd_rows_have_their_stated_results(spark, method):
     twice, shared, contested = (prose(draw, 14) for _ in range(3))
     rows = [(1, twice), (1, twice), (None, f"a\t{shared}\nb  c "), (2, shared), (3, None), (None, None)]
     result = METHODS[method](documents(spark, [*rows, (4, f"{contested} x"), (4, f"{contested} y")])).cache()
+    outcome = result.select("doc_id", "text", "n_words", "removed_spans.start", "removed_spans.end")
     assert_rows(
-        result.where("NOT doc_id <=> 4").select("doc_id", "text", "n_words", "removed_spans.start", "removed_spans.end"),
+        outcome.where("NOT doc_id <=> 4"),
         [
             *[(1, twice, 14, [], [])] * 2,
             (None, "a\nb  c ", 17, [1], [15]),

@@ -21,7 +21,8 @@ def plain_counts(text: str) -> tuple:
     covered = {start + shift for start, window in enumerate(windows) if counts[window] > 1 for shift in range(3)}
     failed = len(words) < 50 or 2 * len(covered) > len(words)
     symbols = sum(character in "#*$%&|<>" for character in text)
-    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(covered), failed, not failed, None
+    dup_lines = len(lines) - len(set(lines))
+    return len(words), sum(map(len, words)), symbols, dup_lines, len(covered), failed, not failed, None
 
 
 def test_counts_and_base_checks_equal_plain_counting(spark):
@@ -70,7 +71,8 @@ def test_null_contradictory_and_stray_labels_are_ignored(spark):
     texts = [prose(draw, 60).upper() if doc_id % 2 else prose(draw, 60) for doc_id in range(40)]
     labels = [(doc_id, 1 - doc_id % 2) for doc_id in [*range(20), 3, 3, 777]]
     labels += [(None, 0), *((doc_id, quality) for doc_id in range(20, 40) for quality in (0, 1, None))]
-    learned = learn_quality_rules(documents(spark, enumerate(texts)), frame(spark, "doc_id bigint, quality int", labels))
+    labels = frame(spark, "doc_id bigint, quality int", labels)
+    learned = learn_quality_rules(documents(spark, enumerate(texts)), labels)
     assert [str(rule).split(" 0.")[0] for rule in learned.rules] == ["capital_share >"]
 
 

@@ -66,7 +66,8 @@ def test_odd_rows_have_their_stated_results(spark):
     long = prose(random.Random(1), 70_000)
     rows = [*enumerate([*ODD_TEXTS, long]), (3, "one"), (None, "ONE"), (None, "no id at all")]
     leaders = [0, 0, 0, *range(3, len(ODD_TEXTS) + 1), 3, 3, None]
-    found = [(doc_id, bits % 2**64, leader) for doc_id, bits, leader in rows_of(simhash.simhash_groups(documents(spark, rows)))]
+    groups = rows_of(simhash.simhash_groups(documents(spark, rows)))
+    found = [(doc_id, bits % 2**64, leader) for doc_id, bits, leader in groups]
     expected = [(doc_id, plain_fingerprint(text), leader) for (doc_id, text), leader in zip(rows, leaders)]
     assert sorted(found, key=str) == sorted(expected, key=str)
 
@@ -74,6 +75,6 @@ def test_odd_rows_have_their_stated_results(spark):
 def test_exactly_one_row_of_each_group_stays(spark):
     draw = random.Random(2)
     text, other, third = (prose(draw, 3000) for _ in range(3))
-    rows = [(5, text), (5, text), (9, f"{text} more"), (None, text), (5, other), (None, third), (None, third), (7, None)]
-    kept = simhash.without_near_duplicates(documents(spark, [*rows, (8, " ")]))
+    rows = [(5, text), (5, text), (9, f"{text} more"), (None, text), (5, other), (None, third), (None, third)]
+    kept = simhash.without_near_duplicates(documents(spark, [*rows, (7, None), (8, " ")]))
     assert_rows(kept, [(*row, *CLASHING) for row in [(5, text), (5, other), (None, third), (7, None)]])

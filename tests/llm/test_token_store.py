@@ -49,8 +49,8 @@ def test_a_store_of_odd_rows_in_many_shards_is_read_counted_and_searched(spark,
     assert sorted(rows_of(store.tokens(40, 9000))) == list(enumerate(corpus))[40:9000]
     wanted = [262, 70_000, 99_999]
     assert_rows(store.counts(wanted, 10, 20_000), [(token, corpus[10:20_000].count(token)) for token in wanted])
-    places = [(start + at, doc_id, at) for doc_id, start, ids in expected for at, token in enumerate(ids) if token == 262]
-    assert_rows(store.occurrences(262), places)
+    places = [(token, start + at, doc_id, at) for doc_id, start, ids in expected for at, token in enumerate(ids)]
+    assert_rows(store.occurrences(262), [place[1:] for place in places if place[0] == 262])
 
 
 def test_the_query_reads_back_the_tokenizers_ids_from_files_of_under_12_bits_a_token(spark, sample_dir, tmp_path):
