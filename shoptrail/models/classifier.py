@@ -1,10 +1,15 @@
 """The binary classifier that the scoring models share."""
 
+import warnings
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Fits stop by their tolerance. MLlib also wants a number of iterations, which no fit is expected to reach.
+MAX_ITERATIONS = 10_000
+
 
 def fit_and_score(training: DataFrame, scored: DataFrame, label: str, regularization: float) -> DataFrame:
     """Add ``score`` to ``scored``: the chance of the boolean ``label``, learned from the vector ``features``.
@@ -15,5 +20,11 @@ def fit_and_score(training: DataFrame, scored: DataFrame, label: str, regulariza
     base_rate = examples.agg(F.avg("label")).first()[0] or 0.0
     if base_rate in (0.0, 1.0):
         return scored.withColumn("score", F.lit(base_rate))
-    model = LogisticRegression(regParam=regularization, maxIter=30, tol=1e-4).fit(examples)
+    model = LogisticRegression(regParam=regularization, maxIter=MAX_ITERATIONS, tol=1e-4).fit(examples)
+    warn_unless_converged(model.summary.totalIterations)
     return model.transform(scored).select(*scored.columns, vector_to_array("probability")[1].alias("score"))
+
+
+def warn_unless_converged(iterations: int) -> None:
+    if iterations >= MAX_ITERATIONS:
+        warnings.warn(f"The model had not converged after {iterations} iterations", RuntimeWarning, stacklevel=2)

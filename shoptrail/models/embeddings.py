@@ -7,8 +7,9 @@ The method follows Chen et al., "Fast and Accurate Network Embeddings via Very S
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.operators.skew import salted_join
 from shoptrail.operators.walks import both_ways, product_moves
-from shoptrail.workspace import materialize
+from shoptrail.workspace import Scratch, materialize
 
 
 def product_embeddings(actions: DataFrame, dimensions: int = 32, hops: int = 3, seed: int = 0) -> DataFrame:
@@ -17,22 +18,24 @@ def product_embeddings(actions: DataFrame, dimensions: int = 32, hops: int = 3,
     Each product starts with random signs and then repeatedly takes the sum of its neighbours' vectors. A
     neighbour counts by how much more often the two follow each other than their popularity explains.
     """
-    links = materialize(both_ways(product_moves(actions)), "product-links")
-    degrees = materialize(links.groupBy("source").agg(F.sum("weight").alias("degree")), "product-degrees")
-    volume = degrees.agg(F.sum("degree")).first()[0] or 1
-    paired = links.join(degrees, "source").join(degrees.toDF("target", "target_degree"), "target")
-    lift = F.col("weight") / F.col("degree") * volume / F.col("target_degree")
-    affinities = materialize(
-        paired.select("source", "target", (F.col("weight") * F.log1p(lift)).alias("pull")), "affinities"
-    )
-
     axes = [f"axis_{number}" for number in range(dimensions)]
     signs = (F.signum(F.xxhash64(F.lit(seed), F.lit(axis), "source")).alias(axis) for axis in axes)
     length = F.sqrt(sum(F.col(axis) ** 2 for axis in axes))
-    vectors = degrees.select(F.col("source").alias("target"), *signs).withColumn("length", length)
-    for _ in range(hops):
-        neighbours = affinities.join(vectors, "target").withColumn("pull", F.try_divide("pull", "length"))
-        sums = neighbours.groupBy("source").agg(*(F.sum(F.col(axis) * F.col("pull")).alias(axis) for axis in axes))
-        vectors = materialize(sums.withColumnRenamed("source", "target").withColumn("length", length), "vectors")
-    embedding = F.array([F.try_divide(axis, "length") for axis in axes]).cast("array<float>")
-    return vectors.select(F.col("target").alias("product_id"), embedding.alias("embedding"))
+    sums = [F.sum(F.col(axis) * F.try_divide("pull", "length")).alias(axis) for axis in axes]
+    # Links go both ways, so a product's number of links, by which a hub is split, is the same at either end.
+    fan = F.count("*").alias("fan")
+    with Scratch(actions.sparkSession, "embeddings") as scratch:
+        links = scratch.table(both_ways(product_moves(actions)))
+        products = scratch.table(links.groupBy("source").agg(F.sum("weight").alias("degree"), fan))
+        volume, max_fan = (total or 1 for total in products.agg(F.sum("degree"), F.max("fan")).first())
+        for end in ("source", "target"):
+            links = salted_join(links, products.toDF(end, f"{end}_degree", "fan"), [end], "fan", max_fan).drop("fan")
+        lift = F.col("weight") / F.col("source_degree") * volume / F.col("target_degree")
+        affinities = scratch.table(links.select("source", "target", (F.col("weight") * F.log1p(lift)).alias("pull")))
+        vectors = products.select(F.col("source").alias("target"), "fan", *signs).withColumn("length", length)
+        for _ in range(hops):
+            neighbours = salted_join(affinities, vectors, ["target"], "fan", max_fan)
+            summed = neighbours.groupBy(F.col("source").alias("target")).agg(fan, *sums)
+            vectors = scratch.replace(vectors, summed.withColumn("length", length))
+        embedding = F.array([F.try_divide(axis, "length") for axis in axes]).cast("array<float>")
+        return materialize(vectors.select(F.col("target").alias("product_id"), embedding.alias("embedding")), "vectors")

@@ -6,34 +6,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import DAY, HOUR, utc_hour
-from shoptrail.operators.ads import count_clicks
+from shoptrail.operators.ads import count_clicks, sum_clicks
 from shoptrail.workspace import materialize
 
-# Bursts do not recur at the same hour, so one user's hour weighs no more than this in what is learned.
-TYPICAL_CLICKS_PER_USER_HOUR = 3
-
 
 def forecast_clicks(clicks: DataFrame, day: date) -> DataFrame:
     """Each province's hours of ``day``: the forecast from earlier clicks, the actual count and the day before's.
 
-    A single province's hour is too noisy to learn from. The forecast is the province's share of all clicks
-    times the whole country's mean for that hour of the day.
+    A single province's hour is too noisy to learn from. The forecast is the province's share of a typical day's
+    clicks times the whole country's typical count for that hour. Typical is the median over the days that have
+    data, so every click is counted, yet a bot's burst on one day is not expected again.
     """
     count = F.col("click_count")
     known = clicks.where(F.col("click_date") <= day).withColumn("hour", utc_hour("click_time"))
-    hourly = (
-        count_clicks(known, ["province", "click_date", "hour", "user_id"])
-        .groupBy("province", "click_date", "hour")
-        .agg(
-            F.sum(count).alias("click_count"),
-            F.sum(F.least(count, F.lit(TYPICAL_CLICKS_PER_USER_HOUR))).alias("typical"),
-        )
-    )
-    hourly = materialize(hourly, "hourly-clicks")
+    hourly = materialize(count_clicks(known, ["province", "click_date", "hour"]), "hourly-clicks")
     history = hourly.where(F.col("click_date") < day)
-    profile = history.groupBy("hour").agg((F.sum("typical") / F.count_distinct("click_date")).alias("hour_mean"))
-    provinces = history.groupBy("province").agg(F.sum("typical").alias("own"))
-    share = F.col("own") / history.agg(F.sum("typical")).scalar()
+    profile = sum_clicks(history, ["click_date", "hour"]).groupBy("hour").agg(F.median(count).alias("typical"))
+    # Times its number of days, so that a province that is seldom seen weighs little.
+    own = (F.median(count) * F.count("*")).alias("own")
+    provinces = sum_clicks(history, ["click_date", "province"]).groupBy("province").agg(own)
+    share = F.col("own") / provinces.agg(F.sum("own")).scalar()
     grid = provinces.select("province", share.alias("share"), F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
 
     def clicks_on(when: date) -> Column:
@@ -50,6 +42,6 @@ def forecast_clicks(clicks: DataFrame, day: date) -> DataFrame:
             F.timestamp_seconds(F.unix_date(F.lit(day)).cast("long") * DAY + F.col("hour") * HOUR).alias("hour_start"),
             F.zeroifnull("actual").alias("actual_clicks"),
             F.zeroifnull("naive").alias("naive_clicks"),
-            (F.col("share") * F.zeroifnull("hour_mean")).alias("forecast_clicks"),
+            (F.col("share") * F.zeroifnull("typical")).alias("forecast_clicks"),
         )
     )

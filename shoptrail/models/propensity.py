@@ -54,7 +54,7 @@ def opening_traits(actions: DataFrame, users: DataFrame, seconds: int = MINUTE)
         .join(users.select("user_id", "age", "sex"), "user_id", "left")
     )
     facts = {
-        **{name: F.least(name, F.lit(8)) for name in ("actions", "searches", "clicks", "orders", "payments")},
+        **{name: _size_class(name) for name in ("actions", "searches", "clicks", "orders", "payments")},
         "entry": F.col("first.page_id"),
         "latest": F.col("last.page_id"),
         "active": F.floor(_since_start("last.action_time") / 10),
@@ -67,5 +67,10 @@ def opening_traits(actions: DataFrame, users: DataFrame, seconds: int = MINUTE)
     return openings.select("session_id", "start_time", "paid", traits.alias("traits"))
 
 
+def _size_class(count: str) -> Column:
+    """Small counts each have a class of their own, and from there a class ends at every third of a doubling."""
+    return F.floor(3 * F.log2(F.col(count) + 1))
+
+
 def _since_start(time: str) -> Column:
     return F.unix_seconds(time) - F.unix_seconds("start_time")

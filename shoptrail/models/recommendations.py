@@ -14,6 +14,8 @@ INTEREST = {"click": 1, "order": 2, "pay": 3}
 # The shop's overall taste weighs as much as this much interest of the user's own.
 PRIOR_INTEREST = 10
 NO_CATEGORY = -1
+RANKS_PER_BLOCK = 256
+COPIES_OF_FIRST_RANK = 256
 
 
 def recommend(actions: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
@@ -35,13 +37,9 @@ def recommend(actions: DataFrame, products: DataFrame, n: int = 10) -> DataFrame
         .withColumns({"all_interest": F.sum("interest").over(user), "all_seen": F.sum("seen").over(user)})
         .where(F.col("all_seen") > 0)
     )
-
-    def leaders(seen: str) -> Column:
-        return F.explode(F.sequence(F.lit(1), F.col(seen) + n))
-
-    own = tastes.withColumn("category_rank", leaders("seen")).join(catalogue, ["category", "category_rank"])
+    own = with_leaders(tastes, F.col("seen") + n, catalogue, ["category", "category_rank"])
     users = tastes.select("user_id", "all_interest", "all_seen", F.lit(0).alias("interest")).distinct()
-    popular = users.withColumn("shop_rank", leaders("all_seen")).join(catalogue, "shop_rank")
+    popular = with_leaders(users, F.col("all_seen") + n, catalogue, ["shop_rank"])
     pull = F.col("interest") / F.col("category_clickers") + PRIOR_INTEREST / everybody
     score = F.col("clickers") * pull / (F.col("all_interest") + PRIOR_INTEREST)
     candidates = (
@@ -55,6 +53,21 @@ def recommend(actions: DataFrame, products: DataFrame, n: int = 10) -> DataFrame
     )
 
 
+def with_leaders(users: DataFrame, count: Column, catalogue: DataFrame, keys: list[str]) -> DataFrame:
+    """Each row of ``users`` with the first ``count`` products by the rank that is the last of ``keys``.
+
+    A crawler needs most of the catalogue, so ranks are listed in blocks that are spread over the cluster. Everybody
+    needs the first ranks, so a product is copied the more often the higher it stands, and users pick a copy.
+    """
+    rank, first = keys[-1], F.col("first")
+    blocks = users.select("*", count.alias("last"), F.explode(F.sequence(F.lit(1), count, F.lit(RANKS_PER_BLOCK))))
+    blocks = blocks.withColumnRenamed("col", "first").repartition("user_id", "first")
+    wanted = blocks.withColumn(rank, F.explode(F.sequence(first, F.least(first + RANKS_PER_BLOCK - 1, "last"))))
+    n_copies = F.ceil(COPIES_OF_FIRST_RANK / F.col(rank))
+    copies = catalogue.withColumn("copy", F.explode(F.sequence(F.lit(0), n_copies - 1)))
+    return wanted.withColumn("copy", F.pmod(F.xxhash64("user_id"), n_copies)).join(copies, [*keys, "copy"])
+
+
 def _interests(actions: DataFrame, products: DataFrame) -> DataFrame:
     is_click = F.col("kind") == "click"
     strength = F.coalesce(*(F.when(F.col("kind") == kind, interest) for kind, interest in INTEREST.items()))

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.models.classifier import MAX_ITERATIONS, warn_unless_converged
 from shoptrail.operators.users import signed_in
 from shoptrail.sources.actions import is_order, is_payment
 from shoptrail.workspace import materialize, run_together
@@ -32,9 +33,10 @@ def user_segments(actions: DataFrame, segments: int = 5, starts: int = 3) -> Dat
     if points.count() < 2:
         return users.withColumn("segment", F.lit(0))
     trials = (
-        KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment", maxIter=40, tol=0.005)
+        KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment", maxIter=MAX_ITERATIONS, tol=0.005)
         for seed in range(starts)
     )
     models = run_together(actions.sparkSession, *(partial(trial.fit, points) for trial in trials))
     best = min(models, key=lambda model: model.summary.trainingCost)
+    warn_unless_converged(best.summary.numIter)
     return best.transform(users.withColumn("features", features)).drop("features")

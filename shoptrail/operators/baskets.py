@@ -8,7 +8,7 @@ import math
 from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.text import comma_joined
@@ -21,40 +21,32 @@ LONG_BASKET = 32
 def products_ordered_together(actions: DataFrame, min_baskets: int = 2) -> DataFrame:
     """The pairs of products that share at least ``min_baskets`` orders, 2 or more, with confidence and lift.
 
-    A few long orders would yield most of the pairs, nearly all of which occur nowhere else. So a product that
-    is in just one long order is not paired there. Any pair of it that matters turns up in a short order too,
-    and is then looked up in the long one.
+    A few long orders would yield most of the pairs, nearly all of which occur nowhere else. So two products that
+    are each in only a few long orders are not paired there. They become a pair if they meet in a short order, or
+    in the overlap of two long ones, and their long orders are then compared.
     """
     if min_baskets < 2:
         raise ValueError("min_baskets must be at least 2")
     baskets, total = _distinct_baskets(actions.select(F.array_distinct("order_product_ids").alias("items")))
-    members = _single_items(baskets.withColumn("long", F.size("items") > LONG_BASKET))
-    in_long = F.when(F.col("long"), F.col("weight"))
-    products = members.groupBy("item").agg(
-        F.sum("weight").alias("baskets"),
-        F.when(F.sum(in_long) == 1, F.max_by("basket", in_long)).alias("sole_long_basket"),
-    )
-    products = materialize(products.where(F.col("baskets") >= min_baskets), "ordered-products")
-    paired = members.join(products, "item").where(~F.col("basket").eqNullSafe(F.col("sole_long_basket")))
-    pairs = (
-        _grow(paired)
-        .groupBy(F.col("stem")[0].alias("item_a"), F.col("item").alias("item_b"))
-        .agg(F.sum("weight").alias("weight"))
-    )
+    # All pairs of a repeated order are results, so it is treated like a short one.
+    members = _single_items(baskets.withColumn("long", (F.size("items") > LONG_BASKET) & (F.col("weight") == 1)))
+    counts = members.groupBy("item").agg(F.sum("weight").alias("baskets"), F.count_if("long").alias("long_baskets"))
+    counts = materialize(counts.where(F.col("baskets") >= min_baskets), "ordered-products")
+    members = members.drop("items").join(counts, "item")
+    members = members.withColumn("passive", F.col("long") & (F.col("long_baskets") <= LONG_BASKET))
+    unpaired = members.where("passive").groupBy("item").agg(F.collect_list("basket").alias("unpaired"))
+    products = materialize(counts.join(unpaired, "item", "left").drop("long_baskets"), "ordered-products")
+    pairs = _candidate_pairs(members, products)
     for side in "ab":
         pairs = pairs.join(products.toDF(*(f"{name}_{side}" for name in products.columns)), f"item_{side}")
-    together = F.col("basket_count")
-    return (
-        _with_sole_long_baskets(pairs, members.where("long"))
-        .where(together >= min_baskets)
-        .select(
-            F.col("item_a").alias("product_a"),
-            F.col("item_b").alias("product_b"),
-            together,
-            (together / F.col("baskets_a")).alias("confidence_ab"),
-            (together / F.col("baskets_b")).alias("confidence_ba"),
-            (together * float(total) / (F.col("baskets_a").cast("double") * F.col("baskets_b"))).alias("lift"),
-        )
+    together = F.col("weight") + F.zeroifnull(F.array_size(F.array_intersect("unpaired_a", "unpaired_b")))
+    return pairs.where(together >= min_baskets).select(
+        F.col("item_a").alias("product_a"),
+        F.col("item_b").alias("product_b"),
+        together.alias("basket_count"),
+        (together / F.col("baskets_a")).alias("confidence_ab"),
+        (together / F.col("baskets_b")).alias("confidence_ba"),
+        (together * float(total) / (F.col("baskets_a").cast("double") * F.col("baskets_b"))).alias("lift"),
     )
 
 
@@ -88,16 +80,17 @@ def _single_items(baskets: DataFrame) -> DataFrame:
     return baskets.select("*", F.array().cast("array<bigint>").alias("stem"), F.explode("items").alias("item"))
 
 
-def _with_sole_long_baskets(pairs: DataFrame, long_members: DataFrame) -> DataFrame:
-    """Add ``basket_count``: the pair's weight, and one more if a member's sole long basket holds the other."""
-    own = F.col("sole_long_basket_a")
-    probe = {
-        "basket": F.coalesce(own, "sole_long_basket_b"),
-        "item": F.when(own.isNull(), F.col("item_a")).otherwise(F.col("item_b")),
-    }
-    hits = long_members.select("basket", "item", F.lit(1).alias("hit"))
-    probed = pairs.withColumns(probe).join(hits, list(probe), "left")
-    return probed.withColumn("basket_count", F.col("weight") + F.zeroifnull("hit"))
+def _candidate_pairs(members: DataFrame, products: DataFrame) -> DataFrame:
+    """Pairs with the ``weight`` of the orders that pair them. An overlap of two long orders is one of weight 0."""
+    one, other = F.col("one"), F.col("other")
+    shared = products.select("*", F.explode("unpaired").alias("one")).withColumn("other", F.explode("unpaired"))
+    overlaps = shared.where(one < other).select(F.array(one, other), F.lit(0), F.array(), "item", F.lit(False))
+    orders = members.select(F.array("basket").alias("basket"), "weight", "stem", "item", "passive")
+    ends = F.col("stem")[0], F.col("item")
+    pairs = _grow(orders.union(overlaps), F.col("passive"))
+    return pairs.groupBy(F.least(*ends).alias("item_a"), F.greatest(*ends).alias("item_b")).agg(
+        F.sum("weight").alias("weight")
+    )
 
 
 def _frequent_sets(baskets: DataFrame, min_baskets: int, max_size: int) -> Iterator[DataFrame]:
@@ -111,20 +104,24 @@ def _frequent_sets(baskets: DataFrame, min_baskets: int, max_size: int) -> Itera
         frequent = materialize(counts.where(F.col("basket_count") >= min_baskets), "frequent-sets")
         yield frequent
         if size < max_size:
-            found = _grow(found.join(frequent, ["stem", "item"], "left_semi"))
+            found = _grow(found.join(frequent, ["stem", "item"], "left_semi"), F.lit(False))
 
 
-def _grow(found: DataFrame) -> DataFrame:
-    """Extend each set in a basket by the higher items that extend the same stem there.
+def _grow(found: DataFrame, passive: Column) -> DataFrame:
+    """Extend each set in a basket by the later items that extend the same stem there.
 
-    Long lists are cut into blocks that are spread over the cluster, so no task works through one alone.
+    Items are in order, but the ``passive`` ones come last and start no set. Long lists are cut into blocks that
+    are spread over the cluster, so no task works through one alone.
     """
-    lists = found.groupBy("basket", "weight", "stem").agg(F.sort_array(F.collect_list("item")).alias("items"))
-    starts = F.explode(F.sequence(F.lit(1), F.size("items"), F.lit(BLOCK)))
-    blocks = lists.where(F.size("items") > 1).withColumn("first", starts)
-    tails = blocks.select("basket", "weight", "stem", F.slice("items", "first", F.size("items")).alias("items"))
-    tails = materialize(tails.repartition("basket", "stem", F.col("items")[0]), "basket-tails")
-    heads = tails.select("*", F.posexplode(F.slice("items", 1, BLOCK)).alias("place", "head"))
+    lists = found.groupBy("basket", "weight", "stem").agg(
+        F.sort_array(F.collect_list(F.struct(passive, "item")))["item"].alias("items"),
+        F.count_if(~passive).cast("int").alias("heads"),
+    )
+    starts = F.explode(F.sequence(F.lit(1), "heads", F.lit(BLOCK)))
+    blocks = lists.where((F.size("items") > 1) & (F.col("heads") > 0)).withColumn("first", starts)
+    rest = {"items": F.slice("items", "first", F.size("items")), "heads": F.col("heads") - F.col("first") + 1}
+    tails = materialize(blocks.withColumns(rest).repartition("basket", "stem", "first"), "basket-tails")
+    heads = tails.select("*", F.posexplode(F.slice("items", 1, F.least("heads", F.lit(BLOCK)))).alias("place", "head"))
     return heads.withColumn("stem", F.array_append("stem", F.col("head"))).select(
         "basket", "weight", "stem", F.explode(F.slice("items", F.col("place") + 2, F.size("items"))).alias("item")
     )

@@ -9,78 +9,81 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.skew import salted_join
-from shoptrail.workspace import materialize
+from shoptrail.workspace import Scratch, materialize
 
-MAX_SWEEPS_PER_LEVEL = 12
 
-
-def find_communities(links: DataFrame, min_gain: float = 0.03) -> DataFrame:
+def find_communities(links: DataFrame, min_gain: float = 1e-3) -> DataFrame:
     """Each linked ``node`` with its ``link_weight``, its community's lowest node and that community's size.
 
-    ``links`` holds each link in both directions. Work stops once a step adds less than ``min_gain`` to the
-    modularity.
+    ``links`` holds each link in both directions. Sweeps, and levels of them, go on until one is measured to add
+    less than ``min_gain`` to the modularity.
     """
-    links = materialize(links, "community-links")
-    nodes = _nodes(links)
-    members = nodes.select(F.col("node").alias("member"), F.col("degree").alias("link_weight"), "node")
-    volume = nodes.agg(F.sum("degree")).first()[0]
-    quality = _modularity(nodes, volume) if volume else None
-    while volume:
-        labels = _settle(links, nodes, volume, min_gain)
-        links = materialize(_contract(links, labels), "community-links")
-        nodes = _nodes(links)
-        gain = _modularity(nodes, volume) - quality
-        if gain > 0:
-            members = members.join(labels, "node").select("member", "link_weight", F.col("community").alias("node"))
-            quality += gain
-        if gain < min_gain:
-            break
+    with Scratch(links.sparkSession, "communities") as scratch:
+        graph = _Graph(scratch.table(links), scratch)
+        members = graph.nodes.select(F.col("node").alias("member"), F.col("degree").alias("link_weight"), "node")
+        members, n_members, gain = scratch.table(members), graph.n_nodes, min_gain
+        while n_members and gain >= min_gain:
+            labels, gain = _settle(graph, min_gain, scratch)
+            sizes = members.groupBy("node").agg(F.count("*").alias("size")).join(labels, "node")
+            moved = salted_join(members, sizes, ["node"], "size", n_members)
+            members = scratch.replace(members, moved.select("member", "link_weight", F.col("community").alias("node")))
+            finer, graph = graph, _Graph(scratch.table(_contract(graph, labels)), scratch)
+            scratch.release(finer.links, finer.nodes, labels)
+        members = materialize(members, "communities")
     communities = members.groupBy("node").agg(
         F.min("member").alias("community_id"), F.count("*").alias("community_size")
     )
-    described = salted_join(members, communities, ["node"], "community_size")
+    described = salted_join(members, communities, ["node"], "community_size", n_members)
     return described.select(F.col("member").alias("node"), "link_weight", "community_id", "community_size")
 
 
-def _nodes(links: DataFrame) -> DataFrame:
-    inside = F.when(F.col("source") == F.col("target"), F.col("weight")).otherwise(0)
-    nodes = links.groupBy(F.col("source").alias("node")).agg(
-        F.sum("weight").alias("degree"), F.sum(inside).alias("inside")
-    )
-    return materialize(nodes, "community-nodes")
+class _Graph:
+    """Stored links and their ``nodes``, each with the weight, ``degree``, and the number, ``fan``, of its links."""
 
+    def __init__(self, links: DataFrame, scratch: Scratch):
+        per_node = links.groupBy(F.col("source").alias("node"))
+        self.links = links
+        self.nodes = scratch.table(per_node.agg(F.sum("weight").alias("degree"), F.count("*").alias("fan")))
+        self.volume, self.n_nodes, self._max_fan = self.nodes.agg(F.sum("degree"), F.count("*"), F.max("fan")).first()
 
-def _modularity(nodes: DataFrame, volume: int) -> float:
-    """The modularity of the division in which every node is a community of its own."""
-    return nodes.agg(F.sum(F.col("inside") / volume - (F.col("degree") / volume) ** 2)).first()[0]
+    def attach(self, rows: DataFrame, end: str, per_node: DataFrame) -> DataFrame:
+        """Give links, or sums of them, the columns of the node at one ``end``. A hub's rows are dealt over shards."""
+        return salted_join(rows, per_node.withColumnRenamed("node", end), [end], "fan", self._max_fan)
 
 
-def _settle(links: DataFrame, nodes: DataFrame, volume: int, min_gain: float) -> DataFrame:
-    """Start from lone nodes and let them move until the moves promise little."""
-    state = nodes.select("node", "degree", F.col("node").alias("community"), F.col("degree").alias("total"))
-    for sweep in range(MAX_SWEEPS_PER_LEVEL):
-        moved = materialize(_sweep(links, state, volume, sweep), "community-labels")
-        promised, node_count = moved.agg(F.sum("gain"), F.count("*")).first()
-        if 2 * promised / volume < min_gain:
-            break
-        totals = moved.groupBy("community").agg(F.sum("degree").alias("total"), F.count("*").alias("size"))
-        state = salted_join(moved, totals, ["community"], "size", node_count).select(state.columns)
-    return moved.select("node", "community")
+def _settle(graph: _Graph, min_gain: float, scratch: Scratch) -> tuple[DataFrame, float]:
+    """Start from lone nodes and let them move. Returns the best division that was measured, and its gain."""
+    degree, sweep, best, qualities = F.col("degree"), 0, None, []
+    state = graph.nodes.select("node", "degree", "fan", F.col("node").alias("community"), degree.alias("total"))
+    while True:
+        measured = scratch.table(_sweep(graph, state, sweep))
+        quality, movers = measured.agg(F.sum("quality"), F.count_if(F.col("choice") != F.col("community"))).first()
+        gain = quality - max(qualities, default=-1.0)
+        if gain > 0:
+            scratch.release(best)
+            best = measured
+        qualities.append(quality)
+        if gain < min_gain or not movers:
+            return best, max(qualities) - qualities[0]
+        moved = measured.withColumn("community", F.col("choice"))
+        totals = moved.groupBy("community").agg(F.sum(degree).alias("total"), F.count("*").alias("size"))
+        state, sweep = salted_join(moved, totals, ["community"], "size", graph.n_nodes).select(state.columns), sweep + 1
 
 
-def _sweep(links: DataFrame, state: DataFrame, volume: int, sweep: int) -> DataFrame:
-    """Move each node to its best neighbouring community, if that beats staying.
+def _sweep(graph: _Graph, state: DataFrame, sweep: int) -> DataFrame:
+    """Each node's share of the modularity as it stands, ``quality``, and the community that suits it best, ``choice``.
 
     Neighbours that move at once could swap places for ever. So a lone node joins only a heavier community,
     and a changing quarter of the other nodes waits for the next sweep.
     """
     degree, total, offer, offer_total = (F.col(name) for name in ("degree", "total", "offer", "offer_total"))
-    homes = state.select(F.col("node").alias("target"), F.col("community").alias("offer"), total.alias("offer_total"))
+    volume = graph.volume
+    homes = state.select("node", "fan", F.col("community").alias("offer"), total.alias("offer_total"))
     outward = F.when(F.col("source") != F.col("target"), F.col("weight")).otherwise(0)
     offers = (
-        links.join(homes, "target")
+        graph.attach(graph.links, "target", homes)
         .groupBy(F.col("source").alias("node"), "offer", "offer_total")
-        .agg(F.sum(outward).alias("weight"))
+        .agg(F.sum(outward).alias("weight"), F.sum("weight").alias("with_loop"))
     )
     at_home = offer == F.col("community")
     heavier = (offer_total > total) | ((offer_total == total) & (offer < F.col("community")))
@@ -88,20 +91,23 @@ def _sweep(links: DataFrame, state: DataFrame, volume: int, sweep: int) -> DataF
     # Ties go to the lowest community, so that like nodes gather in one instead of trailing after each other.
     appeal = F.struct((F.col("weight") - degree / volume * offer_total).alias("value"), F.bitwise_not(offer), offer)
     choices = (
-        offers.join(state, "node")
+        graph.attach(offers, "node", state)
         .groupBy(state.columns)
         .agg(
             F.sum(F.when(at_home, F.col("weight"))).alias("tie"),
+            F.sum(F.when(at_home, F.col("with_loop"))).alias("inside"),
             F.max(F.when(may_move & ~at_home, appeal)).alias("best"),
         )
     )
     staying = F.zeroifnull("tie") - degree / volume * (total - degree)
-    gain = F.greatest(F.col("best.value") - staying, F.lit(0.0))
-    community = F.when(gain > 0, F.col("best.offer")).otherwise(F.col("community"))
-    return choices.select("node", "degree", community.alias("community"), gain.alias("gain"))
+    choice = F.when(F.col("best.value") > staying, F.col("best.offer")).otherwise(F.col("community"))
+    quality = (F.zeroifnull("inside") - degree / volume * total) / volume
+    return choices.select("node", "degree", "fan", "community", quality.alias("quality"), choice.alias("choice"))
 
 
-def _contract(links: DataFrame, labels: DataFrame) -> DataFrame:
+def _contract(graph: _Graph, labels: DataFrame) -> DataFrame:
+    links = graph.links
     for end in ("source", "target"):
-        links = links.join(labels.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("community", end)
+        labelled = graph.attach(links, end, labels.select("node", "fan", "community"))
+        links = labelled.drop(end, "fan").withColumnRenamed("community", end)
     return links.groupBy("source", "target").agg(F.sum("weight").alias("weight"))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import utc_day
+from shoptrail.operators.ranking import rank_all
 from shoptrail.operators.regions import with_area
 from shoptrail.operators.users import signed_in
 from shoptrail.workspace import materialize
@@ -69,18 +70,19 @@ def category_audience_overlap(actions: DataFrame) -> DataFrame:
     clicks = signed_in(actions).where(F.col("click_category_id").isNotNull())
     summaries = clicks.groupBy(F.col("click_category_id").alias("category")).agg(audience())
     summaries = materialize(summaries.withColumn("users", audience_size(F.col("audience"))), "audiences")
-    catalogue = summaries.agg(F.sort_array(F.collect_list("category")).alias("categories"))
-    firsts = catalogue.select("categories", F.posexplode("categories").alias("place", "category_a"))
-    later = F.slice("categories", F.col("place") + 2, F.size("categories"))
-    pairs = firsts.select("category_a", F.explode(later).alias("category_b"))
-    pairs = pairs.repartition(actions.sparkSession.sparkContext.defaultParallelism, "category_a", "category_b")
+    numbers = materialize(rank_all(summaries.drop("audience"), [], "users", "category", "number"), "category-numbers")
+    summaries = summaries.join(numbers.drop("users"), "category")
+    firsts = numbers.where("number > 1").repartition(actions.sparkSession.sparkContext.defaultParallelism, "number")
+    lower = F.explode(F.sequence(F.lit(1), F.col("number") - 1))
+    pairs = firsts.select(F.col("number").alias("number_a"), lower.alias("number_b"))
     for side in "ab":
-        pairs = pairs.join(summaries.toDF(*(f"{name}_{side}" for name in summaries.columns)), f"category_{side}")
+        pairs = pairs.join(summaries.toDF(*(f"{name}_{side}" for name in summaries.columns)), f"number_{side}")
+    ends = "category_a", "category_b"
     either = audience_size(F.hll_union("audience_a", "audience_b"))
     excess = F.col("users_a") + F.col("users_b") - F.col("either_users")
     both = F.greatest(F.least(excess, "users_a", "users_b", "either_users"), F.lit(0))
     return pairs.withColumn("either_users", either).select(
-        "category_a", "category_b", "either_users", both.alias("both_users")
+        F.least(*ends).alias(ends[0]), F.greatest(*ends).alias(ends[1]), "either_users", both.alias("both_users")
     )
 
 

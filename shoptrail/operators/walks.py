@@ -2,16 +2,14 @@
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.operators.sequences import session_steps
 from shoptrail.operators.skew import ROWS_PER_SHARD, salted_join
-from shoptrail.workspace import materialize
+from shoptrail.workspace import Scratch, materialize
 
 STEPS_PER_CHECK = 8
-MAX_DIRECTLY_SOLVED_PAGES = 500
 
 
 def product_moves(actions: DataFrame) -> DataFrame:
@@ -44,42 +42,52 @@ def browse_rank(actions: DataFrame, damping: float = 0.85, tolerance: float = 3e
         .agg(F.zeroifnull(F.sum("in")).alias("moves_in"), F.zeroifnull(F.sum("out")).alias("moves_out"))
     )
     nodes = materialize(nodes, "products")
-    scores = _page_rank(nodes, _Walk(moves), damping, tolerance)
+    with Scratch(actions.sparkSession, "walk") as scratch:
+        scores = materialize(_page_rank(nodes, _Walk(moves, scratch), damping, tolerance, scratch), "ranks")
     return nodes.join(scores, "node").withColumnRenamed("node", "product_id")
 
 
-def goal_probabilities(moves: DataFrame, goal: int, max_direct: int = MAX_DIRECTLY_SOLVED_PAGES) -> DataFrame:
+def goal_probabilities(moves: DataFrame, goal: int, tolerance: float = 1e-5) -> DataFrame:
     """Per page, the chance that a visitor who moves like the average one reaches ``goal`` before leaving.
 
-    ``moves`` are counts per ``from_page`` and ``to_page``, null for leaving. Spark reduces the log to these.
-    With at most ``max_direct`` pages their equations are solved in one step, and otherwise by iteration.
+    ``moves`` are counts per ``from_page`` and ``to_page``, null for leaving, from visits that all end. The table
+    of chances is joined with itself until nearly every walk has ended, which doubles the steps covered each time.
+    A result is too low by at most the share ``tolerance``.
     """
     moves = materialize(moves.toDF("source", "target", "weight"), "page-moves")
     exits = F.zeroifnull(F.sum(F.when(F.col("target").isNull(), F.col("weight"))))
-    pages = moves.groupBy(F.col("source").alias("node")).agg(
-        F.sum("weight").alias("view_count"), (exits / F.sum("weight")).alias("exit_rate")
-    )
-    shares = moves.withColumn("weight", F.col("weight") / F.sum("weight").over(Window.partitionBy("source")))
-    onward = shares.where(F.col("target").isNotNull() & (F.col("source") != goal))
-    chances = _solve_chances(onward, goal) if pages.count() <= max_direct else _iterate_chances(onward, pages, goal)
-    return pages.join(chances, "node", "left").select(
-        F.col("node").alias("page_id"), "view_count", "exit_rate", F.zeroifnull("reached").alias("pay_probability")
+    views = F.sum("weight")
+    pages = moves.groupBy("source").agg(views.alias("view_count"), (exits / views).alias("exit_rate"))
+    still_open = F.col("walking") > tolerance * F.col("reached")
+    with Scratch(moves.sparkSession, "chances") as scratch:
+        chances, hopeful_before = scratch.table(_without_loops(moves.where(F.col("source") != goal))), None
+        while True:
+            # Once a squaring shows no further page a route to the goal, the others have none.
+            fates = _fates(chances, goal).where("reached > 0")
+            hopeful, unsure = fates.agg(F.count("*"), F.count_if(still_open)).first()
+            if hopeful == hopeful_before and not unsure:
+                break
+            chances, hopeful_before = scratch.replace(chances, _without_loops(_squared(chances, goal))), hopeful
+        fates = materialize(fates, "chances")
+    reached = F.when(F.col("source") == goal, 1.0).otherwise(F.zeroifnull("reached"))
+    return pages.join(fates, "source", "left").select(
+        F.col("source").alias("page_id"), "view_count", "exit_rate", reached.alias("pay_probability")
     )
 
 
 class _Walk:
     """Weighted links prepared for repeated steps. The links of a hub are split into shards once."""
 
-    def __init__(self, links: DataFrame):
+    def __init__(self, links: DataFrame, scratch: Scratch):
         degrees = links.groupBy("source").agg(F.count("*").alias("degree"))
         shard = F.pmod(F.xxhash64("target"), F.ceil(F.col("degree") / ROWS_PER_SHARD))
         sharded = salted_join(links, degrees, ["source"], "degree").select(*links.columns, shard.alias("shard"))
-        self._links = materialize(sharded, "walk-links")
+        self._links = scratch.table(sharded)
 
     def prepare(self, nodes: DataFrame) -> DataFrame:
         """Add each node's ``last_shard``, which `step` needs."""
         last = self._links.groupBy(F.col("source").alias("node")).agg(F.max("shard").alias("last_shard"))
-        return materialize(nodes.join(last, "node", "left").fillna(0, "last_shard"), "walk-state")
+        return nodes.join(last, "node", "left").fillna(0, "last_shard")
 
     def step(self, sent: DataFrame, base: DataFrame, values: Sequence[str]) -> DataFrame:
         """``base`` with the weighted ``values`` that arrive from ``sent`` added to its own."""
@@ -92,7 +100,7 @@ class _Walk:
         return base.unionByName(arriving, allowMissingColumns=True).groupBy("node").agg(*columns)
 
 
-def _page_rank(nodes: DataFrame, walk: _Walk, damping: float, tolerance: float) -> DataFrame:
+def _page_rank(nodes: DataFrame, walk: _Walk, damping: float, tolerance: float, scratch: Scratch) -> DataFrame:
     """Power iteration that cuts its lineage and checks for convergence every few steps.
 
     Jumps are uniform, so their total only scales the solution. It is therefore held fixed between checks,
@@ -100,9 +108,8 @@ def _page_rank(nodes: DataFrame, walk: _Walk, damping: float, tolerance: float)
     """
     score = F.col("score")
     shrinkage = damping**STEPS_PER_CHECK
-    state = walk.prepare(
-        nodes.select("node", "moves_out", (F.col("moves_in") + 1.0).alias("score"), F.lit(0.0).alias("old"))
-    )
+    start = nodes.select("node", "moves_out", (F.col("moves_in") + 1.0).alias("score"), F.lit(0.0).alias("old"))
+    state = scratch.table(walk.prepare(start))
     while True:
         count, total, stranded, change = state.agg(
             F.count("*"),
@@ -113,34 +120,29 @@ def _page_rank(nodes: DataFrame, walk: _Walk, damping: float, tolerance: float)
         if not count or change * shrinkage / (1 - shrinkage) <= tolerance:
             return state.select("node", (score / F.lit(total)).alias("score"))
         jump = ((1 - damping) * total + damping * stranded) / count
-        base = state.withColumns({"old": score, "score": F.lit(jump)})
+        stored, base = state, state.withColumns({"old": score, "score": F.lit(jump)})
         for _ in range(STEPS_PER_CHECK):
             state = walk.step(state.withColumn("score", F.try_divide(damping * score, "moves_out")), base, ["score"])
-        state = materialize(state, "walk-state")
-
-
-def _solve_chances(onward: DataFrame, goal: int) -> DataFrame:
-    links = onward.collect()
-    pages = sorted({goal, *(link.source for link in links), *(link.target for link in links)})
-    place = {page: index for index, page in enumerate(pages)}
-    paths = np.zeros((len(pages), len(pages)))
-    for link in links:
-        paths[place[link.source], place[link.target]] = link.weight
-    paths[place[goal], place[goal]] = 1.0
-    # Squaring never subtracts, so tiny chances keep their precision and impossible ones stay exactly 0.
-    reached = np.linalg.matrix_power(paths, 2**60)[:, place[goal]]
-    table = F.arrays_zip(F.lit(pages).cast("array<bigint>"), F.lit(reached.tolist()))
-    return onward.sparkSession.range(0, 1, 1, 1).select(F.inline(table).alias("node", "reached"))
-
-
-def _iterate_chances(onward: DataFrame, pages: DataFrame, goal: int, tolerance: float = 1e-5) -> DataFrame:
-    """Walk backwards from the goal. ``walking``, the chance to be still under way, bounds the error."""
-    walk = _Walk(onward.select(F.col("target").alias("source"), F.col("source").alias("target"), "weight"))
-    at_goal = (F.col("node") == goal).cast("double")
-    state = walk.prepare(pages.select("node", at_goal.alias("reached"), (1 - at_goal).alias("walking")))
-    base = state.withColumn("walking", F.lit(0.0))
-    while not state.where(F.col("walking") > tolerance * F.greatest("reached", F.lit(1e-9))).isEmpty():
-        for _ in range(STEPS_PER_CHECK):
-            state = walk.step(state, base, ["reached", "walking"])
-        state = materialize(state, "walk-state")
-    return state.select("node", "reached")
+        state = scratch.replace(stored, state)
+
+
+def _without_loops(links: DataFrame) -> DataFrame:
+    """Weights as the chances of where a walker goes when it does leave its page, however long it stays."""
+    onward = links.where(~F.col("source").eqNullSafe(F.col("target")))
+    return onward.withColumn("weight", F.try_divide("weight", F.sum("weight").over(Window.partitionBy("source"))))
+
+
+def _squared(chances: DataFrame, goal: int) -> DataFrame:
+    """Two steps as one. A walk that has left or has reached the goal stays there."""
+    weight = (F.col("weight") * F.col("then")).alias("weight")
+    walked_on = chances.toDF("source", "via", "weight").join(chances.toDF("via", "target", "then"), "via")
+    ended = chances.where(F.isnull("target") | (F.col("target") == goal))
+    both = walked_on.select("source", "target", weight).union(ended)
+    return both.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+
+
+def _fates(chances: DataFrame, goal: int) -> DataFrame:
+    target, weight = F.col("target"), F.col("weight")
+    return chances.groupBy("source").agg(
+        F.sum(F.when(target == goal, weight)).alias("reached"), F.sum(F.when(target != goal, weight)).alias("walking")
+    )

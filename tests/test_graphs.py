@@ -3,10 +3,12 @@
 import random
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 
+import numpy as np
 import pytest
 
-from shoptrail.operators import baskets, communities, similarity, walks
+from shoptrail.operators import baskets, communities, similarity, skew, walks
 from shoptrail.operators.components import connected_components
 from tests.builders import action, frame
 from tests.comparison import assert_rows, rows_of
@@ -20,20 +22,45 @@ def test_components_of_a_long_chain_a_cycle_and_a_star(spark):
     assert_rows(found, [(node, min(group)) for group in groups for node in group])
 
 
-@pytest.mark.parametrize("max_direct", [0, 100])
-def test_chances_are_the_same_whether_solved_directly_or_by_iteration(spark, max_direct):
-    counts = [(1, 1, 1), (1, 2, 2), (1, None, 1), (2, 7, 1), (2, 3, 2), (2, 1, 1), (3, None, 1), (7, 3, 1)]
+def chances_of(spark, counts, goal):
     moves = frame(spark, "from_page bigint, to_page bigint, weight bigint", counts)
-    chances = dict(rows_of(walks.goal_probabilities(moves, 7, max_direct).select("page_id", "pay_probability")))
-    assert chances == pytest.approx({1: 0.2, 2: 0.3, 3: 0.0, 7: 1.0}, rel=1e-4)
+    return dict(rows_of(walks.goal_probabilities(moves, goal).select("page_id", "pay_probability")))
+
+
+def test_chances_are_exact_despite_dead_ends_and_pages_that_a_crawler_hardly_leaves(spark):
+    counts = [(1, 1, 1), (1, 2, 2), (1, None, 1), (2, 7, 1), (2, 3, 2), (2, 1, 1), (3, None, 1), (7, 3, 1)]
+    stuck = [(10, 10, 9998), (10, 7, 1), (10, None, 1), (11, 12, 10**9), (12, 11, 10**9), (12, 10, 1)]
+    hopeless = [(20, 21, 5), (21, 22, 5), (22, 20, 5), (22, None, 1)]
+    expected = {1: 0.2, 2: 0.3, 3: 0.0, 7: 1.0, 10: 0.5, 11: 0.5, 12: 0.5, 20: 0.0, 21: 0.0, 22: 0.0}
+    assert chances_of(spark, counts + stuck + hopeless, 7) == pytest.approx(expected, rel=1e-4, abs=0)
+
 
+def test_chances_over_600_pages_equal_the_solved_equations(spark):
+    draw, counts = random.Random(4), Counter()
+    for page in range(1, 600):
+        section = range(page // 30 * 30, page // 30 * 30 + 30)
+        counts.update({(page, target): draw.randint(1, 20) for target in (None, 1, *draw.sample(section, 3))})
+    counts[1, 0] += 5
+    shares = np.zeros((600, 601))
+    for (page, target), count in counts.items():
+        shares[page, 600 if target is None else target] = count
+    shares /= np.maximum(shares.sum(axis=1, keepdims=True), 1)
+    solved = np.linalg.solve(np.eye(600) - shares[:, :600], np.eye(600)[0])
+    found = chances_of(spark, [(*move, count) for move, count in counts.items()], 0)
+    assert found == pytest.approx({page: solved[page] for page in range(1, 600)}, rel=1e-4, abs=0)
 
-def test_communities_are_the_cliques_whatever_the_layout(spark):
+
+@pytest.mark.parametrize("rows_per_shard", [2, skew.ROWS_PER_SHARD])
+def test_communities_are_the_cliques_whatever_the_layout(spark, monkeypatch, rows_per_shard):
+    monkeypatch.setattr(skew, "ROWS_PER_SHARD", rows_per_shard)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*"))
     cliques = [range(start, start + 5) for start in (10, 20, 30)]
     pairs = [(14, 20), (24, 30), *(pair for clique in cliques for pair in combinations(clique, 2))]
     links = walks.both_ways(frame(spark, "source bigint, target bigint, weight bigint", [(*pair, 1) for pair in pairs]))
     found = communities.find_communities(links.repartition(3)).drop("link_weight")
     assert_rows(found, [(node, clique[0], 5) for clique in cliques for node in clique])
+    assert len(set(shared.glob("*")) - before) == 1
 
 
 def test_a_huge_order_is_not_expanded_into_its_pairs(make_shop):
@@ -43,10 +70,21 @@ def test_a_huge_order_is_not_expanded_into_its_pairs(make_shop):
     assert_rows(found.select("product_a", "product_b", "basket_count"), [(7, 29_999, 2)])
 
 
+def test_long_orders_that_overlap_in_single_products_make_no_pairs(make_shop, monkeypatch):
+    grid = np.arange(10_000).reshape(100, 100)
+    orders = [*grid, *grid.T, [0, 1, *range(20_000, 20_050)]]
+    shop = make_shop(user_visit_action=[action(order_product_ids=",".join(map(str, order))) for order in orders])
+    grow, made = baskets._grow, []
+    monkeypatch.setattr(baskets, "_grow", lambda *arguments: made.append(grow(*arguments)) or made[-1])
+    found = baskets.products_ordered_together(shop.actions())
+    assert_rows(found.select("product_a", "product_b", "basket_count"), [(0, 1, 2)])
+    assert [pairs.count() for pairs in made] == [1]
+
+
 def test_long_and_repeated_baskets_are_counted_exactly(make_shop):
     draw = random.Random(3)
     orders = [draw.sample(range(400), size) for size in (300, 290, 150, 70, 40, *[4] * 60, 1)]
-    orders += orders[3:6]
+    orders += orders[3:6] + [[0, 1, 2, *draw.sample(range(3, 900), 33)] for _ in range(36)]
     shop = make_shop(user_visit_action=[action(order_product_ids=",".join(map(str, order * 2))) for order in orders])
     together = Counter(pair for order in orders for pair in combinations(sorted(order), 2))
     found = baskets.products_ordered_together(shop.actions()).select("product_a", "product_b", "basket_count")

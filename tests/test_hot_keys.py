@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from shoptrail.models.recommendations import with_leaders
 from shoptrail.operators import ranking, sequences, skew
 from tests.builders import at, frame
 from tests.comparison import assert_rows, rows_of
@@ -83,6 +84,17 @@ def test_a_salted_join_spreads_identical_rows_and_loses_none(spark):
     assert max(count for *_, count in loads) < 1_584_000 / 3
 
 
+def test_neither_a_crawler_nor_the_best_product_gathers_the_candidates_in_one_task(spark):
+    shuffling = spark.newSession()
+    shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    shuffling.conf.set("spark.sql.adaptive.enabled", "false")
+    shuffling.conf.set("spark.sql.shuffle.partitions", "16")
+    users, catalogue = shuffling.range(30_001).toDF("user_id"), shuffling.range(1, 40_000).toDF("rank")
+    candidates = with_leaders(users, F.when(F.col("user_id") == 0, 30_000).otherwise(1), catalogue, ["rank"])
+    loads = [count for _, count in rows_of(candidates.groupBy(F.spark_partition_id()).count())]
+    assert sum(loads) == 60_000 and max(loads) < 2 * 60_000 / 16
+
+
 @pytest.mark.parametrize("n", [3, 1200])
 def test_top_n_per_group(spark, n):
     rows = spark.range(3000).withColumn("group", F.col("id") % 2)

@@ -35,11 +35,11 @@ def test_audience_estimates_depend_only_on_the_set_of_users(spark):
 
 
 def test_the_forecast_ignores_its_own_day_and_discounts_bursts(make_shop):
-    history = [*clicks(1, at(days=-2)), *clicks(500, at(days=-1))]
+    history = [*clicks(20, at(days=-3)), *clicks(10, at(days=-2)), *clicks(500, at(days=-1))]
     unseen = [*clicks(40), *clicks(5, place="south barton")]
     hours = rows_of(forecast.forecast_clicks(make_shop(ad_click_log=history + unseen).ad_clicks(), date(2018, 6, 24)))
     assert len(hours) == 24
-    assert [hour for hour in hours if any(hour[2:])] == [("north", at(), 40, 500, 2.0)]
+    assert [hour for hour in hours if any(hour[2:])] == [("north", at(), 40, 500, 20.0)]
 
 
 def test_users_who_are_all_alike_form_one_segment(make_shop):
