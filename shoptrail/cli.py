@@ -1,19 +1,24 @@
 """Clickstream and ad-click jobs for an online shop."""
 
 import argparse
+import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.jobs import ingest, reports
+from shoptrail.functions.times import UTC_ZONE
+from shoptrail.jobs import crawlers, erasure, reports
 from shoptrail.jobs.incremental import DailyCategoryTable, SessionTable
+from shoptrail.jobs.warehouse import NotLoaded, Warehouse
 from shoptrail.operators import sampling
 from shoptrail.operators.fraud import DAILY_LIMIT
 from shoptrail.plans.index import all_queries
 from shoptrail.session import build_session
 from shoptrail.sinks.jdbc import JdbcStore
+from shoptrail.sinks.journal import JournalStore
 from shoptrail.sinks.parquet import ParquetStore
 from shoptrail.sinks.tables import Store
 from shoptrail.sources import schemas
@@ -32,9 +37,14 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     if options.command == "ad-stream" and options.brokers and not options.topic:
         parser.error("--brokers needs --topic")
+    if options.command == "query" and options.output:
+        if "output" not in inspect.signature(all_queries()[options.name]).parameters:
+            parser.error(f"{options.name} writes no tables; use --save for its result")
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("shoptrail").setLevel(logging.INFO)
     try:
         options.run(build_session(f"shoptrail {options.command}", options.master), options)
-    except (InvalidTask, SchemaMismatch) as refusal:
+    except (InvalidTask, NotLoaded, SchemaMismatch) as refusal:
         parser.exit(2, f"shoptrail {options.command}: {refusal}\n")
 
 
@@ -59,9 +69,25 @@ def task_reports(spark: SparkSession, options: argparse.Namespace) -> None:
     print(reports.run_requested_session_reports(_shop(spark, options), _store(spark, options)).run_id)
 
 
+def task_rankings(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Append the top categories and top sessions of every task in the task table."""
+    print(reports.run_requested_rankings(_shop(spark, options), _store(spark, options)).run_id)
+
+
 def load_warehouse(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the action, user and product files into catalog tables, replacing earlier versions."""
-    ingest.load_warehouse(Shop(spark, options.data), options.into, options.location)
+    Warehouse(spark, options.location, options.into).load(Shop(spark, options.data))
+
+
+def filter_crawlers(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the action log without crawlers, for the --actions of the report jobs, and quarantine the rest."""
+    crawlers.filter_crawlers(_shop(spark, options).raw(schemas.ACTIONS), options.output)
+    print(f"{options.output}/{crawlers.CLEAN_LOG}")
+
+
+def erase_accounts(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the two logs and the click totals without closed accounts, and a report of what was erased."""
+    erasure.erase_closed_accounts(_shop(spark, options), options.output)
 
 
 def refresh(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -73,7 +99,7 @@ def refresh(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def ad_stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep the blacklist and the ad reports current from a Kafka topic or a folder of messages."""
-    job = AdJob(_store(spark, options), options.limit)
+    job = AdJob(_store(spark, options, JournalStore), options.limit, options.zone)
     if options.seed_from:
         job.seed(Shop(spark, options.seed_from))
     if options.brokers:
@@ -86,11 +112,13 @@ def ad_stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query, and save its result or show the first rows."""
-    result = all_queries()[options.name](spark, options.data)
-    if options.save:
-        result.write.parquet(options.save)
-    else:
-        result.show(truncate=40)
+    places = {"output": options.output} if options.output else {}
+    _save_or_show(all_queries()[options.name](spark, options.data, **places), options.save)
+
+
+def export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Save the current rows of a stream's table as plain Parquet, or show the first ones."""
+    _save_or_show(JournalStore(spark, options.store).read(options.table), options.save)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -101,6 +129,8 @@ def build_parser() -> argparse.ArgumentParser:
     files, catalog, task, store = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     files.add_argument("--data", required=True, help="the folder of the input tables")
     catalog.add_argument("--database", help="read actions, users and products from this catalog database")
+    catalog.add_argument("--location", help="read them from the warehouse that was loaded at this place")
+    catalog.add_argument("--actions", help="read this action log instead")
     task.add_argument("--task", required=True, type=_text_or_file, help="JSON parameters, or @FILE that holds them")
     target = store.add_mutually_exclusive_group(required=True)
     target.add_argument("--output", help="the folder of the output tables")
@@ -119,10 +149,13 @@ def build_parser() -> argparse.ArgumentParser:
     command(page_conversion, files, catalog, task, store)
     command(area_top_products, files, catalog, task, store)
     command(task_reports, files, catalog, store)
+    command(task_rankings, files, catalog, store)
+    for cleaning in (filter_crawlers, erase_accounts):
+        command(cleaning, files, catalog).add_argument("--output", required=True, help="a new folder for the tables")
 
     warehouse = command(load_warehouse, files)
-    warehouse.add_argument("--into", required=True, help="the catalog database")
-    warehouse.add_argument("--location", help="where to keep the database, if it is new")
+    warehouse.add_argument("--into", default="shop", help="the catalog database")
+    warehouse.add_argument("--location", help="where to keep it, if not in Spark's warehouse folder")
 
     nightly = command(refresh, files, catalog)
     nightly.add_argument("--output", required=True, help="the folder of the output tables")
@@ -137,24 +170,40 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--checkpoint", required=True, help="a shared folder from which the job resumes")
     stream.add_argument("--seed-from", help="a folder with the blacklist and the counts from before the stream")
     stream.add_argument("--limit", type=int, default=DAILY_LIMIT, help="clicks allowed per user, ad and day")
+    stream.add_argument("--zone", default=UTC_ZONE, help="where days turn over, such as Asia/Shanghai or +08:00")
     stream.add_argument("--interval", default=LIVE_INTERVAL)
     stream.add_argument("--once", action="store_true", help="stop when the messages at hand are used up")
 
     ready_made = command(query, files)
     ready_made.add_argument("name", choices=all_queries(), metavar="NAME")
-    ready_made.add_argument("--save", help="a new folder for the result")
+    ready_made.add_argument("--output", help="the folder of the tables that it writes; a stream resumes from there")
+    snapshot = command(export)
+    snapshot.add_argument("table")
+    snapshot.add_argument("--store", required=True, help="the stream's output folder")
+    for reader in (ready_made, snapshot):
+        reader.add_argument("--save", help="a new folder for the result")
     commands.add_parser("list", help="Name the ready-made queries.")
     return parser
 
 
 def _shop(spark: SparkSession, options: argparse.Namespace) -> Shop:
-    return Shop(spark, options.data, options.database)
+    database = options.database
+    if options.location or (database and not spark.catalog.databaseExists(database)):
+        database = Warehouse(spark, options.location, database).open(options.data).database
+    return Shop(spark, options.data, database, options.actions)
 
 
-def _store(spark: SparkSession, options: argparse.Namespace) -> Store:
+def _store(spark: SparkSession, options: argparse.Namespace, in_folder: type[Store] = ParquetStore) -> Store:
     if options.jdbc_url:
         return JdbcStore(spark, options.jdbc_url, options.jdbc_options)
-    return ParquetStore(spark, options.output)
+    return in_folder(spark, options.output)
+
+
+def _save_or_show(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
+    else:
+        result.show(truncate=40)
 
 
 def _text_or_file(argument: str) -> str:

@@ -1,5 +1,7 @@
 """The few file operations that the jobs need, on whichever Hadoop file system holds the path."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -15,6 +17,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def uri(self, name: str) -> str:
+        """The full address of an entry, which means the same from any working directory."""
+        return self._file_system.makeQualified(self._hadoop_path(self / name)).toString()
+
     def has(self, name: str) -> bool:
         return self._file_system.exists(self._hadoop_path(self / name))
 
@@ -25,13 +31,28 @@ class Folder:
         entries = self._file_system.listStatus(self._hadoop_path(self / name))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def size(self) -> int | None:
-        """The bytes in the folder, or None if the path names a file or nothing."""
-        path = self._hadoop_path(self.path)
-        return self._file_system.getContentSummary(path).getLength() if self._file_system.isDirectory(path) else None
-
-    def create(self, name: str) -> None:
-        self._file_system.mkdirs(self._hadoop_path(self / name))
+    def size(self) -> int:
+        """The bytes at the path, which may also name a single file."""
+        return self._file_system.getContentSummary(self._hadoop_path(self.path)).getLength()
+
+    def read_text(self, name: str) -> str:
+        stream = self._file_system.open(self._hadoop_path(self / name))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a file that readers see whole or not at all. Fails if the name is taken."""
+        target = self._hadoop_path(self / name)
+        draft = self._hadoop_path(target.getParent(), f"_draft-{uuid.uuid4().hex}")
+        stream = self._file_system.create(draft)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self._file_system.exists(target) or not self._file_system.rename(draft, target):
+            raise FileExistsError(self / name)
 
     def touch(self, name: str) -> None:
         self._file_system.create(self._hadoop_path(self / name)).close()

@@ -29,12 +29,6 @@ def parse_names(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), ","), "")
 
 
-def is_any_of(column: str, texts: Sequence[str]) -> Column:
-    """Like ``isin``, but built in one call to the JVM and not several per value. Hex needs no escaping."""
-    literals = ", ".join(f"CAST(X'{text.encode().hex()}' AS STRING)" for text in texts)
-    return F.expr(f"`{column}` IN ({literals})") if texts else F.lit(False)
-
-
 def comma_joined(values: Column) -> Column:
     return F.array_join(values.cast("array<string>"), ",")
 
@@ -54,7 +48,8 @@ def json_object(text: Column, fields: Sequence[str], bare_names: bool = False) -
     """A struct of the top-level ``fields`` as text, or null unless ``text`` is exactly one JSON object.
 
     Spark's parser stops after the first value and would overlook trailing junk. Parsing the text as the
-    first of two array elements makes it read to the end. ``bare_names`` admits unquoted field names.
+    first of two array elements makes it read to the end. The second holds the text's own hash, which the text
+    cannot imitate. ``bare_names`` admits unquoted field names.
     """
     members = ", ".join(f"`{field}`: string" for field in fields)
     options = {
@@ -62,8 +57,10 @@ def json_object(text: Column, fields: Sequence[str], bare_names: bool = False) -
         "allowNonNumericNumbers": "false",
         "allowUnquotedFieldNames": str(bare_names).lower(),
     }
-    values = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<struct<{members}>>", options)
-    sole = F.transform(
-        F.array(values), lambda pair: F.when((F.size(pair) == 2) & F.get(pair, 1).isNull(), F.get(pair, 0))
-    )
-    return sole[0]
+    digest = F.sha2(text, 256)
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{fields[0]}":"'), digest, F.lit('"}]'))
+
+    def sole(values: Column) -> Column:
+        return F.when((F.size(values) == 2) & (F.get(values, 1)[fields[0]] == digest), F.get(values, 0))
+
+    return F.transform(F.array(F.from_json(wrapped, f"array<struct<{members}>>", options)), sole)[0]

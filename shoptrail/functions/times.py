@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+UTC_ZONE = "UTC"
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
@@ -60,6 +61,11 @@ def utc_day(time: Column | str) -> Column:
     return F.date_from_unix_date(slot_number(time, DAY).cast("int"))
 
 
+def wall_clock(time: Column | str, zone: str) -> Column:
+    """``time`` moved so that its UTC day, hour and minute are those of ``zone``, a name or an offset like +08:00."""
+    return F.from_utc_timestamp(time, zone)
+
+
 def utc_hour(time: Column | str) -> Column:
     return F.pmod(slot_number(time, HOUR), F.lit(24)).cast("int")
 

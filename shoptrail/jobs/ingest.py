@@ -1,6 +1,4 @@
-"""Jobs that take in raw files: the warehouse load, typed actions, and the removal of repeated rows."""
-
-from functools import partial
+"""Jobs that take in raw files: typed actions, and the removal of repeated rows."""
 
 from pyspark.sql import DataFrame
 
@@ -10,38 +8,12 @@ from shoptrail.sinks.parquet import ParquetStore, ParquetTable
 from shoptrail.sinks.tables import Layout, ReportRun
 from shoptrail.sources import schemas
 from shoptrail.sources.actions import normalize_actions, rejected_actions, valid_rows
-from shoptrail.sources.shop import CATALOG_TABLES, Shop
 from shoptrail.workspace import cached, materialize, run_together
 
 TYPED_ACTIONS = "typed_actions"
 DISTINCT_ACTIONS = Layout("distinct_actions", schemas.SCHEMAS[schemas.ACTIONS], partition="date")
 
 
-def load_warehouse(files: Shop, database: str, location: str | None = None) -> Shop:
-    """Copy actions, users and products unchanged into catalog tables, replacing earlier versions.
-
-    All schemas are checked before any table is touched. Returns the shop as seen through the catalog.
-    """
-    spark = files.spark
-    for table in CATALOG_TABLES:
-        files.check_schema(table)
-    placement = "LOCATION :location" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) {placement}", {"name": database, "location": location})
-    run_together(spark, *(partial(replace_table, files.raw(table), f"{database}.{table}") for table in CATALOG_TABLES))
-    return Shop(spark, files.folder, database)
-
-
-def replace_table(rows: DataFrame, name: str) -> None:
-    """Create or replace a catalog table.
-
-    Dated rows are clustered rather than partitioned by their raw date, since a partition column would turn
-    empty text into null. Date filters still skip the other days, by the files' statistics.
-    """
-    if "date" in rows.columns:
-        rows = rows.hint("rebalance", "date").sortWithinPartitions("date")
-    rows.write.format("parquet").mode("overwrite").saveAsTable(name)
-
-
 def store_typed_actions(raw: DataFrame, store: ParquetStore) -> ParquetTable:
     """Write valid actions typed, replacing the folder of each date that occurs, and set the others aside."""
     actions = normalize_actions(raw)

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators import categories, cohorts, pages, regions, sampling, sessions
-from shoptrail.operators.mentions import CATEGORY_COLUMNS
+from shoptrail.operators.mentions import CATEGORY_COLUMNS, COUNTS
 from shoptrail.sinks.tables import ReportRun, Store
 from shoptrail.sources.actions import Period
 from shoptrail.sources.shop import Shop
 from shoptrail.sources.tasks import Task
-from shoptrail.workspace import cached, materialize, run_together
+from shoptrail.workspace import Scratch, cached, run_together
 
 SESSION_STAT = "session_stat"
 SESSION_SAMPLE = "session_random_extract"
@@ -31,20 +31,21 @@ def run_session_report(
     """
     task, run = Task.from_json(shop.spark, parameters), ReportRun(store)
     actions = shop.actions(task.period)
-    known, _ = run_together(
-        shop.spark,
-        lambda: materialize(cohorts.mark_cohort(actions, shop.users(), task).drop(*sessions.USER_TRAITS), "sessions"),
-        lambda: _append_rejects(run, shop, task.period),
-    )
-    cohort = known.where("in_cohort")
-    category_counts = categories.cohort_category_counts(shop.actions(task.period, having=CATEGORY_COLUMNS), cohort)
-    no_task_id = F.lit(None).cast("long").alias("task_id")
-    run_together(
-        shop.spark,
-        lambda: run.append(SESSION_STAT, sessions.distribution(cohort).select(no_task_id, "*")),
-        lambda: _append_sample(run, actions, known, budget, seed),
-        lambda: _append_rankings(run, category_counts),
-    )
+    with Scratch(shop.spark, "session-report") as scratch:
+        digest, _ = run_together(
+            shop.spark,
+            lambda: scratch.table(cohorts.session_digest(actions, task)),
+            lambda: _append_rejects(run, shop, task.period),
+        )
+        known = scratch.table(cohorts.mark_cohort(digest, shop.users(), task).drop(*sessions.USER_TRAITS))
+        cohort = known.where("in_cohort")
+        category_counts = digest.where(F.isnotnull("category_id")).select("session_id", "category_id", *COUNTS)
+        run_together(
+            shop.spark,
+            lambda: run.append(SESSION_STAT, _without_task_id(sessions.distribution(cohort))),
+            lambda: _append_sample(run, actions, sampling.draw_sessions(known, budget, seed)),
+            lambda: _append_rankings(run, category_counts.join(cohort, "session_id", "left_semi")),
+        )
     return run
 
 
@@ -73,12 +74,25 @@ def run_requested_session_reports(shop: Shop, store: Store) -> ReportRun:
     return run
 
 
-def _append_sample(run: ReportRun, actions: DataFrame, population: DataFrame, budget: int, seed: int) -> None:
-    """Draw from ``population``, and append a summary and all the actions of each drawn session."""
-    with (
-        cached(sampling.draw_sessions(population, budget, seed)) as drawn,
-        cached(sampling.drawn_actions(actions, drawn, budget)) as their_actions,
-    ):
+def run_requested_rankings(shop: Shop, store: Store) -> ReportRun:
+    """Report the best categories of every runnable task's cohort, and the sessions that clicked them most."""
+    (tasks, period), run = cohorts.runnable_tasks(shop.tasks()), ReportRun(store)
+    members = cohorts.task_cohorts(shop.actions(period), shop.users(), tasks)
+    with Scratch(shop.spark, "task-rankings") as scratch:
+        counts = scratch.table(categories.task_category_counts(shop.actions(period, having=CATEGORY_COLUMNS), members))
+        run.append(TOP_CATEGORIES, categories.top_categories_per_task(counts))
+        run.append(TOP_SESSIONS, categories.top_sessions_per_task(counts, run.read(TOP_CATEGORIES)))
+    return run
+
+
+def _without_task_id(report: DataFrame) -> DataFrame:
+    """A task that is given as parameters has no id, unlike those of the task table, whose reports it joins."""
+    return report.select(F.lit(None).cast("long").alias("task_id"), "*")
+
+
+def _append_sample(run: ReportRun, actions: DataFrame, drawn: DataFrame) -> None:
+    """Append a summary and all the actions of each drawn session."""
+    with cached(sampling.drawn_actions(actions, drawn)) as their_actions:
         run_together(
             actions.sparkSession,
             lambda: run.append(SESSION_DETAIL, sampling.session_details(their_actions)),
@@ -88,9 +102,9 @@ def _append_sample(run: ReportRun, actions: DataFrame, population: DataFrame, bu
 
 def _append_rankings(run: ReportRun, category_counts: DataFrame) -> None:
     with cached(category_counts):
-        run.append(TOP_CATEGORIES, categories.top_categories(category_counts))
+        run.append(TOP_CATEGORIES, _without_task_id(categories.top_categories(category_counts)))
         clicks = categories.clicks_on_top_categories(category_counts, run.read(TOP_CATEGORIES))
-        run.append(TOP_SESSIONS, categories.top_sessions(clicks))
+        run.append(TOP_SESSIONS, _without_task_id(categories.top_sessions(clicks)))
 
 
 def _run_with_rejects(shop: Shop, store: Store, period: Period, name: str, report: DataFrame) -> ReportRun:

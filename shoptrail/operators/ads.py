@@ -12,7 +12,6 @@ from shoptrail.sources.actions import is_payment
 from shoptrail.workspace import materialize
 
 TOP_ADS = 3
-STREAM_SHARDS = 16
 USER_KEY = ("click_date", "user_id", "ad_id")
 CITY_KEY = ("click_date", "province", "city", "ad_id")
 MINUTE_KEY = ("click_date", "minute_start", "ad_id")
@@ -30,18 +29,6 @@ def drop_blacklisted(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
     return clicks.join(listed, F.bitwise_not("user_id") == F.col("complement"), "left_anti")
 
 
-def drop_blacklisted_statically(clicks: DataFrame, blacklist: DataFrame, max_broadcast: int = 5_000_000) -> DataFrame:
-    """`drop_blacklisted` for stateful streams, which run without adaptive execution.
-
-    The list is broadcast if it is counted to be short. Otherwise the join is salted by message id.
-    """
-    if blacklist.count() <= max_broadcast:
-        return drop_blacklisted(clicks, F.broadcast(blacklist))
-    dealt = clicks.withColumn("shard", F.pmod(F.hash("message_id"), F.lit(STREAM_SHARDS)))
-    copies = blacklist.select("user_id", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SHARDS - 1))).alias("shard"))
-    return dealt.join(copies.hint("merge"), ["user_id", "shard"], "left_anti").select(clicks.columns)
-
-
 def mark_banned(per_user: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Add ``banned`` to rows that are already aggregated by user."""
     listed = blacklist.select("user_id").distinct().withColumn("banned", F.lit(True))

@@ -47,15 +47,29 @@ def top_sessions(category_clicks: DataFrame, n: int = TOP_SESSIONS) -> DataFrame
     return ranked.select("category_id", "ranking", "session_id", "click_count")
 
 
-def top_categories_per_task(actions: DataFrame, cohorts: DataFrame, n: int = TOP_CATEGORIES) -> DataFrame:
-    """The best categories of every task's cohort, each counted within the task's own period."""
+def task_category_counts(actions: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """The three counts per task, cohort session, category and filing day within the task's own period."""
     members = cohorts.select("task_id", "session_id", "task.start_date", "task.end_date")
     counts = session_category_counts(actions, "filed_date").join(members, "session_id")
     in_period = counts.where(F.col("filed_date").between(F.col("start_date"), F.col("end_date")))
-    totals = in_period.groupBy("task_id", "category_id").agg(*summed_counts())
+    return in_period.select("task_id", "session_id", "category_id", *COUNTS)
+
+
+def top_categories_per_task(task_counts: DataFrame, n: int = TOP_CATEGORIES) -> DataFrame:
+    """The best categories of every task's cohort."""
+    totals = task_counts.groupBy("task_id", "category_id").agg(*summed_counts())
     return top_n(totals, ["task_id"], _best_first(), n).select("task_id", "ranking", "category_id", *COUNTS)
 
 
+def top_sessions_per_task(task_counts: DataFrame, top: DataFrame, n: int = TOP_SESSIONS) -> DataFrame:
+    """For each task's categories in ``top``, the sessions of its cohort that clicked them most."""
+    group = ["task_id", "category_id"]
+    wanted = task_counts.where(F.col("click_count") > 0).join(top.select(group), group, "left_semi")
+    clicks = wanted.groupBy(*group, "session_id").agg(F.sum("click_count").alias("click_count"))
+    ranked = top_n(clicks, group, [F.desc("click_count"), "session_id"], n)
+    return ranked.select(*group, "ranking", "session_id", "click_count")
+
+
 def daily_category_counts(actions: DataFrame) -> DataFrame:
     """The three counts per category and day on which the actions happened."""
     return count_mentions(category_mentions(actions), utc_day("action_time").alias("action_date"), "category_id")

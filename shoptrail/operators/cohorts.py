@@ -1,11 +1,14 @@
 """Cohorts: the sessions that meet a task's conditions on the user and on what the session did."""
 
 from datetime import date
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.conditions import equals, in_list, in_range, overlaps
+from shoptrail.operators.mentions import actions_and_category_mentions, mention_counts
 from shoptrail.operators.sessions import summarize_sessions, visit_length, with_users
 from shoptrail.operators.skew import salted_join
 from shoptrail.sources.actions import Period
@@ -23,26 +26,36 @@ def user_qualifies(task: Column) -> Column:
     )
 
 
-def mark_cohort(actions: DataFrame, users: DataFrame, task: Task) -> DataFrame:
-    """The sessions of known users, with ``in_cohort`` telling whether they meet every condition.
+def select_cohort(actions: DataFrame, users: DataFrame, task: Task) -> DataFrame:
+    """The summaries of the task's cohort. ``actions`` are those of the task's period."""
+    return _marked(summarize_sessions(actions, **_deeds(task)), users, task).where("in_cohort").drop("in_cohort")
 
-    The keyword and category conditions are settled during aggregation, so no session's lists are gathered.
-    """
-    wanted = task.as_column()
-    deeds = {}
-    if task.keywords:
-        deeds["searched"] = F.bool_or(in_list(F.col("search_keyword"), wanted["keywords"]))
-    if task.category_ids:
-        deeds["clicked"] = F.bool_or(in_list(F.col("click_category_id"), wanted["category_ids"]))
-    qualifies = user_qualifies(wanted)
-    for deed in deeds:
-        qualifies &= F.col(deed)
-    return with_users(summarize_sessions(actions, **deeds), users).withColumn("in_cohort", qualifies).drop(*deeds)
 
+def session_digest(actions: DataFrame, task: Task) -> DataFrame:
+    """One pass that serves both `mark_cohort` and the category reports: a row per session and category, or none."""
+    return (
+        actions_and_category_mentions(actions)
+        .groupBy("session_id", "category_id")
+        .agg(
+            F.min("user_id").alias("user_id"),
+            F.min("action_time").alias("start_time"),
+            F.max("action_time").alias("end_time"),
+            *mention_counts(),
+            *(deed.alias(name) for name, deed in _deeds(task).items()),
+        )
+    )
 
-def select_cohort(actions: DataFrame, users: DataFrame, task: Task) -> DataFrame:
-    """The summaries of the task's cohort. ``actions`` are those of the task's period."""
-    return mark_cohort(actions, users, task).where("in_cohort").drop("in_cohort")
+
+def mark_cohort(digest: DataFrame, users: DataFrame, task: Task) -> DataFrame:
+    """The sessions of known users in a `session_digest`, with ``in_cohort`` for those that meet every condition."""
+    sessions = digest.groupBy("session_id").agg(
+        F.min("user_id").alias("user_id"),
+        F.min("start_time").alias("start_time"),
+        F.max("end_time").alias("end_time"),
+        F.sum("click_count").alias("step_length"),
+        *(F.bool_or(name).alias(name) for name in _deeds(task)),
+    )
+    return _marked(sessions.withColumn("visit_length", visit_length()), users, task)
 
 
 def actions_of(actions: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -108,6 +121,21 @@ def task_cohorts(actions: DataFrame, users: DataFrame, tasks: DataFrame) -> Data
     return with_users(sessions, users).join(tasks, "task_id").where(user_qualifies(F.col("task")))
 
 
+def _deeds(task: Task) -> dict[str, Column]:
+    """The task's keyword and category conditions as aggregates, so that no session's lists are gathered."""
+    wanted, deeds = task.as_column(), {}
+    if task.keywords:
+        deeds["searched"] = F.bool_or(in_list(F.col("search_keyword"), wanted["keywords"]))
+    if task.category_ids:
+        deeds["clicked"] = F.bool_or(in_list(F.col("click_category_id"), wanted["category_ids"]))
+    return deeds
+
+
+def _marked(sessions: DataFrame, users: DataFrame, task: Task) -> DataFrame:
+    qualifies = reduce(and_, map(F.col, _deeds(task)), user_qualifies(task.as_column()))
+    return with_users(sessions, users).withColumn("in_cohort", qualifies).drop(*_deeds(task))
+
+
 def _blank_unless_asked(actions: DataFrame, column: str, tasks: DataFrame, parameter: str) -> DataFrame:
     asked = tasks.select(F.explode(parameter).alias("_asked")).distinct()
     return (

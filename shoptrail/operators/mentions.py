@@ -11,17 +11,26 @@ PRODUCT_COLUMNS = ("click_product_id", "order_product_ids", "pay_product_ids")
 
 def category_mentions(actions: DataFrame) -> DataFrame:
     """Add ``category_id`` and ``kind``. An id that a list repeats gives a row each time."""
-    return _mentions(actions, "category_id", *CATEGORY_COLUMNS)
+    return actions_and_category_mentions(actions).where(F.isnotnull("category_id"))
+
+
+def actions_and_category_mentions(actions: DataFrame) -> DataFrame:
+    """`category_mentions`, but with one row of the kind "click" for every action, if need be without a category."""
+    return _places(actions, "category_id", *CATEGORY_COLUMNS)
 
 
 def product_mentions(actions: DataFrame) -> DataFrame:
     """Add ``product_id`` and ``kind``. An id that a list repeats gives a row each time."""
-    return _mentions(actions, "product_id", *PRODUCT_COLUMNS)
+    return _places(actions, "product_id", *PRODUCT_COLUMNS).where(F.isnotnull("product_id"))
 
 
 def count_mentions(mentions: DataFrame, *by: Column | str) -> DataFrame:
     """Click, order and payment counts side by side, from one pass."""
-    return mentions.groupBy(*by).agg(*(F.count_if(F.col("kind") == kind).alias(f"{kind}_count") for kind in KINDS))
+    return mentions.groupBy(*by).agg(*mention_counts())
+
+
+def mention_counts() -> list[Column]:
+    return [F.count_if(F.col("kind") == kind).alias(f"{kind}_count") for kind in KINDS]
 
 
 def summed_counts() -> list[Column]:
@@ -29,8 +38,8 @@ def summed_counts() -> list[Column]:
     return [F.sum(name).alias(name) for name in COUNTS]
 
 
-def _mentions(actions: DataFrame, name: str, clicked: str, ordered: str, paid: str) -> DataFrame:
+def _places(actions: DataFrame, name: str, clicked: str, ordered: str, paid: str) -> DataFrame:
     place = F.col("_place")
     ids = F.posexplode(F.concat(F.array(clicked), ordered, paid)).alias("_place", name)
     kind = F.when(place == 0, "click").when(place <= F.size(ordered), "order").otherwise("pay")
-    return actions.select("*", ids).where(F.col(name).isNotNull()).withColumn("kind", kind).drop("_place")
+    return actions.select("*", ids).withColumn("kind", kind).drop("_place")

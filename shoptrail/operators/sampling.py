@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import whole_quotient
-from shoptrail.functions.text import is_any_of
 from shoptrail.functions.times import utc_day, utc_hour
 from shoptrail.operators.ranking import top_n
 from shoptrail.operators.sessions import describe_sessions
@@ -13,7 +12,6 @@ from shoptrail.workspace import materialize
 
 BUDGET = 1000
 SEED = 0
-MAX_LISTED_SESSIONS = 2000
 START_HOUR = ["start_date", "start_hour"]
 
 
@@ -49,18 +47,12 @@ def draw_sessions(sessions: DataFrame, budget: int = BUDGET, seed: int = SEED) -
     lottery = [F.xxhash64(F.lit(seed), "session_id"), "session_id"]
     leaders = top_n(_with_start_hour(sessions), START_HOUR, lottery, largest)
     drawn = leaders.join(quotas, START_HOUR).where(F.col("ranking") <= F.col("quota"))
-    return drawn.select(*START_HOUR, F.col("ranking").alias("draw_no"), "session_id")
+    return materialize(drawn.select(*START_HOUR, F.col("ranking").alias("draw_no"), "session_id"), "sample")
 
 
-def drawn_actions(actions: DataFrame, drawn: DataFrame, budget: int = BUDGET) -> DataFrame:
-    """The actions of the drawn sessions, which number at most ``budget``.
-
-    The ids of a small sample become a filter, by which the scan can skip most of the log. Others are joined.
-    """
-    ids = drawn.select("session_id")
-    if budget > MAX_LISTED_SESSIONS:
-        return actions.join(ids, "session_id", "left_semi").select(actions.columns)
-    return actions.where(is_any_of("session_id", [session for (session,) in ids.collect()]))
+def drawn_actions(actions: DataFrame, drawn: DataFrame) -> DataFrame:
+    """The actions of the drawn sessions. These are stored, so Spark sees that they are few and moves no action."""
+    return actions.join(drawn.select("session_id"), "session_id", "left_semi").select(actions.columns)
 
 
 def describe_sample(drawn: DataFrame, their_actions: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators import ads, sketches
 from shoptrail.sinks import ad_tables
+from shoptrail.sinks.journal import JournalStore
 from shoptrail.sinks.parquet import ParquetStore
-from shoptrail.sinks.tables import Layout, Table
+from shoptrail.sinks.tables import KeyedTable, Layout, Load
 from shoptrail.sources.shop import Shop
 from shoptrail.workspace import materialize
 
@@ -25,10 +26,10 @@ def unbanned_clicks(shop: Shop) -> DataFrame:
     return ads.drop_blacklisted(shop.ad_clicks(), shop.blacklist())
 
 
-def drop_blacklisted(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_blacklisted(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the clicks of users who are not banned, and report what each ad kept and lost per day."""
     shop = Shop(spark, data_dir)
-    _new_table(ad_tables.CLICKS, unbanned_clicks(shop))
+    ParquetStore.at(spark, output, "accepted-clicks").table(ad_tables.CLICKS).replace_partitions(unbanned_clicks(shop))
     return ads.blacklist_losses(shop.ad_clicks(), shop.blacklist())
 
 
@@ -52,21 +53,21 @@ def province_top_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     return ads.province_top_ads(_city_counts(Shop(spark, data_dir)))
 
 
-def upsert_add_user_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_add_user_clicks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add the log to a copy of the stored per-user totals, offer it again as a retry would, and read it back."""
     stored = Shop(spark, data_dir).stored_user_clicks()
-    totals = _new_table(ad_tables.USER_CLICKS, stored)
+    totals = _working_copy(ad_tables.USER_CLICKS, stored, output)
     delivery = user_ad_daily_clicks(spark, data_dir)
-    totals.add(delivery, "whole-log")
-    totals.add(delivery, "whole-log")
+    totals.add(delivery, Load("whole-log"))
+    totals.add(delivery, Load("whole-log"))
     return ads.with_previous_totals(totals.read(), stored).select(*ads.USER_KEY, "previous_count", "click_count")
 
 
-def upsert_overwrite_ad_stat(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_overwrite_ad_stat(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Republish recounted city totals into a copy of the stored report, and tell what became of each key."""
     shop, key = Shop(spark, data_dir), list(ads.CITY_KEY)
     stored, recount = shop.stored_city_clicks(), materialize(_city_counts(shop), "city-counts")
-    report = _new_table(ad_tables.CITY_CLICKS, stored)
+    report = _working_copy(ad_tables.CITY_CLICKS, stored, output)
     report.upsert(recount)
     outcome = (
         F.when(F.col("before").isNull(), "inserted")
@@ -81,12 +82,12 @@ def upsert_overwrite_ad_stat(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def replace_province_top_ads(spark: SparkSession, data_dir: str) -> DataFrame:
+def replace_province_top_ads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish top ads from the stored counts, then replace each day and province that the log has clicks for."""
     shop = Shop(spark, data_dir)
     published = ads.province_top_ads(shop.stored_city_clicks()).withColumn("origin", F.lit("stored"))
     refreshed = ads.province_top_ads(_city_counts(shop)).withColumn("origin", F.lit("log"))
-    top_ads = _new_table(TOP_ADS_WITH_ORIGIN, published)
+    top_ads = _working_copy(TOP_ADS_WITH_ORIGIN, published, output)
     top_ads.replace_groups(refreshed, ads.PROVINCE_DAY)
     return top_ads.read()
 
@@ -113,9 +114,10 @@ def ad_payment_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return ads.attribute_payments(unbanned_clicks(shop), shop.actions(having=["pay_product_ids"]))
 
 
-def approx_ad_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_ad_reach(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a summary of each ad's users per day, and estimate its daily and cumulative reach from those."""
-    audiences = _new_table(AD_AUDIENCES, sketches.daily_ad_audiences(unbanned_clicks(Shop(spark, data_dir))))
+    audiences = ParquetStore.at(spark, output, "ad-audiences").table(AD_AUDIENCES)
+    audiences.replace_partitions(sketches.daily_ad_audiences(unbanned_clicks(Shop(spark, data_dir))))
     return sketches.ad_reach(audiences.read())
 
 
@@ -123,7 +125,7 @@ def _city_counts(shop: Shop) -> DataFrame:
     return ads.count_clicks(unbanned_clicks(shop), ads.CITY_KEY)
 
 
-def _new_table(layout: Layout, rows: DataFrame) -> Table:
-    table = ParquetStore.fresh(rows.sparkSession, "ad-tables").table(layout)
-    table.append(rows)
+def _working_copy(layout: Layout, rows: DataFrame, output: str | None) -> KeyedTable:
+    table = JournalStore.at(rows.sparkSession, output, "ad-tables").table(layout)
+    table.append(rows, Load("copy"))
     return table

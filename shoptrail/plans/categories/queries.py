@@ -64,10 +64,10 @@ def approx_category_audience_overlap(spark: SparkSession, data_dir: str) -> Data
     return sketches.category_audience_overlap(Shop(spark, data_dir).actions(having=["click_category_id"]))
 
 
-def late_action_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_action_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build daily category counts up to the night before, take in the newest load, and mark the days it touched."""
     shop = Shop(spark, data_dir)
-    counts = DailyCategoryTable(ParquetStore.fresh(spark, "daily-categories"))
+    counts = DailyCategoryTable(ParquetStore.at(spark, output, "daily-categories"))
     newest = next((day for day in reversed(shop.filing_days()) if not shop.actions(Period(day, day)).isEmpty()), None)
     touched = []
     if newest:

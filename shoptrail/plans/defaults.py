@@ -14,6 +14,8 @@ MONTHLY_PARAMETERS = """{
     "targetPageFlow": "1,2,3,4,5,6,7"
 }"""
 
+SHOP_ZONE = "+08:00"
+
 # Models learn from what happened before this instant and are judged on the rest.
 TRAINING_CUTOFF = datetime(2018, 6, 25, tzinfo=UTC)
 FORECAST_DAY = date(2018, 6, 30)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators import ads, fraud
 from shoptrail.plans.ads.queries import unbanned_clicks
-from shoptrail.sinks.parquet import ParquetStore
-from shoptrail.sinks.tables import Layout
+from shoptrail.sinks.journal import JournalStore
+from shoptrail.sinks.tables import Layout, Load
 from shoptrail.sources import schemas
 from shoptrail.sources.shop import Shop
 from shoptrail.workspace import materialize
@@ -16,12 +16,12 @@ from shoptrail.workspace import materialize
 PLAIN_BLACKLIST = Layout(schemas.BLACKLIST, schemas.SCHEMAS[schemas.BLACKLIST], keys=("user_id",))
 
 
-def click_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
+def click_offenders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The users over the daily limit. Those not yet listed are appended to a copy of the blacklist, once."""
     shop = Shop(spark, data_dir)
     offenders = materialize(fraud.daily_offenders(ads.count_clicks(shop.ad_clicks(), ads.USER_KEY)), "offenders")
-    blacklist = ParquetStore.fresh(spark, "blacklist").table(PLAIN_BLACKLIST)
-    blacklist.append(shop.blacklist())
+    blacklist = JournalStore.at(spark, output, "blacklist").table(PLAIN_BLACKLIST)
+    blacklist.append(shop.blacklist(), Load("copy"))
     blacklist.insert_new(offenders)
     return ads.mark_banned(offenders, shop.blacklist()).withColumn("newly_listed", ~F.col("banned")).drop("banned")
 

@@ -1,28 +1,61 @@
-"""Loading, typing, de-duplicating and auditing the input tables."""
+"""Loading, typing, cleaning and auditing the input tables."""
 
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoptrail.jobs import ingest
+from shoptrail.jobs import crawlers, erasure, figures, ingest, reports
+from shoptrail.jobs.warehouse import Warehouse
 from shoptrail.operators import quality
-from shoptrail.plans.defaults import MONTHLY_TASK
+from shoptrail.plans.defaults import MONTHLY_PARAMETERS, MONTHLY_TASK
 from shoptrail.sinks import ad_tables
 from shoptrail.sinks.parquet import ParquetStore
 from shoptrail.sources import schemas
 from shoptrail.sources.actions import Period, with_lists_as_text
 from shoptrail.sources.ad_log import rejected_messages
 from shoptrail.sources.shop import CATALOG_TABLES, Shop
-from shoptrail.workspace import new_folder
+from shoptrail.workspace import output_place, run_together
+
+
+def warehouse_load_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the raw files into a warehouse twice, and profile its tables to show that a load replaces."""
+    files, warehouse = Shop(spark, data_dir), Warehouse(spark, output_place(spark, output, "warehouse"))
+    warehouse.load(files)
+    loaded = warehouse.load(files)
+    return reduce(DataFrame.union, (quality.profile_columns(name, loaded.raw(name)) for name in CATALOG_TABLES))
+
+
+def warehouse_reports_job(
+    spark: SparkSession, data_dir: str, parameters: str = MONTHLY_PARAMETERS, output: str | None = None
+) -> DataFrame:
+    """Load the warehouse, run the three report jobs on its tables, and return the figures that they stored."""
+    store = ParquetStore.for_reports(spark, output)
+    location = store.folder / "warehouse" if output else output_place(spark, None, "warehouse")
+    Warehouse(spark, location).load(Shop(spark, data_dir))
+    shop = Warehouse(spark, location).open(data_dir)
+    stored = run_together(
+        spark,
+        lambda: figures.session_figures(reports.run_session_report(shop, store, parameters)),
+        lambda: figures.conversion_figures(reports.run_page_conversion(shop, store, parameters)),
+        lambda: figures.area_figures(reports.run_area_top_products(shop, store, parameters)),
+    )
+    sizes = [
+        shop.raw(name).select(F.lit("warehouse"), F.lit(name), F.lit("rows"), F.count("*").cast("double"))
+        for name in CATALOG_TABLES
+    ]
+    return reduce(DataFrame.union, [*(part.drop("run_id") for part in stored), *sizes])
+
+
+def crawler_filter_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the action log without crawlers' sessions, which go to quarantine, and return each session's verdict."""
+    raw = Shop(spark, data_dir).raw(schemas.ACTIONS)
+    return crawlers.filter_crawlers(raw, output_place(spark, output, "clean-log"))
 
 
-def warehouse_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the raw files into a new database twice, and profile its tables to show that a load replaces."""
-    database, location = f"shoptrail_{uuid.uuid4().hex}", new_folder(spark, "warehouse")
-    ingest.load_warehouse(Shop(spark, data_dir), database, location)
-    warehouse = ingest.load_warehouse(Shop(spark, data_dir), database, location)
-    return reduce(DataFrame.union, (quality.profile_columns(name, warehouse.raw(name)) for name in CATALOG_TABLES))
+def account_erasure_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Erase closed accounts from working copies of the two logs and the click totals, and report what went."""
+    return erasure.erase_closed_accounts(Shop(spark, data_dir), output_place(spark, output, "erasure"))
 
 
 def scan_actions(spark: SparkSession, data_dir: str, period: Period = MONTHLY_TASK.period) -> DataFrame:
@@ -30,22 +63,22 @@ def scan_actions(spark: SparkSession, data_dir: str, period: Period = MONTHLY_TA
     return with_lists_as_text(Shop(spark, data_dir).actions(period))
 
 
-def normalize_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_actions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the action log typed and by date, with invalid rows set aside, and return what was stored."""
     raw = Shop(spark, data_dir).raw(schemas.ACTIONS)
-    return with_lists_as_text(ingest.store_typed_actions(raw, ParquetStore.fresh(spark, "typed-actions")).read())
+    return with_lists_as_text(ingest.store_typed_actions(raw, ParquetStore.at(spark, output, "typed-actions")).read())
 
 
-def dedupe_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_actions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the action log without rows that were delivered twice, and report each day's excess."""
     raw = Shop(spark, data_dir).raw(schemas.ACTIONS)
-    return ingest.store_distinct_actions(raw, ParquetStore.fresh(spark, "distinct-actions"))
+    return ingest.store_distinct_actions(raw, ParquetStore.at(spark, output, "distinct-actions"))
 
 
-def decode_ad_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_ad_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The ad log as typed clicks. Malformed messages are written to a rejects table with a reason."""
-    shop = Shop(spark, data_dir)
-    ParquetStore.fresh(spark, "ad-log").table(ad_tables.REJECTED_MESSAGES).append(rejected_messages(shop.ad_log()))
+    shop, rejects = Shop(spark, data_dir), ParquetStore.at(spark, output, "ad-log").table(ad_tables.REJECTED_MESSAGES)
+    rejects.replace_partitions(rejected_messages(shop.ad_log()))
     return shop.ad_clicks().drop("arrival_time")
 
 

@@ -23,9 +23,11 @@ def page_conversion(spark: SparkSession, data_dir: str, task: Task = MONTHLY_TAS
     return pages.flow_conversion(Shop(spark, data_dir).actions(task.period), task.page_flow)
 
 
-def page_conversion_job(spark: SparkSession, data_dir: str, parameters: str = MONTHLY_PARAMETERS) -> DataFrame:
+def page_conversion_job(
+    spark: SparkSession, data_dir: str, parameters: str = MONTHLY_PARAMETERS, output: str | None = None
+) -> DataFrame:
     """Run the page-flow job and return the rows that it appended."""
-    run = reports.run_page_conversion(Shop(spark, data_dir), ParquetStore.for_reports(spark), parameters)
+    run = reports.run_page_conversion(Shop(spark, data_dir), ParquetStore.for_reports(spark, output), parameters)
     return run.read(reports.PAGE_CONVERSION)
 
 

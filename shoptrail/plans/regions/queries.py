@@ -36,9 +36,11 @@ def area_top_products(spark: SparkSession, data_dir: str, task: Task = MONTHLY_T
     return regions.top_products(clicks, shop.products())
 
 
-def area_top_products_job(spark: SparkSession, data_dir: str, parameters: str = MONTHLY_PARAMETERS) -> DataFrame:
+def area_top_products_job(
+    spark: SparkSession, data_dir: str, parameters: str = MONTHLY_PARAMETERS, output: str | None = None
+) -> DataFrame:
     """Run the regional job and return the rows that it appended."""
-    run = reports.run_area_top_products(Shop(spark, data_dir), ParquetStore.for_reports(spark), parameters)
+    run = reports.run_area_top_products(Shop(spark, data_dir), ParquetStore.for_reports(spark, output), parameters)
     return run.read(reports.AREA_TOP_PRODUCTS)
 
 

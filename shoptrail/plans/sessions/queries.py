@@ -1,22 +1,19 @@
 """What sessions look like, for everybody or for a task's cohort."""
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.buckets import SESSION_BUCKETS
-from shoptrail.jobs import reports
+from shoptrail.jobs import figures, reports
 from shoptrail.jobs.incremental import SessionTable
 from shoptrail.operators import cohorts, sampling, sessions
-from shoptrail.operators.mentions import COUNTS
 from shoptrail.plans.defaults import MONTHLY_PARAMETERS, MONTHLY_TASK
 from shoptrail.sinks.parquet import ParquetStore
 from shoptrail.sinks.tables import ReportRun
 from shoptrail.sources.actions import is_payment
 from shoptrail.sources.shop import Shop
 from shoptrail.sources.tasks import Task
-from shoptrail.workspace import materialize
+from shoptrail.workspace import materialize, output_place
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,12 +64,14 @@ def demographic_session_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.demographic_cube(summaries, shop.users())
 
 
-def cohort_actions(spark: SparkSession, data_dir: str, task: Task = MONTHLY_TASK) -> DataFrame:
-    """Export every action of the cohort's sessions in full, and return the export's main columns."""
-    shop = Shop(spark, data_dir)
+def cohort_actions(
+    spark: SparkSession, data_dir: str, task: Task = MONTHLY_TASK, output: str | None = None
+) -> DataFrame:
+    """Export every action of the cohort's sessions in full to a new folder, and return the main columns."""
+    shop, export = Shop(spark, data_dir), output_place(spark, output, "cohort-actions")
     cohort = materialize(_cohort(shop, task).select("session_id", "user_id", "step_length"), "cohort")
-    export = materialize(cohorts.actions_of(shop.actions(task.period), cohort), "cohort-actions")
-    return export.select(
+    cohorts.actions_of(shop.actions(task.period), cohort).write.parquet(export)
+    return spark.read.parquet(export).select(
         "session_id", "session_user_id", "user_id", "action_time", "page_id", "click_category_id", "click_product_id"
     )
 
@@ -93,46 +92,32 @@ def sample_sessions(spark: SparkSession, data_dir: str, task: Task = MONTHLY_TAS
     return sampling.describe_sample(drawn, sampling.drawn_actions(Shop(spark, data_dir).actions(task.period), drawn))
 
 
-def sampled_session_details(spark: SparkSession, data_dir: str, task: Task = MONTHLY_TASK) -> DataFrame:
+def sampled_session_details(
+    spark: SparkSession, data_dir: str, task: Task = MONTHLY_TASK, output: str | None = None
+) -> DataFrame:
     """Append every action of the sampled sessions to the session detail table, and return this run's rows."""
     drawn = sampling.draw_sessions(_population(spark, data_dir, task))
     their_actions = sampling.drawn_actions(Shop(spark, data_dir).actions(task.period), drawn)
-    run = ReportRun(ParquetStore.for_reports(spark))
+    run = ReportRun(ParquetStore.for_reports(spark, output))
     run.append(reports.SESSION_DETAIL, sampling.session_details(their_actions))
     return run.read(reports.SESSION_DETAIL).drop("run_id")
 
 
-def session_report_job(spark: SparkSession, data_dir: str, parameters: str = MONTHLY_PARAMETERS) -> DataFrame:
+def session_report_job(
+    spark: SparkSession, data_dir: str, parameters: str = MONTHLY_PARAMETERS, output: str | None = None
+) -> DataFrame:
     """Run the session job and return what it wrote, as one row per report, item and metric."""
-    run = reports.run_session_report(Shop(spark, data_dir), ParquetStore.for_reports(spark), parameters)
-    sampled = (
-        run.read(reports.SESSION_SAMPLE)
-        .groupBy("run_id", *sampling.START_HOUR)
-        .agg(F.count("*").alias("sessions"))
-    )
-    hour = F.format_string("%s %02d", F.col("start_date").cast("string"), "start_hour")
-    ratios = [f"{bucket.name}_ratio" for bucket in SESSION_BUCKETS]
-
-    def figures(report: str, item: Column, metrics: list[str], rows: DataFrame | None = None) -> DataFrame:
-        ids = ["run_id", F.lit(report).alias("report"), item.cast("string").alias("item")]
-        values = [F.col(metric).cast("double").alias(metric) for metric in metrics]
-        wide = (run.read(report) if rows is None else rows).select(*ids, *values)
-        return wide.unpivot(["run_id", "report", "item"], metrics, "metric", "figure")
-
-    parts = [
-        figures(reports.SESSION_STAT, F.lit("all"), ["session_count", *ratios]),
-        figures(reports.SESSION_SAMPLE, hour, ["sessions"], sampled),
-        figures(reports.TOP_CATEGORIES, F.col("category_id"), list(COUNTS)),
-        figures(reports.TOP_SESSIONS, F.concat_ws(":", "category_id", "session_id"), ["click_count"]),
-    ]
-    return reduce(DataFrame.union, parts)
+    store = ParquetStore.for_reports(spark, output)
+    return figures.session_figures(reports.run_session_report(Shop(spark, data_dir), store, parameters))
 
 
-def incremental_session_merge(spark: SparkSession, data_dir: str, loads: int = 3) -> DataFrame:
+def incremental_session_merge(
+    spark: SparkSession, data_dir: str, loads: int = 3, output: str | None = None
+) -> DataFrame:
     """Build the session table from successive loads of whole filing days, and return it."""
     shop = Shop(spark, data_dir)
     days = shop.filing_days()
-    table = SessionTable(ParquetStore.fresh(spark, "session-table"))
+    table = SessionTable(ParquetStore.at(spark, output, "session-table"))
     table.catch_up(shop, [days[(len(days) * load - 1) // loads] for load in range(1, loads + 1)] if days else [])
     return table.sessions()
 

@@ -1,139 +1,187 @@
-"""The streaming jobs run over a stored log, in several batches. Bans need it in order of arrival; the rest do not."""
+"""The streaming jobs, run over a stored log until they have caught up.
+
+Each keeps its tables and its checkpoint in the folder ``output``. Given the same folder again, it resumes there
+and reads only the files that are new. Without one, it starts afresh in the output folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.operators import ads
-from shoptrail.plans.defaults import PURCHASE_FLOW
+from shoptrail.plans.defaults import PURCHASE_FLOW, SHOP_ZONE
 from shoptrail.sinks.jdbc import JdbcStore
-from shoptrail.sinks.parquet import ParquetStore
+from shoptrail.sinks.journal import JournalStore
 from shoptrail.sources.schemas import ACTIONS, AD_LOG
 from shoptrail.sources.shop import Shop
-from shoptrail.sources.streams import Replay
+from shoptrail.sources.streams import deliveries, stored_stream
 from shoptrail.streaming.actions import AreaTopProductsJob, PageConversionJob, SessionSummaryJob
 from shoptrail.streaming.ad_clicks import AdLogArchive, ClickBurstsJob, ClickPaymentsJob, DistinctClicksJob
 from shoptrail.streaming.ad_counts import CityClicksJob, MinuteTrendJob, ProvinceTopAdsJob, SlidingHourJob
 from shoptrail.streaming.ad_job import LIVE_INTERVAL, AdJob, rehearse_recovery
+from shoptrail.streaming.base import StreamJob
 from shoptrail.streaming.blacklist import BlacklistJob
-from shoptrail.workspace import new_folder
 
 
-def ad_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+class _Run:
+    """The inputs of a streaming query, and the places of its tables and its checkpoint."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, output: str | None, purpose: str):
+        self.shop = Shop(spark, data_dir)
+        self.store = JournalStore.at(spark, output, purpose)
+        self.checkpoint = self.store.folder / "checkpoint"
+
+    def catch_up(self, job: StreamJob, *logs: str, interval: str | None = None) -> None:
+        job.catch_up(*(stored_stream(self.shop, log) for log in logs), checkpoint=self.checkpoint, interval=interval)
+
+    def ad_log_deliveries(self, count: int) -> list[DataFrame]:
+        return list(deliveries(self.shop.ad_log(), self.store.folder / "deliveries", count))
+
+
+def ad_stream_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the whole ad job on copies of the stored tables, and return the city counts that it published."""
-    shop, job = Shop(spark, data_dir), AdJob(ParquetStore.fresh(spark, "ad-job"))
-    job.seed(shop)
-    job.catch_up(Replay.in_order(shop, AD_LOG))
+    run = _Run(spark, data_dir, output, "ad-job")
+    job = AdJob(run.store)
+    job.seed(run.shop)
+    run.catch_up(job, AD_LOG)
     return job.published_counts()
 
 
-def ad_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def ad_stream_local_time_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, zone: str = SHOP_ZONE
+) -> DataFrame:
+    """Run the whole ad job with days in the shop's zone, and return each city's accepted and dropped clicks."""
+    run = _Run(spark, data_dir, output, "ad-job")
+    job = AdJob(run.store, zone=zone)
+    job.seed(run.shop)
+    run.catch_up(job, AD_LOG)
+    return job.screened_counts()
+
+
+def ad_stream_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the ad job through an outage and a repeated batch, and return the final totals per user."""
-    shop, store = Shop(spark, data_dir), ParquetStore.fresh(spark, "ad-job")
-    AdJob(store).seed(shop)
-    gate = rehearse_recovery(store, Replay.in_order(shop, AD_LOG)).gate
+    run = _Run(spark, data_dir, output, "ad-job")
+    AdJob(run.store).seed(run.shop)
+    gate = rehearse_recovery(run.store, run.ad_log_deliveries(2), run.checkpoint).gate
     return ads.mark_banned(gate.totals.read(), gate.bans.read())
 
 
-def ad_stream_live_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def ad_stream_live_topic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rehearse the deployed ad job: every five seconds into a relational database, with the log as its topic.
 
-    The setting ``spark.shoptrail.jdbc.url`` names an empty database to use. A one-process session may leave it
-    unset and gets an embedded one. The ``ad-stream`` command runs the same job on a real topic.
+    The setting ``spark.shoptrail.jdbc.url`` names the database, and ``output`` holds only the checkpoint. A
+    one-process session may leave both out and gets an embedded database that lasts for this call. The
+    ``ad-stream`` command runs the same job on a real topic.
     """
-    shop, job = Shop(spark, data_dir), AdJob(JdbcStore.configured(spark))
-    job.seed(shop)
-    job.catch_up(Replay.in_order(shop, AD_LOG), interval=LIVE_INTERVAL)
+    run, job = _Run(spark, data_dir, output, "ad-job"), AdJob(JdbcStore.configured(spark))
+    job.seed(run.shop)
+    run.catch_up(job, AD_LOG, interval=LIVE_INTERVAL)
     return job.published_counts()
 
 
-def stream_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_blacklist(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The blacklist after the whole stream, with each listed user's accepted and dropped clicks."""
-    shop, job = Shop(spark, data_dir), BlacklistJob(ParquetStore.fresh(spark, "blacklist"))
-    job.gate.seed(shop.blacklist(), shop.stored_user_clicks())
-    job.catch_up(Replay.in_order(shop, AD_LOG))
+    run = _Run(spark, data_dir, output, "blacklist")
+    job = BlacklistJob(run.store)
+    job.gate.seed(run.shop.blacklist(), run.shop.stored_user_clicks())
+    run.catch_up(job, AD_LOG)
     return job.banned_users()
 
 
-def stream_city_ad_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_blacklist_out_of_order(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The blacklist after each of four deliveries that overlap in time, with the clicks that each took back."""
+    run = _Run(spark, data_dir, output, "blacklist")
+    job = BlacklistJob(run.store)
+    job.gate.seed(run.shop.blacklist(), run.shop.stored_user_clicks())
+    for delivery, messages in enumerate(run.ad_log_deliveries(4)):
+        job.catch_up(messages, checkpoint=run.checkpoint)
+        job.publish(delivery)
+    return job.editions().withColumnRenamed("edition", "delivery")
+
+
+def stream_city_ad_clicks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The running count of ad clicks per day, province, city and ad."""
-    shop = Shop(spark, data_dir)
-    job = CityClicksJob(ParquetStore.fresh(spark, "city-clicks"), shop.blacklist())
-    job.catch_up(Replay.in_any_order(shop, AD_LOG))
+    run = _Run(spark, data_dir, output, "city-clicks")
+    job = CityClicksJob(run.store, run.shop.blacklist())
+    run.catch_up(job, AD_LOG)
     return job.counts.read()
 
 
-def stream_province_top_ads(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_province_top_ads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each province's three most clicked ads of each day, kept current as clicks arrive."""
-    shop = Shop(spark, data_dir)
-    job = ProvinceTopAdsJob(ParquetStore.fresh(spark, "top-ads"), shop.blacklist())
-    job.catch_up(Replay.in_any_order(shop, AD_LOG))
+    run = _Run(spark, data_dir, output, "top-ads")
+    job = ProvinceTopAdsJob(run.store, run.shop.blacklist())
+    run.catch_up(job, AD_LOG)
     return job.top_ads.read()
 
 
-def stream_ad_minute_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ad_minute_trend(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each ad's clicks per minute, with the last hour marked for a live chart."""
-    shop = Shop(spark, data_dir)
-    job = MinuteTrendJob(ParquetStore.fresh(spark, "minute-trend"), shop.blacklist())
-    job.catch_up(Replay.in_any_order(shop, AD_LOG))
+    run = _Run(spark, data_dir, output, "minute-trend")
+    job = MinuteTrendJob(run.store, run.shop.blacklist())
+    run.catch_up(job, AD_LOG)
     return ads.mark_last_hour(job.counts.read().drop("click_date"))
 
 
-def stream_ad_sliding_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ad_sliding_hour(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """For every minute, the three most clicked ads of the hour before, without clicks that came too late."""
-    shop = Shop(spark, data_dir)
-    job = SlidingHourJob(ParquetStore.fresh(spark, "sliding-hour"), shop.blacklist())
-    job.catch_up(Replay.in_any_order(shop, AD_LOG))
+    run = _Run(spark, data_dir, output, "sliding-hour")
+    job = SlidingHourJob(run.store, run.shop.blacklist())
+    run.catch_up(job, AD_LOG)
     return job.top_ads.read().drop("end_date")
 
 
-def stream_ad_log_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ad_log_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land the ad stream in daily folders, stopping after each delivery, and take stock of the folders."""
-    replay = Replay.in_order(Shop(spark, data_dir), AD_LOG)
-    archive, checkpoint = AdLogArchive(spark, new_folder(spark, "ad-archive")), new_folder(spark, "checkpoint")
-    while replay.deliver():
-        for query in archive.start(replay.stream, checkpoint=checkpoint):
+    run = _Run(spark, data_dir, output, "ad-archive")
+    archive = AdLogArchive(spark, run.store.folder.path)
+    for messages in run.ad_log_deliveries(2):
+        for query in archive.start(messages, checkpoint=run.checkpoint):
             query.awaitTermination()
     return archive.inventory()
 
 
-def stream_dedupe_ad_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedupe_ad_clicks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each ad click once, although producers resend messages."""
-    job = DistinctClicksJob(ParquetStore.fresh(spark, "distinct-clicks"))
-    job.catch_up(Replay.in_any_order(Shop(spark, data_dir), AD_LOG))
-    return job.clicks.read().drop("click_date")
+    run = _Run(spark, data_dir, output, "distinct-clicks")
+    job = DistinctClicksJob(run.store)
+    run.catch_up(job, AD_LOG)
+    return job.clicks.read().drop("click_date", "minute_start")
 
 
-def stream_click_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_click_bursts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The runs of five or more clicks by one user on one ad, at most 30 seconds apart."""
-    job = ClickBurstsJob(ParquetStore.fresh(spark, "click-bursts"))
-    job.catch_up(Replay.in_any_order(Shop(spark, data_dir), AD_LOG))
+    run = _Run(spark, data_dir, output, "click-bursts")
+    job = ClickBurstsJob(run.store)
+    run.catch_up(job, AD_LOG)
     return job.bursts()
 
 
-def stream_ad_click_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ad_click_payments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each payment that follows an ad click of its user within an hour, matched across the two streams."""
-    shop = Shop(spark, data_dir)
-    job = ClickPaymentsJob(ParquetStore.fresh(spark, "click-payments"), shop.blacklist())
-    job.catch_up(Replay.in_any_order(shop, AD_LOG), Replay.in_any_order(shop, ACTIONS))
-    return job.pairs.read().drop("click_date")
+    run = _Run(spark, data_dir, output, "click-payments")
+    job = ClickPaymentsJob(run.store, run.shop.blacklist())
+    run.catch_up(job, AD_LOG, ACTIONS)
+    return job.pairs.read().drop("epoch_hour")
 
 
-def stream_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_session_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A live summary of every session, with its entry and exit page and whether it paid."""
-    job = SessionSummaryJob(ParquetStore.fresh(spark, "live-sessions"))
-    job.catch_up(Replay.in_any_order(Shop(spark, data_dir), ACTIONS))
-    return job.sessions.read().drop("first_seen_date")
+    run = _Run(spark, data_dir, output, "live-sessions")
+    job = SessionSummaryJob(run.store)
+    run.catch_up(job, ACTIONS)
+    return job.sessions()
 
 
-def stream_page_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_page_conversion(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The purchase flow's live conversion rates, corrected for late actions."""
-    job = PageConversionJob(ParquetStore.fresh(spark, "live-conversion"), PURCHASE_FLOW)
-    job.catch_up(Replay.in_any_order(Shop(spark, data_dir), ACTIONS))
+    run = _Run(spark, data_dir, output, "live-conversion")
+    job = PageConversionJob(run.store, PURCHASE_FLOW)
+    run.catch_up(job, ACTIONS)
     return job.rates.read().drop("flow")
 
 
-def stream_area_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_area_top_products(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each area's three most clicked products of each day, kept current as actions arrive."""
-    shop = Shop(spark, data_dir)
-    job = AreaTopProductsJob(ParquetStore.fresh(spark, "live-top-products"), shop.cities(), shop.products())
-    job.catch_up(Replay.in_any_order(shop, ACTIONS))
+    run = _Run(spark, data_dir, output, "live-top-products")
+    job = AreaTopProductsJob(run.store, run.shop.cities(), run.shop.products())
+    run.catch_up(job, ACTIONS)
     return job.top_products.read()

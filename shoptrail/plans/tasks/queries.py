@@ -19,9 +19,9 @@ def filter_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.select("task_id", "session_id", "user_id", *USER_TRAITS)
 
 
-def task_session_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def task_session_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append every runnable task's session distribution, record the rejected tasks, and return both."""
-    run = reports.run_requested_session_reports(Shop(spark, data_dir), ParquetStore.for_reports(spark))
+    run = reports.run_requested_session_reports(Shop(spark, data_dir), ParquetStore.for_reports(spark, output))
     done = run.read(reports.SESSION_STAT).drop("run_id").withColumn("status", F.lit("done"))
     rejected = run.read(reports.REJECTED_TASKS).select("task_id", F.lit("rejected").alias("status"))
     return rejected.unionByName(done, allowMissingColumns=True)
@@ -32,7 +32,15 @@ def task_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     tasks, period = cohorts.runnable_tasks(shop.tasks())
     members = cohorts.task_cohorts(shop.actions(period), shop.users(), tasks)
-    return categories.top_categories_per_task(shop.actions(period, having=CATEGORY_COLUMNS), members)
+    counts = categories.task_category_counts(shop.actions(period, having=CATEGORY_COLUMNS), members)
+    return categories.top_categories_per_task(counts)
+
+
+def task_top_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Append, for every runnable task, the ten sessions that clicked each of its ten best categories most."""
+    run = reports.run_requested_rankings(Shop(spark, data_dir), ParquetStore.for_reports(spark, output))
+    best = run.read(reports.TOP_CATEGORIES).select("task_id", "category_id", F.col("ranking").alias("category_ranking"))
+    return best.join(run.read(reports.TOP_SESSIONS).drop("run_id"), ["task_id", "category_id"])
 
 
 def task_page_conversion(spark: SparkSession, data_dir: str) -> DataFrame:

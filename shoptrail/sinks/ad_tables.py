@@ -12,6 +12,20 @@ USER_CLICKS = Layout(
     "click_date date, user_id bigint, ad_id bigint, click_count bigint",
     keys=("click_date", "user_id", "ad_id"),
     partition="click_date",
+    cluster="user_id",
+)
+
+# The accepted clicks by slot of arrival, from which a ban is worked out anew when earlier messages turn up.
+SLOT_CLICKS = Layout(
+    "ad_slot_clicks",
+    "user_id bigint, slot timestamp, click_date date, ad_id bigint, click_count bigint",
+    keys=("user_id", "slot", "click_date", "ad_id"),
+    cluster="user_id",
+)
+PLACED_SLOT_CLICKS = replace(
+    SLOT_CLICKS,
+    schema=f"{SLOT_CLICKS.schema}, minute_start timestamp, province string, city string",
+    keys=(*SLOT_CLICKS.keys, "minute_start", "province", "city"),
 )
 
 CITY_CLICKS = Layout(
@@ -19,10 +33,14 @@ CITY_CLICKS = Layout(
     "click_date date, province string, city string, ad_id bigint, click_count bigint",
     keys=("click_date", "province", "ad_id", "city"),
     partition="click_date",
+    cluster="ad_id",
 )
 
-# A stream's own counts, apart from anything that was published in ``ad_stat`` before it started.
-RUNNING_CITY_CLICKS = replace(CITY_CLICKS, name="ad_running_stat")
+# What ``ad_stat`` is made of: the counts published before a stream started, and the stream's own.
+EARLIER_CITY_CLICKS = replace(CITY_CLICKS, name="ad_earlier_stat")
+RUNNING_CITY_CLICKS = replace(
+    CITY_CLICKS, name="ad_running_stat", schema=f"{CITY_CLICKS.schema}, dropped_clicks bigint"
+)
 
 PROVINCE_TOP_ADS = Layout(
     "ad_province_top3",
@@ -37,6 +55,12 @@ MINUTE_CLICKS = Layout(
     keys=("click_date", "minute_start", "ad_id"),
     partition="click_date",
 )
+# With the hour and minute on the shop's clock. ``minute_start`` tells the two apart when the clock is set back.
+CLOCK_MINUTE_CLICKS = replace(
+    MINUTE_CLICKS,
+    schema=f"{MINUTE_CLICKS.schema}, click_hour int, click_minute int",
+    keys=(*MINUTE_CLICKS.keys, "click_hour", "click_minute"),
+)
 
 REJECTED_MESSAGES = Layout(
     "ad_log_rejects",

@@ -1,20 +1,22 @@
 """Tables in a relational database. Executors fill a staging table, and one transaction applies it."""
 
+import hashlib
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import LongType, StringType
 
-from shoptrail.sinks.tables import Layout, Store, Table
+from shoptrail.sinks.tables import CLEARED, KeyedStore, KeyedTable, Layout, Load
 from shoptrail.workspace import cached, is_single_process
 
 URL_SETTING = "spark.shoptrail.jdbc.url"
-LOADS = Layout("applied_loads", "table_name string, load_id string", ("table_name", "load_id"))
-KEY_TEXT_TYPE = "VARCHAR(255)"
+LOADS = "applied_load_series"
+# For texts that the library makes up itself, such as run ids and hashes. Any other text may have any length.
+ID_TYPE = "VARCHAR(64)"
 STAGE_ID = "stage_id"
 STAGING_ATTEMPTS = 3
 EMBEDDED_SETTINGS = {
@@ -24,11 +26,10 @@ EMBEDDED_SETTINGS = {
 }
 
 
-class JdbcStore(Store):
+class JdbcStore(KeyedStore):
     """A database reached through JDBC with at most ``connections`` connections per read or write.
 
-    ``options`` go to Spark's JDBC source and to the connection: user, password, batchsize and so on. Place
-    names are keys, so the database should compare text exactly (in MySQL, with a ``_bin`` collation).
+    ``options`` go to Spark's JDBC source and to the connection: user, password, batchsize and so on.
     """
 
     def __init__(self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None, connections: int = 10):
@@ -36,7 +37,7 @@ class JdbcStore(Store):
         self.url = url
         self.options = dict(options or {})
         self.connections = connections
-        self.table(LOADS)
+        self.create(LOADS, spark.range(0).select(F.lit("").alias("series"), F.col("id").alias("number")), ["series"])
 
     @classmethod
     def configured(cls, spark: SparkSession) -> "JdbcStore":
@@ -56,6 +57,21 @@ class JdbcStore(Store):
     def table(self, layout: Layout) -> "JdbcTable":
         return JdbcTable(self, layout)
 
+    def create(self, table: str, shape: DataFrame, indexed: Sequence[str], unique: bool = True) -> None:
+        """Make a table with the columns of the empty ``shape``, and its index, unless they are there."""
+        ids = [f"{name} {ID_TYPE}" for name, kind in shape.dtypes if name in indexed and kind == "string"]
+        self.write(shape, table, **({"createTableColumnTypes": ", ".join(ids)} if ids else {}))
+        with self.transaction() as database:
+            if indexed and not database.has_index(table):
+                kind = "UNIQUE INDEX" if unique else "INDEX"
+                database.execute(f"CREATE {kind} {table}_keys ON {table} ({_listed(indexed)})")
+
+    def write(self, rows: DataFrame, table: str, **options: str) -> None:
+        rows.write.format("jdbc").options(**self.source_options(table), **options).mode("append").save()
+
+    def source_options(self, table: str) -> dict:
+        return {"numPartitions": self.connections, **self.options, "url": self.url, "dbtable": table}
+
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:
         """Commits if the block succeeds; otherwise rolls back and lets the error through."""
@@ -107,65 +123,78 @@ class Transaction:
         return statement
 
 
-class JdbcTable(Table):
-    """Readers see each write whole or not at all. Only a write's own rows travel to the database.
+class JdbcTable(KeyedTable):
+    """Only a write's own rows travel to the database. The table and its staging table are made on first use.
 
-    The table, its staging table and their indexes are made on first use.
+    Beside each text key stands its SHA-256, by which rows are matched. So no name is too long for an index, and
+    names that differ in case stay apart under any collation.
     """
 
     def __init__(self, store: JdbcStore, layout: Layout):
         super().__init__(store.spark, layout)
+        if layout.lowest or layout.highest:
+            raise ValueError(f"A database can only sum the values of {layout.name}")
         self._store = store
         self._name = layout.name
         self._staging = f"{layout.name}_stage"
-        indexed = list(dict.fromkeys(filter(None, [layout.partition, *layout.keys])))
-        self._create(self._name, self._no_rows(), indexed, unique=bool(self.keys))
-        if layout is not LOADS:
-            self._create(self._staging, self._no_rows().withColumn(STAGE_ID, F.lit("")), [STAGE_ID, *indexed])
+        self._hashes = {name: f"{name}_hash" for name in self.keys if self.schema[name].dataType == StringType()}
+        self._columns = _listed([*self.schema.names, *self._hashes.values()])
+        indexed = [self._hashes.get(name, name) for name in dict.fromkeys([layout.partition, *layout.keys]) if name]
+        shape = self._for_staging(self._no_rows())
+        store.create(self._name, shape.drop(CLEARED), indexed, unique=bool(self.keys))
+        store.create(self._staging, shape.withColumn(STAGE_ID, F.lit("")), [STAGE_ID, *indexed], unique=False)
 
     def read(self, partitions: Sequence | None = None) -> DataFrame:
         rows = self._load(self._name)
         return rows if partitions is None else rows.where(F.col(self.layout.partition).isin(list(partitions)))
 
     @contextmanager
-    def look_up(self, rows: DataFrame, by: Sequence[str], partitions: Sequence) -> Iterator[DataFrame]:
-        wanted = rows.dropDuplicates(list(by)).withColumns({name: F.lit(None) for name in self.values})
+    def look_up(self, rows: DataFrame, by: Sequence[str]) -> Iterator[DataFrame]:
+        wanted = self._no_rows().unionByName(rows.select(*by).distinct(), allowMissingColumns=True)
         with self._staged(wanted) as staged:
-            with cached(self._load(f"(SELECT {self._name}.* {self._matching(staged, by)}) found_rows")) as found:
+            joined = f"{self._staging} JOIN {self._name} ON {self._same(by)}"
+            with cached(self._load(f"(SELECT {self._name}.* FROM {joined} WHERE {staged}) found_rows")) as found:
                 yield found
 
-    def append(self, rows: DataFrame) -> None:
-        with self._staged(rows) as staged, self._store.transaction() as database:
-            database.execute(self._copy(staged))
-
-    def insert_new(self, rows: DataFrame, partitions: Sequence | None = None) -> None:
-        with self._staged(rows.dropDuplicates(self.keys)) as staged, self._store.transaction() as database:
-            stored = f"SELECT 1 FROM {self._name} WHERE {self._same(self.keys)}"
-            database.execute(f"{self._copy(staged)} AND NOT EXISTS ({stored})")
-
-    def replace_groups(self, rows: DataFrame, group: Sequence[str], partitions: Sequence | None = None) -> None:
-        with self._staged(rows) as staged, self._store.transaction() as database:
-            database.execute(self._delete(staged, group))
-            database.execute(self._copy(staged))
+    def append(self, rows: DataFrame, load: Load | None = None) -> None:
+        self._apply(rows, load, lambda staged: [self._copy(staged)])
+
+    def insert_new(self, rows: DataFrame) -> None:
+        missing = f"NOT EXISTS (SELECT 1 FROM {self._name} WHERE {self._same(self.keys)})"
+        self._apply(rows.dropDuplicates(self.keys), None, lambda staged: [f"{self._copy(staged)} AND {missing}"])
+
+    def replace_groups(self, rows: DataFrame, group: Sequence[str], load: Load | None = None) -> None:
+        self._apply(rows, load, lambda staged: [self._delete(staged, group), self._copy(staged)])
+
+    def add(self, rows: DataFrame, load: Load) -> None:
+        stored = f"FROM {self._name} WHERE {self._same(self.keys)}"
+        raised = ", ".join(f'"{name}" = "{name}" + COALESCE((SELECT "{name}" {stored}), 0)' for name in self.values)
+        any_count = " OR ".join(f'"{name}" <> 0' for name in self.values)
+        self._apply(
+            rows.groupBy(self.keys).agg(*(F.sum(name).alias(name) for name in self.values)),
+            load,
+            lambda staged: [
+                f"UPDATE {self._staging} SET {raised} WHERE {staged}",
+                self._delete(staged, self.keys),
+                f"{self._copy(staged)} AND ({any_count})",
+            ],
+        )
+
+    def has_load(self, load: Load) -> bool:
+        with self._store.transaction() as database:
+            query = f'SELECT COUNT(*) FROM {LOADS} WHERE "series" = ? AND "number" >= {load.number:d}'
+            return database.numbers(query, self._series(load)) != [0]
 
-    def add(self, rows: DataFrame, load_id: str, partitions: Sequence | None = None) -> None:
-        if self.has_load(load_id):
+    def _apply(self, rows: DataFrame, load: Load | None, statements: Callable[[str], list[str]]) -> None:
+        """Stage ``rows``, then run the statements for them and record the load in one transaction."""
+        if load and self.has_load(load):
             return
-        keys, sums = _listed(self.keys), ", ".join(f'SUM("{name}")' for name in self.values)
-        columns = _listed([*self.keys, *self.values])
-        with self._staged(self._summed(rows)) as staged, self._store.transaction() as database:
-            # The stored rows of these keys join the staged ones, and are then replaced by the sums.
-            stored = f'SELECT {self._name}.*, "{STAGE_ID}" {self._matching(staged, self.keys)}'
-            summed = f"SELECT {keys}, {sums} FROM {self._staging} WHERE {staged} GROUP BY {keys}"
-            database.execute(f"INSERT INTO {LOADS.name} VALUES (?, ?)", self._name, load_id)
-            database.execute(f"INSERT INTO {self._staging} {stored}")
-            database.execute(self._delete(staged, self.keys))
-            database.execute(f"INSERT INTO {self._name} ({columns}) {summed}")
-
-    def has_load(self, load_id: str) -> bool:
-        with self._store.transaction() as database:
-            query = f'SELECT COUNT(*) FROM {LOADS.name} WHERE "table_name" = ? AND "load_id" = ?'
-            return database.numbers(query, self._name, load_id) != [0]
+        with self._staged(rows) as staged, self._store.transaction() as database:
+            for statement in statements(staged):
+                database.execute(statement)
+            if load:
+                database.execute(f'DELETE FROM {LOADS} WHERE "series" = ?', self._series(load))
+                database.execute(f"INSERT INTO {LOADS} VALUES (?, {load.number:d})", self._series(load))
 
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
@@ -174,13 +203,13 @@ class JdbcTable(Table):
         A task that is retried after it has committed writes its rows twice. The count shows that, and the
         rows are then staged again under a new id.
         """
-        with cached(self._conform(rows)) as exact:
+        with cached(self._for_staging(rows)) as exact:
             expected = exact.count()
             for _ in range(STAGING_ATTEMPTS):
                 stage_id = uuid.uuid4().hex
                 staged = f"{_listed([STAGE_ID])} = '{stage_id}'"
                 try:
-                    self._write(exact.withColumn(STAGE_ID, F.lit(stage_id)), self._staging)
+                    self._store.write(exact.withColumn(STAGE_ID, F.lit(stage_id)), self._staging)
                     with self._store.transaction() as database:
                         [found] = database.numbers(f"SELECT COUNT(*) FROM {self._staging} WHERE {staged}")
                     if found == expected:
@@ -191,20 +220,13 @@ class JdbcTable(Table):
                         database.execute(f"DELETE FROM {self._staging} WHERE {staged}")
         raise RuntimeError(f"Could not stage exactly {expected} rows for {self._name}")
 
-    def _create(self, table: str, shape: DataFrame, indexed: Sequence[str], unique: bool = False) -> None:
-        text_keys = [f"{name} {KEY_TEXT_TYPE}" for name, kind in shape.dtypes if name in indexed and kind == "string"]
-        self._write(shape, table, **({"createTableColumnTypes": ", ".join(text_keys)} if text_keys else {}))
-        with self._store.transaction() as database:
-            if indexed and not database.has_index(table):
-                kind = "UNIQUE INDEX" if unique else "INDEX"
-                database.execute(f"CREATE {kind} {table}_keys ON {table} ({_listed(indexed)})")
-
-    def _write(self, rows: DataFrame, table: str, **options: str) -> None:
-        rows.write.format("jdbc").options(**self._options(table), **options).mode("append").save()
+    def _for_staging(self, rows: DataFrame) -> DataFrame:
+        hashes = {hashed: F.sha2(name, 256) for name, hashed in self._hashes.items()}
+        return self._flagged(rows).withColumns(hashes | {CLEARED: F.col(CLEARED).cast("int")})
 
     def _load(self, source: str) -> DataFrame:
         """Read over several connections, in ranges of the table's first numeric key if it has one."""
-        reader = self.spark.read.format("jdbc").options(**self._options(source))
+        reader = self.spark.read.format("jdbc").options(**self._store.source_options(source))
         column = next((name for name in self.keys if isinstance(self.schema[name].dataType, LongType)), None)
         if column:
             with self._store.transaction() as database:
@@ -212,24 +234,21 @@ class JdbcTable(Table):
             reader = reader.options(partitionColumn=column, lowerBound=low, upperBound=high)
         return self._conform(reader.load())
 
-    def _options(self, table: str) -> dict:
-        store = self._store
-        return {"numPartitions": store.connections, **store.options, "url": store.url, "dbtable": table}
+    def _series(self, load: Load) -> str:
+        return hashlib.sha256(f"{self._name}/{load.series}".encode()).hexdigest()
 
     def _same(self, columns: Sequence[str]) -> str:
-        return " AND ".join(f'{self._staging}."{name}" = {self._name}."{name}"' for name in columns)
+        compared = (self._hashes.get(name, name) for name in columns)
+        return " AND ".join(f'{self._staging}."{name}" = {self._name}."{name}"' for name in compared)
 
     def _copy(self, staged: str) -> str:
-        columns = _listed(self.schema.names)
-        return f"INSERT INTO {self._name} ({columns}) SELECT {columns} FROM {self._staging} WHERE {staged}"
+        rows = f'SELECT {self._columns} FROM {self._staging} WHERE {staged} AND "{CLEARED}" = 0'
+        return f"INSERT INTO {self._name} ({self._columns}) {rows}"
 
     def _delete(self, staged: str, by: Sequence[str]) -> str:
         incoming = f"SELECT 1 FROM {self._staging} WHERE {staged} AND {self._same(by)}"
         return f"DELETE FROM {self._name} WHERE EXISTS ({incoming})"
 
-    def _matching(self, staged: str, by: Sequence[str]) -> str:
-        return f"FROM {self._staging} JOIN {self._name} ON {self._same(by)} WHERE {staged}"
-
 
 def _listed(columns: Sequence[str]) -> str:
     return ", ".join(f'"{name}"' for name in columns)

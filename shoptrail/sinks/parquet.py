@@ -1,22 +1,21 @@
 """Tables as plain partitioned Parquet folders, which any Spark job can read."""
 
 import re
-import secrets
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptrail.files import Folder
-from shoptrail.sinks.tables import Layout, Store, Table
-from shoptrail.workspace import cached, new_folder, shared_folder
+from shoptrail.sinks.tables import RUN_ID, Layout, Store, Table, distinct_values
+from shoptrail.workspace import cached, output_folder, output_place
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 class ParquetTable(Table):
-    """Merges read and rewrite only the partitions that their rows fall in.
+    """Merges read and rewrite only the partitions that their rows fall in, which suits nightly loads.
 
     Parquet has no transactions, so a merge first writes its result to a staging folder, and only then
     overwrites the partitions from there. If it is cut short while overwriting, the next merge finishes the
@@ -39,57 +38,23 @@ class ParquetTable(Table):
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*paths).select(self.schema.names)
 
-    @contextmanager
-    def look_up(self, rows: DataFrame, by: Sequence[str], partitions: Sequence) -> Iterator[DataFrame]:
-        self._finish_interrupted_merge()
-        yield self.read(partitions)
-
-    def append(self, rows: DataFrame) -> None:
-        # Under the default attempt id, the commit would also take in task output that a killed job left behind.
-        writer = self._clustered(rows).write.option("mapreduce.job.application.attempt.id", secrets.randbits(30))
-        writer.parquet(self.path, mode="append", partitionBy=self.layout.partition)
-
-    def insert_new(self, rows: DataFrame, partitions: Sequence | None = None) -> None:
-        offered = self._conform(rows).dropDuplicates(self.keys)
-        if not self._root.has(self.layout.name):
-            self.append(offered)
-        elif partitions is None and self.layout.partition:
-            with cached(offered):
-                self.append(offered.join(self.read(self.partitions_of(offered)), self.keys, "left_anti"))
-        else:
-            self.append(offered.join(self.read(partitions), self.keys, "left_anti"))
-
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Overwrite the partitions that ``rows`` fall in. For rows that can be derived again on a retry."""
-        self._overwrite_partitions(self._clustered(rows))
-
-    def replace_groups(self, rows: DataFrame, group: Sequence[str], partitions: Sequence | None = None) -> None:
-        def replaced(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return stored.join(new, list(group), "left_anti").unionByName(new)
-
         self._finish_interrupted_merge()
-        if list(group) == [self.layout.partition] or not self._root.has(self.layout.name):
-            self._overwrite_partitions(self._clustered(rows, partitions))
-        else:
-            self.merge(rows, replaced, partitions=partitions)
+        self._overwrite_partitions(self._clustered(rows))
 
-    def add(self, rows: DataFrame, load_id: str, partitions: Sequence | None = None) -> None:
-        self.merge(rows, lambda stored, new: self._summed(stored.unionByName(new)), load_id, partitions)
+    def add(self, rows: DataFrame, load_id: str) -> None:
+        """Insert new keys and add to the values of existing ones, once per ``load_id``."""
+        sums = [F.sum(name).alias(name) for name in self.values]
+        self.merge(rows, lambda stored, new: stored.unionByName(new).groupBy(self.keys).agg(*sums), load_id)
 
-    def merge(
-        self, rows: DataFrame, combine: Combine, load_id: str | None = None, partitions: Sequence | None = None
-    ) -> None:
+    def merge(self, rows: DataFrame, combine: Combine, load_id: str) -> None:
         """Replace the touched partitions by ``combine(stored rows, new rows)``, once per ``load_id``."""
-        self._finish_interrupted_merge()
-        if load_id and self.has_load(load_id):
-            return
-        if partitions is None:
-            with cached(rows):
-                self.merge(rows, combine, load_id, self.partitions_of(rows))
+        if self.has_load(load_id):
             return
-        stage = f"{self._staging}/{uuid.uuid4().hex}-{load_id or ''}"
-        merged = combine(self.read(partitions), self._conform(rows))
-        self._clustered(merged, partitions).write.parquet(self._root / stage)
+        stage = f"{self._staging}/{uuid.uuid4().hex}-{load_id}"
+        with cached(self._conform(rows)) as new:
+            stored = self.read(distinct_values(new, self.layout.partition))
+            self._clustered(combine(stored, new)).write.parquet(self._root / stage)
         self._root.touch(f"{stage}/_READY")
         self._publish(stage)
         self._root.discard(f"{stage}/_READY")
@@ -114,18 +79,15 @@ class ParquetTable(Table):
     def _publish(self, stage: str) -> None:
         self._overwrite_partitions(self.spark.read.schema(self.schema).parquet(self._root / stage))
         load_id = stage.rpartition("/")[2].partition("-")[2]
-        if load_id:
-            self._root.touch(f"{self._loads}/{load_id}")
+        self._root.touch(f"{self._loads}/{load_id}")
 
     def _overwrite_partitions(self, rows: DataFrame) -> None:
-        if not self.layout.partition:
-            raise ValueError(f"{self.layout.name} has no partition column, so it can only be appended to")
         writer = rows.write.partitionBy(self.layout.partition).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
-    def _clustered(self, rows: DataFrame, partitions: Sequence | None = None) -> DataFrame:
+    def _clustered(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows into files of a useful size; Spark splits partitions that are large."""
-        several = self.layout.partition and (partitions is None or len(partitions) > 1)
+        several = self.layout.partition != RUN_ID
         return self._conform(rows).hint("rebalance", *([self.layout.partition] if several else []))
 
 
@@ -137,14 +99,14 @@ class ParquetStore(Store):
         self.folder = Folder(spark, path)
 
     @classmethod
-    def fresh(cls, spark: SparkSession, purpose: str) -> "ParquetStore":
-        """An empty store in the cluster's shared folder."""
-        return cls(spark, new_folder(spark, purpose))
+    def at(cls, spark: SparkSession, output: str | None, purpose: str) -> "ParquetStore":
+        """The store at ``output``, or else an empty one in the output folder."""
+        return cls(spark, output_place(spark, output, purpose))
 
     @classmethod
-    def for_reports(cls, spark: SparkSession) -> "ParquetStore":
-        """The one store in the cluster's shared folder in which report runs gather."""
-        return cls(spark, f"{shared_folder(spark)}/shoptrail-reports")
+    def for_reports(cls, spark: SparkSession, output: str | None = None) -> "ParquetStore":
+        """The store at ``output``, or else the one in the output folder in which all report runs gather."""
+        return cls(spark, output or f"{output_folder(spark)}/reports")
 
     def table(self, layout: Layout) -> ParquetTable:
         return ParquetTable(self.spark, self.folder, layout)

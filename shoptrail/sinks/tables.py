@@ -1,39 +1,52 @@
 """What jobs expect of an output table, wherever it is stored."""
 
-import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoptrail.workspace import no_rows
+from shoptrail.workspace import new_run_id, no_rows
 
 RUN_ID = "run_id"
+CLEARED = "cleared"
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's name and columns, the ``keys`` that identify a row, and the column it is split by.
+    """A table's name and columns, the ``keys`` that identify a row, and how rows are stored and merged.
 
-    The ``partition`` column is a day or a run id: something of which one write touches few values.
+    The ``partition`` column is a day or a run id: something of which one write touches few values. Rows are kept
+    together by it and by the key ``cluster``, so that look-ups can skip the rest. Adding sums each value, but
+    keeps the least of those in ``lowest`` and the greatest of those in ``highest``.
     """
 
     name: str
     schema: StructType | str
     keys: tuple[str, ...] = ()
     partition: str | None = None
+    cluster: str | None = None
+    lowest: tuple[str, ...] = ()
+    highest: tuple[str, ...] = ()
 
 
-class Table(ABC):
-    """A table with one writer at a time. Every write except `append` may be repeated without harm.
+class Load(NamedTuple):
+    """Names a write so that it can be offered twice, such as a stream's batch. A series is applied in order."""
+
+    series: str
+    number: int = 0
+
+    def part(self, name: str) -> "Load":
+        """The name of a further write that the same load makes to one table."""
+        return Load(f"{self.series}/{name}", self.number)
 
-    Writes take the ``partitions`` that their rows fall in, if the caller knows them, to save a pass.
-    """
+
+class Table(ABC):
+    """A table of whole partitions, such as a report's runs."""
 
     def __init__(self, spark: SparkSession, layout: Layout):
         self.spark = spark
@@ -48,47 +61,60 @@ class Table(ABC):
         """The stored rows, of the given partitions only if there are any named."""
 
     @abstractmethod
-    def look_up(self, rows: DataFrame, by: Sequence[str], partitions: Sequence) -> AbstractContextManager[DataFrame]:
-        """For the length of a block, the stored rows that agree with any of ``rows`` in the keys ``by``.
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Overwrite the partitions that ``rows`` fall in."""
 
-        This is the writer's way to read its own state. Other rows may come along where that is cheaper.
-        """
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        return rows.to(self.schema)
+
+    def _no_rows(self) -> DataFrame:
+        return no_rows(self.spark, self.schema)
+
+
+class KeyedTable(Table):
+    """A table with one writer, whose writes cost what they hold and take effect whole or not at all.
+
+    A write under a ``load`` that is already in changes nothing.
+    """
 
     @abstractmethod
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` to whatever is stored."""
+    def look_up(self, rows: DataFrame, by: Sequence[str]) -> AbstractContextManager[DataFrame]:
+        """For the length of a block, the stored rows that agree with any of ``rows`` in the keys ``by``."""
 
     @abstractmethod
-    def insert_new(self, rows: DataFrame, partitions: Sequence | None = None) -> None:
+    def append(self, rows: DataFrame, load: Load | None = None) -> None:
+        """Store ``rows`` beside whatever is there."""
+
+    @abstractmethod
+    def insert_new(self, rows: DataFrame) -> None:
         """Append one row for each key that is not stored yet."""
 
     @abstractmethod
-    def replace_groups(self, rows: DataFrame, group: Sequence[str], partitions: Sequence | None = None) -> None:
-        """Drop the stored rows of every ``group`` that occurs in ``rows``, and store ``rows``."""
+    def replace_groups(self, rows: DataFrame, group: Sequence[str], load: Load | None = None) -> None:
+        """Drop the stored rows of every ``group`` that occurs in ``rows``, and store ``rows``.
+
+        A row that is true in the optional column `CLEARED` only names its group, and is not stored.
+        """
 
     @abstractmethod
-    def add(self, rows: DataFrame, load_id: str, partitions: Sequence | None = None) -> None:
-        """Insert new keys and add to the values of existing ones, unless this load is already in."""
+    def add(self, rows: DataFrame, load: Load) -> None:
+        """Insert new keys and add to the values of existing ones. A key whose counts are all taken back goes."""
 
     @abstractmethod
-    def has_load(self, load_id: str) -> bool:
+    def has_load(self, load: Load) -> bool:
         """Whether the load has been applied."""
 
-    def upsert(self, rows: DataFrame, partitions: Sequence | None = None) -> None:
+    def upsert(self, rows: DataFrame) -> None:
         """Insert new keys, overwrite existing ones and keep the rest."""
-        self.replace_groups(rows, self.keys, partitions)
+        self.replace_groups(rows, self.keys)
 
-    def partitions_of(self, rows: DataFrame) -> list:
-        return distinct_values(rows, self.layout.partition)
+    def replace_partitions(self, rows: DataFrame) -> None:
+        self.replace_groups(rows, [self.layout.partition])
 
-    def _summed(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(self.keys).agg(*(F.sum(name).alias(name) for name in self.values))
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.to(self.schema)
-
-    def _no_rows(self) -> DataFrame:
-        return no_rows(self.spark, self.schema)
+    def _flagged(self, rows: DataFrame) -> DataFrame:
+        """``rows`` in the table's columns and `CLEARED`."""
+        flagged = rows if CLEARED in rows.columns else rows.withColumn(CLEARED, F.lit(False))
+        return flagged.to(StructType([*self.schema]).add(CLEARED, "boolean"))
 
 
 class Store(ABC):
@@ -101,11 +127,19 @@ class Store(ABC):
         """The table with this layout; empty if it was never written."""
 
 
+class KeyedStore(Store):
+    """A place that holds the tables of streaming jobs."""
+
+    @abstractmethod
+    def table(self, layout: Layout) -> KeyedTable:
+        """The table with this layout; empty if it was never written."""
+
+
 class ReportRun:
     """One run of a batch job. Its reports are appended under a new id, so earlier runs stay as they are."""
 
     def __init__(self, store: Store):
-        self.run_id = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        self.run_id = new_run_id()
         self._store = store
         self._tables: dict[str, Table] = {}
 
@@ -113,7 +147,7 @@ class ReportRun:
         stamped = report.select(F.lit(self.run_id).alias(RUN_ID), "*")
         self._tables[name] = self._store.table(Layout(name, stamped.schema, partition=RUN_ID))
         # Writing the run's own partition is safe to retry, and safe beside other runs, as a plain append is not.
-        self._tables[name].replace_groups(stamped, [RUN_ID], [self.run_id])
+        self._tables[name].replace_partitions(stamped)
 
     def read(self, name: str) -> DataFrame:
         """The rows that this run wrote to a report table."""
@@ -121,5 +155,5 @@ class ReportRun:
 
 
 def distinct_values(rows: DataFrame, column: str) -> list:
-    """The values of a column that the calendar, not the traffic, keeps few, such as the days of a batch."""
+    """The values of a column that the calendar, not the traffic, keeps few, such as the days of a nightly load."""
     return sorted(value for (value,) in rows.select(column).distinct().collect())

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.times import MINUTE, slot_start, utc_day
+from shoptrail.functions.times import MINUTE, UTC_ZONE, slot_start, utc_day, wall_clock
 
 # Click time in epoch milliseconds, province, city, user id and ad id, with single spaces between them.
 CLICK_LINE = r"^[0-9]{13} [^ ]++ [^ ]++ [0-9]{1,18} [0-9]{1,18}\z"
@@ -13,15 +13,20 @@ def is_click() -> Column:
     return F.col("log_line").isNotNull() & F.col("log_line").rlike(CLICK_LINE)
 
 
-def decode_clicks(messages: DataFrame) -> DataFrame:
-    """One typed click per well-formed message. Nothing is trimmed or repaired."""
+def clicking_user() -> Column:
+    """The user of a well-formed message, else null."""
+    return F.when(is_click(), F.get(F.split("log_line", " "), 3).try_cast("long"))
+
+
+def decode_clicks(messages: DataFrame, zone: str = UTC_ZONE) -> DataFrame:
+    """One typed click per well-formed message, dated in ``zone``. Nothing is trimmed or repaired."""
     fields = F.split("log_line", " ")
     click_time = F.timestamp_millis(F.substring("log_line", 1, 13).try_cast("long"))
     return messages.where(is_click()).select(
         "message_id",
         "arrival_time",
         click_time.alias("click_time"),
-        utc_day(click_time).alias("click_date"),
+        utc_day(wall_clock(click_time, zone)).alias("click_date"),
         slot_start(click_time, MINUTE).alias("minute_start"),
         F.get(fields, 1).alias("province"),
         F.get(fields, 2).alias("city"),

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoptrail.functions.text import is_any_of
 from shoptrail.functions.times import is_day, parse_compact_day, parse_day
 from shoptrail.sources import schemas
 from shoptrail.sources.actions import Period, normalize_actions, rejected_actions, rows_having
@@ -15,7 +14,6 @@ from shoptrail.sources.ad_log import decode_clicks
 from shoptrail.sources.tasks import parse_tasks
 
 CATALOG_TABLES = (schemas.ACTIONS, schemas.USERS, schemas.PRODUCTS)
-MAX_LISTED_DATES = 1000
 
 
 class SchemaMismatch(ValueError):
@@ -26,17 +24,18 @@ class Shop:
     """Lazy, typed views of the tables stored as ``<folder>/<table>.parquet``.
 
     With ``database``, actions, users and products come from the catalog tables that the warehouse load
-    made there.
+    made there. ``actions`` names another action log to read, such as one without crawlers.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, database: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, database: str | None = None, actions: str | None = None):
         self.spark = spark
         self.folder = folder
         self.database = database
+        self._elsewhere = {schemas.ACTIONS: actions} if actions else {}
 
     def raw(self, table: str) -> DataFrame:
         """A table as stored, under its declared schema."""
-        if self.database and table in CATALOG_TABLES:
+        if self.database and table in CATALOG_TABLES and table not in self._elsewhere:
             return self.spark.table(f"{self.database}.{table}").to(StructType.fromDDL(schemas.SCHEMAS[table]))
         return self.spark.read.schema(schemas.SCHEMAS[table]).parquet(self.path(table))
 
@@ -62,17 +61,8 @@ class Shop:
         return self.actions(period, having=["click_product_id"])
 
     def invalid_actions(self, period: Period) -> DataFrame:
-        """The rejects of a period. A row with an unreadable date might belong to any period, so it is in all.
-
-        A scan cannot skip data by "unreadable". It can by a short list of the unreadable texts, as long as null
-        dates are fetched apart, and then reads only the date column of other periods.
-        """
-        raw, filed = self.raw(schemas.ACTIONS), F.col("date")
-        unreadable = filed.isNotNull() & ~is_day(filed)
-        texts = raw.where(unreadable).select(filed).distinct().take(MAX_LISTED_DATES + 1)
-        if len(texts) <= MAX_LISTED_DATES:
-            unreadable = is_any_of("date", [text for (text,) in texts])
-        return rejected_actions(raw.where(period.covers_raw_date() | unreadable).union(raw.where(filed.isNull())))
+        """The rejects of a period. A row with an unreadable date might belong to any period, so it is in all."""
+        return rejected_actions(self.raw(schemas.ACTIONS).where(period.covers_raw_date() | ~is_day(F.col("date"))))
 
     def filing_days(self) -> list[date]:
         """The days that actions are filed under, oldest first. Only the date column is read."""
@@ -113,4 +103,4 @@ class Shop:
         return dated.dropna(subset="date").withColumnRenamed("date", "click_date")
 
     def path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
+        return self._elsewhere.get(table, f"{self.folder}/{table}.parquet")

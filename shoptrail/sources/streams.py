@@ -1,9 +1,6 @@
-"""Streaming sources: a Kafka topic, a folder that files arrive in, and the replay of a stored log."""
+"""Streaming sources: a Kafka topic, a folder that files arrive in, and a stored log."""
 
-import math
-from collections.abc import Callable
-from functools import partial
-from itertools import pairwise
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,15 +9,11 @@ from pyspark.sql.types import StructType
 from shoptrail.files import Folder
 from shoptrail.sources import schemas
 from shoptrail.sources.shop import Shop
-from shoptrail.workspace import new_folder
 
 PARTITION_BITS = 16
-ROWS_PER_DELIVERY = 2_000_000_000
-MIN_DELIVERIES = 2
-MAX_DELIVERIES = 1000
 BYTES_PER_BATCH = 128 * 2**30
-# The column that tells when a row of each log arrived, and the type to read it as.
-ARRIVAL = {schemas.AD_LOG: ("arrival_time", "timestamp"), schemas.ACTIONS: ("date", "date")}
+# By default, Spark overlooks a file that is stamped a week older than the newest that it has seen.
+ANY_FILE_AGE = "36500d"
 
 
 def kafka_messages(spark: SparkSession, brokers: str, topic: str, max_per_batch: int | None = None) -> DataFrame:
@@ -43,66 +36,34 @@ def records_as_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def folder_stream(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """The rows of Parquet files as they appear in a folder."""
-    return spark.readStream.schema(schema).parquet(path)
+def folder_stream(spark: SparkSession, path: str, schema: StructType | str, **options: object) -> DataFrame:
+    """The rows of Parquet files as they appear in a folder. ``options`` go to Spark's file source."""
+    return spark.readStream.options(maxFileAge=ANY_FILE_AGE, **options).schema(schema).parquet(path)
 
 
-class Replay:
-    """A stored log as a stream, which is how a live table is built from history.
+def stored_stream(shop: Shop, table: str) -> DataFrame:
+    """A stored log as a stream, read where it lies, which is how a live table is built from history.
 
-    `stream` yields the rows of a delivery once `deliver` has been called for it.
+    A batch takes whole files, up to half of the log and `BYTES_PER_BATCH`.
     """
+    batch_bytes = max(1, min(Folder(shop.spark, shop.path(table)).size() // 2, BYTES_PER_BATCH))
+    # Spark streams only from folders and patterns. This pattern matches a folder and a single file alike.
+    pattern = shop.path(table).removesuffix(".parquet") + "[.]parquet"
+    return folder_stream(shop.spark, pattern, schemas.SCHEMAS[table], maxBytesPerTrigger=batch_bytes)
 
-    def __init__(self, stream: DataFrame, deliveries: list[Callable[[], None]]):
-        self.stream = stream
-        self._waiting = deliveries
-
-    @classmethod
-    def in_order(cls, shop: Shop, table: str, deliveries: int | None = None) -> "Replay":
-        """The log unchanged and oldest first, copied out in ``deliveries`` parts or as many as its size calls for.
-
-        A delivery is written by as many tasks as read it.
-        """
-        rows, folder = shop.raw(table), Folder(shop.spark, new_folder(shop.spark, "replay"))
-        folder.create("inbox")
-        parts = _split_by_arrival(rows, *ARRIVAL[table], deliveries)
-        writes = [partial(part.write.parquet, folder / "inbox", mode="append") for part in parts]
-        return cls(folder_stream(shop.spark, folder / "inbox", rows.schema), writes)
-
-    @classmethod
-    def in_any_order(cls, shop: Shop, table: str) -> "Replay":
-        """For jobs that take rows in any order: a folder of files is read where it lies, in several batches.
-
-        A batch cannot be smaller than a file, so a log that is one file is cut up by `in_order`.
-        """
-        size = Folder(shop.spark, shop.path(table)).size()
-        if not size:
-            return cls.in_order(shop, table)
-        reader = shop.spark.readStream.option("maxBytesPerTrigger", min(size // MIN_DELIVERIES, BYTES_PER_BATCH))
-        return cls(reader.schema(schemas.SCHEMAS[table]).parquet(shop.path(table)), [lambda: None])
-
-    def deliver(self) -> bool:
-        """Make the next delivery available. False if there is none left."""
-        if not self._waiting:
-            return False
-        self._waiting.pop(0)()
-        return True
-
-
-def _split_by_arrival(rows: DataFrame, column: str, time_type: str, parts: int | None) -> list[DataFrame]:
-    """Cut ``rows`` at quantiles of ``column``, with conditions on its stored form that a scan can use."""
-    fractions = F.expr(f"array({', '.join(f'{step / MAX_DELIVERIES}D' for step in range(MAX_DELIVERIES))})")
-    stored_type = rows.schema[column].dataType.simpleString()
-    value = F.col(column)
-    quantiles = F.percentile_approx(value.try_cast(time_type), fractions, MAX_DELIVERIES).cast(f"array<{stored_type}>")
-    row_count, grid = rows.agg(F.count("*"), quantiles.alias("grid")).first()
-    parts = min(parts or max(MIN_DELIVERIES, math.ceil(row_count / ROWS_PER_DELIVERY)), MAX_DELIVERIES)
-    if not grid or parts == 1:
-        return [rows]
-    cuts = sorted({grid[part * MAX_DELIVERIES // parts] for part in range(1, parts)})
-    return [
-        rows.where(value.isNull() | (value < cuts[0])),
-        *(rows.where((value >= low) & (value < high)) for low, high in pairwise(cuts)),
-        rows.where(value >= cuts[-1]),
-    ]
+
+def deliveries(messages: DataFrame, folder: str, count: int) -> Iterator[DataFrame]:
+    """Streams that each hold one more of ``count`` deliveries, for a job that is to stop between them.
+
+    A message's delivery is the remainder of its id, so they overlap in time. They are written to ``folder`` once.
+    """
+    spark = messages.sparkSession
+    inbox = Folder(spark, folder)
+    if not inbox.has("_DEALT"):
+        dealt = messages.withColumn("delivery", F.pmod("message_id", F.lit(count)))
+        dealt.write.option("partitionOverwriteMode", "dynamic").parquet(folder, "overwrite", "delivery")
+        for marker in (*(f"delivery={number}/_DEALT" for number in range(count)), "_DEALT"):
+            inbox.touch(marker)
+    for last in range(count):
+        so_far = ",".join(map(str, range(last + 1)))
+        yield folder_stream(spark, inbox / f"delivery={{{so_far}}}", messages.schema)

@@ -1,60 +1,60 @@
 """Live versions of the session, page-flow and regional reports, over a stream of raw actions in any order."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.times import is_among_days, utc_day
+from shoptrail.functions.times import HOUR, slot_number, utc_day
 from shoptrail.operators import pages, regions
 from shoptrail.operators.ads import sum_clicks
 from shoptrail.operators.sequences import counted_steps
-from shoptrail.operators.sessions import summarize_sessions
-from shoptrail.sinks.parquet import ParquetStore
-from shoptrail.sinks.tables import Layout, Store
+from shoptrail.sinks.journal import JournalStore
+from shoptrail.sinks.tables import KeyedStore, Layout, Load
 from shoptrail.sources.actions import is_payment, normalize_actions, rows_having
 from shoptrail.streaming.base import StreamJob
 from shoptrail.streaming.leaders import refresh_leaders
 from shoptrail.workspace import cached, run_together
 
+_VISIT = "struct<action_time: timestamp, page_id: bigint>"
+_ENDS = f"opening {_VISIT}, closing {_VISIT}"
+SESSION_HOUR = ["epoch_hour", "session_id"]
+
 LIVE_SESSIONS = Layout(
     "live_sessions",
-    "session_id string, user_id bigint, start_time timestamp, visit_length bigint, step_length bigint, "
-    "entry_page bigint, exit_page bigint, paid boolean, first_seen_date date",
+    f"session_id string, user_id bigint, step_length bigint, paid boolean, {_ENDS}",
     keys=("session_id",),
-    partition="first_seen_date",
+    cluster="session_id",
+    lowest=("user_id", "opening"),
+    highest=("paid", "closing"),
 )
 PAGE_VISITS = Layout(
     "page_visits",
-    "action_date date, session_id string, action_time timestamp, page_id bigint, weight bigint",
-    keys=("action_date", "session_id", "action_time", "page_id"),
-    partition="action_date",
-)
-SESSION_DAY_ENDS = Layout(
-    "session_day_ends",
-    "action_date date, session_id string, "
-    "opening struct<action_time: timestamp, page_id: bigint>, closing struct<action_time: timestamp, page_id: bigint>",
-    keys=("action_date", "session_id"),
-    partition="action_date",
+    "epoch_hour bigint, session_id string, action_time timestamp, page_id bigint, weight bigint",
+    keys=(*SESSION_HOUR, "action_time", "page_id"),
+    partition="epoch_hour",
+    cluster="session_id",
 )
-FLOW_STEP_COUNTS = Layout(
-    "flow_step_counts",
-    "flow string, step int, from_page bigint, to_page bigint, transition_count bigint",
-    keys=("flow", "step", "from_page", "to_page"),
-    partition="flow",
+SESSION_HOUR_ENDS = Layout(
+    "session_hour_ends",
+    f"epoch_hour bigint, session_id string, {_ENDS}",
+    keys=tuple(SESSION_HOUR),
+    cluster="session_id",
+    lowest=("opening",),
+    highest=("closing",),
 )
+PAGE_MOVES = Layout("page_moves", "from_page bigint, to_page bigint, weight bigint", keys=tuple(pages.MOVE))
 LIVE_CONVERSION = Layout(
     "live_page_conversion",
     "flow string, step int, from_page bigint, to_page bigint, transition_count bigint, convert_rate double",
     keys=("flow", "step"),
-    partition="flow",
 )
 AREA_PRODUCT_CLICKS = Layout(
     "daily_area_product_clicks",
     "action_date date, area string, product_id bigint, click_count bigint",
     keys=("action_date", "area", "product_id"),
     partition="action_date",
+    cluster="product_id",
 )
 AREA_TOP_PRODUCTS = Layout(
     "daily_area_top3_product",
@@ -65,78 +65,77 @@ AREA_TOP_PRODUCTS = Layout(
 
 
 class SessionSummaryJob(StreamJob):
-    """A running summary per session in Spark's state store. Sessions that a batch changes are upserted."""
-
-    output_mode = "update"
+    """A running summary per session. A batch writes one row for each of its sessions, which the table merges in."""
 
-    def __init__(self, store: Store):
-        self.sessions = store.table(LIVE_SESSIONS)
+    def __init__(self, store: JournalStore):
+        self.table = store.table(LIVE_SESSIONS)
 
     def prepare(self, raw_actions: DataFrame) -> DataFrame:
-        visit = F.struct("action_time", "page_id")
-        # A late action can move every figure, but not which batch brought the session first. So that decides
-        # its folder. In a stream, the current time is the batch's and stays the same on a retry.
-        sighted = normalize_actions(raw_actions).withColumn("sighting", F.struct(F.current_timestamp(), "filed_date"))
-        return summarize_sessions(
-            sighted,
-            entry_page=F.min(visit)["page_id"],
-            exit_page=F.max(visit)["page_id"],
-            paid=F.bool_or(is_payment()),
-            first_seen_date=F.min("sighting")["filed_date"],
+        actions = normalize_actions(raw_actions).withColumns({"step_length": F.lit(1), "paid": is_payment()})
+        return _as_both_ends(actions).select(self.table.schema.names)
+
+    def handle(self, batch: DataFrame, load: Load) -> None:
+        self.table.add(batch, load)
+
+    def sessions(self) -> DataFrame:
+        start, end = F.col("opening.action_time"), F.col("closing.action_time")
+        return self.table.read().select(
+            "session_id",
+            "user_id",
+            start.alias("start_time"),
+            (F.unix_seconds(end) - F.unix_seconds(start)).alias("visit_length"),
+            "step_length",
+            F.col("opening.page_id").alias("entry_page"),
+            F.col("closing.page_id").alias("exit_page"),
+            "paid",
         )
 
-    def handle(self, batch: DataFrame, load_id: str) -> None:
-        self.sessions.upsert(batch)
-
 
 class PageConversionJob(StreamJob):
     """Publishes a flow's conversion rates after each batch, correcting them for actions that land in between.
 
     The correction is the transitions of the batch's sessions with the batch, less those without it. Only the
-    days that the batch touches are read in full. Of a session's other days, the first and last visit suffice.
+    hours in which the batch touches a session are read in full. Of its others, the first and last visit suffice.
     """
 
-    def __init__(self, store: ParquetStore, flow: Sequence[int]):
+    def __init__(self, store: JournalStore, flow: Sequence[int]):
         self.visits = store.table(PAGE_VISITS)
-        self.day_ends = store.table(SESSION_DAY_ENDS)
-        self.step_counts = store.table(FLOW_STEP_COUNTS)
+        self.hour_ends = store.table(SESSION_HOUR_ENDS)
+        self.moves = store.table(PAGE_MOVES)
         self.rates = store.table(LIVE_CONVERSION)
         self._flow = flow
 
     def prepare(self, raw_actions: DataFrame) -> DataFrame:
-        counted_once = {"action_date": utc_day("action_time"), "weight": F.lit(1)}
-        return normalize_actions(raw_actions).withColumns(counted_once).to(self.visits.schema)
+        timed = normalize_actions(raw_actions).withColumn("epoch_hour", slot_number("action_time", HOUR))
+        return timed.select(self.visits.keys)
 
-    def handle(self, batch: DataFrame, load_id: str) -> None:
-        with cached(batch) as new:
-            days = self.visits.partitions_of(new)
+    def handle(self, batch: DataFrame, load: Load) -> None:
+        with cached(batch.groupBy(self.visits.keys).agg(F.count("*").alias("weight"))) as new:
             # The correction needs the visits as they were, so it is applied before they are updated.
-            correction = pages.flow_step_counts(self._changed_moves(new, days), self._flow)
-            self.step_counts.add(correction, load_id, [pages.flow_name(self._flow)])
-            visit = F.struct("action_time", "page_id")
-            possible_ends = new.withColumns({"opening": visit, "closing": visit})
+            self._correct_moves(new, load)
+            rates = pages.conversion_rates(pages.flow_step_counts(self.moves.read(), self._flow), "flow")
             run_together(
                 batch.sparkSession,
-                lambda: self.visits.add(new, load_id, days),
-                lambda: self.day_ends.merge(possible_ends, _widen, load_id, days),
-                lambda: self.rates.replace_partitions(pages.conversion_rates(self.step_counts.read(), "flow")),
+                lambda: self.visits.add(new, load),
+                lambda: self.hour_ends.add(_as_both_ends(new), load),
+                lambda: self.rates.upsert(rates),
             )
 
-    def _changed_moves(self, new: DataFrame, days: Sequence[date]) -> DataFrame:
-        other_days = self.day_ends.read().where(~is_among_days("action_date", days))
-        ends = other_days.select("action_date", "session_id", F.inline(F.array("opening", "closing")), F.lit(1))
-        known = self.visits.read(days).union(ends).join(new.select("session_id").distinct(), "session_id", "left_semi")
-        versions = known.withColumn("sign", F.explode(F.lit([-1, 1]))).unionByName(new.withColumn("sign", F.lit(1)))
-        keys = ["session_id", "sign"]
-        counted = versions.groupBy(*keys, "action_time", "page_id").agg(F.sum("weight").alias("weight"))
-        moves = pages.as_moves(counted_steps(counted, keys, "page_id"))
-        return moves.withColumn("weight", F.col("weight") * F.col("sign"))
+    def _correct_moves(self, new: DataFrame, load: Load) -> None:
+        touched, keys = new.select(SESSION_HOUR).distinct(), ["session_id", "sign"]
+        with self.visits.look_up(touched, SESSION_HOUR) as visits, self.hour_ends.look_up(touched, keys[:1]) as hours:
+            other_hours = hours.join(touched, SESSION_HOUR, "left_anti")
+            known = visits.union(other_hours.select(*SESSION_HOUR, F.inline(F.array("opening", "closing")), F.lit(1)))
+            versions = new.withColumn("sign", F.lit(1)).unionByName(known.withColumn("sign", F.explode(F.lit([-1, 1]))))
+            counted = versions.groupBy(*keys, "action_time", "page_id").agg(F.sum("weight").alias("weight"))
+            moves = pages.as_moves(counted_steps(counted, keys, "page_id"))
+            self.moves.add(moves.withColumn("weight", F.col("weight") * F.col("sign")), load)
 
 
 class AreaTopProductsJob(StreamJob):
     """Each area's most clicked listed products of each day, re-ranked after every batch."""
 
-    def __init__(self, store: Store, cities: DataFrame, products: DataFrame, n: int = regions.TOP_PRODUCTS):
+    def __init__(self, store: KeyedStore, cities: DataFrame, products: DataFrame, n: int = regions.TOP_PRODUCTS):
         self.counts = store.table(AREA_PRODUCT_CLICKS)
         self.top_products = store.table(AREA_TOP_PRODUCTS)
         self._cities = cities
@@ -147,19 +146,19 @@ class AreaTopProductsJob(StreamJob):
         clicks = normalize_actions(rows_having(raw_actions, "click_product_id"))
         return clicks.select(utc_day("action_time").alias("action_date"), "city_id", "click_product_id")
 
-    def handle(self, batch: DataFrame, load_id: str) -> None:
+    def handle(self, batch: DataFrame, load: Load) -> None:
         per_city = regions.city_product_clicks(batch, self._cities, F.col("action_date"))
-        listed = sum_clicks(per_city, AREA_PRODUCT_CLICKS.keys).join(self._products, "product_id", "left_semi")
+        listed = sum_clicks(per_city, self.counts.keys).join(self._products, "product_id", "left_semi")
         with cached(listed):
-            days = self.counts.partitions_of(listed)
-            self.counts.add(listed, load_id, days)
-            with self.counts.look_up(listed, self.counts.keys, days) as totals:
-                refresh_leaders(self.top_products, totals, days, self._n, self._with_names)
+            self.counts.add(listed, load)
+            with self.counts.look_up(listed, self.counts.keys) as totals:
+                refresh_leaders(self.top_products, listed, totals, self._n, self._with_names)
 
     def _with_names(self, leaders: DataFrame) -> DataFrame:
         return leaders.join(self._products, "product_id")
 
 
-def _widen(stored: DataFrame, new: DataFrame) -> DataFrame:
-    session_days = stored.unionByName(new).groupBy(*SESSION_DAY_ENDS.keys)
-    return session_days.agg(F.min("opening").alias("opening"), F.max("closing").alias("closing"))
+def _as_both_ends(actions: DataFrame) -> DataFrame:
+    """Each action as the first and the last visit of a stretch that holds only itself."""
+    visit = F.struct("action_time", "page_id")
+    return actions.withColumns({"opening": visit, "closing": visit})

@@ -1,48 +1,59 @@
 """Streaming jobs on single ad clicks: archiving them, removing resends, finding bursts, matching payments."""
 
-from collections.abc import Sequence
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.functions.times import DAY, HOUR, slot_number, utc_day
+from shoptrail.functions.times import DAY, HOUR, MINUTE, slot_number
 from shoptrail.operators.ads import USER_KEY, drop_blacklisted
 from shoptrail.operators.fraud import CLICK_IDENTITY, USER_AD, click_spans, unite_spans
 from shoptrail.operators.users import signed_in
 from shoptrail.sinks import ad_tables
-from shoptrail.sinks.parquet import ParquetStore
-from shoptrail.sinks.tables import Layout, Store, distinct_values
+from shoptrail.sinks.tables import KeyedStore, Layout, Load
 from shoptrail.sources.actions import is_payment, normalize_actions, rows_having
 from shoptrail.sources.ad_log import decode_clicks, rejected_messages
 from shoptrail.streaming.base import StreamJob, start_query
 from shoptrail.workspace import cached, run_together
 
+PAIRING_SLOT = 5 * MINUTE
+USER_HOUR = ["epoch_hour", "user_id"]
+
 DISTINCT_CLICKS = Layout(
     "ad_distinct_clicks",
-    "click_date date, click_time timestamp, province string, city string, user_id bigint, ad_id bigint",
-    keys=CLICK_IDENTITY,
+    "click_date date, minute_start timestamp, click_time timestamp, "
+    "province string, city string, user_id bigint, ad_id bigint",
+    keys=(*CLICK_IDENTITY, "minute_start"),
     partition="click_date",
+    cluster="minute_start",
 )
 CLICK_RUNS = Layout(
     "ad_click_runs",
     "click_date date, user_id bigint, ad_id bigint, burst_start timestamp, burst_end timestamp, click_count bigint",
     keys=(*USER_KEY, "burst_start"),
     partition="click_date",
+    cluster="user_id",
+)
+USER_CLICK_TIMES = Layout(
+    "ad_click_times",
+    "epoch_hour bigint, user_id bigint, message_id bigint, ad_id bigint, click_time timestamp",
+    keys=(*USER_HOUR, "message_id"),
+    partition="epoch_hour",
+    cluster="user_id",
 )
 PAYMENTS = Layout(
     "payments",
-    "user_id bigint, session_id string, pay_time timestamp, pay_date date",
-    keys=("user_id", "session_id", "pay_time"),
-    partition="pay_date",
+    "epoch_hour bigint, user_id bigint, session_id string, pay_time timestamp",
+    keys=(*USER_HOUR, "session_id", "pay_time"),
+    partition="epoch_hour",
+    cluster="user_id",
 )
 CLICK_PAYMENTS = Layout(
     "ad_click_payments",
     "message_id bigint, user_id bigint, ad_id bigint, click_time timestamp, session_id string, "
-    "pay_time timestamp, lag_ms bigint, click_date date",
-    keys=("message_id", "session_id", "pay_time"),
-    partition="click_date",
+    "pay_time timestamp, lag_ms bigint, epoch_hour bigint",
+    keys=(*USER_HOUR, "message_id", "session_id", "pay_time"),
+    partition="epoch_hour",
+    cluster="user_id",
 )
 
 
@@ -96,27 +107,28 @@ class AdLogArchive:
 class DistinctClicksJob(StreamJob):
     """Appends each click once, however late a copy is sent.
 
-    The output table is the only memory: a batch is checked against the days it touches. A streaming
+    The output table is the only memory: a batch is checked against the minutes it touches. A streaming
     ``dropDuplicates`` would have to hold every click ever seen in its state.
     """
 
-    def __init__(self, store: Store):
+    def __init__(self, store: KeyedStore):
         self.clicks = store.table(DISTINCT_CLICKS)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return decode_clicks(messages).select(*CLICK_IDENTITY)
+        return decode_clicks(messages).select(self.clicks.keys)
 
-    def handle(self, batch: DataFrame, load_id: str) -> None:
+    def handle(self, batch: DataFrame, load: Load) -> None:
         self.clicks.insert_new(batch)
 
 
 class ClickBurstsJob(StreamJob):
     """Keeps the runs of rapid clicks by one user on one ad. A late click can extend a run or unite two.
 
-    Runs are stored cut at midnight, so a batch rewrites only its own days. `bursts` joins the cut ones again.
+    Runs are stored cut at midnight, so a batch replaces only its own users' runs of its own days. `bursts` joins
+    the cut ones again.
     """
 
-    def __init__(self, store: ParquetStore, max_gap_ms: int = 30_000, min_clicks: int = 5):
+    def __init__(self, store: KeyedStore, max_gap_ms: int = 30_000, min_clicks: int = 5):
         self.runs = store.table(CLICK_RUNS)
         self._max_gap_ms = max_gap_ms
         self._min_clicks = min_clicks
@@ -124,11 +136,9 @@ class ClickBurstsJob(StreamJob):
     def prepare(self, messages: DataFrame) -> DataFrame:
         return decode_clicks(messages).select(*USER_KEY, "click_time")
 
-    def handle(self, batch: DataFrame, load_id: str) -> None:
-        def united(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return unite_spans(stored.unionByName(new), USER_KEY, self._max_gap_ms)
-
-        self.runs.merge(click_spans(batch, self._max_gap_ms), united, load_id)
+    def handle(self, batch: DataFrame, load: Load) -> None:
+        with cached(click_spans(batch, self._max_gap_ms)) as new, self.runs.look_up(new, USER_KEY) as stored:
+            self.runs.replace_groups(unite_spans(new.unionByName(stored), USER_KEY, self._max_gap_ms), USER_KEY, load)
 
     def bursts(self) -> DataFrame:
         """The runs of at least ``min_clicks`` so far, also those that may still grow."""
@@ -144,48 +154,47 @@ class ClickPaymentsJob(StreamJob):
     """Pairs each ad click with the payments that its user makes within the next hour.
 
     Either side may come first and arbitrarily late, so a stream-stream join could never drop any state. Both
-    sides are kept in daily folders instead, and a batch looks only at the days next to its own.
+    sides are kept in tables instead, and a batch looks up only its own users in the hours next to its rows.
     """
 
-    def __init__(self, store: Store, blacklist: DataFrame):
-        self.clicks = store.table(ad_tables.CLICKS)
+    def __init__(self, store: KeyedStore, blacklist: DataFrame):
+        self.clicks = store.table(USER_CLICK_TIMES)
         self.payments = store.table(PAYMENTS)
         self.pairs = store.table(CLICK_PAYMENTS)
         self._blacklist = blacklist
 
     def prepare(self, messages: DataFrame, raw_actions: DataFrame) -> DataFrame:
         paid = signed_in(normalize_actions(rows_having(raw_actions, "pay_product_ids"))).where(is_payment())
-        time = F.col("action_time")
-        payments = paid.select("user_id", "session_id", time.alias("pay_time"), utc_day(time).alias("pay_date"))
+        payments = paid.select("user_id", "session_id", F.col("action_time").alias("pay_time"))
         clicks = drop_blacklisted(decode_clicks(messages), self._blacklist)
-        return clicks.unionByName(payments, allowMissingColumns=True)
+        both = clicks.select("user_id", "message_id", "ad_id", "click_time").unionByName(payments, True)
+        return both.withColumn("epoch_hour", slot_number(F.coalesce("click_time", "pay_time"), HOUR))
 
-    def handle(self, batch: DataFrame, load_id: str) -> None:
+    def handle(self, batch: DataFrame, load: Load) -> None:
         with cached(batch):
-            days = distinct_values(batch.select(F.coalesce("click_date", "pay_date").alias("day")), "day")
             clicks = batch.dropna(subset="click_time").select(self.clicks.schema.names)
             payments = batch.dropna(subset="pay_time").select(self.payments.schema.names).distinct()
             run_together(
-                batch.sparkSession,
-                lambda: self.clicks.insert_new(clicks, days),
-                lambda: self.payments.insert_new(payments, days),
+                batch.sparkSession, lambda: self.clicks.append(clicks, load), lambda: self.payments.insert_new(payments)
             )
-            click_days = _with_neighbours(days, -1)
-            of_new_clicks = _pairs_within_an_hour(clicks, self.payments.read(_with_neighbours(days, 1)))
-            of_new_payments = _pairs_within_an_hour(self.clicks.read(click_days), payments)
-            self.pairs.insert_new(of_new_clicks.union(of_new_payments), click_days)
+            with (
+                self.payments.look_up(_with_next_hour(clicks, 1), USER_HOUR) as later_payments,
+                self.clicks.look_up(_with_next_hour(payments, -1), USER_HOUR) as earlier_clicks,
+            ):
+                of_new_clicks = _pairs_within_an_hour(clicks, later_payments)
+                self.pairs.insert_new(of_new_clicks.unionByName(_pairs_within_an_hour(earlier_clicks, payments)))
 
 
 def _pairs_within_an_hour(clicks: DataFrame, payments: DataFrame) -> DataFrame:
-    """An equi-join on user and clock hour, which spreads a busy user's clicks and skips distant payments."""
-    paid_hour = slot_number("pay_time", HOUR)
-    candidates = payments.withColumn("hour", F.explode(F.array(paid_hour - 1, paid_hour)))
-    joined = clicks.withColumn("hour", slot_number("click_time", HOUR)).join(candidates, ["user_id", "hour"])
+    """An equi-join on the user and a few minutes, which spreads a bot's clicks and skips distant payments."""
+    paid_slot = slot_number("pay_time", PAIRING_SLOT)
+    slots = F.explode(F.sequence(paid_slot - HOUR // PAIRING_SLOT, paid_slot))
+    candidates = payments.drop("epoch_hour").withColumn("slot", slots)
+    joined = clicks.withColumn("slot", slot_number("click_time", PAIRING_SLOT)).join(candidates, ["user_id", "slot"])
     lagged = joined.withColumn("lag_ms", F.unix_millis("pay_time") - F.unix_millis("click_time"))
-    return lagged.where(F.col("lag_ms").between(0, HOUR * 1000)).select(
-        "message_id", "user_id", "ad_id", "click_time", "session_id", "pay_time", "lag_ms", "click_date"
-    )
+    return lagged.where(F.col("lag_ms").between(0, HOUR * 1000))
 
 
-def _with_neighbours(days: Sequence[date], shift: int) -> list[date]:
-    return sorted({*days, *(day + timedelta(days=shift) for day in days if date.min < day < date.max)})
+def _with_next_hour(rows: DataFrame, direction: int) -> DataFrame:
+    hours = F.explode(F.array("epoch_hour", F.col("epoch_hour") + direction))
+    return rows.select("user_id", hours.alias("epoch_hour")).distinct()

@@ -1,22 +1,33 @@
 """Live counts and rankings of ad clicks, each as a job of its own behind a given blacklist."""
 
 from dataclasses import replace
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.times import HOUR, MINUTE, is_among_days, utc_day
+from shoptrail.functions.times import HOUR, MINUTE, slot_number, utc_day
 from shoptrail.operators import ads
 from shoptrail.sinks import ad_tables
-from shoptrail.sinks.tables import Layout, Store
+from shoptrail.sinks.tables import KeyedStore, Layout, Load
 from shoptrail.sources.ad_log import decode_clicks
 from shoptrail.streaming.base import StreamJob
 from shoptrail.streaming.leaders import refresh_leaders
 from shoptrail.workspace import cached, run_together
 
+PROVINCE_CLICKS = Layout(
+    "ad_province_stat",
+    "click_date date, province string, ad_id bigint, click_count bigint",
+    keys=ad_tables.PROVINCE_TOP_ADS.keys,
+    partition="click_date",
+    cluster="ad_id",
+)
 LATE_CLICKS = replace(ad_tables.CLICKS, name="ad_late_clicks")
-TIMELY_MINUTE_CLICKS = replace(ad_tables.MINUTE_CLICKS, name="ad_timely_trend")
+TIMELY_MINUTE_CLICKS = Layout(
+    "ad_timely_trend",
+    "epoch_hour bigint, minute_start timestamp, ad_id bigint, click_count bigint",
+    keys=("epoch_hour", "minute_start", "ad_id"),
+    cluster="epoch_hour",
+)
 HOURLY_TOP_ADS = Layout(
     "ad_hourly_top3",
     "window_end timestamp, ranking int, ad_id bigint, click_count bigint, window_clicks bigint, end_date date",
@@ -25,105 +36,83 @@ HOURLY_TOP_ADS = Layout(
 )
 
 
-class _WindowedCountJob(StreamJob):
-    """Counts per event-time window in Spark's state store, and upserts the counts that a batch changed.
-
-    Clicks count however late they are. With ``max_delay``, such as ``"3 days"``, a watermark frees the state
-    of older windows; their rows stay in the table, and clicks for them are dropped.
-    """
+class _CountingJob(StreamJob):
+    """Adds each batch's clicks to running ``counts``, under their own time however late they are."""
 
-    output_mode = "update"
     layout: Layout
-    window: str
-    by: tuple[str, ...]
 
-    def __init__(self, store: Store, blacklist: DataFrame, max_delay: str | None = None):
+    def __init__(self, store: KeyedStore, blacklist: DataFrame):
         self._blacklist = blacklist
         self.counts = store.table(self.layout)
-        self._max_delay = max_delay
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        clicks = ads.drop_blacklisted_statically(decode_clicks(messages), self._blacklist)
-        if self._max_delay:
-            clicks = clicks.withWatermark("click_time", self._max_delay)
-        counts = ads.count_clicks(clicks, [F.window("click_time", self.window), *self.by])
-        return counts.withColumns({"click_date": utc_day("window.start"), "minute_start": F.col("window.start")})
+        return ads.drop_blacklisted(decode_clicks(messages), self._blacklist).withColumn("click_count", F.lit(1))
 
-    def handle(self, batch: DataFrame, load_id: str) -> None:
-        self.counts.upsert(batch)
+    def handle(self, batch: DataFrame, load: Load) -> None:
+        self.counts.add(batch, load)
 
 
-class CityClicksJob(_WindowedCountJob):
+class CityClicksJob(_CountingJob):
     """Running clicks per day, province, city and ad."""
 
     layout = ad_tables.CITY_CLICKS
-    window = "1 day"
-    by = ("province", "city", "ad_id")
 
 
-class MinuteTrendJob(_WindowedCountJob):
+class MinuteTrendJob(_CountingJob):
     """Running clicks per minute and ad. A minute keeps its full count after it has left the last hour."""
 
     layout = ad_tables.MINUTE_CLICKS
-    window = "1 minute"
-    by = ("ad_id",)
 
 
-class ProvinceTopAdsJob(StreamJob):
+class ProvinceTopAdsJob(_CountingJob):
     """Each province's most clicked ads of each day, re-ranked after every batch."""
 
-    def __init__(self, store: Store, blacklist: DataFrame):
-        self._blacklist = blacklist
-        self.counts = store.table(ad_tables.RUNNING_CITY_CLICKS)
-        self.top_ads = store.table(ad_tables.PROVINCE_TOP_ADS)
+    layout = PROVINCE_CLICKS
 
-    def prepare(self, messages: DataFrame) -> DataFrame:
-        return ads.drop_blacklisted(decode_clicks(messages), self._blacklist)
+    def __init__(self, store: KeyedStore, blacklist: DataFrame):
+        super().__init__(store, blacklist)
+        self.top_ads = store.table(ad_tables.PROVINCE_TOP_ADS)
 
-    def handle(self, batch: DataFrame, load_id: str) -> None:
-        with cached(ads.count_clicks(batch, ads.CITY_KEY)) as counts:
-            days = self.counts.partitions_of(counts)
-            self.counts.add(counts, load_id, days)
-            with self.counts.look_up(counts, self.top_ads.keys, days) as totals:
-                refresh_leaders(self.top_ads, totals, days, ads.TOP_ADS)
+    def handle(self, batch: DataFrame, load: Load) -> None:
+        with cached(ads.count_clicks(batch, self.counts.keys)) as counts:
+            self.counts.add(counts, load)
+            with self.counts.look_up(counts, self.counts.keys) as totals:
+                refresh_leaders(self.top_ads, counts, totals, ads.TOP_ADS)
 
 
-class SlidingHourJob(StreamJob):
+class SlidingHourJob(_CountingJob):
     """For every minute, the most clicked ads of the 60 minutes before it.
 
     A click that arrives more than an hour late goes to a side table. That is judged by its own two times and
     not by a watermark, so the outcome does not depend on what else is in its batch.
     """
 
-    def __init__(self, store: Store, blacklist: DataFrame):
-        self._blacklist = blacklist
-        self.minutes = store.table(TIMELY_MINUTE_CLICKS)
+    layout = TIMELY_MINUTE_CLICKS
+
+    def __init__(self, store: KeyedStore, blacklist: DataFrame):
+        super().__init__(store, blacklist)
         self.top_ads = store.table(HOURLY_TOP_ADS)
         self.late_clicks = store.table(LATE_CLICKS)
 
-    def prepare(self, messages: DataFrame) -> DataFrame:
-        return ads.drop_blacklisted(decode_clicks(messages), self._blacklist)
-
-    def handle(self, batch: DataFrame, load_id: str) -> None:
+    def handle(self, batch: DataFrame, load: Load) -> None:
         too_late = F.unix_micros("arrival_time") - F.unix_micros("click_time") > HOUR * 1_000_000
         with cached(batch):
             run_together(
                 batch.sparkSession,
-                lambda: self._rank_touched_windows(batch.where(~too_late), load_id),
-                lambda: self.late_clicks.insert_new(batch.where(too_late)),
+                lambda: self._rank_touched_windows(batch.where(~too_late), load),
+                lambda: self.late_clicks.append(batch.where(too_late), load),
             )
 
-    def _rank_touched_windows(self, clicks: DataFrame, load_id: str) -> None:
-        minute = F.unix_seconds("minute_start")
-        with cached(ads.count_clicks(clicks, ads.MINUTE_KEY)) as counts:
-            first, last, days = counts.agg(F.min(minute), F.max(minute), F.collect_set("click_date")).first()
-            if not days:
-                return
-            self.minutes.add(counts, load_id, days)
-        end_days = sorted({day + timedelta(days=shift) for day in days for shift in (0, 1)})
-        read_days = sorted({day - timedelta(days=shift) for day in end_days for shift in (0, 1)})
-        nearby = self.minutes.read(read_days).where(minute.between(first - HOUR, last + HOUR))
-        ranked = ads.sliding_top_ads(nearby).withColumn("end_date", utc_day("window_end"))
-        in_reach = F.unix_seconds("window_end").between(first + MINUTE, last + HOUR)
-        touched = ranked.where(in_reach & is_among_days("end_date", end_days))
-        self.top_ads.replace_groups(touched, ["end_date", "window_end"], end_days)
+    def _rank_touched_windows(self, clicks: DataFrame, load: Load) -> None:
+        """The windows that hold a minute reach no further than the hours next to its own."""
+        hour, minute = F.col("epoch_hour"), slot_number("minute_start", MINUTE)
+        timed = clicks.withColumn("epoch_hour", slot_number("minute_start", HOUR))
+        with cached(ads.count_clicks(timed, self.counts.keys)) as counts:
+            self.counts.add(counts, load)
+            minutes = counts.select(hour, "minute_start").distinct()
+            ends = minutes.select(F.explode(F.sequence(minute + 1, minute + HOUR // MINUTE)).alias("end"))
+            hours = minutes.select(F.explode(F.sequence(hour - 1, hour + 1)).alias("epoch_hour"))
+            with self.counts.look_up(hours, ["epoch_hour"]) as nearby:
+                ranked = ads.sliding_top_ads(nearby).withColumn("end_date", utc_day("window_end"))
+                touched = ranked.join(ends, slot_number("window_end", MINUTE) == F.col("end"), "left_semi")
+                self.top_ads.replace_groups(touched, ["end_date", "window_end"])

@@ -1,88 +1,48 @@
-"""What all streaming jobs share: how they start, how a batch is identified, and how history is replayed."""
+"""What all streaming jobs share: how they start, and how a batch is identified."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shoptrail.sources.streams import Replay
-from shoptrail.workspace import new_folder, no_rows
-
-# Counts that accept clicks however late keep all their keys, which belongs on disk and not on the heap.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from shoptrail.sinks.tables import Load
 
 
 class StreamJob(ABC):
-    """A job that writes tables after each micro-batch.
+    """A job that writes tables after each micro-batch. The tables are its only state, so no row is ever too late.
 
     Spark delivers a batch again if it was not committed, so `handle` must be safe to repeat. An error in it
     stops the query; no batch is ever skipped.
     """
 
-    output_mode = "append"
-
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the job's plan."""
         [stream] = streams
         return stream
 
     @abstractmethod
-    def handle(self, batch: DataFrame, load_id: str) -> None:
-        """Write one batch of what `prepare` gives. A batch that comes again has the same ``load_id``."""
+    def handle(self, batch: DataFrame, load: Load) -> None:
+        """Write one batch of what `prepare` gives. A batch that comes again is the same ``load``."""
 
     def start(self, *streams: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
-        """Run every ``interval``, or without one until the input at hand is used up."""
-        spark = streams[0].sparkSession
+        """Run every ``interval``, or without one until the input at hand is used up. Resumes from ``checkpoint``."""
+        context = streams[0].sparkSession.sparkContext
 
         def on_batch(batch: DataFrame, number: int) -> None:
             # Batch numbers start again with every new checkpoint; the query id tells the checkpoints apart.
-            query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            self.handle(_adopted(batch, spark) if self.output_mode == "update" else batch, f"{query_id}-{number}")
+            self.handle(batch, Load(context.getLocalProperty("sql.streaming.queryId"), number))
 
-        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(on_batch)
-        with _state_on_disk(spark):
-            return start_query(writer, checkpoint, interval)
+        return start_query(self.prepare(*streams).writeStream.foreachBatch(on_batch), checkpoint, interval)
 
-    def catch_up(self, *replays: Replay, interval: str | None = None) -> None:
-        """Work through stored logs. The job rests while a delivery is written, so it never sees half of one."""
-        checkpoint = new_folder(replays[0].stream.sparkSession, "checkpoint")
-        while any([replay.deliver() for replay in replays]):
-            query = self.start(*(replay.stream for replay in replays), checkpoint=checkpoint, interval=interval)
-            if interval:
-                query.processAllAvailable()
-                query.stop()
-            query.awaitTermination()
+    def catch_up(self, *streams: DataFrame, checkpoint: str, interval: str | None = None) -> None:
+        """Work through the input at hand that ``checkpoint`` has not seen, and stop."""
+        query = self.start(*streams, checkpoint=checkpoint, interval=interval)
+        if interval:
+            query.processAllAvailable()
+            query.stop()
+        query.awaitTermination()
 
 
 def start_query(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-
-
-def _adopted(batch: DataFrame, spark: SparkSession) -> DataFrame:
-    """The batch of a stateful query as a DataFrame of the caller's session. No row moves.
-
-    The query's own session has adaptive execution switched off, which the writes need to split large days.
-    Coalescing drops the batch's declared sort order, with which Spark 4.1 fails to cache it.
-    """
-    return no_rows(spark, batch.schema).union(batch.coalesce(batch.rdd.getNumPartitions()))
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply `STATE_ON_DISK` to queries started in the block, where the session has no setting of its own."""
-    unset = [name for name in STATE_ON_DISK if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_ON_DISK[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -1,11 +1,13 @@
-"""Helpers for jobs of several steps: tables in the shared folder, scoped caching and parallel actions."""
+"""Helpers for jobs of several steps: output places, intermediate tables, scoped caching and parallel actions."""
 
+import logging
 import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,7 @@ from pyspark.sql.types import StructType
 from shoptrail.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+OUTPUT_FOLDER_SETTING = "spark.shoptrail.output.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,6 +32,26 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def output_folder(spark: SparkSession) -> str:
+    """Where results are kept if a job is given no place for them. Unlike the shared folder, it must not expire."""
+    default = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/shoptrail"
+    return spark.conf.get(OUTPUT_FOLDER_SETTING, default).rstrip("/")
+
+
+def output_place(spark: SparkSession, output: str | None, purpose: str) -> str:
+    """The folder ``output`` that the caller gave, or else a new one in the output folder, which is logged."""
+    if output:
+        return output.rstrip("/")
+    place = f"{output_folder(spark)}/{purpose}/{new_run_id()}"
+    logging.getLogger("shoptrail").info("Writing %s to %s", purpose, place)
+    return place
+
+
+def new_run_id() -> str:
+    """A unique name that sorts by time."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+
+
 def is_single_process(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) is not None
 

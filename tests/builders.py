@@ -1,6 +1,7 @@
 """Building small input rows and tables. All of their content is made up for the tests."""
 
 import itertools
+import random
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -9,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.sources.schemas import SCHEMAS
+from shoptrail.sources.schemas import ACTIONS, AD_LOG, SCHEMAS
 
 NOON = datetime(2018, 6, 24, 12)
 ARROW_TYPES = {
@@ -66,6 +67,19 @@ def write_tables(folder: Path, tables: Mapping[str, list[dict]], on_top_of: str
     return str(folder)
 
 
+def split_logs(source: str, folder: Path, n_files: int) -> str:
+    """Copy the input tables, with the rows of the two logs shuffled and dealt over several files each."""
+    for name, columns in SCHEMAS.items():
+        path, rows = folder / f"{name}.parquet", pq.read_table(Path(source, f"{name}.parquet")).to_pylist()
+        if name in (ACTIONS, AD_LOG):
+            random.Random(0).shuffle(rows)
+            for part in range(n_files):
+                write_rows(path / f"{part}.parquet", columns, rows[part::n_files])
+        else:
+            write_rows(path, columns, rows)
+    return str(folder)
+
+
 def write_rows(path: Path, columns: str, rows: list[dict]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(rows, _arrow_schema(columns)), path)

@@ -44,6 +44,21 @@ def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, name: str) -
     assert_rows(found, rows_of(expected))
 
 
+def rows_scanned(collected: DataFrame) -> int:
+    """How many rows the file scans of a DataFrame gave when it was collected."""
+
+    def below(node) -> int:
+        if node.nodeName().startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        return sum(below(node.children().apply(place)) for place in range(node.children().size()))
+
+    return below(collected._jdf.queryExecution().executedPlan())
+
+
 def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
     table = result.toArrow() if isinstance(result, DataFrame) else result
     types = [

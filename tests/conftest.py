@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from shoptrail.session import build_session
+from shoptrail.sinks.journal import JournalStore
 from shoptrail.sinks.parquet import ParquetStore
 from shoptrail.sources.shop import Shop
-from tests.builders import write_tables
+from tests.builders import split_logs, write_tables
 from tests.odd_rows import odd_tables
 
 JVM_OPTIONS = (
@@ -50,6 +51,12 @@ def messy_dir(tmp_path_factory: pytest.TempPathFactory, sample_dir: Callable[[st
     return write_tables(tmp_path_factory.mktemp("messy"), odd_tables(), on_top_of=sample_dir("0.001"))
 
 
+@pytest.fixture(scope="session")
+def split_dir(tmp_path_factory: pytest.TempPathFactory, messy_dir: str) -> str:
+    """The messy tables with each log dealt at random over a folder of files."""
+    return split_logs(messy_dir, tmp_path_factory.mktemp("split"), n_files=3)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
@@ -64,3 +71,8 @@ def make_shop(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> ParquetStore:
     return ParquetStore(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def journal(spark: SparkSession, tmp_path: Path) -> JournalStore:
+    return JournalStore(spark, str(tmp_path / "journal"))

@@ -51,6 +51,8 @@ ATTRIBUTES = [
     ' {"product_status": 0} ',
     '{"product_status": 0} junk',
     '{"product_status": 0}{}',
+    '{"product_status":0},null] junk',
+    '{"product_status":0},{"product_status":"0"}] junk',
     "{'product_status': 0}",
     '[{"product_status": 0}]',
     '{"product_status": [0]}',
@@ -75,7 +77,7 @@ TASKS = [
 def odd_tables() -> dict[str, list[dict]]:
     shoppers = [user(9000 + step, age, sex="Male") for step, age in enumerate([19, 20, 50, 51, None, -1, 0, 30])]
     products = [{"product_id": 9000 + step, "extend_info": text} for step, text in enumerate(ATTRIBUTES)]
-    requests = [*map(json.dumps, TASKS), json.dumps(JUNE) + " junk"]
+    requests = [*map(json.dumps, TASKS), json.dumps(JUNE) + " junk", json.dumps(JUNE) + ",null] junk"]
     totals = [
         ("20180624", 9104, 150),
         ("20180624", 9105, 99),

@@ -1,23 +1,28 @@
 """The batch jobs and the command line, by the tables that they leave behind."""
 
-import uuid
+import os
+import subprocess
+import sys
 from datetime import date
 from pathlib import Path
 
 import pytest
 
 from shoptrail import cli
-from shoptrail.jobs import ingest, reports
+from shoptrail.jobs import crawlers, erasure, ingest, reports
 from shoptrail.jobs.incremental import DailyCategoryTable, SessionTable
+from shoptrail.jobs.warehouse import Warehouse
 from shoptrail.operators.ads import USER_KEY, count_clicks
 from shoptrail.operators.fraud import daily_offenders
 from shoptrail.plans.defaults import MONTHLY_PARAMETERS
 from shoptrail.plans.fraud.queries import PLAIN_BLACKLIST
+from shoptrail.plans.index import all_queries
 from shoptrail.sinks.jdbc import JdbcStore
 from shoptrail.sinks.parquet import ParquetStore
 from shoptrail.sources import schemas
 from shoptrail.sources.shop import SchemaMismatch, Shop
-from tests.builders import action, at, clicks, user, visit, write_rows
+from shoptrail.workspace import OUTPUT_FOLDER_SETTING
+from tests.builders import action, at, click, clicks, message, user, visit, write_rows
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 
 
@@ -72,19 +77,19 @@ def test_a_task_without_both_dates_writes_nothing(shoptrail, empty_dir, tmp_path
 
 
 def test_a_warehouse_load_replaces_tables_and_keeps_every_value(spark, make_shop, tmp_path):
-    database = f"test_{uuid.uuid4().hex}"
-    ingest.load_warehouse(make_shop(user_visit_action=[action("old")]), database, str(tmp_path))
+    place = Warehouse(spark, str(tmp_path))
+    assert place.load(make_shop(user_visit_action=[action("old")])).actions().count() == 1
     files = make_shop(
         user_visit_action=[action(date=""), action(date=None), action(" "), action(" ")], user_info=[user(1)]
     )
-    warehouse = ingest.load_warehouse(files, database)
+    warehouse = place.load(files)
     assert_rows(warehouse.raw(schemas.ACTIONS), rows_of(files.raw(schemas.ACTIONS)))
 
     write_rows(Path(files.folder, "user_info.parquet"), "user_id string", [{"user_id": "2"}])
     with pytest.raises(
         SchemaMismatch, match="user_id should be bigint but is string.*age should be int but is missing"
     ):
-        ingest.load_warehouse(files, database)
+        place.load(files)
     assert_rows(warehouse.users().select("user_id"), [(1,)])
 
 
@@ -96,9 +101,9 @@ def test_typed_actions_replace_only_the_dates_that_come_again(make_shop, store):
     assert sorted(rows_of(table.read().select("session_id", "order_product_ids"))) == [("kept", []), ("new", [4, 5])]
 
 
-def test_offenders_join_the_blacklist_once(make_shop, store):
+def test_offenders_join_the_blacklist_once(make_shop, journal):
     log = [*clicks(100, user=1), *clicks(101, user=2), *clicks(101, user=2, ad=2), *clicks(101, user=3)]
-    shop, blacklist = make_shop(ad_click_log=log, ad_blacklist=[{"user_id": 3}] * 2), store.table(PLAIN_BLACKLIST)
+    shop, blacklist = make_shop(ad_click_log=log, ad_blacklist=[{"user_id": 3}] * 2), journal.table(PLAIN_BLACKLIST)
     blacklist.append(shop.blacklist())
     for _ in range(2):
         blacklist.insert_new(daily_offenders(count_clicks(shop.ad_clicks(), USER_KEY)))
@@ -108,7 +113,7 @@ def test_offenders_join_the_blacklist_once(make_shop, store):
 def test_removing_copies_again_removes_nothing(spark, messy_dir, store):
     ingest.store_distinct_actions(Shop(spark, messy_dir).raw(schemas.ACTIONS), store)
     again = ingest.store_distinct_actions(
-        store.table(ingest.DISTINCT_ACTIONS).read(), ParquetStore.fresh(spark, "again")
+        store.table(ingest.DISTINCT_ACTIONS).read(), ParquetStore.at(spark, None, "again")
     )
     assert {
         (row.rows_in - row.rows_kept, row.sessions_affected, row.most_copies) for row in again.collect()
@@ -136,15 +141,109 @@ def test_a_refresh_resumes_and_rewrites_only_the_days_of_late_rows(shoptrail, ma
     assert_rows(counts, [(22, 1, 1), (23, 1, 2), (24, 2, 1)])
 
 
-def test_the_ad_stream_command_starts_from_earlier_bans(spark, shoptrail, make_shop, tmp_path):
-    write_rows(
-        tmp_path / "inbox" / "0.parquet", schemas.SCHEMAS[schemas.AD_LOG], [*clicks(9, every=5), *clicks(1, user=2)]
-    )
+def test_the_ad_stream_command_takes_earlier_bans_and_files_in_any_order(spark, shoptrail, make_shop, tmp_path):
     earlier = make_shop(ad_blacklist=[{"user_id": 2}]).folder
     places = ("--inbox", tmp_path / "inbox", "--output", tmp_path / "out", "--checkpoint", tmp_path / "checkpoint")
-    shoptrail("ad-stream", *places, "--seed-from", earlier, "--limit", 3, "--once")
-    assert_rows(spark.read.parquet(str(tmp_path / "out" / "ad_blacklist")), [(1, at(15)), (2, None)])
-    assert_rows(spark.read.parquet(str(tmp_path / "out" / "ad_stat")).select("click_count"), [(4,)])
+    for part, log in enumerate([clicks(5, at(600), every=5), [*clicks(9, every=5), *clicks(1, user=2)]]):
+        write_rows(tmp_path / "inbox" / f"{part}.parquet", schemas.SCHEMAS[schemas.AD_LOG], log)
+        shoptrail("ad-stream", *places, "--seed-from", earlier, "--limit", 3, "--once")
+    for table in ("ad_blacklist", "ad_stat"):
+        shoptrail("export", table, "--store", tmp_path / "out", "--save", tmp_path / table)
+    assert_rows(spark.read.parquet(str(tmp_path / "ad_blacklist")), [(1, at(15)), (2, None)])
+    assert_rows(spark.read.parquet(str(tmp_path / "ad_stat")).select("click_count"), [(4,)])
+
+
+def test_a_warehouse_is_reloaded_and_reported_on_by_other_processes(spark, make_shop, tmp_path):
+    def in_new_process(*arguments):
+        command = [sys.executable, "-m", "shoptrail", "--master", "local[2]", *map(str, arguments)]
+        environment = os.environ | {"PYTHONPATH": str(Path(cli.__file__).parents[1])}
+        subprocess.run(command, cwd=tmp_path, env=environment, check=True, capture_output=True, timeout=600)
+
+    old, new = (make_shop(user_visit_action=visit("s", [1, 2] * times)) for times in (1, 3))
+    warehouse = Warehouse(spark, str(tmp_path / "spark-warehouse" / "shop.db"))
+    warehouse.load(old)
+    in_new_process("load-warehouse", "--data", new.folder, "--into", "shop")
+    inputs = "--data", old.folder, "--database", "shop"
+    in_new_process("page-conversion", *inputs, "--task", MONTHLY_PARAMETERS, "--output", "out")
+    first_step = spark.read.parquet(str(tmp_path / "out" / reports.PAGE_CONVERSION)).where("step = 1")
+    assert_rows(first_step.select("transition_count"), [(3,)])
+    assert warehouse.open(old.folder).actions().count() == 6
+
+
+def test_a_warehouse_that_was_never_loaded_is_named(shoptrail, empty_dir, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        shoptrail("task-reports", "--data", empty_dir, "--location", tmp_path / "nowhere", "--output", tmp_path)
+    assert "No warehouse has been loaded" in capsys.readouterr().err
+
+
+def test_report_queries_of_different_sessions_gather_in_the_output_folder(spark, make_shop, tmp_path):
+    shop = make_shop(user_visit_action=visit("s", [1, 2]))
+    for session in (spark.newSession(), spark.newSession()):
+        session.conf.set(OUTPUT_FOLDER_SETTING, str(tmp_path))
+        all_queries()["page_conversion_job"](session, shop.folder)
+    assert len(list((tmp_path / "reports" / reports.PAGE_CONVERSION).glob("run_id=*"))) == 2
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "columns", "expected"),
+    [
+        ("decode_ad_log", "ad_log_rejects", ["log_line", "reason"], [("junk", "wrong_field_count")]),
+        ("normalize_actions", "action_rejects", ["session_id", "reason"], [("", "no_session")]),
+        ("dedupe_actions", "distinct_actions", ["session_id"], [("s",)]),
+        ("drop_blacklisted", "ad_clicks", ["user_id"], [(1,)]),
+        ("cohort_actions", "", ["session_id", "city_id"], [("s", 1)] * 2),
+        ("task_session_reports", "task_rejects", ["task_id", "reason"], [(2, "the parameters are not a JSON object")]),
+        ("task_top_sessions", "top10_session", ["task_id", "category_id", "click_count"], [(1, 4, 2)]),
+    ],
+)
+def test_a_query_leaves_its_side_tables_at_the_given_place(
+    spark, shoptrail, make_shop, tmp_path, query, table, columns, expected
+):
+    shop = make_shop(
+        user_visit_action=[action(click_category_id=4), action(click_category_id=4), action("")],
+        user_info=[user(1)],
+        ad_click_log=[click(user=1), click(user=2), message("junk")],
+        ad_blacklist=[{"user_id": 2}],
+        report_task=[{"task_id": 1, "task_params": MONTHLY_PARAMETERS}, {"task_id": 2, "task_params": "{"}],
+    )
+    shoptrail("query", query, "--data", shop.folder, "--output", tmp_path / "out")
+    assert_rows(spark.read.parquet(str(tmp_path / "out" / table)).select(columns), expected)
+
+
+def test_crawlers_go_to_quarantine_and_the_clean_log_stays_clean(spark, shoptrail, make_shop, tmp_path):
+    def burst(session, seconds, user_id):
+        return [action(session, at(-20), user=user_id)] * 30 + [action(session, at(seconds - 20), user=user_id)] * 31
+
+    log = [*burst("fast", 59, 1), *burst("brisk", 60, 2), action("own"), action("")]
+    for session, seconds in (("day", 86_400), ("more", 86_401)):
+        log += [action(session, user=None), action(session, at(seconds), user=None)]
+    shop = make_shop(user_visit_action=log)
+    clean = shoptrail("filter-crawlers", "--data", shop.folder, "--output", tmp_path / "once")
+    quarantine = spark.read.parquet(str(tmp_path / "once" / crawlers.QUARANTINE))
+    rejects = spark.read.parquet(str(tmp_path / "once" / reports.REJECTED_ACTIONS)).drop("reason")
+    verdicts = [("fast", "too_fast"), ("more", "too_long"), ("own", "same_account")]
+    assert_rows(quarantine.select("session_id", "verdict").distinct(), verdicts)
+    kept = Shop(spark, shop.folder, actions=clean).raw(schemas.ACTIONS)
+    assert_rows(kept.union(quarantine.drop("verdict")).union(rejects), rows_of(shop.raw(schemas.ACTIONS)))
+    again = crawlers.filter_crawlers(kept, str(tmp_path / "twice"))
+    assert_rows(again.select("session_id", "peak_actions", "verdict"), [("brisk", 31, "kept"), ("day", 1, "kept")])
+
+
+def test_no_file_keeps_an_erased_row_and_erasing_again_finds_none(spark, shoptrail, make_shop, tmp_path):
+    shop = make_shop(
+        user_info=[user(1)],
+        user_visit_action=[action(session, user=user_id) for session in ("shared", "") for user_id in (1, 777, None)],
+        ad_click_log=[click(user=1), click(user="0777"), message("junk")],
+        ad_user_click_count=[{"date": "20180623", "user_id": 777, "ad_id": 1, "click_count": 1}],
+    )
+    shoptrail("erase-accounts", "--data", shop.folder, "--output", tmp_path / "once")
+    left = Shop(spark, str(tmp_path / "once"))
+    assert {path.stem for path in Path(left.folder).iterdir()} == {erasure.REPORT, *erasure.ERASABLE}
+    assert_rows(left.raw(schemas.ACTIONS).select("session_id", "user_id"), [("shared", 1), ("", 1), ("", None)])
+    assert left.ad_log().count() == 2 and left.stored_user_clicks().isEmpty()
+    shop.users().write.parquet(left.path(schemas.USERS))
+    again = erasure.erase_closed_accounts(left, str(tmp_path / "twice"))
+    assert rows_of(again.groupBy().sum("rows_erased", "rows_kept")) == [(0, 5)]
 
 
 def test_ready_made_queries_can_be_listed_and_saved(spark, shoptrail, messy_dir, tmp_path):

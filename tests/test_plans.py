@@ -1,7 +1,6 @@
 """The shape of the physical plans: what reaches the scan, what is shuffled, and what is read only once."""
 
 import re
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -14,7 +13,8 @@ from shoptrail.sources.actions import Period
 from shoptrail.sources.schemas import ACTIONS, SCHEMAS
 from shoptrail.sources.shop import Shop
 from shoptrail.workspace import materialize, shared_folder
-from tests.builders import action, at, write_rows
+from tests.builders import action, at
+from tests.comparison import rows_scanned
 
 QUERIES = all_queries()
 
@@ -41,18 +41,36 @@ def test_dates_ages_and_columns_reach_the_scans(plan_of):
     ]
 
 
-def test_the_ids_of_a_sample_reach_the_scan(plan_of):
-    assert re.search(r"PushedFilters: .*In\(session_id", plan_of("sample_sessions"))
+def test_a_sample_picks_its_actions_without_shuffling_the_log(plan_of):
+    assert re.search(r"BroadcastHashJoin \[session_id.*LeftSemi", plan_of("sample_sessions"))
 
 
-def test_the_rejects_of_a_period_are_found_without_reading_other_days_in_full(spark, tmp_path):
+def test_the_rejects_of_a_period_are_found_without_reading_the_folders_of_other_days(spark, make_shop, tmp_path):
+    rows = [*(action("", at(days=day)) for day in range(20)), action(date="junk")] * 10
     shop = Shop(spark, str(tmp_path))
-    for day in range(20):
-        write_rows(Path(shop.path(ACTIONS), f"{day}.parquet"), SCHEMAS[ACTIONS], [action("", at(days=day))] * 10)
+    make_shop(user_visit_action=rows).raw(ACTIONS).write.partitionBy("date").parquet(shop.path(ACTIONS))
     rejects = shop.invalid_actions(Period(at().date(), at().date()))
-    assert len(rejects.collect()) == 10
-    scans = rejects._jdf.queryExecution().executedPlan().collectLeaves()
-    assert sum(scans.apply(place).metrics().apply("numOutputRows").value() for place in range(scans.size())) == 10
+    assert len(rejects.collect()) == rows_scanned(rejects) == 20
+
+
+@pytest.mark.parametrize(
+    ("name", "scans"), [("session_report_job", 3), ("page_conversion_job", 2), ("area_top_products_job", 2)]
+)
+def test_a_report_job_scans_once_each_for_reports_rejects_and_sample(spark, messy_dir, monkeypatch, name, scans):
+    rows_read, raw = spark.sparkContext.accumulator(0), Shop.raw
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def counted(shop, table):
+        return raw(shop, table).mapInArrow(count_rows, SCHEMAS[table]) if table == ACTIONS else raw(shop, table)
+
+    n_rows = Shop(spark, messy_dir).raw(ACTIONS).count()
+    monkeypatch.setattr(Shop, "raw", counted)
+    QUERIES[name](spark, messy_dir)
+    assert rows_read.value == scans * n_rows
 
 
 def test_rows_of_other_kinds_are_left_to_the_scan(plan_of):

@@ -18,12 +18,13 @@ SAME_AS = {
     "ad_stream_live_topic": "ad_stream_job",
 }
 EXACT = [name for name in QUERIES if sql.has_statement(name) or name in SAME_AS]
+STREAMS = [name for name in EXACT if "stream" in name]
 OPEN_ENDED = [name for name in QUERIES if name not in EXACT]
 
 
 @pytest.fixture(scope="module")
-def folders(messy_dir, empty_dir) -> dict[str, str]:
-    return {"messy": messy_dir, "empty": empty_dir}
+def folders(messy_dir, empty_dir, split_dir) -> dict[str, str]:
+    return {"messy": messy_dir, "empty": empty_dir, "split": split_dir}
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +51,12 @@ def test_query_matches_its_statement(results, folders, name, tables):
     assert_matches_sql(result, folders[tables], SAME_AS.get(name, name))
 
 
+@pytest.mark.parametrize("tables", ["split"])
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stream_gives_the_same_rows_from_a_folder_of_shuffled_files(results, folders, name, tables):
+    assert_matches_sql(results[name, tables].result(), folders[tables], SAME_AS.get(name, name))
+
+
 @pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", OPEN_ENDED)
 def test_estimates_and_models_give_no_rows_without_input(results, name, tables):

@@ -1,26 +1,33 @@
 """Output tables in Parquet and in an embedded database, also when writes are repeated or cut short."""
 
+import random
+from collections import Counter
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from shoptrail.sinks.jdbc import JdbcStore, JdbcTable, Transaction
+from shoptrail.files import Folder
+from shoptrail.sinks import journal as journal_module
+from shoptrail.sinks.jdbc import JdbcStore, Transaction
 from shoptrail.sinks.parquet import ParquetTable
-from shoptrail.sinks.tables import Layout, ReportRun
-from tests.builders import frame, write_rows
-from tests.comparison import assert_rows
+from shoptrail.sinks.tables import CLEARED, Layout, Load, ReportRun
+from tests.builders import frame
+from tests.comparison import assert_rows, rows_scanned
 
-COUNTS = Layout("counts", "day date, place string, ad bigint, clicks bigint", ("day", "place", "ad"), partition="day")
+COUNTS = Layout("counts", "day date, place string, ad bigint, clicks bigint", ("day", "place", "ad"), "day", "ad")
 MONDAY, TUESDAY = date(2018, 6, 25), date(2018, 6, 26)
 STORED = [(MONDAY, "a", 1, 5), (TUESDAY, "a", 1, 5), (TUESDAY, "a", 2, 5), (TUESDAY, "A", 1, 5)]
 INCOMING = [(TUESDAY, "a", 1, 2), (TUESDAY, "a", 3, 2)]
 ADDED = [STORED[0], (TUESDAY, "a", 1, 7), *STORED[2:], INCOMING[1]]
+FIRST, SECOND = Load("stream", 0), Load("stream", 1)
 
 
-@pytest.fixture(params=["parquet", "jdbc"])
-def any_store(request, spark, store):
-    return store if request.param == "parquet" else JdbcStore.embedded(spark)
+@pytest.fixture(params=["journal", "jdbc"])
+def any_store(request, spark, journal):
+    return journal if request.param == "journal" else JdbcStore.embedded(spark)
 
 
 @pytest.fixture
@@ -31,16 +38,40 @@ def incoming(spark):
 def filled(store):
     table = store.table(COUNTS)
     assert table.read().isEmpty()
-    table.append(frame(store.spark, COUNTS.schema, STORED))
+    rows = frame(store.spark, COUNTS.schema, STORED)
+    fill = table.replace_partitions if isinstance(table, ParquetTable) else table.append
+    fill(rows)
     return table
 
 
 def test_add_takes_each_load_once(any_store, incoming):
-    filled(any_store).add(incoming, "first")
+    filled(any_store).add(incoming, FIRST)
     reopened = any_store.table(COUNTS)
-    reopened.add(incoming, "first")
+    reopened.add(incoming, FIRST)
     assert_rows(reopened.read(), ADDED)
-    assert reopened.has_load("first") and not reopened.has_load("second")
+    assert reopened.has_load(FIRST) and not reopened.has_load(SECOND) and not reopened.has_load(Load("other"))
+
+
+def test_counts_that_are_taken_back_leave_no_row(any_store, incoming):
+    table = filled(any_store)
+    table.add(incoming, FIRST)
+    table.add(incoming.withColumn("clicks", -F.col("clicks")), SECOND)
+    table.add(incoming, FIRST)
+    assert_rows(table.read(), STORED)
+
+
+def test_a_cleared_row_only_empties_its_group(any_store, incoming):
+    table = filled(any_store)
+    table.replace_groups(incoming.withColumn(CLEARED, F.lit(True)), ["day", "place"])
+    assert_rows(table.read(), [STORED[0], STORED[3]])
+
+
+def test_no_place_name_is_too_long_for_a_key(spark, any_store):
+    rows = [(MONDAY, "x" * 40_000 + ending, 1, 1) for ending in ("a", "A", "a ")]
+    table = any_store.table(COUNTS)
+    table.add(frame(spark, COUNTS.schema, rows), FIRST)
+    table.add(frame(spark, COUNTS.schema, rows[:1]), SECOND)
+    assert_rows(table.read(), [(*rows[0][:3], 2), *rows[1:]])
 
 
 def test_upsert_overwrites_even_with_a_lower_count(any_store, incoming):
@@ -65,12 +96,14 @@ def test_insert_new_adds_each_missing_key_once(any_store, incoming):
 
 
 def test_a_look_up_finds_each_stored_row_of_the_wanted_groups_once(any_store, incoming):
-    with filled(any_store).look_up(incoming, ["day", "place"], [TUESDAY]) as found:
-        assert_rows(found.where("place = 'a'"), STORED[1:3])
+    with filled(any_store).look_up(incoming, ["day", "place"]) as found:
+        assert_rows(found, STORED[1:3])
 
 
-def test_a_report_run_keeps_repeated_rows_and_earlier_runs(spark, any_store):
-    earlier, later = ReportRun(any_store), ReportRun(any_store)
+@pytest.mark.parametrize("in_database", [False, True])
+def test_a_report_run_keeps_repeated_rows_and_earlier_runs(spark, store, in_database):
+    target = JdbcStore.embedded(spark) if in_database else store
+    earlier, later = ReportRun(target), ReportRun(target)
     earlier.append("report", frame(spark, "remark string", [("old",)]))
     later.append("report", frame(spark, "remark string", [("new",), ("new",), (None,)]))
     assert_rows(earlier.read("report"), [(earlier.run_id, "old")])
@@ -98,43 +131,76 @@ def test_a_merge_that_dies_while_overwriting_is_finished_by_the_next(store, inco
     successor = store.table(COUNTS)
     successor.add(incoming, "first")
     assert_rows(successor.read(), ADDED)
-    successor.upsert(incoming)
+    successor.replace_partitions(incoming)
     assert successor.loads() == ["first"]
-    assert_rows(successor.read(), [STORED[0], *STORED[2:], *INCOMING])
+    assert_rows(successor.read(), [STORED[0], *INCOMING])
 
 
-def test_an_append_ignores_the_task_output_of_a_killed_job(store, incoming):
-    table = filled(store)
-    abandoned = Path(table.path, "_temporary", "0", "task_0_0000_m_000000", f"day={TUESDAY}", "part.parquet")
-    write_rows(abandoned, "place string, ad bigint, clicks bigint", [{"place": "a", "ad": 3, "clicks": 2}])
-    table.insert_new(incoming)
-    assert_rows(table.read(), [*STORED, INCOMING[1]])
+def test_the_files_of_a_write_that_was_cut_short_are_never_read(journal, incoming, monkeypatch):
+    table = filled(journal)
+
+    def fail(folder, name, text):
+        raise OSError("storage lost")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Folder, "publish_text", fail)
+        table.add(incoming, FIRST)
+    assert_rows(table.read(), STORED)
+    journal.table(COUNTS).add(incoming, FIRST)
+    assert_rows(journal.read(COUNTS.name), ADDED)
+
+
+@pytest.mark.parametrize("kinds", [["add"], ["replace"], ["add", "replace"]])
+def test_folding_keeps_the_rows_and_bounds_the_files(spark, journal, monkeypatch, kinds):
+    monkeypatch.setattr(journal_module, "FOLD_AT", 2)
+    draw, table, expected = random.Random(1), journal.table(COUNTS), Counter()
+    for number in range(14):
+        ad, clicks = draw.randrange(3), draw.choice([-1, 1, 1])
+        rows = frame(spark, COUNTS.schema, [(MONDAY, "a", ad, clicks)])
+        if draw.choice(kinds) == "add":
+            table.add(rows, Load("stream", number))
+            expected[ad] += clicks
+        else:
+            table.upsert(rows.withColumn(CLEARED, F.lit(clicks < 0)))
+            expected[ad] = max(clicks, 0)
+    assert_rows(table.read(), [(MONDAY, "a", ad, clicks) for ad, clicks in expected.items() if clicks])
+    assert len(table.version().changes) <= 3
+    assert len(list(Path(journal.folder.path, COUNTS.name, "changes").iterdir())) <= 9
+
+
+def test_a_look_up_skips_other_days_and_most_other_keys(spark, journal):
+    table = journal.table(replace(COUNTS, name="many"))
+    columns = "DATE'2018-06-25' + int(id % 3) AS day", "'a' AS place", "id AS ad", "1 AS clicks"
+    table.append(spark.range(0, 900_000, 1, 1).selectExpr(*columns))
+    with table.look_up(frame(spark, COUNTS.schema, [(MONDAY, "a", 3000, 0)]), table.keys) as found:
+        assert found.collect() == [(MONDAY, "a", 3000, 1)]
+        assert rows_scanned(found) < 100_000
 
 
 def test_a_failed_transaction_leaves_neither_counts_nor_a_record_of_the_load(spark, incoming, monkeypatch):
     table, execute = filled(JdbcStore.embedded(spark)), Transaction.execute
 
     def fail_last_statement(self, sql, *parameters):
-        if sql.startswith(f"INSERT INTO {COUNTS.name} "):
-            raise OSError("connection lost")
         execute(self, sql, *parameters)
+        if " VALUES " in sql:
+            raise OSError("connection lost")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Transaction, "execute", fail_last_statement)
-        table.add(incoming, "first")
+        table.add(incoming, FIRST)
     assert_rows(table.read(), STORED)
-    assert not table.has_load("first")
+    assert not table.has_load(FIRST)
 
 
 def test_rows_that_a_retried_task_stages_twice_count_once(spark, incoming, monkeypatch):
-    table, write, repeats = filled(JdbcStore.embedded(spark)), JdbcTable._write, [2]
+    table, write, repeats = filled(JdbcStore.embedded(spark)), JdbcStore.write, [2]
 
     def write_twice_at_first(self, rows, name):
         for _ in range(repeats.pop() if repeats and not rows.isEmpty() else 1):
             write(self, rows, name)
 
-    monkeypatch.setattr(JdbcTable, "_write", write_twice_at_first)
-    table.add(incoming, "first")
+    monkeypatch.setattr(JdbcStore, "write", write_twice_at_first)
+    table.add(incoming, FIRST)
     assert not repeats
     assert_rows(table.read(), ADDED)
     repeats.append(2)

@@ -1,17 +1,20 @@
 """Reading and typing the inputs. The broken dates, lists and lines here are made up for the tests."""
 
+import os
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
+from shoptrail.operators import quality
 from shoptrail.operators.regions import label_products
 from shoptrail.plans.defaults import MONTHLY_PARAMETERS, MONTHLY_TASK
 from shoptrail.sources import schemas
 from shoptrail.sources.actions import Period, rejected_actions
 from shoptrail.sources.ad_log import decode_clicks, rejected_messages
-from shoptrail.sources.shop import MAX_LISTED_DATES, Shop
-from shoptrail.sources.streams import Replay, records_as_messages
+from shoptrail.sources.shop import Shop
+from shoptrail.sources.streams import deliveries, kafka_messages, records_as_messages, stored_stream
 from shoptrail.sources.tasks import InvalidTask, Task
 from shoptrail.streaming.base import StreamJob
 from tests.builders import action, at, click, clicks, frame, message, write_rows
@@ -60,8 +63,8 @@ def test_a_period_includes_both_bounds_and_its_own_rejects(make_shop):
 
 
 def test_no_reject_is_lost_among_very_many_unreadable_dates(make_shop):
-    shop = make_shop(user_visit_action=[action(date=f"day {number}") for number in range(2 * MAX_LISTED_DATES)])
-    assert shop.invalid_actions(MONTHLY_TASK.period).count() == 2 * MAX_LISTED_DATES
+    shop = make_shop(user_visit_action=[action(date=f"day {number}") for number in range(2000)])
+    assert shop.invalid_actions(MONTHLY_TASK.period).count() == 2000
 
 
 def test_actions_can_be_selected_by_kind(make_shop):
@@ -103,6 +106,12 @@ def test_only_a_well_formed_top_level_status_of_zero_is_the_shops_own(make_shop)
     assert_rows(labels, [(place, "Self" if place < 3 else "Third Party") for place in range(len(texts))])
 
 
+def test_text_that_closes_an_array_after_its_object_counts_as_broken_json(make_shop):
+    products = make_shop(product_info=[{"product_id": 1, "extend_info": '{"product_status":0},null] junk'}]).products()
+    failures = quality.count_failures(schemas.PRODUCTS, products, quality.input_checks()[schemas.PRODUCTS])
+    assert [row[2:4] for row in rows_of(failures) if "bad_json" in row] == [(1, 1)]
+
+
 def test_task_parameters_are_typed(spark):
     assert Task.from_json(spark, MONTHLY_PARAMETERS) == MONTHLY_TASK
     by_hand = """{startDate: "2018-06-01", endDate: "2018-06-02", startAge: "25",
@@ -116,6 +125,7 @@ def test_task_parameters_are_typed(spark):
     [
         (None, "not a JSON object"),
         ('{"startDate": "2018-06-01", "', "not a JSON object"),
+        ('{"startDate": "2018-06-01", "endDate": "2018-06-30"},null] junk', "not a JSON object"),
         ('{"endDate": "2018-06-30"}', "startDate"),
         ('{"startDate": "2018-06-01", "endDate": "2018-06-31"}', "endDate"),
     ],
@@ -134,26 +144,44 @@ def test_kafka_records_become_messages_with_distinct_ids(spark):
     assert len(set(rows_of(decode_clicks(messages).select("message_id")))) == len(records)
 
 
+@pytest.mark.parametrize(("max_per_batch", "throttle"), [(None, {}), (500, {"maxOffsetsPerTrigger": "500"})])
+def test_a_topic_is_subscribed_from_its_latest_offset(spark, max_per_batch, throttle):
+    session = Mock()
+    source = session.readStream.format.return_value
+    columns = "partition int, offset bigint, timestamp timestamp, value binary"
+    source.options.return_value.load.return_value = frame(spark, columns, [(0, 0, at(), b"a line")])
+    assert rows_of(kafka_messages(session, "one:9092,two:9092", "clicks", max_per_batch)) == [(0, at(), "a line")]
+    session.readStream.format.assert_called_once_with("kafka")
+    subscription = {"kafka.bootstrap.servers": "one:9092,two:9092", "subscribe": "clicks", "startingOffsets": "latest"}
+    source.options.assert_called_once_with(**subscription, **throttle)
+
+
 class Recorder(StreamJob):
     def __init__(self):
         self.batches = []
 
-    def handle(self, batch, load_id):
+    def handle(self, batch, load):
         self.batches.append(sorted(arrival for (arrival,) in rows_of(batch.select("arrival_time"))))
 
 
-def test_a_replay_delivers_every_row_once_in_order_of_arrival(make_shop):
-    job = Recorder()
-    job.catch_up(Replay.in_order(make_shop(ad_click_log=clicks(30)[::-1]), schemas.AD_LOG, deliveries=3))
-    assert len(job.batches) == 3
-    assert sum(job.batches, []) == [at(second) for second in range(30)]
-
-
-def test_a_folder_of_files_is_replayed_in_place_in_several_batches(spark, tmp_path):
-    job, shop = Recorder(), Shop(spark, str(tmp_path))
-    for part in range(4):
-        file = Path(shop.path(schemas.AD_LOG), f"{part}.parquet")
-        write_rows(file, schemas.SCHEMAS[schemas.AD_LOG], clicks(12)[part::4])
-    job.catch_up(Replay.in_any_order(shop, schemas.AD_LOG))
-    assert len(job.batches) > 1
+def test_deliveries_bring_every_message_once_by_the_remainder_of_its_id(make_shop, tmp_path):
+    log = [click(at(number)) | {"message_id": number} for number in (-4, -1, 0, 1, 3, 5)]
+    job, messages = Recorder(), make_shop(ad_click_log=log).ad_log()
+    for stream in deliveries(messages, str(tmp_path / "inbox"), 4):
+        job.catch_up(stream, checkpoint=str(tmp_path / "checkpoint"))
+    assert job.batches == [[at(-4), at(0)], [at(1), at(5)], [at(-1), at(3)]]
+
+
+@pytest.mark.parametrize("n_files", [0, 1, 4])
+def test_a_stored_log_is_read_in_place_and_only_once_as_a_file_or_a_folder(spark, tmp_path, n_files):
+    job, shop, log = Recorder(), Shop(spark, str(tmp_path)), clicks(12)
+    files = [Path(shop.path(schemas.AD_LOG), f"{part}.parquet") for part in range(n_files)]
+    files = files or [Path(shop.path(schemas.AD_LOG))]
+    for part, file in enumerate(files):
+        write_rows(file, schemas.SCHEMAS[schemas.AD_LOG], log[part :: len(files)])
+        os.utime(file, (0, 1_500_000_000 + part * 30 * 86_400))
+    for _ in range(2):
+        job.catch_up(stored_stream(shop, schemas.AD_LOG), checkpoint=str(tmp_path / "checkpoint"))
+    assert (len(job.batches) > 1) == (n_files > 1)
     assert sorted(sum(job.batches, [])) == [at(second) for second in range(12)]
+    assert sorted(path for path in tmp_path.rglob("*.parquet") if path.is_file()) == files

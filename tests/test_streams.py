@@ -1,15 +1,20 @@
 """Streaming jobs batch by batch: bans, late data, corrections, outages and repeated batches."""
 
+import random
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shoptrail.operators.ads import drop_blacklisted_statically
-from shoptrail.sinks.parquet import ParquetStore, ParquetTable
+from shoptrail.files import Folder
+from shoptrail.plans.streams import queries
+from shoptrail.sinks.journal import JournalStore
+from shoptrail.sinks.tables import Load
 from shoptrail.sources import schemas
 from shoptrail.sources.shop import Shop
-from shoptrail.sources.streams import Replay, folder_stream
+from shoptrail.sources.streams import deliveries, folder_stream
 from shoptrail.streaming.actions import PageConversionJob, SessionSummaryJob
 from shoptrail.streaming.ad_clicks import ClickBurstsJob, ClickPaymentsJob, DistinctClicksJob
 from shoptrail.streaming.ad_counts import MinuteTrendJob, ProvinceTopAdsJob, SlidingHourJob
@@ -21,6 +26,10 @@ from tests.comparison import assert_rows, rows_of, select_from
 DAY = date(2018, 6, 24)
 
 
+def messages_of(spark, rows: list[dict]):
+    return frame(spark, schemas.SCHEMAS[schemas.AD_LOG], [tuple(row.values()) for row in rows])
+
+
 @pytest.fixture
 def nobody(spark):
     return frame(spark, "user_id bigint", [])
@@ -36,38 +45,36 @@ def feed(spark, tmp_path):
             inbox = tmp_path / table
             write_rows(inbox / f"{len(list(inbox.glob('*')))}.parquet", schemas.SCHEMAS[table], rows)
             streams.append(folder_stream(spark, str(inbox), schemas.SCHEMAS[table]))
-        job.handle = lambda batch, load_id: [type(job).handle(job, batch, load_id) for _ in range(2)]
-        job.start(*streams, checkpoint=str(tmp_path / "checkpoint")).awaitTermination()
+        job.handle = lambda batch, load: [type(job).handle(job, batch, load) for _ in range(2)]
+        job.catch_up(*streams, checkpoint=str(tmp_path / "checkpoint"))
 
     return deliver
 
 
-def test_a_ban_starts_after_its_slot_even_if_a_batch_ends_inside_it(store, feed):
-    job = BlacklistJob(store, limit=3)
+def test_a_ban_starts_after_its_slot_even_if_a_batch_ends_inside_it(journal, feed):
+    job = BlacklistJob(journal, limit=3)
     across_midnight = clicks(6, at(hours=12, seconds=-3), user=2, arrival=at())
     feed(job, ad_click_log=[*across_midnight, *clicks(3), click(at(11))])
     feed(job, ad_click_log=[click(at(14.999), ad=2), click(at(15), ad=2), click(at(days=1))])
     assert rows_of(job.banned_users()) == [(1, at(10), 5, 2)]
 
 
-def test_all_ad_tables_survive_being_left_half_written(spark, messy_dir, store, tmp_path, monkeypatch):
-    shop, checkpoint = Shop(spark, messy_dir), str(tmp_path / "checkpoint")
-    AdJob(store).seed(shop)
-    replay, publish = Replay.in_order(shop, schemas.AD_LOG, deliveries=3), ParquetTable._overwrite_partitions
-    for failing in (["ad_user_click_count", "ad_running_stat"], ["ad_stat", "ad_click_trend"], ["ad_province_top3"]):
+def test_all_ad_tables_survive_being_left_half_written(spark, messy_dir, journal, tmp_path, monkeypatch):
+    shop, checkpoint, publish = Shop(spark, messy_dir), str(tmp_path / "checkpoint"), Folder.publish_text
+    AdJob(journal).seed(shop)
+    failures = ("ad_click_trend", "ad_stat"), ("ad_user_click_count", "ad_running_stat"), ("ad_slot_clicks", "_top3")
+    for messages, failing in zip(deliveries(shop.ad_log(), str(tmp_path / "inbox"), 3), failures):
 
-        def publish_or_fail(table, rows):
-            if table.layout.name in failing:
-                publish(table, rows.limit(1))
+        def publish_or_fail(folder, name, text):
+            if folder.path.endswith(failing):
                 raise OSError("disk full")
-            publish(table, rows)
+            publish(folder, name, text)
 
-        assert replay.deliver()
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="disk full"):
-            patch.setattr(ParquetTable, "_overwrite_partitions", publish_or_fail)
-            AdJob(store).start(replay.stream, checkpoint=checkpoint).awaitTermination()
-        job = AdJob(ParquetStore(spark, store.folder.path))
-        job.start(replay.stream, checkpoint=checkpoint).awaitTermination()
+            patch.setattr(Folder, "publish_text", publish_or_fail)
+            AdJob(journal).catch_up(messages, checkpoint=checkpoint)
+        job = AdJob(JournalStore(spark, journal.folder.path))
+        job.catch_up(messages, checkpoint=checkpoint)
 
     def accepted(columns, rest=""):
         return select_from(
@@ -82,19 +89,76 @@ def test_all_ad_tables_survive_being_left_half_written(spark, messy_dir, store,
     )
     assert_rows(job.city_counts.read(), list({row[:4]: row for row in city_counts}.values()))
     assert_rows(job.top_ads.read().drop("ranking"), accepted("click_date, province, ad_id", best_three))
-    assert_rows(job.trend.read(), accepted("click_date, minute_start, ad_id"))
+    assert_rows(job.trend.read().drop("click_hour", "click_minute"), accepted("click_date, minute_start, ad_id"))
     assert job.rejects.read().count() == shop.ad_log().count() - shop.ad_clicks().count()
 
 
-@pytest.mark.parametrize("max_broadcast", [0, 10])
-def test_a_fixed_blacklist_drops_the_same_clicks_whether_or_not_it_is_broadcast(make_shop, max_broadcast):
-    shop = make_shop(ad_click_log=[*clicks(200, user=1), *clicks(200, user=2)], ad_blacklist=[{"user_id": 2}] * 2)
-    kept = drop_blacklisted_statically(shop.ad_clicks(), shop.blacklist(), max_broadcast)
-    assert_rows(kept, rows_of(shop.ad_clicks().where("user_id = 1")))
-
-
-def test_an_overtaken_ad_leaves_no_row_and_other_days_stay(store, feed, nobody):
-    job, next_day = ProvinceTopAdsJob(store, nobody), date(2018, 6, 25)
+def test_withdrawn_clicks_leave_no_trace_in_any_order_of_batches(spark, make_shop, tmp_path):
+    published = [{"date": "2018-06-24", "province": "east", "city": "old", "ad_id": 5, "click_count": 77}]
+    shop = make_shop(ad_stat=published)
+    batches = [
+        [*clicks(4, every=5), *(click(user=2, ad=ad) for ad in (2, 3, 4))],
+        [*clicks(2, at(60), ad=9), click(at(70), ad=5, place="east old"), click(at(80), ad=6, place="west new")],
+        clicks(5, at(days=1), every=5, ad=7),
+    ]
+
+    def five_tables(order: tuple[int, ...]) -> list[list[tuple]]:
+        job = AdJob(JournalStore(spark, str(tmp_path / "".join(map(str, order)))), limit=3)
+        job.seed(shop)
+        for number, batch in enumerate(order):
+            job.handle(messages_of(spark, batches[batch]), Load("stream", number))
+        tables = job.gate.bans, job.gate.totals, job.city_counts, job.top_ads, job.trend
+        return [sorted(rows_of(table.read())) for table in tables]
+
+    with ThreadPoolExecutor(3) as pool:
+        ordered, backwards, shuffled = pool.map(five_tables, [(0, 1, 2), (2, 1, 0), (1, 2, 0)])
+    assert ordered == backwards == shuffled
+    assert ordered[0] == [(1, at(15))] and (DAY, "east", "old", 5, 77) in ordered[2]
+    assert ordered[3] == [(DAY, "north", 1, 1, 4), (DAY, "north", 2, 2, 1), (DAY, "north", 3, 3, 1)]
+
+
+def test_a_small_batch_writes_as_little_into_a_large_day_as_into_a_small_one(spark, tmp_path):
+    draw = random.Random(0)
+    batch = messages_of(spark, [click(user=draw.randrange(100), ad=draw.randrange(20)) for _ in range(51)])
+
+    def bytes_written(day_clicks: int) -> int:
+        folder = tmp_path / str(day_clicks)
+        job = AdJob(JournalStore(spark, str(folder)))
+        line = "concat_ws(' ', 1529798400000 + id * 397, 'north', id % 50, id, id % 997) AS log_line"
+        day = spark.range(day_clicks).selectExpr("id AS message_id", "timestamp_seconds(id) AS arrival_time", line)
+        job.handle(day, Load("day"))
+        before = set(folder.rglob("*.parquet"))
+        job.handle(batch, Load("batch"))
+        assert before <= set(folder.rglob("*.parquet"))
+        return sum(file.stat().st_size for file in set(folder.rglob("*.parquet")) - before)
+
+    with ThreadPoolExecutor(2) as pool:
+        small, large = pool.map(bytes_written, [1000, 100_000])
+    assert large == pytest.approx(small, rel=0.2)
+
+
+@pytest.mark.parametrize("zone", ["+08:00", "Asia/Shanghai"])
+def test_the_limit_and_the_counts_turn_over_at_local_midnight(journal, feed, zone):
+    job, next_day = AdJob(journal, limit=3, zone=zone), date(2018, 6, 25)
+    feed(job, ad_click_log=[*clicks(6, at(hours=4, seconds=-3)), *clicks(4, at(hours=12, seconds=-2), user=2)])
+    assert_rows(job.gate.bans.read(), [(2, at(hours=12))])
+    assert_rows(job.city_counts.read().select("click_date", "click_count"), [(DAY, 3), (next_day, 7)])
+    clock = [(DAY, 3, 23, 59), (next_day, 3, 0, 0), (next_day, 2, 7, 59), (next_day, 2, 8, 0)]
+    assert_rows(job.trend.read().drop("minute_start", "ad_id"), clock)
+
+
+def test_a_stream_query_resumes_from_its_output_folder_in_another_session(spark, tmp_path):
+    shop, output = Shop(spark, str(tmp_path / "shop")), str(tmp_path / "output")
+    write_rows(Path(shop.path(schemas.BLACKLIST)), schemas.SCHEMAS[schemas.BLACKLIST], [])
+    for part, total in enumerate((5, 10)):
+        write_rows(Path(shop.path(schemas.AD_LOG), f"{part}.parquet"), schemas.SCHEMAS[schemas.AD_LOG], clicks(5))
+        counts = queries.stream_city_ad_clicks(spark.newSession(), shop.folder, output)
+        assert_rows(counts.select("click_count"), [(total,)])
+    assert len(list(Path(output, "ad_stat", "changes").iterdir())) == 2
+
+
+def test_an_overtaken_ad_leaves_no_row_and_other_days_stay(journal, feed, nobody):
+    job, next_day = ProvinceTopAdsJob(journal, nobody), date(2018, 6, 25)
     feed(job, ad_click_log=[click(ad=9), *(click(at(days=1), ad=ad) for ad in (1, 2, 3, 4))])
     feed(job, ad_click_log=[click(at(days=1), ad=4, place="north a_b")])
     assert_rows(
@@ -103,55 +167,52 @@ def test_an_overtaken_ad_leaves_no_row_and_other_days_stay(store, feed, nobody):
     )
 
 
-@pytest.mark.parametrize(("max_delay", "first_minute"), [(None, 3), ("1 hour", 2)])
-def test_an_old_minute_keeps_its_count_and_takes_late_clicks_unless_closed(
-    store, feed, nobody, max_delay, first_minute
-):
-    job = MinuteTrendJob(store, nobody, max_delay)
+def test_an_old_minute_keeps_its_count_and_takes_late_clicks(journal, feed, nobody):
+    job = MinuteTrendJob(journal, nobody)
     feed(job, ad_click_log=[*clicks(2), click(at(hours=5))])
     feed(job, ad_click_log=[click(at(59), arrival=at(hours=6))])
-    assert_rows(job.counts.read(), [(DAY, at(), 1, first_minute), (DAY, at(hours=5), 1, 1)])
+    assert_rows(job.counts.read(), [(DAY, at(), 1, 3), (DAY, at(hours=5), 1, 1)])
 
 
-def test_clicks_over_an_hour_late_go_to_the_side_table(store, feed, nobody):
-    job = SlidingHourJob(store, nobody)
+def test_clicks_over_an_hour_late_go_to_the_side_table(journal, feed, nobody):
+    job = SlidingHourJob(journal, nobody)
     feed(job, ad_click_log=[click(ad=1, arrival=at(3600)), click(ad=2, arrival=at(3600.001))])
     assert_rows(job.top_ads.read().drop("end_date"), [(at(minutes=later), 1, 1, 1, 1) for later in range(1, 61)])
     assert_rows(job.late_clicks.read().select("ad_id"), [(2,)])
 
 
-def test_a_copy_is_dropped_however_late_it_is_resent(store, feed):
-    job = DistinctClicksJob(store)
+def test_a_copy_is_dropped_however_late_it_is_resent(journal, feed):
+    job = DistinctClicksJob(journal)
     feed(job, ad_click_log=[click(), click()])
     feed(job, ad_click_log=[click(user="001", arrival=at(days=400)), click(at(0.001))])
     assert_rows(job.clicks.read().select("click_time"), [(at(),), (at(0.001),)])
 
 
-def test_a_late_click_unites_two_bursts_across_midnight(store, feed):
-    job = ClickBurstsJob(store)
+def test_a_late_click_unites_two_bursts_across_midnight(journal, feed):
+    job = ClickBurstsJob(journal)
     feed(job, ad_click_log=[*clicks(5, at(-34, hours=12)), *clicks(5, at(30, hours=12))])
     assert job.bursts().count() == 2
     feed(job, ad_click_log=[click(at(hours=12), arrival=at(days=9))])
     assert rows_of(job.bursts()) == [(1, 1, at(-34, hours=12), at(34, hours=12), 11)]
 
 
-def test_clicks_and_payments_pair_up_whichever_comes_first(store, feed, nobody):
-    job = ClickPaymentsJob(store, nobody)
+def test_clicks_and_payments_pair_up_whichever_comes_first(journal, feed, nobody):
+    job = ClickPaymentsJob(journal, nobody)
     first, second = (action("s", at(3600), user=who, pay_product_ids="5") for who in (1, 2))
     feed(job, ad_click_log=[click(user=1)], user_visit_action=[second])
     feed(job, ad_click_log=[click(user=2), click(at(-0.001), user=2)], user_visit_action=[first, first, second])
     assert_rows(job.pairs.read().select("user_id", "lag_ms"), [(1, 3_600_000), (2, 3_600_000)])
 
 
-def test_a_late_action_moves_a_sessions_start_and_entry_page(store, feed):
-    job = SessionSummaryJob(store)
+def test_a_late_action_moves_a_sessions_start_and_entry_page(journal, feed):
+    job = SessionSummaryJob(journal)
     feed(job, user_visit_action=[action(page=4, user=None, pay_product_ids="5")])
     feed(job, user_visit_action=[action(time=at(days=-1), page=9, user=3)])
-    assert rows_of(job.sessions.read()) == [("s", 3, at(days=-1), 86_400, 2, 9, 4, True, DAY)]
+    assert rows_of(job.sessions()) == [("s", 3, at(days=-1), 86_400, 2, 9, 4, True)]
 
 
-def test_a_late_action_undoes_the_transition_that_it_lands_in(store, feed):
-    job = PageConversionJob(store, [1, 2, 3])
+def test_a_late_action_undoes_the_transition_that_it_lands_in(journal, feed):
+    job = PageConversionJob(journal, [1, 2, 3])
     feed(job, user_visit_action=[action(time=at(days=day), page=page) for day, page in ((-3, 1), (3, 2), (4, 3))])
     assert_rows(job.rates.read().select("step", "transition_count"), [(1, 1), (2, 1)])
     feed(job, user_visit_action=[action(page=9)])
