@@ -2,7 +2,7 @@
 
 ``shards/`` has one Zstandard-compressed Parquet file for each shard, whose single row holds the bit planes, the
 alphabet and the documents' ids and lengths. A task writes a run of shards, a part, and ``parts/`` says where
-each part starts in the whole token sequence. It is written last, so a store that has it is complete.
+each part lies in the whole token sequence. It is written last, so a store that has it is complete.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -24,7 +24,7 @@ _SHARDS = (
     "part int, offset long, n_tokens long, doc_ids array<long>, lengths array<long>, "
     "alphabet binary, planes array<binary>"
 )
-_PARTS = "part int, part_start long"
+_PARTS = "part int, part_start long, part_end long"
 
 
 @dataclass(frozen=True)
@@ -103,10 +103,13 @@ class TokenStore:
         def each_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (pa.record_batch(read(Shard.read(row))) for batch in batches for row in batch.to_struct_array())
 
+        parts = self.spark.read.schema(_PARTS).parquet(f"{self.path}/parts")
+        parts = parts.where((F.col("part_start") < end) & (F.col("part_end") > start))
+        # As constants, the bounds let the scan skip the files of other parts.
+        in_reach = F.col("part").between(*parts.agg(F.min("part"), F.max("part")).first())
+        shards = self.spark.read.schema(_SHARDS).parquet(f"{self.path}/shards").where(in_reach)
         # There is one part for each task that wrote, however many tokens they hold.
-        parts = F.broadcast(self.spark.read.schema(_PARTS).parquet(f"{self.path}/parts"))
-        shards = self.spark.read.schema(_SHARDS).parquet(f"{self.path}/shards").join(parts, "part")
-        placed = shards.withColumn("start", F.col("part_start") + F.col("offset"))
+        placed = shards.join(F.broadcast(parts), "part").withColumn("start", F.col("part_start") + F.col("offset"))
         overlapping = placed.where((F.col("start") < end) & (F.col("start") + F.col("n_tokens") > start))
         return overlapping.mapInArrow(each_shard, schema)
 
@@ -143,8 +146,8 @@ def write_token_store(
 
     written = spark.read.schema(_SHARDS).parquet(f"{path}/shards")
     parts = written.groupBy("part").agg(F.sum("n_tokens").alias("size"))
-    part_start = F.sum("size").over(Window.orderBy("part")) - F.col("size")
-    parts.select("part", part_start.alias("part_start")).write.parquet(f"{path}/parts")
+    parts = parts.withColumn("part_end", F.sum("size").over(Window.orderBy("part")))
+    parts.selectExpr("part", "part_end - size AS part_start", "part_end").write.parquet(f"{path}/parts")
     return TokenStore(spark, path)
 
 

@@ -47,6 +47,7 @@ def test_a_store_of_odd_rows_in_many_shards_is_read_counted_and_searched(spark,
 
     corpus = [token for *_, ids in expected for token in ids]
     assert sorted(rows_of(store.tokens(40, 9000))) == list(enumerate(corpus))[40:9000]
+    assert store.tokens(len(corpus), len(corpus) + 5).isEmpty()
     wanted = [262, 70_000, 99_999]
     assert_rows(store.counts(wanted, 10, 20_000), [(token, corpus[10:20_000].count(token)) for token in wanted])
     places = [(token, start + at, doc_id, at) for doc_id, start, ids in expected for at, token in enumerate(ids)]
