@@ -6,7 +6,7 @@ touches only its neighbours, so a pre-token of a megabyte costs no more than as
 """
 
 import base64
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
@@ -16,12 +16,14 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.arrays import bytes_and_offsets, lists_of, offsets_of, run_starts, text_slices
+from shoptrail.llm.arrays import bytes_and_offsets, lists_of, offsets_of, run_starts, slices, text_slices
 from shoptrail.llm.corpus import whole_text
 
 # The pattern that splits a text into pre-tokens, for the public byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_BYTES = 16 << 20
+# Work that needs large temporary arrays takes this many bytes or tokens at a time.
+STEP = 1 << 19
 NO_TOKEN = 2**31 - 1
 
 
@@ -88,18 +90,33 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array, pattern: str) -> pa.ListArray:
         """The ids of each text. Every match of ``pattern``, which has no groups, is encoded apart."""
-        split = regex.compile(pattern).findall
-        matches = [pa.array(split(text.as_py()), pa.string()) for text in texts]
-        first_matches = offsets_of(list(map(len, matches)))
-        matches = pa.concat_arrays(matches).cast(pa.binary()).dictionary_encode()
-        ids = self._encode_pre_tokens(matches.dictionary).take(matches.indices)
-        return lists_of(ids.values, ids.offsets.to_numpy()[first_matches])
+        chunks = (texts[rows] for rows in text_slices(texts, CHUNK_BYTES))
+        parts = [part for chunk in chunks for part in self._encode_chunk(chunk, pattern)]
+        return pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids; null for a null list and one with a null or unknown id."""
-        known = pc.and_(pc.greater_equal(ids.values, 0), pc.less(ids.values, len(self.tokens)))
-        spelled = self.tokens.take(pc.if_else(known, ids.values, None))
-        return pc.if_else(ids.is_valid(), pc.binary_join(pa.ListArray.from_arrays(ids.offsets, spelled), b""), None)
+        parts = slices(ids.value_lengths().fill_null(0).to_numpy(), STEP)
+        return pa.chunked_array([self._decode_part(ids[rows]) for rows in parts], pa.binary()).combine_chunks()
+
+    def _encode_chunk(self, texts: pa.Array, pattern: str) -> Iterator[pa.ListArray]:
+        """The ids of one part of the texts after the other. All parts share the work on their pre-tokens."""
+        split, parts, first_matches = regex.compile(pattern).findall, [], []
+        for rows in text_slices(texts, STEP):
+            matches = pa.array(map(split, texts[rows].to_pylist()), pa.list_(pa.binary()))
+            parts.append(matches.values.dictionary_encode())
+            first_matches.append(matches.offsets.to_numpy())
+        parts = pa.chunked_array(parts).unify_dictionaries().chunks
+        encoded = self._encode_pre_tokens(parts[0].dictionary)
+        for part, firsts in zip(parts, first_matches):
+            ids = encoded.take(part.indices)
+            yield lists_of(ids.values, ids.offsets.to_numpy()[firsts])
+
+    def _decode_part(self, ids: pa.ListArray) -> pa.Array:
+        flat, offsets = ids.flatten(), offsets_of(ids.value_lengths().fill_null(0).to_numpy())
+        known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(self.tokens)))
+        spelled = lists_of(self.tokens.take(pc.if_else(known, flat, None)), offsets)
+        return pc.if_else(ids.is_valid(), pc.binary_join(spelled, b""), None)
 
     def _encode_pre_tokens(self, pre_tokens: pa.Array) -> pa.ListArray:
         """A pre-token that is a token stays whole. The others start as bytes, with `NO_TOKEN` around each."""
@@ -123,7 +140,8 @@ class _TokenList:
         self.tokens, self.previous, self.next = tokens, positions - 1, positions + 1
         self.present, self.rank = np.ones(len(tokens), bool), np.full(len(tokens), NO_TOKEN, np.int32)
         self.vocabulary, self.queue = vocabulary, RankQueue(len(vocabulary.tokens))
-        self._enqueue(positions[:-1])
+        for start in range(0, len(tokens) - 1, STEP):
+            self._enqueue(positions[:-1][start : start + STEP])
 
     def merge_all(self) -> np.ndarray:
         while self.queue:
@@ -183,11 +201,24 @@ class BytePairCodec:
         vocabulary, pattern = self._vocabulary, self._pattern
 
         def encode(texts: pa.Array) -> pa.Array:
-            chunks = (texts[rows] for rows in text_slices(texts, CHUNK_BYTES))
-            return pa.concat_arrays([vocabulary.encode(chunk, pattern) for chunk in chunks])
+            return vocabulary.encode(texts, pattern)
 
         return documents.withColumn("token_ids", F.arrow_udf(encode, "array<int>")(whole_text()))
 
+    def round_trip(self, documents: DataFrame) -> DataFrame:
+        """`encode_documents`, and beside the ids the bytes ``decoded`` from them, for checking a vocabulary.
+
+        Applying `decode` to the encoded column instead would have Spark encode each text a second time.
+        """
+        vocabulary, pattern, names = self._vocabulary, self._pattern, ["token_ids", "decoded"]
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = vocabulary.encode(texts, pattern)
+            return pa.StructArray.from_arrays([ids, vocabulary.decode(ids)], names)
+
+        both = F.arrow_udf(there_and_back, "token_ids array<int>, decoded binary")(whole_text())
+        return documents.withColumns({name: both[name] for name in names})
+
     def decode(self, token_ids: Column | str) -> Column:
         """The bytes that ids spell; null if the list is null or holds a null or unknown id."""
         vocabulary = self._vocabulary

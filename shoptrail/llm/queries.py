@@ -59,11 +59,11 @@ def quality_decision_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every text, with digests of its ids and of the bytes that come back."""
     codec = BytePairCodec(tokenizer_file(MULTILINGUAL_RANKS))
-    return codec.encode_documents(read_table(spark, data_dir)).select(
+    return codec.round_trip(read_table(spark, data_dir)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("token_ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

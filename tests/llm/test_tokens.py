@@ -122,4 +122,6 @@ def test_the_round_trip_query_matches_the_library(spark, sample_dir, library):
         ids = library.encode_ordinary(text)
         digests = (sha256(wording.encode()).hexdigest() for wording in (",".join(map(str, ids)), text))
         expected.append((doc_id, len(ids), *digests))
-    assert_rows(queries.byte_bpe_round_trip(spark, sample_dir("0.01")), expected)
+    result = queries.byte_bpe_round_trip(spark, sample_dir("0.01"))
+    assert result._jdf.queryExecution().executedPlan().toString().count("there_and_back(") == 1
+    assert_rows(result, expected)
