@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import run_starts
 
-PARCELS = "bucket long, lane long, n_records long, payload binary"
+PARCELS = "bucket int, lane long, n_records long, payload binary"
 FAN_OUT = 8192
 
 
@@ -43,7 +43,10 @@ class Buckets:
         while width > 1:
             parcels = self._forward(parcels, width)
             width //= self.fan_out
-        return parcels.groupBy("bucket").applyInArrow(lambda group: handle(unpack(group, self.dtype)), schema)
+        # Buckets are few and large, so they are dealt in turn. By a hash, some tasks would get several times more.
+        n_partitions = min(self.count, int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        groups = parcels.repartitionById(n_partitions, "bucket").groupBy("bucket")
+        return groups.applyInArrow(lambda group: handle(unpack(group, self.dtype)), schema)
 
     def _first_width(self) -> int:
         width = 1
@@ -62,7 +65,7 @@ class Buckets:
         routes = self.route(records)
         buckets = ((routes >> 32) * self.count >> 32) // width
         order = np.argsort(buckets.astype(np.min_scalar_type(self.count)), kind="stable")
-        buckets = buckets[order].astype(np.int64)
+        buckets = buckets[order].astype(np.int32)
         starts = np.flatnonzero(run_starts(buckets))
         ends = np.r_[starts, len(order)][1:]
         rows = records.take(order).view(np.uint8).reshape(-1, self.dtype.itemsize)

@@ -33,7 +33,7 @@ _SPAN_FIELDS = {"doc": "doc", "variant": "variant", "start": "start", "end": "na
 class Layout:
     """How windows are spread over tasks, which has no effect on results."""
 
-    windows_per_bucket: int = 1_000_000
+    windows_per_bucket: int = 500_000
     fan_out: int = FAN_OUT
 
     def by_name(self, n_windows: int) -> Buckets:
