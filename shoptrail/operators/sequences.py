@@ -16,21 +16,21 @@ from shoptrail.functions.times import HOUR, slot_number
 
 
 def look_ahead(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], ahead: Mapping[str, tuple[str, int]]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], ahead: Mapping[str, tuple[str, int]], piece: int = HOUR
 ) -> DataFrame:
     """Add ``lead(column, offset)`` for each entry of ``ahead``, and ``is_first`` for a key's first row.
 
-    ``order`` starts with a timestamp and has no ties. Most rows find their successors within their own hour.
-    Only the first and last few rows of each hour meet in a window over the whole key.
+    ``order`` starts with a timestamp and has no ties. Most rows find their successors within their own ``piece``
+    of seconds. Only the first and last few rows of each piece meet in a window over the whole key.
     """
     reach = max(offset for _, offset in ahead.values())
-    hour = Window.partitionBy(*keys, "_hour").orderBy(*order)
+    near = Window.partitionBy(*keys, "_piece").orderBy(*order)
     whole = Window.partitionBy(*keys).orderBy(*order)
-    marked = rows.withColumn("_hour", slot_number(order[0], HOUR)).withColumns(
+    marked = rows.withColumn("_piece", slot_number(order[0], piece)).withColumns(
         {
-            "_head": F.row_number().over(hour) <= reach,
-            "_tail": F.lead(order[0], reach).over(hour).isNull(),
-            **{name: F.lead(column, offset).over(hour) for name, (column, offset) in ahead.items()},
+            "_head": F.row_number().over(near) <= reach,
+            "_tail": F.lead(order[0], reach).over(near).isNull(),
+            **{name: F.lead(column, offset).over(near) for name, (column, offset) in ahead.items()},
         }
     )
     at_edge = F.col("_head") | F.col("_tail")
@@ -44,27 +44,27 @@ def look_ahead(
         }
     )
     inner = marked.where(~at_edge).withColumn("is_first", F.lit(False))
-    return inner.unionByName(stitched).drop("_hour", "_head", "_tail")
+    return inner.unionByName(stitched).drop("_piece", "_head", "_tail")
 
 
-def session_steps(actions: DataFrame, value: str, reach: int = 1) -> DataFrame:
+def session_steps(actions: DataFrame, value: str, reach: int = 1, piece: int = HOUR) -> DataFrame:
     """Each session's actions in order of time, then ``value``, with what follows them. See `counted_steps`."""
     counted = actions.groupBy("session_id", "action_time", value).agg(F.count("*").alias("weight"))
-    return counted_steps(counted, ["session_id"], value, reach)
+    return counted_steps(counted, ["session_id"], value, reach, piece)
 
 
-def counted_steps(counted: DataFrame, keys: Sequence[str], value: str, reach: int = 1) -> DataFrame:
+def counted_steps(counted: DataFrame, keys: Sequence[str], value: str, reach: int = 1, piece: int = HOUR) -> DataFrame:
     """Add ``next_time``, ``next_1`` to ``next_<reach>`` and ``is_first`` to actions counted in ``weight``.
 
     ``counted`` has one row per key, ``action_time`` and ``value``. Of such equal actions, only the first and
-    the last ``reach`` can be told from the others, which go on sharing one row. So an hour's rows are bounded
+    the last ``reach`` can be told from the others, which go on sharing one row. So a piece's rows are bounded
     however often an action repeats.
     """
     kept = F.least("weight", F.lit(reach + 2)).cast("int")
     weight = F.when(F.col("_copy") == 2, F.col("weight") - kept + 1).otherwise(1)
     rows = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), kept))).withColumn("weight", weight)
     ahead = {"next_time": ("action_time", 1), **{f"next_{step}": (value, step) for step in range(1, reach + 1)}}
-    return look_ahead(rows, keys, ["action_time", value, "_copy"], ahead).drop("_copy")
+    return look_ahead(rows, keys, ["action_time", value, "_copy"], ahead, piece).drop("_copy")
 
 
 def running_total(rows: DataFrame, keys: Sequence[str], position: Column, value: Column, piece: int) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.functions.times import MINUTE
 from shoptrail.operators.sequences import session_steps
 from shoptrail.operators.skew import ROWS_PER_SHARD, salted_join
 from shoptrail.workspace import Scratch, materialize
@@ -14,7 +15,8 @@ STEPS_PER_CHECK = 8
 
 def product_moves(actions: DataFrame) -> DataFrame:
     """How often a session's click on product ``source`` is followed by its next one, on another ``target``."""
-    steps = session_steps(actions.where(F.col("click_product_id").isNotNull()), "click_product_id")
+    # Unlike pages, products are too many to bound a crawler's distinct clicks in an hour.
+    steps = session_steps(actions.where(F.col("click_product_id").isNotNull()), "click_product_id", piece=MINUTE)
     moves = steps.select(F.col("click_product_id").alias("source"), F.col("next_1").alias("target"), "weight")
     return (
         moves.where(F.col("source") != F.col("target"))

@@ -221,7 +221,7 @@ class JdbcTable(KeyedTable):
         raise RuntimeError(f"Could not stage exactly {expected} rows for {self._name}")
 
     def _for_staging(self, rows: DataFrame) -> DataFrame:
-        hashes = {hashed: F.sha2(name, 256) for name, hashed in self._hashes.items()}
+        hashes = {hashed: F.coalesce(F.sha2(name, 256), F.lit("")) for name, hashed in self._hashes.items()}
         return self._flagged(rows).withColumns(hashes | {CLEARED: F.col(CLEARED).cast("int")})
 
     def _load(self, source: str) -> DataFrame:

@@ -45,6 +45,10 @@ class Version:
     changes: list[Change] = field(default_factory=list)
     loads: dict[str, int] = field(default_factory=dict)
 
+    def is_due_for_folding(self) -> bool:
+        size_classes = [change.folds for change in self.changes[-FOLD_AT:]]
+        return len(size_classes) == FOLD_AT and max(size_classes) == size_classes[-1]
+
 
 class JournalTable(KeyedTable):
     """A DataFrame from this table shows the version that was current when it was made.
@@ -106,7 +110,7 @@ class JournalTable(KeyedTable):
         if load and version.loads.get(load.series, -1) >= load.number:
             return
         version = self._publish(replace(version, loads=version.loads | dict([load] if load else [])), rows, change)
-        while [newer.folds for newer in version.changes[-FOLD_AT:]] == [version.changes[-1].folds] * FOLD_AT:
+        while version.is_due_for_folding():
             version = self._fold(version)
         if version.changes[-1].folds:
             self._release_superseded(version)
