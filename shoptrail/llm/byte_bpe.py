@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import bytes_and_offsets, lists_of, offsets_of, run_starts, slices, text_slices
-from shoptrail.llm.corpus import whole_text
+from shoptrail.llm.corpus import valid_text
 
 # The pattern that splits a text into pre-tokens, for the public byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -203,7 +203,7 @@ class BytePairCodec:
         def encode(texts: pa.Array) -> pa.Array:
             return vocabulary.encode(texts, pattern)
 
-        return documents.withColumn("token_ids", F.arrow_udf(encode, "array<int>")(whole_text()))
+        return documents.withColumn("token_ids", F.arrow_udf(encode, "array<int>")(valid_text()))
 
     def round_trip(self, documents: DataFrame) -> DataFrame:
         """`encode_documents`, and beside the ids the bytes ``decoded`` from them, for checking a vocabulary.
@@ -216,7 +216,7 @@ class BytePairCodec:
             ids = vocabulary.encode(texts, pattern)
             return pa.StructArray.from_arrays([ids, vocabulary.decode(ids)], names)
 
-        both = F.arrow_udf(there_and_back, "token_ids array<int>, decoded binary")(whole_text())
+        both = F.arrow_udf(there_and_back, "token_ids array<int>, decoded binary")(valid_text())
         return documents.withColumns({name: both[name] for name in names})
 
     def decode(self, token_ids: Column | str) -> Column:

@@ -28,6 +28,11 @@ def text_bytes() -> Column:
     return whole_text().cast("binary")
 
 
+def valid_text() -> Column:
+    """`whole_text` for tokenizers, which need Unicode: bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(whole_text())
+
+
 def words(text: Column) -> Column:
     """The runs of characters between ASCII white space, unchanged."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import lists_of, offsets_of, text_chunks
-from shoptrail.llm.corpus import text_bytes
+from shoptrail.llm.corpus import valid_text
 from shoptrail.llm.tokens import CHUNK_BYTES, shared_encoder
 from shoptrail.workspace import materialize
 
@@ -128,7 +128,7 @@ def _sequences(documents: DataFrame, tokenizer: str, max_length: int, with_ids:
             }
             yield pa.record_batch(columns | ({"ids": lists_of(ids.values, bounds)} if with_ids else {}))
 
-    texts = documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
+    texts = documents.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
     return texts.mapInArrow(cut, f"{_SEQUENCES}, ids array<int>" if with_ids else _SEQUENCES)
 
 

@@ -15,7 +15,7 @@ from shoptrail.llm.sparse_suffixes import remove_repeated_passages
 from shoptrail.llm.token_store import write_token_store
 from shoptrail.llm.tokens import tokenizer_file
 from shoptrail.llm.window_doubling import remove_repeated_windows
-from shoptrail.workspace import output_place
+from shoptrail.workspace import new_folder
 
 TOKENIZER = "byte_bpe_50k.json"
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -43,8 +43,11 @@ def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wavelet_token_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the corpus as token shards, and read back each document's place, length and checksum."""
-    path = output_place(spark, output, "tokens")
+    """Write the corpus as token shards, and read back each document's place, length and checksum.
+
+    Without ``output``, the shards are only an intermediate table in the shared folder.
+    """
+    path = output or new_folder(spark, "tokens")
     store = write_token_store(read_table(spark, data_dir), path, tokenizer_file(TOKENIZER), end_id=0)
     return store.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

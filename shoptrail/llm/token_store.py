@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import lists_of, offsets_of, slices, text_chunks, texts_of
-from shoptrail.llm.corpus import KEY, LAST_ID, document_key, text_bytes
+from shoptrail.llm.corpus import KEY, LAST_ID, document_key, valid_text
 from shoptrail.llm.tokens import CHUNK_BYTES, shared_encoder
 from shoptrail.llm.wavelet import BitPlane, WaveletMatrix
 
@@ -138,7 +138,7 @@ def write_token_store(
                 yield _shard_row(chunk[rows], offset, lengths[rows] + 1, WaveletMatrix.of(ids))
                 offset += len(ids)
 
-    texts = documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text"), *document_key())
+    texts = documents.select(F.col("doc_id").cast("long"), valid_text().alias("text"), *document_key())
     ordered = texts.repartitionByRange(*KEY).sortWithinPartitions(KEY)
     shards = ordered.select("doc_id", "text", F.spark_partition_id().alias("part")).mapInArrow(build, _SHARDS)
     options = {"maxRecordsPerFile": "1", "compression": "zstd", "parquet.enable.dictionary": "false"}

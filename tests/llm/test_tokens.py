@@ -1,4 +1,4 @@
-"""Both encoders against the libraries whose results they must give."""
+"""Both encoders against the libraries whose results they must give. Odd and corrupted texts here are made up."""
 
 import base64
 import json
@@ -116,6 +116,11 @@ def test_odd_rows_make_the_round_trip_and_bad_ids_decode_to_null(spark, library)
     assert rows_of(bad.coalesce(1).select(codec.decode(F.col("ids")))) == [(None,)] * 4 + [(b"a",)]
 
 
+def test_bytes_that_are_not_utf8_are_read_as_the_replacement_character(spark):
+    corrupted = spark.sql("SELECT CAST(X'61FF62' AS STRING) AS text")
+    assert rows_of(BytePairCodec(RANKS_FILE).round_trip(corrupted).select("decoded")) == [("a\ufffdb".encode(),)]
+
+
 def test_the_round_trip_query_matches_the_library(spark, sample_dir, library):
     expected = []
     for doc_id, text in sample_rows("0.01", "documents", "doc_id", "text"):
