@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from pathlib import Path
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -33,9 +34,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession) -> str:
-    """Where results are kept if a job is given no place for them. Unlike the shared folder, it must not expire."""
-    default = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/shoptrail"
-    return spark.conf.get(OUTPUT_FOLDER_SETTING, default).rstrip("/")
+    """Where results are kept if a job is given no place for them. Unlike the shared folder, it must not expire.
+
+    By default it lies in Spark's warehouse folder. If a cluster has left that on the submitting machine's disk,
+    only the shared folder remains.
+    """
+    if configured := spark.conf.get(OUTPUT_FOLDER_SETTING, None):
+        return configured.rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    reachable = is_single_process(spark) or warehouse != f"file:{Path.cwd()}/spark-warehouse"
+    return f"{warehouse if reachable else shared_folder(spark)}/shoptrail"
 
 
 def output_place(spark: SparkSession, output: str | None, purpose: str) -> str:
