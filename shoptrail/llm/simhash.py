@@ -5,13 +5,13 @@ never exceeds the fingerprints' Hamming distance, so a range join under it misse
 then verified on the bits.
 
 One grid over all 32 dimensions would have too many neighbouring cells to visit. The join uses several grids over
-about half of the dimensions each, such that points within range share a cell in one of them: they differ in at
+half or more of the dimensions, such that points within range share a cell in one of them: they differ in at
 most r dimensions, and any r dimensions are left out together by some grid (the covering family of Pagh,
 "Locality-sensitive hashing without false negatives", SODA 2016).
 """
 
 from collections.abc import Iterator
-from itertools import islice, repeat
+from itertools import islice, product, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,9 @@ SEGMENTS = 32
 LOW_BIT_OF_EACH_SEGMENT = 0x5555555555555555
 SHINGLES_AT_ONCE = 1 << 16
 POINTS_PER_BLOCK = 1024
+MAX_GRIDS = 1000
+# About how many comparisons within a cell take as long as shuffling one row.
+COMPARISONS_PER_ROW = 100
 
 
 def simhash_groups(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
@@ -80,11 +83,12 @@ def fingerprint_links(
     A crowded cell is cut into blocks, and each pair of blocks is a tile of its own, so no task holds a whole
     crowd. A tile gives at most one link for each of its points.
     """
-    node = F.col("node")
+    node, n_partitions = F.col("node"), int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     low, high = (bits.bitwiseAND(LOW_BIT_OF_EACH_SEGMENT) for bits in (node, F.shiftrightunsigned(node, 1)))
     # Each count in unary (00, 01, 11), so that the Manhattan distance is the number of bits that differ.
     counts = low.bitwiseOR(high).bitwiseOR(F.shiftleft(low.bitwiseAND(high), 1))
-    grids = nodes.select("node", F.explode(F.lit(grid_masks(max_distance))).alias("grid"))
+    masks = F.lit(cheapest_grids(max_distance, nodes.count()))
+    grids = nodes.select("node").repartition(n_partitions, "node").withColumn("grid", F.explode(masks))
     cells = grids.select("node", F.xxhash64("grid", counts.bitwiseAND(F.col("grid"))).alias("cell"))
     crowds = cells.groupBy("cell").agg(F.ceil(F.count("*") / block_size).alias("blocks")).where("blocks > 1")
     blocks = F.coalesce("blocks", F.lit(1))
@@ -100,21 +104,33 @@ def fingerprint_links(
     return tiles.sortWithinPartitions("tile", F.bit_count(node)).mapInArrow(join, "node long, partner long")
 
 
-def grid_masks(max_distance: int) -> np.ndarray:
+def cheapest_grids(max_distance: int, n_points: int) -> np.ndarray:
+    """The `grid_masks` that cost least in shuffled rows and comparisons. All of them give the same links."""
+    if not 0 <= max_distance <= 7:
+        raise ValueError("max_distance must be from 0 to 7")
+    families = [grid_masks(max_distance, prime) for prime in (2, 3, 5) if prime**max_distance <= MAX_GRIDS]
+    return min(families, key=lambda masks: len(masks) * COMPARISONS_PER_ROW + n_points / 2 * _meetings(masks))
+
+
+def grid_masks(max_distance: int, prime: int) -> np.ndarray:
     """The segments that each grid looks at, as a mask over the embedding.
 
-    Segments and grids are labelled with non-zero vectors of ``max_distance + 1`` bits, and a grid leaves out the
-    segments orthogonal to it. Any ``max_distance`` vectors are orthogonal to some grid.
+    Segments and grids are labelled with directions in ``max_distance + 1`` dimensions modulo ``prime``, and a grid
+    leaves out the segments orthogonal to it. Any ``max_distance`` directions are orthogonal to some grid. A larger
+    prime gives more grids, each with finer cells.
     """
-    if not 0 <= max_distance <= 7:
-        raise ValueError("max_distance must be from 0 to 7")
-    n_grids = 2 ** (max_distance + 1) - 1
-    labels = [segment * 11 % n_grids + 1 for segment in range(SEGMENTS)]
-    masks = [
-        sum(0b11 << 2 * segment for segment, label in enumerate(labels) if (label & grid).bit_count() % 2)
-        for grid in range(1, n_grids + 1)
-    ]
-    return np.array(masks, np.uint64).view(np.int64)
+    vectors = product(range(prime), repeat=max_distance + 1)
+    directions = np.array([vector for vector in vectors if next(filter(None, vector), 0) == 1])
+    segment_masks = np.uint64(0b11) << np.arange(0, 2 * SEGMENTS, 2, dtype=np.uint64)
+    draw = np.random.default_rng(0)
+    labellings = (directions[np.resize(draw.permutation(len(directions)), SEGMENTS)] for _ in range(100))
+    families = ((directions @ labels.T % prime != 0) @ segment_masks for labels in labellings)
+    return min(families, key=_meetings).view(np.int64)
+
+
+def _meetings(masks: np.ndarray) -> float:
+    """In how many cells two random fingerprints are expected to meet. Their counts agree in 3 of 8 segments."""
+    return np.sum((3 / 8) ** (np.bitwise_count(masks.view(np.uint64)) / 2))
 
 
 def _leaders(signed: DataFrame, max_distance: int) -> DataFrame:

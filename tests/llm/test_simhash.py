@@ -28,16 +28,22 @@ def plain_groups(fingerprints: list[int], max_distance: int = 4) -> list[int]:
     return smallest_reachable(len(fingerprints), links)
 
 
+@pytest.mark.parametrize("prime", [2, 3, 5])
 @pytest.mark.parametrize("max_distance", [0, 1, 3, 4])
-def test_any_few_segments_are_left_out_together_by_some_grid(max_distance):
-    masks = simhash.grid_masks(max_distance).view(np.uint64)
+def test_any_few_segments_are_left_out_together_by_some_grid(max_distance, prime):
+    masks = simhash.grid_masks(max_distance, prime).view(np.uint64)
     chosen = [sum(3 << 2 * segment for segment in some) for some in combinations(range(32), max_distance)]
     assert ((np.array(chosen, np.uint64)[:, None] & masks) == 0).any(axis=1).all()
     assert np.bitwise_count(masks).min() >= 32
 
 
-@pytest.mark.parametrize("block_size", [8, 1024])
-def test_links_connect_what_all_pairs_connect_also_in_crowded_cells(spark, block_size):
+def test_more_points_get_more_and_finer_grids():
+    assert [len(simhash.cheapest_grids(4, n_points)) for n_points in (0, 10**7, 10**10, 10**12)] == [31, 31, 121, 781]
+
+
+@pytest.mark.parametrize(("block_size", "prime"), [(8, 2), (1024, 2), (1024, 3)])
+def test_links_connect_what_all_pairs_connect_also_in_crowded_cells(spark, monkeypatch, block_size, prime):
+    monkeypatch.setattr(simhash, "cheapest_grids", lambda max_distance, _: simhash.grid_masks(max_distance, prime))
     draw = random.Random(7)
 
     def flipped(fingerprint: int, among: range, count: int) -> int:
