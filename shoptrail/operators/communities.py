@@ -86,10 +86,10 @@ def _sweep(graph: _Graph, state: DataFrame, sweep: int) -> DataFrame:
         .agg(F.sum(outward).alias("weight"), F.sum("weight").alias("with_loop"))
     )
     at_home = offer == F.col("community")
-    heavier = (offer_total > total) | ((offer_total == total) & (offer < F.col("community")))
+    heavier = (offer_total > total) | ((offer_total == total) & (F.xxhash64(offer) > F.xxhash64("community")))
     may_move = F.when(total == degree, heavier).otherwise(F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(4)) > 0)
-    # Ties go to the lowest community, so that like nodes gather in one instead of trailing after each other.
-    appeal = F.struct((F.col("weight") - degree / volume * offer_total).alias("value"), F.bitwise_not(offer), offer)
+    # Ties go by one hashed order, so that like nodes gather in a community instead of trailing after each other.
+    appeal = F.struct((F.col("weight") - degree / volume * offer_total).alias("value"), F.xxhash64(offer), offer)
     choices = (
         graph.attach(offers, "node", state)
         .groupBy(state.columns)

@@ -63,6 +63,13 @@ def test_communities_are_the_cliques_whatever_the_layout(spark, monkeypatch, row
     assert len(set(shared.glob("*")) - before) == 1
 
 
+def test_a_ring_of_equal_links_is_cut_into_arcs(spark):
+    ring = [(node, (node + 1) % 2000, 1) for node in range(2000)]
+    links = walks.both_ways(frame(spark, "source bigint, target bigint, weight bigint", ring))
+    homes = dict(rows_of(communities.find_communities(links, min_gain=0.05).select("node", "community_id")))
+    assert sum(homes[one] == homes[other] for one, other, _ in ring) > 0.8 * len(ring)
+
+
 def test_a_huge_order_is_not_expanded_into_its_pairs(make_shop):
     orders = [",".join(map(str, range(30_000))), "7,29999", *map(str, range(30_000))]
     shop = make_shop(user_visit_action=[action(order_product_ids=order) for order in orders])
