@@ -109,13 +109,11 @@ def optimal_boundaries(histogram: Mapping[int, int], n_buckets: int) -> list[int
 
 
 def _sequences(documents: DataFrame, tokenizer: str, max_length: int, with_ids: bool) -> DataFrame:
-    build_encoder = shared_encoder(documents.sparkSession, tokenizer)
+    encoder = shared_encoder(documents.sparkSession, tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for chunk in text_chunks(batches, CHUNK_BYTES):
-            encoder = encoder or build_encoder()
-            ids = encoder.encode(chunk["text"])
+            ids = encoder().encode(chunk["text"])
             counts = np.maximum(1, -(-ids.value_lengths().to_numpy() // max_length))
             rows = np.repeat(np.arange(len(chunk)), counts)
             segments = np.arange(len(rows)) - offsets_of(counts)[rows]

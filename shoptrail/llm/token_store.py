@@ -125,13 +125,12 @@ def write_token_store(
     an empty store. ``path`` must not hold a store yet.
     """
     spark = documents.sparkSession
-    build_encoder = shared_encoder(spark, tokenizer)
+    encoder = shared_encoder(spark, tokenizer)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, offset = None, 0
+        offset = 0
         for chunk in text_chunks(batches, CHUNK_BYTES):
-            encoder = encoder or build_encoder()
-            encoded = encoder.encode(chunk["text"])
+            encoded = encoder().encode(chunk["text"])
             lengths = encoded.value_lengths().to_numpy().astype(np.int64)
             for rows in slices(lengths + 1, shard_tokens):
                 ids = np.insert(encoded[rows].flatten().to_numpy(), np.cumsum(lengths[rows]), end_id)

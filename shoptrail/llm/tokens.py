@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -17,6 +18,7 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 CHUNK_BYTES = 16 << 20
 BYTES_PER_CALL = 1 << 18
 PIECES_PER_RUN = 256
+REMEMBERED_BYTES = 32 << 20
 CLOSING_MARKS = b".,;:!?"
 
 
@@ -26,9 +28,18 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def shared_encoder(spark: SparkSession, path: str) -> Callable[[], "Encoder"]:
-    """A function that builds the encoder inside a task. Only the submitting machine needs the file."""
-    definition = spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
-    return lambda: Encoder(definition.value)
+    """A function that gives the encoder inside a task. Only the submitting machine needs the file.
+
+    A Python worker keeps a broadcast value from task to task, so its encoder is kept there too.
+    """
+    shared = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
+
+    def encoder() -> Encoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        return shared.value["encoder"]
+
+    return encoder
 
 
 class Encoder:
@@ -46,6 +57,7 @@ class Encoder:
         self._tokenizer.no_padding()
         settings = json.loads(definition)
         self._by_pieces = _is_plain_byte_level(settings)
+        self._known = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
         if self._by_pieces:
             added = {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
             spellings = {number: token for token, number in settings["model"]["vocab"].items()} | added
@@ -62,7 +74,7 @@ class Encoder:
         data, offsets = bytes_and_offsets(texts)
         cuts = self._cuts(data, offsets)
         pieces = texts_of(data, cuts).dictionary_encode()
-        ids = self._encode_pieces(pieces.dictionary).take(pieces.indices)
+        ids = self._recall_or_encode(pieces.dictionary).take(pieces.indices)
         return lists_of(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)])
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -76,6 +88,18 @@ class Encoder:
         cuts[offsets] = True
         return np.flatnonzero(cuts)
 
+    def _recall_or_encode(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of distinct pieces. The first `REMEMBERED_BYTES` of pieces and ids, the common ones, are kept."""
+        known, ids = self._known
+        places = pc.index_in(pieces, known).fill_null(-1).to_numpy()
+        is_new = places < 0
+        new = pieces.filter(is_new)
+        places = np.where(is_new, len(known) + np.cumsum(is_new) - 1, places)
+        known, ids = pa.concat_arrays([known, new]), pa.concat_arrays([ids, self._encode_pieces(new)])
+        if known.nbytes + ids.nbytes <= REMEMBERED_BYTES:
+            self._known = known, ids
+        return ids.take(places)
+
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         """Pieces that start with a word's space are encoded in runs, and told apart by their tokens' lengths."""
         data, offsets = bytes_and_offsets(pieces)
