@@ -4,8 +4,10 @@ A Spark row for each would take several times the size of the text. So a task pa
 bucket into a single compressed row, a parcel, and Spark groups the parcels.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,50 +23,47 @@ FAN_OUT = 8192
 
 @dataclass(frozen=True)
 class Buckets:
-    """Deals records of a NumPy structured ``dtype`` into ``count`` buckets by the hash that ``route`` gives them.
+    """Deals records of a NumPy structured ``dtype`` into ``n_buckets`` by the hash that ``route`` gives them.
 
     ``combine`` pre-aggregates whatever a task is about to send. No task sends to more than ``fan_out`` places,
     which keeps parcels large: more buckets than that are reached in several steps, from coarse to fine.
     """
 
     dtype: np.dtype
-    count: int
+    n_buckets: int
     route: Callable[[np.ndarray], np.ndarray]
     combine: Callable[[np.ndarray], np.ndarray] = np.asarray
     fan_out: int = FAN_OUT
 
     def send(self, records: np.ndarray) -> pa.Table:
         """Rows of `PARCELS` that hold the records."""
-        return self._parcels(records, self._first_width())
+        return self._parcels(records, self._widths()[0])
 
     def receive(self, parcels: DataFrame, handle: Callable[[np.ndarray], pa.Table], schema: str) -> DataFrame:
         """Call ``handle`` once for each bucket, with all of its records."""
-        width = self._first_width()
-        while width > 1:
-            parcels = self._forward(parcels, width)
-            width //= self.fan_out
+        for width, finer in pairwise(self._widths()):
+            parcels = self._forward(parcels, width, finer)
         # Buckets are few and large, so they are dealt in turn. By a hash, some tasks would get several times more.
-        n_partitions = min(self.count, int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        n_partitions = min(self.n_buckets, int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         groups = parcels.repartitionById(n_partitions, "bucket").groupBy("bucket")
         return groups.applyInArrow(lambda group: handle(unpack(group, self.dtype)), schema)
 
-    def _first_width(self) -> int:
-        width = 1
-        while width * self.fan_out < self.count:
-            width *= self.fan_out
-        return width
+    def _widths(self) -> list[int]:
+        """For each step, how many buckets share one of its parcels."""
+        n_steps = next(steps for steps in count(1) if self.fan_out**steps >= self.n_buckets)
+        ways = math.ceil(self.n_buckets ** (1 / n_steps))
+        return [ways**later_steps for later_steps in reversed(range(n_steps))]
 
-    def _forward(self, parcels: DataFrame, width: int) -> DataFrame:
+    def _forward(self, parcels: DataFrame, width: int, finer: int) -> DataFrame:
         """Re-sort the parcels for each range of ``width`` buckets more finely, in as many groups."""
         groups = parcels.withColumn("lane", F.pmod("lane", F.lit(width))).groupBy("bucket", "lane")
-        finer = width // self.fan_out
         return groups.applyInArrow(lambda group: self._parcels(unpack(group, self.dtype), finer), PARCELS)
 
     def _parcels(self, records: np.ndarray, width: int) -> pa.Table:
         records = self.combine(records)
         routes = self.route(records)
-        buckets = ((routes >> 32) * self.count >> 32) // width
-        order = np.argsort(buckets.astype(np.min_scalar_type(self.count)), kind="stable")
+        buckets = ((routes >> 32) * self.n_buckets >> 32) // width
+        order = np.argsort(buckets.astype(np.min_scalar_type(self.n_buckets)), kind="stable")
         buckets = buckets[order].astype(np.int32)
         starts = np.flatnonzero(run_starts(buckets))
         ends = np.r_[starts, len(order)][1:]
