@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.operators import ads
 from shoptrail.plans.defaults import PURCHASE_FLOW, SHOP_ZONE
-from shoptrail.sinks.jdbc import JdbcStore
+from shoptrail.sinks.jdbc import URL_SETTING, JdbcStore
 from shoptrail.sinks.journal import JournalStore
 from shoptrail.sources.schemas import ACTIONS, AD_LOG
 from shoptrail.sources.shop import Shop
@@ -71,6 +71,8 @@ def ad_stream_live_topic(spark: SparkSession, data_dir: str, output: str | None
     one-process session may leave both out and gets an embedded database that lasts for this call. The
     ``ad-stream`` command runs the same job on a real topic.
     """
+    if output and not spark.conf.get(URL_SETTING, None):
+        raise ValueError(f"A checkpoint would outlive an embedded database; set {URL_SETTING}")
     run, job = _Run(spark, data_dir, output, "ad-job"), AdJob(JdbcStore.configured(spark))
     job.seed(run.shop)
     run.catch_up(job, AD_LOG, interval=LIVE_INTERVAL)

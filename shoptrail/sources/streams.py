@@ -46,9 +46,10 @@ def stored_stream(shop: Shop, table: str) -> DataFrame:
 
     A batch takes whole files, up to half of the log and `BYTES_PER_BATCH`.
     """
-    batch_bytes = max(1, min(Folder(shop.spark, shop.path(table)).size() // 2, BYTES_PER_BATCH))
+    log = Folder(shop.spark, shop.path(table))
+    batch_bytes = max(1, min(log.size() // 2, BYTES_PER_BATCH))
     # Spark streams only from folders and patterns. This pattern matches a folder and a single file alike.
-    pattern = shop.path(table).removesuffix(".parquet") + "[.]parquet"
+    pattern = f"{log.path[:-1]}[{log.path[-1]}]"
     return folder_stream(shop.spark, pattern, schemas.SCHEMAS[table], maxBytesPerTrigger=batch_bytes)
 
 
