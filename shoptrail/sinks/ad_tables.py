@@ -5,7 +5,7 @@ from dataclasses import replace
 from shoptrail.sinks.tables import Layout
 
 # ``banned_at`` is the five-second slot in which the user passed the limit, or null if listed beforehand.
-BLACKLIST = Layout("ad_blacklist", "user_id bigint, banned_at timestamp", keys=("user_id",))
+BLACKLIST = Layout("ad_blacklist", "user_id bigint, banned_at timestamp", keys=("user_id",), cluster="user_id")
 
 USER_CLICKS = Layout(
     "ad_user_click_count",
