@@ -81,6 +81,14 @@ def restored(carried: DataFrame, *results: str) -> DataFrame:
     return carried.select(*(F.col("row")[name].alias(name) for name in names), *results)
 
 
+def with_lists(documents: DataFrame, lists: DataFrame, how: str = "inner") -> DataFrame:
+    """Join documents to a stored list for each, by `KEY` and never by a broadcast.
+
+    Such lists grow with the corpus, and in memory they take many times the file size that Spark would go by.
+    """
+    return documents.join(lists.hint("merge"), KEY, how)
+
+
 def bounded_sample(rows: DataFrame, max_rows: int, *identity: str) -> DataFrame:
     """At most ``max_rows`` rows for fitting a model, chosen by a hash of ``identity`` and so alike in every run."""
     draw = F.shiftrightunsigned(F.xxhash64(*identity), 11) / 2.0**53

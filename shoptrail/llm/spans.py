@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import hash_columns, run_starts
-from shoptrail.llm.corpus import KEY, Corpus, carrying, text_bytes
+from shoptrail.llm.corpus import Corpus, carrying, text_bytes, with_lists
 
 SPANS = "doc long, variant long, start long, end long"
 CUT_COLUMNS = ("text", "n_words", "n_removed", "removed_spans")
@@ -35,7 +35,7 @@ def cut_spans(corpus: Corpus, spans: DataFrame) -> DataFrame:
     Spans count words from 0, exclude their end and may overlap. Other columns of ``spans`` are passed on. What is
     left of a text keeps its layout, and a text that loses nothing stays exactly as it is, also if null.
     """
-    joined = carrying(corpus.documents, *corpus.key()).join(spans, KEY, "left").withColumn("text", F.col("row.text"))
+    joined = with_lists(carrying(corpus.documents, *corpus.key()), spans, "left").withColumn("text", F.col("row.text"))
     cut = joined.withColumn("cut", F.arrow_udf(_cut_texts, _CUT)(text_bytes(), "spans"))
     results = {name: F.col("cut")[name] for name in CUT_COLUMNS}
     return cut.withColumns(results | {"text": F.coalesce(F.col("cut.text").cast("string"), "text")})

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import HashedWords, bytes_and_offsets, hash_columns, run_starts, text_chunks, texts_of
-from shoptrail.llm.corpus import KEY, Corpus, restored, short_lived_shuffles
+from shoptrail.llm.corpus import KEY, Corpus, restored, short_lived_shuffles, with_lists
 from shoptrail.llm.spans import CUT_COLUMNS, SPANS, covered_spans, cut_spans, span_list
 from shoptrail.operators.skew import salted_join
 from shoptrail.workspace import Scratch, materialize
@@ -130,7 +130,7 @@ def _cut_passages(documents: DataFrame, min_words: int, anchor_words: int, bucke
     with short_lived_shuffles(spark), Scratch(spark, "suffixes") as scratch:
         wanted = _suffixes_with_neighbours(corpus, sampling, bucket_size, scratch)
         # What a task leaves undecided depends on its chunks. As a table, it is fixed before anything reads it.
-        findings = scratch.table(_match_within_tasks(corpus.texts().join(wanted, KEY), sampling, bucket_size))
+        findings = scratch.table(_match_within_tasks(with_lists(corpus.texts(), wanted), sampling, bucket_size))
         undecided = findings.where(F.col("bucket").isNotNull()).select(_SUFFIXES)
         across = undecided.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_match_buckets, SPANS)
         spans = findings.where(F.col("bucket").isNull()).select(across.columns).union(across)
