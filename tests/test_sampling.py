@@ -32,11 +32,11 @@ def test_the_draw_depends_on_the_seed_alone_and_favours_no_ids(spark):
     assert all(70 <= quarters[quarter] <= 130 for quarter in range(4))
 
 
-@pytest.mark.parametrize("budget", [1, sampling.MAX_LISTED_SESSIONS + 1])
-def test_small_and_large_samples_fetch_the_same_actions(spark, make_shop, budget):
+@pytest.mark.parametrize("n_others", [0, 3000])
+def test_small_and_large_samples_fetch_the_same_actions(spark, make_shop, n_others):
     actions = make_shop(user_visit_action=[action("drawn"), action("drawn"), action("other")]).actions()
-    fetched = sampling.drawn_actions(actions, frame(spark, "session_id string", [("drawn",)]), budget)
-    assert_rows(fetched, rows_of(actions.where("session_id = 'drawn'")))
+    drawn = frame(spark, "session_id string", zip(["drawn", *map(str, range(n_others))]))
+    assert_rows(sampling.drawn_actions(actions, drawn), rows_of(actions.where("session_id = 'drawn'")))
 
 
 def test_the_sample_fills_each_quota_and_comes_with_all_its_actions(spark, messy_dir):
