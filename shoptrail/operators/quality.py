@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.labels import product_attributes
 from shoptrail.functions.text import has_bad_item
+from shoptrail.operators.skew import count_equal_rows
 from shoptrail.sources import schemas
 from shoptrail.sources.actions import ID_LISTS, validity_rules
 from shoptrail.sources.ad_log import is_click
@@ -71,7 +72,7 @@ def orphan_keys(actions: DataFrame, users: DataFrame, cities: DataFrame, product
 
 def count_copies(rows: DataFrame) -> DataFrame:
     """Each distinct row once, with the number of its ``copies``."""
-    return rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
+    return count_equal_rows(rows, rows.columns, "copies")
 
 
 def daily_excess(counted_actions: DataFrame) -> DataFrame:

@@ -1,13 +1,46 @@
-"""Joining rows back to a summary of their own key when one key may hold a large share of them."""
+"""Dealing rows over tasks of bounded size, also when one key holds a large share of them."""
 
 from collections.abc import Sequence
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.workspace import cached
+
 ROWS_PER_SHARD = 100_000
 MAX_SHARDS = 4096
 MAX_HOT_KEYS = 10_000
+ROWS_PER_TASK = 500_000
+MIN_ROWS_PER_TASK = 20_000
+MAX_TASKS = 100_000
+ROWS_PER_PROBE = 1000
+
+
+def task_count(spark: SparkSession, n_rows: int) -> int:
+    """Enough tasks to hold `ROWS_PER_TASK` each at most, in whole waves over the cores unless the rows are few."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, min(ceil(n_rows / ROWS_PER_TASK / cores) * cores, n_rows // MIN_ROWS_PER_TASK, MAX_TASKS))
+
+
+def count_equal_rows(rows: DataFrame, together: Sequence[str], name: str) -> DataFrame:
+    """Each distinct row once, with its exact number in ``name``, partitioned by the columns ``together``.
+
+    A plain aggregation first gathers the distinct rows of a whole input split in memory, which gains nothing
+    where few repeat. So rows are dealt over small tasks as they come. Only those of hot keys are counted before
+    they travel. A probe of the rows tells how many tasks are needed and which keys are hot; it affects no count.
+    """
+    key = F.xxhash64(*together)
+    probed = rows.sample(1 / ROWS_PER_PROBE, seed=0).groupBy(key.alias("key")).count()
+    size = F.col("count") * ROWS_PER_PROBE
+    with cached(probed):
+        [n_rows] = probed.agg(F.zeroifnull(F.sum(size))).first()
+        largest = probed.where(size > ROWS_PER_SHARD).orderBy(size.desc()).limit(MAX_HOT_KEYS).collect()
+    is_hot = key.isin([row.key for row in largest])
+    hot = rows.where(is_hot).groupBy(rows.columns).agg(F.count("*").alias(name))
+    dealt = hot.union(rows.where(~is_hot).withColumn(name, F.lit(1)))
+    dealt = dealt.repartition(task_count(rows.sparkSession, n_rows), *together)
+    return dealt.groupBy(rows.columns).agg(F.sum(name).alias(name))
 
 
 def salted_join(

@@ -59,6 +59,20 @@ def rows_scanned(collected: DataFrame) -> int:
     return below(collected._jdf.queryExecution().executedPlan())
 
 
+def rows_shuffled(collected: DataFrame) -> int:
+    """How many rows the shuffles of a DataFrame wrote when it was collected."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(place)) for place in range(node.children().size()))
+
+    return below(collected._jdf.queryExecution().executedPlan())
+
+
 def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
     table = result.toArrow() if isinstance(result, DataFrame) else result
     types = [

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.models.recommendations import with_leaders
-from shoptrail.operators import ranking, sequences, skew
+from shoptrail.operators import quality, ranking, sequences, skew
 from tests.builders import at, frame
-from tests.comparison import assert_rows, rows_of
+from tests.comparison import assert_rows, rows_of, rows_shuffled
 
 
 def keyed_values(seed, count=400):
@@ -84,6 +84,23 @@ def test_a_salted_join_spreads_identical_rows_and_loses_none(spark):
     assert max(count for *_, count in loads) < 1_584_000 / 3
 
 
+def test_copies_are_counted_in_small_tasks_however_few_partitions_the_session_has(spark):
+    narrow = spark.newSession()
+    narrow.conf.set("spark.sql.shuffle.partitions", "1")
+    rows = narrow.range(0, 1_200_000, 1, 1).select((F.col("id") % 1_000_000).alias("key"))
+    loads = rows_of(quality.count_copies(rows).groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("copies")))
+    _, distinct, copies = zip(*loads)
+    assert (sum(distinct), sum(copies)) == (1_000_000, 1_200_000)
+    assert max(distinct) <= 500_000
+
+
+def test_the_copies_of_a_hot_row_are_counted_before_they_travel(spark):
+    rows = spark.range(0, 1_000_000, 1, 8).select(F.when(F.col("id") < 100, F.col("id") % 50).alias("key"))
+    counted = quality.count_copies(rows)
+    assert dict(counted.collect()) == {None: 999_900, **dict.fromkeys(range(50), 2)}
+    assert rows_shuffled(counted) < 200
+
+
 def test_neither_a_crawler_nor_the_best_product_gathers_the_candidates_in_one_task(spark):
     shuffling = spark.newSession()
     shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
