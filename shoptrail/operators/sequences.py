@@ -16,17 +16,24 @@ from shoptrail.functions.times import HOUR, slot_number
 
 
 def look_ahead(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], ahead: Mapping[str, tuple[str, int]], piece: int = HOUR
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    ahead: Mapping[str, tuple[str, int]],
+    piece: int | str = HOUR,
 ) -> DataFrame:
     """Add ``lead(column, offset)`` for each entry of ``ahead``, and ``is_first`` for a key's first row.
 
     ``order`` starts with a timestamp and has no ties. Most rows find their successors within their own ``piece``
     of seconds. Only the first and last few rows of each piece meet in a window over the whole key.
+
+    ``piece`` may instead name a column that numbers such slots. Rows that are partitioned by it are not moved.
     """
     reach = max(offset for _, offset in ahead.values())
     near = Window.partitionBy(*keys, "_piece").orderBy(*order)
     whole = Window.partitionBy(*keys).orderBy(*order)
-    marked = rows.withColumn("_piece", slot_number(order[0], piece)).withColumns(
+    slot = F.col(piece) if isinstance(piece, str) else slot_number(order[0], piece)
+    marked = rows.withColumn("_piece", slot).withColumns(
         {
             "_head": F.row_number().over(near) <= reach,
             "_tail": F.lead(order[0], reach).over(near).isNull(),
@@ -53,7 +60,9 @@ def session_steps(actions: DataFrame, value: str, reach: int = 1, piece: int = H
     return counted_steps(counted, ["session_id"], value, reach, piece)
 
 
-def counted_steps(counted: DataFrame, keys: Sequence[str], value: str, reach: int = 1, piece: int = HOUR) -> DataFrame:
+def counted_steps(
+    counted: DataFrame, keys: Sequence[str], value: str, reach: int = 1, piece: int | str = HOUR
+) -> DataFrame:
     """Add ``next_time``, ``next_1`` to ``next_<reach>`` and ``is_first`` to actions counted in ``weight``.
 
     ``counted`` has one row per key, ``action_time`` and ``value``. Of such equal actions, only the first and

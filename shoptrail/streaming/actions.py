@@ -9,6 +9,7 @@ from shoptrail.functions.times import HOUR, slot_number, utc_day
 from shoptrail.operators import pages, regions
 from shoptrail.operators.ads import sum_clicks
 from shoptrail.operators.sequences import counted_steps
+from shoptrail.operators.skew import count_equal_rows, task_count
 from shoptrail.sinks.journal import JournalStore
 from shoptrail.sinks.tables import KeyedStore, Layout, Load
 from shoptrail.sources.actions import is_payment, normalize_actions, rows_having
@@ -96,6 +97,7 @@ class PageConversionJob(StreamJob):
 
     The correction is the transitions of the batch's sessions with the batch, less those without it. Only the
     hours in which the batch touches a session are read in full. Of its others, the first and last visit suffice.
+    The visits of a session's hour stay together throughout, so that they are shuffled seldom and compress well.
     """
 
     def __init__(self, store: JournalStore, flow: Sequence[int]):
@@ -110,7 +112,7 @@ class PageConversionJob(StreamJob):
         return timed.select(self.visits.keys)
 
     def handle(self, batch: DataFrame, load: Load) -> None:
-        with cached(batch.groupBy(self.visits.keys).agg(F.count("*").alias("weight"))) as new:
+        with cached(count_equal_rows(batch, SESSION_HOUR, "weight").sortWithinPartitions(self.visits.keys)) as new:
             # The correction needs the visits as they were, so it is applied before they are updated.
             self._correct_moves(new, load)
             rates = pages.conversion_rates(pages.flow_step_counts(self.moves.read(), self._flow), "flow")
@@ -122,14 +124,18 @@ class PageConversionJob(StreamJob):
             )
 
     def _correct_moves(self, new: DataFrame, load: Load) -> None:
-        touched, keys = new.select(SESSION_HOUR).distinct(), ["session_id", "sign"]
-        with self.visits.look_up(touched, SESSION_HOUR) as visits, self.hour_ends.look_up(touched, keys[:1]) as hours:
-            other_hours = hours.join(touched, SESSION_HOUR, "left_anti")
+        touched = new.select(SESSION_HOUR).distinct()
+        # Only hours that were seen before have stored visits. They are mostly few, which spares the rest a shuffle.
+        with (
+            self.hour_ends.look_up(touched, ["session_id"]) as hours,
+            cached(hours),
+            cached(hours.join(touched, SESSION_HOUR, "left_semi").select(SESSION_HOUR)) as reopened,
+            self.visits.look_up(reopened, SESSION_HOUR) as visits,
+        ):
+            other_hours = hours.join(reopened, SESSION_HOUR, "left_anti")
             known = visits.union(other_hours.select(*SESSION_HOUR, F.inline(F.array("opening", "closing")), F.lit(1)))
-            versions = new.withColumn("sign", F.lit(1)).unionByName(known.withColumn("sign", F.explode(F.lit([-1, 1]))))
-            counted = versions.groupBy(*keys, "action_time", "page_id").agg(F.sum("weight").alias("weight"))
-            moves = pages.as_moves(counted_steps(counted, keys, "page_id"))
-            self.moves.add(moves.withColumn("weight", F.col("weight") * F.col("sign")), load)
+            with cached(known):
+                self.moves.add(_changed_moves(known, new), load)
 
 
 class AreaTopProductsJob(StreamJob):
@@ -158,6 +164,19 @@ class AreaTopProductsJob(StreamJob):
         return leaders.join(self._products, "product_id")
 
 
+def _changed_moves(known: DataFrame, new: DataFrame) -> DataFrame:
+    """The moves among the ``known`` and ``new`` visits, and with negative weights those among the known alone."""
+    keys, tasks = ["session_id", "sign"], task_count(new.sparkSession, new.count() + 2 * known.count())
+    versions = new.withColumn("sign", F.lit(1)).unionByName(known.withColumn("sign", F.explode(F.lit([-1, 1]))))
+    counted = (
+        versions.repartition(tasks, "epoch_hour", *keys)
+        .groupBy("epoch_hour", *keys, "action_time", "page_id")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    moves = pages.as_moves(counted_steps(counted, keys, "page_id", piece="epoch_hour"))
+    return moves.withColumn("weight", F.col("weight") * F.col("sign"))
+
+
 def _as_both_ends(actions: DataFrame) -> DataFrame:
     """Each action as the first and the last visit of a stretch that holds only itself."""
     visit = F.struct("action_time", "page_id")

@@ -217,3 +217,24 @@ def test_a_late_action_undoes_the_transition_that_it_lands_in(journal, feed):
     assert_rows(job.rates.read().select("step", "transition_count"), [(1, 1), (2, 1)])
     feed(job, user_visit_action=[action(page=9)])
     assert_rows(job.rates.read().select("step", "transition_count", "convert_rate"), [(1, 0, 0.0), (2, 1, None)])
+
+
+def test_stored_visits_are_fetched_only_for_the_hours_that_a_batch_reopens(spark, journal, monkeypatch):
+    job, asked = PageConversionJob(journal, [1, 2, 3]), []
+    look_up = job.visits.look_up
+
+    def recording_look_up(rows, by):
+        asked.append(sorted(rows_of(rows.select("session_id"))))
+        return look_up(rows, by)
+
+    monkeypatch.setattr(job.visits, "look_up", recording_look_up)
+    batches = [
+        [("reopened", 0, 1), ("reopened", 20, 3), ("continued", 0, 1), ("idle", 0, 1)],
+        [("reopened", 10, 2), ("continued", 3600, 2), ("fresh", 0, 1)],
+    ]
+    columns = "epoch_hour bigint, session_id string, action_time timestamp, page_id bigint"
+    for number, batch in enumerate(batches):
+        visits = [(424_956 + seconds // 3600, session, at(seconds), page) for session, seconds, page in batch]
+        job.handle(frame(spark, columns, visits), Load("stream", number))
+    assert asked == [[], [("reopened",)]]
+    assert_rows(job.rates.read().select("step", "transition_count", "convert_rate"), [(1, 2, 0.5), (2, 1, 0.5)])
