@@ -5,11 +5,11 @@ the neighbouring community that gains most, communities are contracted into node
 Here many nodes move at once. Every choice follows from ids and whole-number weights, so runs agree.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.skew import salted_join
-from shoptrail.workspace import Scratch, materialize
+from shoptrail.operators.skew import salted_join, task_count, with_shards
+from shoptrail.workspace import Scratch, cached, materialize
 
 
 def find_communities(links: DataFrame, min_gain: float = 1e-3) -> DataFrame:
@@ -23,11 +23,15 @@ def find_communities(links: DataFrame, min_gain: float = 1e-3) -> DataFrame:
         members = graph.nodes.select(F.col("node").alias("member"), F.col("degree").alias("link_weight"), "node")
         members, n_members, gain = scratch.table(members), graph.n_nodes, min_gain
         while n_members and gain >= min_gain:
-            labels, gain = _settle(graph, min_gain, scratch)
+            with cached(graph.by_target) as by_target:
+                # Spark relies on a cache's partitioning only once it is filled.
+                by_target.count()
+                labels, gain = _settle(graph, min_gain, scratch)
+                contracted = scratch.table(_contract(graph, labels))
             sizes = members.groupBy("node").agg(F.count("*").alias("size")).join(labels, "node")
             moved = salted_join(members, sizes, ["node"], "size", n_members)
             members = scratch.replace(members, moved.select("member", "link_weight", F.col("community").alias("node")))
-            finer, graph = graph, _Graph(scratch.table(_contract(graph, labels)), scratch)
+            finer, graph = graph, _Graph(contracted, scratch)
             scratch.release(finer.links, finer.nodes, labels)
         members = materialize(members, "communities")
     communities = members.groupBy("node").agg(
@@ -38,23 +42,64 @@ def find_communities(links: DataFrame, min_gain: float = 1e-3) -> DataFrame:
 
 
 class _Graph:
-    """Stored links and their ``nodes``, each with the weight, ``degree``, and the number, ``fan``, of its links."""
+    """Stored links and their ``nodes``, each with the weight, ``degree``, and the number, ``fan``, of its links.
+
+    ``by_target`` is the links as `offers` joins them. While it is cached, they travel only once per sweep.
+    """
 
     def __init__(self, links: DataFrame, scratch: Scratch):
         per_node = links.groupBy(F.col("source").alias("node"))
         self.links = links
         self.nodes = scratch.table(per_node.agg(F.sum("weight").alias("degree"), F.count("*").alias("fan")))
-        self.volume, self.n_nodes, self._max_fan = self.nodes.agg(F.sum("degree"), F.count("*"), F.max("fan")).first()
+        self.volume, self.n_nodes, self._max_fan, n_links = self.nodes.agg(
+            F.sum("degree"), F.count("*"), F.zeroifnull(F.max("fan")), F.zeroifnull(F.sum("fan"))
+        ).first()
+        self._tasks = task_count(links.sparkSession, n_links)
+        sourced = self.with_shards(links, "source").withColumnRenamed("shards", "source_shards")
+        dealt = self.with_shards(sourced, "target").withColumn("shard", _shard_of("source", "shards"))
+        self.by_target = dealt.drop("shards").repartition(self._tasks, "target", "shard")
+
+    def with_shards(self, rows: DataFrame, end: str) -> DataFrame:
+        """Add the ``shards`` of the node at one ``end``: one, unless it is a hub."""
+        return with_shards(rows, self.nodes.withColumnRenamed("node", end), [end], "fan", self._max_fan)
+
+    def offers(self, state: DataFrame, **offered: str) -> DataFrame:
+        """Each node's ``state`` beside each community that it has links to, ``offer``, and the weight of those.
+
+        ``with_loop`` includes the node's link to itself, and ``weight`` does not. ``offered`` gives new names to
+        columns of ``state`` that describe a community and are wanted for the offer too.
+        """
+        offered = {"offer": "community", **offered}
+        homes = state.select(
+            F.col("node").alias("target"), "shards", *(F.col(column).alias(name) for name, column in offered.items())
+        )
+        outward = F.when(F.col("source") != F.col("target"), F.col("weight")).otherwise(0)
+        sent = self._attach(self.by_target, "target", homes).withColumns(
+            {"node": F.col("source"), "shard": _shard_of("offer", "source_shards"), "outward": outward}
+        )
+        summed = (
+            sent.repartition(self._tasks, "node", "shard")
+            .groupBy("node", "shard", *offered)
+            .agg(F.sum("outward").alias("weight"), F.sum("weight").alias("with_loop"))
+        )
+        return self._attach(summed, "node", state)
+
+    def _attach(self, rows: DataFrame, end: str, per_node: DataFrame) -> DataFrame:
+        """Bring a node's columns to each of its shards, so that ``rows`` are neither moved nor sorted."""
+        shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+        copies = per_node.withColumn("shard", shard).repartition(self._tasks, end, "shard")
+        return rows.join(copies.hint("shuffle_hash"), [end, "shard"])
 
-    def attach(self, rows: DataFrame, end: str, per_node: DataFrame) -> DataFrame:
-        """Give links, or sums of them, the columns of the node at one ``end``. A hub's rows are dealt over shards."""
-        return salted_join(rows, per_node.withColumnRenamed("node", end), [end], "fan", self._max_fan)
+
+def _shard_of(column: str, shards: str) -> Column:
+    return F.pmod(F.xxhash64(column), shards).cast("int")
 
 
 def _settle(graph: _Graph, min_gain: float, scratch: Scratch) -> tuple[DataFrame, float]:
     """Start from lone nodes and let them move. Returns the best division that was measured, and its gain."""
     degree, sweep, best, qualities = F.col("degree"), 0, None, []
-    state = graph.nodes.select("node", "degree", "fan", F.col("node").alias("community"), degree.alias("total"))
+    nodes = graph.with_shards(graph.nodes, "node")
+    state = nodes.select("node", "degree", "shards", F.col("node").alias("community"), degree.alias("total"))
     while True:
         measured = scratch.table(_sweep(graph, state, sweep))
         quality, movers = measured.agg(F.sum("quality"), F.count_if(F.col("choice") != F.col("community"))).first()
@@ -78,22 +123,16 @@ def _sweep(graph: _Graph, state: DataFrame, sweep: int) -> DataFrame:
     """
     degree, total, offer, offer_total = (F.col(name) for name in ("degree", "total", "offer", "offer_total"))
     volume = graph.volume
-    homes = state.select("node", "fan", F.col("community").alias("offer"), total.alias("offer_total"))
-    outward = F.when(F.col("source") != F.col("target"), F.col("weight")).otherwise(0)
-    offers = (
-        graph.attach(graph.links, "target", homes)
-        .groupBy(F.col("source").alias("node"), "offer", "offer_total")
-        .agg(F.sum(outward).alias("weight"), F.sum("weight").alias("with_loop"))
-    )
     at_home = offer == F.col("community")
     heavier = (offer_total > total) | ((offer_total == total) & (F.xxhash64(offer) > F.xxhash64("community")))
     may_move = F.when(total == degree, heavier).otherwise(F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(4)) > 0)
     # Ties go by one hashed order, so that like nodes gather in a community instead of trailing after each other.
     appeal = F.struct((F.col("weight") - degree / volume * offer_total).alias("value"), F.xxhash64(offer), offer)
     choices = (
-        graph.attach(offers, "node", state)
-        .groupBy(state.columns)
+        graph.offers(state, offer_total="total")
+        .groupBy("node")
         .agg(
+            *(F.first(name).alias(name) for name in state.columns if name != "node"),
             F.sum(F.when(at_home, F.col("weight"))).alias("tie"),
             F.sum(F.when(at_home, F.col("with_loop"))).alias("inside"),
             F.max(F.when(may_move & ~at_home, appeal)).alias("best"),
@@ -102,12 +141,9 @@ def _sweep(graph: _Graph, state: DataFrame, sweep: int) -> DataFrame:
     staying = F.zeroifnull("tie") - degree / volume * (total - degree)
     choice = F.when(F.col("best.value") > staying, F.col("best.offer")).otherwise(F.col("community"))
     quality = (F.zeroifnull("inside") - degree / volume * total) / volume
-    return choices.select("node", "degree", "fan", "community", quality.alias("quality"), choice.alias("choice"))
+    return choices.select("node", "degree", "shards", "community", quality.alias("quality"), choice.alias("choice"))
 
 
 def _contract(graph: _Graph, labels: DataFrame) -> DataFrame:
-    links = graph.links
-    for end in ("source", "target"):
-        labelled = graph.attach(links, end, labels.select("node", "fan", "community"))
-        links = labelled.drop(end, "fan").withColumnRenamed("community", end)
-    return links.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+    between = graph.offers(labels).groupBy(F.col("community").alias("source"), F.col("offer").alias("target"))
+    return between.agg(F.sum("with_loop").alias("weight"))

@@ -58,10 +58,22 @@ def salted_join(
     """
     if max_size is not None and max_size <= ROWS_PER_SHARD:
         return rows.join(summary, list(keys))
-    shards = F.least(F.ceil(F.col(size) / ROWS_PER_SHARD), F.lit(MAX_SHARDS)).cast("int")
-    largest = summary.where(F.col(size) > ROWS_PER_SHARD).orderBy(F.desc(size), *keys).limit(MAX_HOT_KEYS)
-    hot = F.broadcast(largest.select(*keys, shards.alias("_shards")))
+    hot = _hot_keys(summary, keys, size)
     spread = F.coalesce("_shards", F.lit(1))
     dealt = rows.join(hot, list(keys), "left").withColumn("_shard", F.pmod(F.spark_partition_id(), spread))
     copied = summary.join(hot, list(keys), "left").withColumn("_shard", F.explode(F.sequence(F.lit(0), spread - 1)))
     return dealt.drop("_shards").join(copied.drop("_shards"), [*keys, "_shard"]).drop("_shard")
+
+
+def with_shards(rows: DataFrame, summary: DataFrame, keys: Sequence[str], size: str, max_size: int) -> DataFrame:
+    """Add ``shards``: over how many `salted_join` would deal a row's key. For callers that deal the rows themselves."""
+    if max_size <= ROWS_PER_SHARD:
+        return rows.withColumn("shards", F.lit(1))
+    marked = rows.join(_hot_keys(summary, keys, size), list(keys), "left")
+    return marked.withColumn("shards", F.coalesce("_shards", F.lit(1))).drop("_shards")
+
+
+def _hot_keys(summary: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+    shards = F.least(F.ceil(F.col(size) / ROWS_PER_SHARD), F.lit(MAX_SHARDS)).cast("int")
+    largest = summary.where(F.col(size) > ROWS_PER_SHARD).orderBy(F.desc(size), *keys).limit(MAX_HOT_KEYS)
+    return F.broadcast(largest.select(*keys, shards.alias("_shards")))

@@ -11,7 +11,7 @@ import pytest
 from shoptrail.operators import baskets, communities, similarity, skew, walks
 from shoptrail.operators.components import connected_components
 from tests.builders import action, frame
-from tests.comparison import assert_rows, rows_of
+from tests.comparison import assert_rows, rows_of, rows_shuffled
 
 
 def test_components_of_a_long_chain_a_cycle_and_a_star(spark):
@@ -63,6 +63,26 @@ def test_communities_are_the_cliques_whatever_the_layout(spark, monkeypatch, row
     assert len(set(shared.glob("*")) - before) == 1
 
 
+def test_a_sweep_shuffles_each_link_once_when_nodes_are_too_many_to_broadcast(spark, monkeypatch):
+    shuffling = spark.newSession()
+    shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    cliques = [range(start, start + 40) for start in (0, 40)]
+    pairs = [(*pair, 1) for clique in cliques for pair in combinations(clique, 2)]
+    links = walks.both_ways(frame(shuffling, "source bigint, target bigint, weight bigint", pairs))
+    sweep, shuffled = communities._sweep, []
+
+    def measured_sweep(*arguments):
+        choices = sweep(*arguments)
+        choices.collect()
+        shuffled.append(rows_shuffled(choices))
+        return choices
+
+    monkeypatch.setattr(communities, "_sweep", measured_sweep)
+    found = communities.find_communities(links)
+    assert_rows(found, [(node, 39, clique[0], 40) for clique in cliques for node in clique])
+    assert 2 * len(pairs) <= max(shuffled) < 1.2 * 2 * len(pairs)
+
+
 def test_a_ring_of_equal_links_is_cut_into_arcs(spark):
     ring = [(node, (node + 1) % 2000, 1) for node in range(2000)]
     links = walks.both_ways(frame(spark, "source bigint, target bigint, weight bigint", ring))
