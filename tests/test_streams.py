@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from shoptrail.files import Folder
 from shoptrail.plans.streams import queries
-from shoptrail.sinks.journal import JournalStore
+from shoptrail.sinks.journal import JournalStore, JournalTable
 from shoptrail.sinks.tables import Load
 from shoptrail.sources import schemas
 from shoptrail.sources.shop import Shop
@@ -20,7 +20,7 @@ from shoptrail.streaming.ad_clicks import ClickBurstsJob, ClickPaymentsJob, Dist
 from shoptrail.streaming.ad_counts import MinuteTrendJob, ProvinceTopAdsJob, SlidingHourJob
 from shoptrail.streaming.ad_job import AdJob
 from shoptrail.streaming.blacklist import BlacklistJob
-from tests.builders import action, at, click, clicks, frame, write_rows
+from tests.builders import action, at, click, clicks, frame, message, write_rows
 from tests.comparison import assert_rows, rows_of, select_from
 
 DAY = date(2018, 6, 24)
@@ -137,6 +137,48 @@ def test_a_small_batch_writes_as_little_into_a_large_day_as_into_a_small_one(spa
     assert large == pytest.approx(small, rel=0.2)
 
 
+def test_a_batch_reads_the_stored_bans_and_counts_once(spark, journal, monkeypatch):
+    job, stored = AdJob(journal, limit=3, zone="+08:00"), JournalTable._stored
+    job.handle(messages_of(spark, [*clicks(2, every=5), *clicks(4, every=5, user=2, ad=2)]), Load("stream", 0))
+    tables = job.gate.bans, job.gate.totals, job.gate.history, job.running_counts, job.top_ads
+    sizes = {table: table.read().count() for table in tables}
+    # The batch adds its one city and ad before it looks them up.
+    sizes[job.running_counts] += 1
+    rows_read = {table: spark.sparkContext.accumulator(0) for table in tables}
+
+    def counted(table, changes):
+        rows, counter = stored(table, changes), rows_read[table]
+
+        def count_rows(batches):
+            for batch in batches:
+                counter.add(len(batch))
+                yield batch
+
+        return rows.mapInArrow(count_rows, rows.schema)
+
+    monkeypatch.setattr(JournalTable, "_stored", counted)
+    job.handle(messages_of(spark, [*clicks(3, at(60), every=5), click(at(60), user=2)]), Load("stream", 1))
+    assert [rows_read[table].value for table in tables] == [sizes[table] for table in tables]
+    assert_rows(job.gate.bans.read(), [(1, at(65)), (2, at(15))])
+
+
+def test_the_ad_job_copes_with_nulls_copies_and_empty_batches(spark, make_shop, journal):
+    job = AdJob(journal, limit=3)
+    job.seed(make_shop(ad_blacklist=[{"user_id": None}, {"user_id": 3}, {"user_id": 3}]))
+    # The broken lines and the missing arrival times are made up for the test.
+    broken = [message(None), message(""), message("junk")]
+    untimed = [click(user=user, ad=user) | {"arrival_time": None} for user in (1, 2, 3)]
+    batches = [[], [click(at(60))] * 2, broken, [*[click()] * 4, click(at(5)), click(user=3, ad=3)], untimed]
+    for number, batch in enumerate(batches):
+        job.handle(messages_of(spark, batch), Load("stream", number))
+    assert_rows(job.gate.bans.read(), [(None, None), (3, None), (1, at())])
+    assert_rows(job.gate.totals.read(), [(DAY, 1, 1, 4), (DAY, 2, 2, 1)])
+    assert_rows(job.city_counts.read().select("ad_id", "click_count"), [(1, 4), (2, 1)])
+    screened = job.screened_counts().drop("click_date", "province", "city")
+    assert_rows(screened, [(1, 4, 3, True), (2, 1, 0, True), (3, 0, 2, False)])
+    assert job.rejects.read().count() == len(broken)
+
+
 @pytest.mark.parametrize("zone", ["+08:00", "Asia/Shanghai"])
 def test_the_limit_and_the_counts_turn_over_at_local_midnight(journal, feed, zone):
     job, next_day = AdJob(journal, limit=3, zone=zone), date(2018, 6, 25)
