Recognise a finished ad batch when it is delivered again

Symptom: After the outage, ad_stream_restart worked through a batch that every table had already taken.
Evidence: The event log shows the repeated batch decoded, screened and looked up in full, only to write the same city counts and top ads again.
Fix: The job notes each batch in the new table ad_finished_batches after its last write and returns at once if that batch comes again; a batch that broke off is still redone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2056 -> 1755 s, shuffle 4.66 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 6.82 -> 5.46 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 638 -> 235 MB; at 6 GB of input CPU 7975 -> 4915 s, shuffle 28.98 -> 16.81 GB, spill 0.02 -> 0.00 GB, read 39.36 -> 33.04 GB, longest task 25 -> 16 s, peak JVM execution memory of a task 956 -> 805 MB; with hot keys, at 1 GB of input CPU 2314 -> 1731 s, shuffle 4.65 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 6.81 -> 5.46 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 638 -> 235 MB.

@@ -69,6 +69,9 @@ REJECTED_MESSAGES = Layout(
     partition="arrival_date",
 )
 
+# The batches that all of the ad job's other tables have taken.
+FINISHED_BATCHES = Layout("ad_finished_batches", "series string, batch_number bigint", keys=("series", "batch_number"))
+
 CLICKS = Layout(
     "ad_clicks",
     "message_id bigint, arrival_time timestamp, click_time timestamp, click_date date, "

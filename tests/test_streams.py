@@ -93,6 +93,31 @@ def test_all_ad_tables_survive_being_left_half_written(spark, messy_dir, journal
     assert job.rejects.read().count() == shop.ad_log().count() - shop.ad_clicks().count()
 
 
+def test_a_batch_is_worked_through_again_only_until_it_is_finished(spark, journal, monkeypatch):
+    # The broken lines are made up for the test.
+    batch = messages_of(spark, [*[click()] * 4, click(at(5)), message(None), message("")])
+    job, load, publish = AdJob(journal, limit=3), Load("stream"), Folder.publish_text
+
+    def fail_at_the_end(folder, name, text):
+        if folder.path.endswith("ad_finished_batches"):
+            raise OSError("disk full")
+        publish(folder, name, text)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
+        patch.setattr(Folder, "publish_text", fail_at_the_end)
+        job.handle(batch, load)
+    job.handle(batch, load)
+    assert_rows(job.gate.bans.read(), [(1, at())])
+    for table in (job.gate.totals, job.city_counts, job.top_ads, job.trend):
+        assert_rows(table.read().select("click_count"), [(4,)])
+    assert_rows(job.rejects.read().select("log_line"), [(None,), ("",)])
+
+    files = set(Path(journal.folder.path).rglob("*"))
+    unreadable = batch.where("raise_error('read again') IS NULL")
+    AdJob(JournalStore(spark, journal.folder.path), limit=3).handle(unreadable, load)
+    assert set(Path(journal.folder.path).rglob("*")) == files
+
+
 def test_withdrawn_clicks_leave_no_trace_in_any_order_of_batches(spark, make_shop, tmp_path):
     published = [{"date": "2018-06-24", "province": "east", "city": "old", "ad_id": 5, "click_count": 77}]
     shop = make_shop(ad_stat=published)
