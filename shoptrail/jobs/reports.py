@@ -22,8 +22,29 @@ REJECTED_ACTIONS = "action_rejects"
 REJECTED_TASKS = "task_rejects"
 
 
+def run_all_reports(shop: Shop, store: Store, parameters: str) -> list[ReportRun]:
+    """Run the session, page and area jobs for one task, and return their runs in that order.
+
+    The log is searched once for the period's invalid actions, and each job stores them as its own ``rejects``.
+    """
+    period = Task.from_json(shop.spark, parameters).period
+    with Scratch(shop.spark, "rejects") as scratch:
+        rejects = scratch.table(shop.invalid_actions(period))
+        return run_together(
+            shop.spark,
+            lambda: run_session_report(shop, store, parameters, rejects=rejects),
+            lambda: run_page_conversion(shop, store, parameters, rejects),
+            lambda: run_area_top_products(shop, store, parameters, rejects),
+        )
+
+
 def run_session_report(
-    shop: Shop, store: Store, parameters: str, budget: int = sampling.BUDGET, seed: int = sampling.SEED
+    shop: Shop,
+    store: Store,
+    parameters: str,
+    budget: int = sampling.BUDGET,
+    seed: int = sampling.SEED,
+    rejects: DataFrame | None = None,
 ) -> ReportRun:
     """Report on a cohort: how long and deep its sessions are, its best categories and their keenest sessions.
 
@@ -35,7 +56,7 @@ def run_session_report(
         digest, _ = run_together(
             shop.spark,
             lambda: scratch.table(cohorts.session_digest(actions, task)),
-            lambda: _append_rejects(run, shop, task.period),
+            lambda: _append_rejects(run, shop, task.period, rejects),
         )
         known = scratch.table(cohorts.mark_cohort(digest, shop.users(), task).drop(*sessions.USER_TRAITS))
         cohort = known.where("in_cohort")
@@ -49,18 +70,19 @@ def run_session_report(
     return run
 
 
-def run_page_conversion(shop: Shop, store: Store, parameters: str) -> ReportRun:
+def run_page_conversion(shop: Shop, store: Store, parameters: str, rejects: DataFrame | None = None) -> ReportRun:
     """Report the conversion of each step of the task's page flow. Only the task's dates select actions."""
     task = Task.from_json(shop.spark, parameters)
     report = pages.flow_conversion(shop.actions(task.period), task.page_flow)
-    return _run_with_rejects(shop, store, task.period, PAGE_CONVERSION, report)
+    return _run_with_rejects(shop, store, task.period, PAGE_CONVERSION, report, rejects)
 
 
-def run_area_top_products(shop: Shop, store: Store, parameters: str) -> ReportRun:
+def run_area_top_products(shop: Shop, store: Store, parameters: str, rejects: DataFrame | None = None) -> ReportRun:
     """Report each area's most clicked products. Only the task's dates select actions."""
     task = Task.from_json(shop.spark, parameters)
     clicks = regions.area_product_clicks(shop.product_clicks(task.period), shop.cities())
-    return _run_with_rejects(shop, store, task.period, AREA_TOP_PRODUCTS, regions.top_products(clicks, shop.products()))
+    report = regions.top_products(clicks, shop.products())
+    return _run_with_rejects(shop, store, task.period, AREA_TOP_PRODUCTS, report, rejects)
 
 
 def run_requested_session_reports(shop: Shop, store: Store) -> ReportRun:
@@ -92,7 +114,9 @@ def _without_task_id(report: DataFrame) -> DataFrame:
 
 def _append_sample(run: ReportRun, actions: DataFrame, drawn: DataFrame) -> None:
     """Append a summary and all the actions of each drawn session."""
-    with cached(sampling.drawn_actions(actions, drawn)) as their_actions:
+    with Scratch(actions.sparkSession, "drawn-actions") as scratch:
+        # Two writes that start together would both scan the log to fill a cache, each on its own executors.
+        their_actions = scratch.table(sampling.drawn_actions(actions, drawn))
         run_together(
             actions.sparkSession,
             lambda: run.append(SESSION_DETAIL, sampling.session_details(their_actions)),
@@ -107,11 +131,14 @@ def _append_rankings(run: ReportRun, category_counts: DataFrame) -> None:
         run.append(TOP_SESSIONS, _without_task_id(categories.top_sessions(clicks)))
 
 
-def _run_with_rejects(shop: Shop, store: Store, period: Period, name: str, report: DataFrame) -> ReportRun:
+def _run_with_rejects(
+    shop: Shop, store: Store, period: Period, name: str, report: DataFrame, rejects: DataFrame | None
+) -> ReportRun:
     run = ReportRun(store)
-    run_together(shop.spark, lambda: run.append(name, report), lambda: _append_rejects(run, shop, period))
+    run_together(shop.spark, lambda: run.append(name, report), lambda: _append_rejects(run, shop, period, rejects))
     return run
 
 
-def _append_rejects(run: ReportRun, shop: Shop, period: Period) -> None:
-    run.append(REJECTED_ACTIONS, shop.invalid_actions(period))
+def _append_rejects(run: ReportRun, shop: Shop, period: Period, rejects: DataFrame | None) -> None:
+    """Append the period's invalid actions. The log is searched for them unless they are given as ``rejects``."""
+    run.append(REJECTED_ACTIONS, shop.invalid_actions(period) if rejects is None else rejects)

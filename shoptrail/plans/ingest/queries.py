@@ -15,7 +15,7 @@ from shoptrail.sources import schemas
 from shoptrail.sources.actions import Period, with_lists_as_text
 from shoptrail.sources.ad_log import rejected_messages
 from shoptrail.sources.shop import CATALOG_TABLES, Shop
-from shoptrail.workspace import output_place, run_together
+from shoptrail.workspace import output_place
 
 
 def warehouse_load_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -34,12 +34,8 @@ def warehouse_reports_job(
     location = store.folder / "warehouse" if output else output_place(spark, None, "warehouse")
     Warehouse(spark, location).load(Shop(spark, data_dir))
     shop = Warehouse(spark, location).open(data_dir)
-    stored = run_together(
-        spark,
-        lambda: figures.session_figures(reports.run_session_report(shop, store, parameters)),
-        lambda: figures.conversion_figures(reports.run_page_conversion(shop, store, parameters)),
-        lambda: figures.area_figures(reports.run_area_top_products(shop, store, parameters)),
-    )
+    session_run, page_run, area_run = reports.run_all_reports(shop, store, parameters)
+    stored = figures.session_figures(session_run), figures.conversion_figures(page_run), figures.area_figures(area_run)
     sizes = [
         shop.raw(name).select(F.lit("warehouse"), F.lit(name), F.lit("rows"), F.count("*").cast("double"))
         for name in CATALOG_TABLES

@@ -68,6 +68,20 @@ def test_each_run_appends_under_a_new_id(spark, shoptrail, make_shop, tmp_path):
     assert_rows(rejects.select("run_id", "reason"), [(run, "no_session") for run in runs])
 
 
+@pytest.mark.parametrize("invalid", [[], [action(None), action(None), action(date=None), action(action_time="")]])
+def test_jobs_that_run_together_each_store_all_rejects(spark, make_shop, tmp_path, invalid):
+    log = [*visit("s", [1, 2]) * 2, *invalid, action("", at(days=60))]
+    shop = make_shop(user_visit_action=log, user_info=[user(1)])
+    all_queries()["warehouse_reports_job"](spark, shop.folder, output=str(tmp_path))
+    runs = list((tmp_path / reports.REJECTED_ACTIONS).glob("run_id=*"))
+    assert len(runs) == (3 if invalid else 0)
+    for run in runs:
+        rejects = spark.read.parquet(str(run)).select("session_id", "reason")
+        assert_rows(rejects, [(None, "no_session"), (None, "no_session"), ("s", "bad_date"), ("s", "bad_time")])
+    details = spark.read.parquet(str(tmp_path / reports.SESSION_DETAIL))
+    assert_rows(details.select("page_id", "action_time", "search_keyword"), [(1, at(), None), (2, at(1), None)] * 2)
+
+
 @pytest.mark.parametrize("command", ["session-report", "page-conversion", "area-top-products"])
 def test_a_task_without_both_dates_writes_nothing(shoptrail, empty_dir, tmp_path, capsys, command):
     with pytest.raises(SystemExit, match="2"):

@@ -54,7 +54,14 @@ def test_the_rejects_of_a_period_are_found_without_reading_the_folders_of_other_
 
 
 @pytest.mark.parametrize(
-    ("name", "scans"), [("session_report_job", 3), ("page_conversion_job", 2), ("area_top_products_job", 2)]
+    ("name", "scans"),
+    [
+        ("session_report_job", 3),
+        ("page_conversion_job", 2),
+        ("area_top_products_job", 2),
+        # The load, the three reports, the sample, and the rejects that all three jobs share.
+        ("warehouse_reports_job", 6),
+    ],
 )
 def test_a_report_job_scans_once_each_for_reports_rejects_and_sample(spark, messy_dir, monkeypatch, name, scans):
     rows_read, raw = spark.sparkContext.accumulator(0), Shop.raw
